@@ -28,6 +28,11 @@ def array_sql(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def each_index(count: int) -> Column:
+    """Turn each input row into ``count`` rows, numbered from 0."""
+    return F.explode(F.expr(f"sequence(0, {count - 1})"))
+
+
 def as_rows(*rows: dict[str, object]) -> Column:
     """Turn each input row into several, one per mapping of column names to columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

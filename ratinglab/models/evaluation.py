@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import ColumnOrName, array_sql, as_rows
+from ratinglab.functions.columns import ColumnOrName, as_rows
 from ratinglab.functions.numeric import highest_first, percent_change, rmse, round_half_even
 from ratinglab.functions.scale import clamp
 from ratinglab.models.bias import BiasModel
@@ -41,10 +41,10 @@ def error_summary(scored: DataFrame) -> DataFrame:
 
 def served_errors(family: BiasFamily, test: DataFrame) -> tuple[int, list[float | None]]:
     """The number of test rows and, from the same pass, each variant's error when serving them."""
-    variants = range(len(family.variants))
-    misses = [f"rating - {family.served_prediction_sql(i)} AS miss_{i}" for i in variants]
-    errors = array_sql(f"sqrt(sum(miss_{i} * miss_{i}) / count(*))" for i in variants)
-    return tuple(family.attach(test).selectExpr(*misses).selectExpr("count(*)", errors).first())
+    scores = family.score(test).groupBy("variant").agg(F.count("*"), rmse("served")).collect()
+    errors = {variant: error for variant, _, error in scores}
+    n_test = scores[0][1] if scores else 0
+    return n_test, [errors.get(variant) for variant in range(len(family.variants))]
 
 
 def model_ladder(model: BiasModel, train: DataFrame, holdout: DataFrame) -> DataFrame:

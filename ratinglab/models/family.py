@@ -15,16 +15,16 @@ pass, which sums the residuals per combination of categories.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import array_sql, number_sql
-from ratinglab.functions.scale import MAX_RATING, MIN_RATING
+from ratinglab.functions.columns import array_sql, each_index, number_sql
+from ratinglab.functions.scale import clamp
 from ratinglab.models.effects import Effect, attach_tables
 from ratinglab.operators.joins import HotKeys
 from ratinglab.sources.scratch import materialize
 
-# A variant's index, or a SQL expression that picks the index row by row.
+# A variant's index, or the name of a column that holds an index for each row.
 Choice = int | str
 
 
@@ -84,20 +84,25 @@ class BiasFamily:
             family._tables[effect] = family._totals_by_key(totals, keys, step)
         return family
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that ``prediction_sql`` refers to."""
-        return attach_tables(rows, self._tables, self.movies)
+    def score(self, rows: DataFrame, variant: Column | None = None) -> DataFrame:
+        """Predict each row by the variants whose indexes ``variant`` yields, by default by all.
 
-    def prediction_sql(self, choice: Choice) -> str:
-        """SQL for ``mu`` plus all effects, which is null if a key was not seen in training."""
-        return " + ".join([self._mean_sql(choice), *self._fitted_effects_sql(choice)])
-
-    def served_prediction_sql(self, choice: Choice) -> str:
-        """SQL for the prediction with 0 for an unseen key's effect, limited to the scale."""
-        mean = self._mean_sql(choice)
-        terms = [f"coalesce({term}, 0)" for term in self._fitted_effects_sql(choice)]
-        total = " + ".join([mean, *terms])
-        return f"if({mean} IS NULL, NULL, least({MAX_RATING}D, greatest({MIN_RATING}D, {total})))"
+        This adds ``variant``; ``pred``, which is null if a key was not seen in training; and
+        ``served``, which takes such an effect as 0 and is limited to the scale. A row per variant
+        is much faster than a column per variant, whose generated code is too large for the JIT.
+        """
+        variant = each_index(len(self.variants)) if variant is None else variant
+        mean = self._mean_sql("variant")
+        names = [f"{effect.name}_effect" for effect in self.effects]
+        effects = dict(zip(names, map(F.expr, self._fitted_effects_sql("variant"))))
+        lenient = " + ".join([mean, *(f"coalesce({name}, 0)" for name in names)])
+        return (
+            attach_tables(rows, self._tables, self.movies)
+            .withColumn("variant", variant)
+            .withColumns(effects)
+            .withColumns({"pred": F.expr(" + ".join([mean, *names])), "served": F.expr(lenient)})
+            .withColumn("served", clamp("served"))
+        )
 
     def effect_table(self, step: int, index: int) -> DataFrame:
         """One effect of one variant: the key, ``n_ratings`` and ``value``."""

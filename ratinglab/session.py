@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The iterative fits run the same few stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation costs more than the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -76,7 +76,8 @@ def delivered_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed fields of each ``line``, and as ``reason`` its first fault or null."""
-    user_id, item_id, rating, epoch_s = split_fields("line", 4)
+    texts = dict(zip((f"{name}_text" for name in RATING_COLUMNS), split_fields("line", 4)))
+    user_id, item_id, rating, epoch_s = map(F.col, texts)
     # Emitting the fields through a generator keeps later filters from being pushed beneath it,
     # where each of their conditions would parse the line again.
     fields = as_rows(
@@ -92,7 +93,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     for name in RATING_COLUMNS:
         reason = reason.when(F.isnull(name), name)
     reason = reason.when(~is_on_scale(), "off_scale")
-    return lines.select("*", fields).withColumn("reason", reason).drop("is_short")
+    parsed = lines.withColumns(texts).select(*lines.columns, fields)
+    return parsed.withColumn("reason", reason).drop("is_short")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,39 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def root_mean_square(errors) -> float:
+    """The size of a series of errors."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def baseline_predictions(train: pd.DataFrame, test: pd.DataFrame, lam: float = 4.6) -> pd.Series:
+    """The mean plus shrunk movie and user effects, clamped, computed without Spark."""
+    mu = train.rating.mean()
+    residual, predictions = train.rating - mu, mu
+    for key in ("item_id", "user_id"):
+        groups = residual.groupby(train[key])
+        effect = groups.sum() / (groups.size() + lam)
+        residual = residual - train[key].map(effect)
+        predictions = predictions + test[key].map(effect).fillna(0)
+    return predictions.clip(0.5, 5)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that computing it fails with the message "interrupted"."""
+    return rows.where("assert_true(rand() < 0 - spark_partition_id(), 'interrupted') IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs for a table, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest task produces."""
+    sizes = Counter(rows.selectExpr("spark_partition_id()").toArrow()[0].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
