@@ -15,7 +15,7 @@ from ratinglab.models.effects import RATING_YEAR_EFFECTS, Effect, attach_tables
 from ratinglab.models.family import BiasFamily, Variant
 from ratinglab.operators.relational import append_rows
 from ratinglab.sources.tables import small_table, write_tables
-from ratinglab.sources.versioned import Versions, committing, is_committed
+from ratinglab.sources.versioned import Versions, committing
 
 _SUMMARY_SCHEMA = (
     "step int, effect string, key string, key_type string, is_category boolean, lam double, "
@@ -124,7 +124,7 @@ class BiasModel(Model):
         """
         versions = Versions(self._spark, path)
         version = versions.next() if version is None else version
-        if is_committed(self._spark, versions.folder(version)):
+        if versions.has(version):
             raise FileExistsError(f"{path} already has a version {version}")
         summary = [
             (step, name, part.effect.key, part.table.dtypes[0][1], part.effect.is_category)
@@ -150,10 +150,7 @@ class BiasModel(Model):
         version: int | None = None,
     ) -> "BiasModel":
         """Open a saved model, by default its newest complete version."""
-        versions = Versions(spark, path)
-        folder = versions.folder(versions.latest() if version is None else version)
-        if not is_committed(spark, folder):
-            raise FileNotFoundError(f"no such saved model in {path}")
+        folder = Versions(spark, path).find(version)
         summary = sorted(spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{folder}/summary").collect())
         fitted = []
         for row in summary:

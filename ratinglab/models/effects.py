@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ratinglab.operators.features import add_row_features, catalogue_lookups
+from ratinglab.operators.features import add_features, add_row_features, catalogue_lookups
 from ratinglab.operators.joins import HotKeys, lookup
 
 
@@ -34,6 +34,11 @@ RATING_YEAR_EFFECTS = (*TIMELESS_EFFECTS, RATING_YEAR)
 RELEASE_YEAR_EFFECTS = (*TIMELESS_EFFECTS, RELEASE_YEAR)
 
 
+def hot_effect_keys(rows: DataFrame, movies: DataFrame | None) -> HotKeys:
+    """The hot keys of the rows, including those of features that are yet to be added to them."""
+    return HotKeys(rows, lambda sample, keys: add_features(sample, movies, keys))
+
+
 def attach_tables(
     rows: DataFrame,
     tables: dict[Effect, DataFrame],
@@ -42,7 +47,7 @@ def attach_tables(
     hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add the effects' keys, the other columns of their tables and any further ``features``."""
-    hot_keys = hot_keys or HotKeys(rows)
+    hot_keys = hot_keys or hot_effect_keys(rows, movies)
     needed = [*(effect.key for effect in tables), *features]
     by_movie = [table for effect, table in tables.items() if effect.key == ITEM.key]
     by_movie += catalogue_lookups(rows, movies, needed)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import array_sql, each_index, number_sql
 from ratinglab.functions.scale import clamp
-from ratinglab.models.effects import Effect, attach_tables
+from ratinglab.models.effects import Effect, attach_tables, hot_effect_keys
 from ratinglab.operators.joins import HotKeys
 from ratinglab.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ class BiasFamily:
     ) -> "BiasFamily":
         """Fit all variants on valid ratings. ``movies`` supplies any keys that the rows lack."""
         family = cls(effects, variants, movies)
-        hot_keys = HotKeys(ratings)
+        hot_keys = hot_effect_keys(ratings, movies)
         totals, keys = None, []
         for step, effect in enumerate(effects):
             if effect.key in keys:

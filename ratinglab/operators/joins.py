@@ -6,9 +6,11 @@ the rows of each hot key spread over as many tasks as their number calls for.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -18,10 +20,11 @@ BROADCAST_LIMIT_SETTING = "spark.ratinglab.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 # A key is hot when it would fill more than one slice, and is then cut into slices.
-_SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 200
+_SLICES_PER_PARTITION = 8
+_SAMPLED_ROWS_PER_SLICE = 100
+_ROWS_FOR_ONE_TASK = 10_000
 _SALT = "_salt"
-_SALT_COUNT = "_salt_count"
+_SLICES = "_slices"
 
 Keys = str | Sequence[str]
 
@@ -52,35 +55,43 @@ def fits_broadcast(table: DataFrame) -> bool:
 class HotKeys:
     """The keys that hold an outsized share of a table's rows, found when first asked for.
 
-    Share one instance among the lookups on the same facts to search each key only once.
+    Share one instance among the lookups on the same facts to search each key only once. If some
+    keys are not columns of the facts, ``derive`` must add the named ones to a sample of them.
     """
 
-    def __init__(self, facts: DataFrame):
+    def __init__(
+        self, facts: DataFrame, derive: Callable[[DataFrame, list[str]], DataFrame] | None = None
+    ):
         self._facts = facts
-        self._n_rows: int | None = None
-        self._found: dict[tuple[str, ...], DataFrame] = {}
+        self._derive = derive
+        self._found: dict[tuple[str, ...], _Salting] = {}
 
-    def covers(self, keys: Sequence[str]) -> bool:
-        """Whether the table has these columns."""
-        return set(keys) <= set(self._facts.columns)
+    def salting(self, keys: list[str]) -> "_Salting":
+        """How to cut the hot values of these columns into slices."""
+        if tuple(keys) not in self._found:
+            self._found[tuple(keys)] = _Salting(keys, self._count_slices(keys))
+        return self._found[tuple(keys)]
 
-    def salt_counts(self, keys: Sequence[str]) -> DataFrame:
-        """Each hot key with the number of slices to cut it into.
+    @cached_property
+    def _n_rows(self) -> int:
+        return self._facts.count()
+
+    def _count_slices(self, keys: list[str]) -> DataFrame | None:
+        """Each hot key with its number of slices, or ``None`` if no key is hot.
 
         Every hot key fills a slice, so there are only a few per shuffle partition whatever the
         data. The counts come from a sample; they steer where rows go, never which rows are joined.
         """
-        keys = tuple(keys)
-        if keys not in self._found:
-            if self._n_rows is None:
-                self._n_rows = self._facts.count()
-            slices = _SLICES_PER_PARTITION * shuffle_partitions(self._facts.sparkSession)
-            fraction = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / max(self._n_rows, 1))
-            needed = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int")
-            sample = self._facts.select(*keys).sample(fraction, seed=1)
-            counts = sample.groupBy(*keys).agg(needed.alias(_SALT_COUNT))
-            self._found[keys] = materialize(counts.where(F.col(_SALT_COUNT) > 1))
-        return self._found[keys]
+        spark = self._facts.sparkSession
+        sample_size = _SLICES_PER_PARTITION * shuffle_partitions(spark) * _SAMPLED_ROWS_PER_SLICE
+        if self._n_rows <= _ROWS_FOR_ONE_TASK:
+            return None
+        sample = self._facts.sample(min(1.0, sample_size / self._n_rows), seed=1)
+        if self._derive:
+            sample = self._derive(sample, keys)
+        slices = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int").alias(_SLICES)
+        hot = sample.groupBy(*keys).agg(slices).where(F.col(_SLICES) > 1).toArrow()
+        return spark.createDataFrame(hot) if hot.num_rows else None
 
 
 def lookup(
@@ -106,12 +117,10 @@ def lookup(
             large.append(table)
     if not large:
         return facts
-    if hot_keys is None or not hot_keys.covers(keys):
-        hot_keys = HotKeys(facts)
-    salt_counts = hot_keys.salt_counts(keys)
-    facts = _spread(facts, salt_counts, keys)
+    salting = (hot_keys or HotKeys(facts)).salting(keys)
+    facts = salting.spread(facts)
     for table in large:
-        facts = _join(facts, _replicate(table, salt_counts, keys), [*keys, _SALT], how, null_safe)
+        facts = _join(facts, salting.replicate(table), salting.join_keys, how, null_safe)
     return facts.drop(_SALT)
 
 
@@ -128,17 +137,16 @@ def repeated_lookup(
     if fits_broadcast(largest):
         yield lambda table: _join(facts, F.broadcast(table), keys, "inner")
         return
-    salt_counts = HotKeys(facts).salt_counts(keys)
-    salted_keys = [*keys, _SALT]
+    salting = HotKeys(facts).salting(keys)
     placed = (
-        _spread(facts, salt_counts, keys)
-        .repartition(shuffle_partitions(facts.sparkSession), *salted_keys)
-        .sortWithinPartitions(*salted_keys)
+        salting.spread(facts)
+        .repartition(shuffle_partitions(facts.sparkSession), *salting.join_keys)
+        .sortWithinPartitions(*salting.join_keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     def join_placed(table: DataFrame) -> DataFrame:
-        return _join(placed, _replicate(table, salt_counts, keys), salted_keys, "inner").drop(_SALT)
+        return _join(placed, salting.replicate(table), salting.join_keys, "inner").drop(_SALT)
 
     try:
         yield join_placed
@@ -146,21 +154,34 @@ def repeated_lookup(
         placed.unpersist()
 
 
-def _spread(facts: DataFrame, salt_counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Salt the rows of hot keys by the partition they come from.
+@dataclass(frozen=True)
+class _Salting:
+    """The join keys and, if any are hot, the bounded table of how many slices each one needs."""
 
-    Unlike a hash of the row this also parts identical rows, and unlike a random number it comes out
-    the same when a lost task is run again.
-    """
-    salt = F.spark_partition_id() % F.coalesce(_SALT_COUNT, F.lit(1))
-    marked = _join(facts, F.broadcast(salt_counts), keys, "left", null_safe=True)
-    return marked.withColumn(_SALT, salt).drop(_SALT_COUNT)
+    keys: list[str]
+    hot: DataFrame | None
+
+    @property
+    def join_keys(self) -> list[str]:
+        return self.keys if self.hot is None else [*self.keys, _SALT]
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Deal the rows of hot keys to their slices by the partition they come from.
+
+        Unlike a hash of the row this also parts identical rows, and unlike a random number it comes
+        out the same when a lost task is run again.
+        """
+        return self._with_salt(facts, lambda slices: F.spark_partition_id() % slices)
 
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Copy the rows of hot keys to all their slices."""
+        return self._with_salt(table, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
 
-def _replicate(table: DataFrame, salt_counts: DataFrame, keys: list[str]) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.coalesce(_SALT_COUNT, F.lit(1)) - 1))
-    marked = _join(table, F.broadcast(salt_counts), keys, "left", null_safe=True)
-    return marked.withColumn(_SALT, salts).drop(_SALT_COUNT)
+    def _with_salt(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return rows
+        marked = _join(rows, F.broadcast(self.hot), self.keys, "left", null_safe=True)
+        return marked.withColumn(_SALT, salt(F.coalesce(_SLICES, F.lit(1)))).drop(_SLICES)
 
 
 def _join(

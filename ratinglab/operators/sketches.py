@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import as_rows
 from ratinglab.operators.features import add_features
+from ratinglab.operators.joins import lookup
 from ratinglab.operators.relational import append_rows
+from ratinglab.sources.scratch import materialize
 
 ACTIVITY_LEVELS = (0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -63,12 +65,12 @@ def approx_frequent_keys(ratings: DataFrame, min_share: float = 0.002) -> DataFr
     key. A second pass counts only the suspects.
     """
     kinds = {"user": "user_id", "item": "item_id"}
-    found = ratings.freqItems(list(kinds.values()), min_share / 2).first()
-    total = ratings.agg(F.count("*")).scalar()
-    reports = [
-        ratings.where(F.col(key).isin(suspects))
+    found = materialize(ratings.freqItems(list(kinds.values()), min_share / 2))
+    counts = [
+        lookup(ratings, found.select(F.explode(suspects).alias(key)), key, "left_semi")
         .groupBy(F.lit(kind).alias("key_kind"), F.col(key).alias("key_id"))
         .agg(F.count("*").alias("approx_count"))
-        for (kind, key), suspects in zip(kinds.items(), found)
+        for (kind, key), suspects in zip(kinds.items(), found.columns)
     ]
-    return append_rows(*reports).where(F.col("approx_count") / total >= min_share)
+    total = ratings.agg(F.count("*")).scalar()
+    return append_rows(*counts).where(F.col("approx_count") / total >= min_share)

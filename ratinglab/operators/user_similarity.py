@@ -1,9 +1,9 @@
 """Pairs of users who rated largely the same movies.
 
 Users with equal sets of movies are merged first. The distinct sets are then hashed into buckets by
-their first few movies under many random orders (bottom-k sketches), so only sets with several
-movies in common can meet, and no single popular movie brings anyone together. Each suspect pair is
-checked against the full sets: a reported pair is exact, and a true pair is missed only by chance.
+their first and their last few movies under many random orders (bottom-k sketches). Only sets with
+several movies in common can meet, so no single popular movie brings anyone together. Each suspect
+pair is checked against the full sets: a reported pair is exact, and one is missed only by chance.
 """
 
 from math import ceil, floor, log, prod
@@ -11,6 +11,7 @@ from math import ceil, floor, log, prod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratinglab.functions.columns import each_index
 from ratinglab.operators.joins import lookup, shuffle_partitions
 from ratinglab.sources.scratch import discard, materialize
 
@@ -53,14 +54,14 @@ def approx_similar_users(
 def sketch_shape(min_jaccard: float, min_movies: int, miss_rate: float) -> tuple[int, int]:
     """How many movies make a sketch, and how many random orders keep misses below the rate.
 
-    Two sets share a sketch if the first movies of their union all lie in their intersection, which
-    is least likely for the smallest sets allowed.
+    Two sets share a sketch if the first, or the last, movies of their union all lie in their
+    intersection, which is least likely for the smallest sets allowed.
     """
     union = 2 * min_movies / (1 + min_jaccard)
     shared = min_jaccard * union
     size = max(1, min(_SKETCH_SIZE, floor((shared + 1) / 2)))
     chance = prod((shared - drawn) / (union - drawn) for drawn in range(size))
-    return size, ceil(log(miss_rate) / log(1 - chance))
+    return size, ceil(log(miss_rate) / log((1 - chance) ** 2))
 
 
 def _group_equal_sets(links: DataFrame, min_movies: int) -> DataFrame:
@@ -82,29 +83,25 @@ def _group_equal_sets(links: DataFrame, min_movies: int) -> DataFrame:
 def _buckets(
     entries: DataFrame, sketch_size: int, n_orders: int, movies_per_shard: int
 ) -> DataFrame:
-    """One ``bucket`` per set and random order. A huge set is sketched in shards, then merged."""
-
-    def smallest(hashes: Column) -> Column:
-        return F.slice(F.sort_array(hashes), 1, sketch_size).alias("sketch")
-
+    """Two buckets per set and random order. A huge set is sketched in shards, then merged."""
     shard = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("size") / movies_per_shard))
-    order_no = F.explode(F.sequence(F.lit(1), F.lit(n_orders)))
-    hashes = F.transform("items", lambda item: F.xxhash64("order_no", item))
+    hashes = F.sort_array(F.transform("items", lambda item: F.xxhash64("order_no", item)))
+    first = F.slice("hashes", 1, sketch_size)
+    last = F.slice(F.reverse("hashes"), 1, sketch_size)
 
-    def sketches(rows: DataFrame) -> DataFrame:
+    def ordered(rows: DataFrame) -> DataFrame:
         shards = rows.groupBy("set_id", "size", shard).agg(F.collect_list("item_id").alias("items"))
-        return shards.withColumn("order_no", order_no).select(
-            "set_id", "size", "order_no", smallest(hashes)
-        )
+        repeated = shards.withColumn("order_no", each_index(n_orders))
+        return repeated.select("set_id", "size", "order_no", hashes.alias("hashes"))
 
     is_whole = F.col("size") <= movies_per_shard
     merged = (
-        sketches(entries.where(~is_whole))
+        ordered(entries.where(~is_whole))
         .groupBy("set_id", "size", "order_no")
-        .agg(smallest(F.flatten(F.collect_list("sketch"))))
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_union(first, last)))).alias("hashes"))
     )
-    everyone = sketches(entries.where(is_whole)).union(merged)
-    return everyone.select("set_id", "size", F.xxhash64("order_no", "sketch").alias("bucket"))
+    bucket = F.explode(F.array(F.xxhash64(first), F.xxhash64(last))).alias("bucket")
+    return ordered(entries.where(is_whole)).union(merged).select("set_id", "size", bucket)
 
 
 def _suspect_pairs(

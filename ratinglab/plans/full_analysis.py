@@ -8,13 +8,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratinglab.models.bias import BiasModel
 from ratinglab.models.diagnostics import prediction_histogram
 from ratinglab.models.evaluation import model_leaderboard
-from ratinglab.models.bias import BiasModel
 from ratinglab.operators.features import add_features
 from ratinglab.operators.relational import append_rows
 from ratinglab.operators.splits import three_way_split
@@ -22,6 +23,7 @@ from ratinglab.plans import training
 from ratinglab.plans.ingest import read_catalogue, validate_rating_lines
 from ratinglab.plans.report import publish_exploration_report
 from ratinglab.session import concurrently
+from ratinglab.sources.filesystem import RemotePath
 from ratinglab.sources.scratch import materialize, scratch_scope
 from ratinglab.sources.tables import RATING_COLUMNS, write_table, write_tables
 from ratinglab.sources.text import read_lines
@@ -43,6 +45,7 @@ class FullAnalysis:
 
     def run(self) -> DataFrame:
         """Complete the stages that are not yet finished and return the leaderboard."""
+        self._claim_folder()
         self._complete(self.ingest)
         self._complete(self.datasets)
         self._complete(self.report, self.ladder, self.tuning)
@@ -102,6 +105,15 @@ class FullAnalysis:
         }
         write_tables(tables, folder)
 
+    def _claim_folder(self) -> None:
+        """Refuse to resume a run on other inputs, whose finished stages would pass for ours."""
+        claims = RemotePath(self.spark, f"{self.folder}/_inputs")
+        own = sha256(f"{self.ratings_path}\n{self.movies_path}".encode()).hexdigest()
+        if not claims.children():
+            RemotePath(self.spark, f"{self.folder}/_inputs/{own}").touch()
+        if not all(claim.endswith(own) for claim in claims.children()):
+            raise ValueError(f"{self.folder} holds the analysis of other input paths")
+
     def _complete(self, *stages: Callable[[str], None]) -> None:
         """Run stages that do not depend on each other side by side."""
         concurrently(self.spark, *(partial(self._run_stage, stage) for stage in stages))

@@ -160,9 +160,8 @@ def batch_score_requests(
 ) -> DataFrame:
     """Give every request a predicted rating from a saved model, newcomers included."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    training.publish_model(tables.train, tables.movies, folder)
-    saved_model = training.model_path(folder)
-    return training.score_requests(tables.score_requests, saved_model, tables.movies, folder)
+    model = training.saved_model(tables.train, tables.movies, folder)
+    return training.score_requests(tables.score_requests, model, folder)
 
 
 _REQUESTS = sql.with_movies(f"(SELECT *, {sql.RATING_YEAR} AS rating_year FROM score_requests)")

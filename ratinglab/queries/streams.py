@@ -1,12 +1,11 @@
 """The streaming jobs, run over a replay of the stored logs until they have caught up.
 
-A replay is a new stream, so give each run an ``output`` folder of its own. To follow live input and
-resume after a stop, use the classes in ``ratinglab.streaming`` directly.
+Running a query again with the same ``output`` resumes that replay where it stopped. To follow live
+input, use the classes in ``ratinglab.streaming`` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglab.models.bias import BiasModel
 from ratinglab.plans import training
 from ratinglab.queries import sql
 from ratinglab.queries.models import BATCH_SCORE_REQUESTS_SQL
@@ -16,18 +15,13 @@ from ratinglab.sources.tables import Tables
 from ratinglab.streaming import ingest, serving, users, volume
 
 
-def _saved_model(tables: Tables, folder: str) -> BiasModel:
-    training.publish_model(tables.train, tables.movies, folder)
-    return BiasModel.load(tables.spark, training.model_path(folder), tables.movies)
-
-
 def stream_ingest_rating_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load rating files as they arrive, validating each line and adding title and genres."""
-    tables = Tables(spark, data_dir)
-    job = ingest.RatingFileLoader(spark, output or scratch_folder(spark), tables.movies)
-    return job.catch_up(replay_lines(tables.rating_lines))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = ingest.RatingFileLoader(spark, folder, tables.movies)
+    return job.catch_up(replay_lines(tables.rating_lines, folder))
 
 
 STREAM_INGEST_RATING_FILES_SQL = f"""
@@ -39,10 +33,10 @@ def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each user's current rating of each movie up to date from the live feed."""
-    tables = Tables(spark, data_dir)
-    job = ingest.LatestRatings(spark, output or scratch_folder(spark))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = ingest.LatestRatings(spark, folder)
     job.start_from(tables.ratings)
-    return job.catch_up(replay_log(tables.rating_feed))
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_LATEST_RATINGS_SQL = f"""
@@ -58,8 +52,9 @@ def stream_movie_popularity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each movie's rating count, mean and shrunk mean current as ratings arrive."""
-    job = volume.MoviePopularity(spark, output or scratch_folder(spark))
-    return job.catch_up(replay_log(Tables(spark, data_dir).rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = volume.MoviePopularity(spark, folder)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_MOVIE_POPULARITY_SQL = f"""
@@ -73,9 +68,9 @@ def stream_daily_genre_volume(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Live ratings per day and primary genre, setting aside those logged over a day late."""
-    tables = Tables(spark, data_dir)
-    job = volume.DailyGenreVolume(spark, output or scratch_folder(spark), tables.movies)
-    return job.catch_up(replay_log(tables.rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = volume.DailyGenreVolume(spark, folder, tables.movies)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_DAILY_GENRE_VOLUME_SQL = f"""
@@ -92,8 +87,9 @@ def stream_heavy_rater_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Alert when a user gives more than six ratings in one day."""
-    job = users.HeavyRaterAlerts(spark, output or scratch_folder(spark))
-    return job.catch_up(replay_log(Tables(spark, data_dir).rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = users.HeavyRaterAlerts(spark, folder)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_HEAVY_RATER_ALERTS_SQL = f"""
@@ -107,8 +103,9 @@ def stream_constant_raters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep a live list of the users who have so far given only one rating value."""
-    job = users.ConstantRaters(spark, output or scratch_folder(spark))
-    return job.catch_up(replay_log(Tables(spark, data_dir).rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = users.ConstantRaters(spark, folder)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_CONSTANT_RATERS_SQL = f"""
@@ -121,8 +118,9 @@ def stream_rating_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build users' sittings from the live feed, mending them when late events arrive."""
-    job = users.RatingSessions(spark, output or scratch_folder(spark))
-    return job.catch_up(replay_log(Tables(spark, data_dir).rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = users.RatingSessions(spark, folder)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -137,8 +135,9 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of prediction requests from a saved bias model."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = serving.RequestScorer(spark, folder, _saved_model(tables, folder))
-    return job.catch_up(replay_log(tables.score_requests))
+    model = training.saved_model(tables.train, tables.movies, folder)
+    job = serving.RequestScorer(spark, folder, model)
+    return job.catch_up(replay_log(tables.score_requests, folder, "requests"))
 
 
 STREAM_SCORE_REQUESTS_SQL = f"SELECT * EXCLUDE (n_known) FROM ({BATCH_SCORE_REQUESTS_SQL})"
@@ -149,8 +148,9 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track a saved model's daily error against the ratings that users go on to give."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = serving.ErrorMonitor(spark, folder, _saved_model(tables, folder))
-    return job.catch_up(replay_log(tables.rating_feed))
+    model = training.saved_model(tables.train, tables.movies, folder)
+    job = serving.ErrorMonitor(spark, folder, model)
+    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_ERROR_MONITOR_SQL = f"""
@@ -165,9 +165,10 @@ def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match prediction requests with the ratings that follow within a day."""
-    tables = Tables(spark, data_dir)
-    job = serving.RequestOutcomes(spark, output or scratch_folder(spark))
-    return job.catch_up(replay_log(tables.score_requests), replay_log(tables.rating_feed))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    job = serving.RequestOutcomes(spark, folder)
+    requests = replay_log(tables.score_requests, folder, "requests")
+    return job.catch_up(requests, replay_log(tables.rating_feed, folder, "feed"))
 
 
 STREAM_REQUEST_OUTCOMES_SQL = f"""

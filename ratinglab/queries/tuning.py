@@ -57,13 +57,10 @@ MODEL_LEADERBOARD_SQL = f"SELECT * FROM {sql.leaderboard()}"
 
 def run_full_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the two text deliveries to reports, saved model and leaderboard, restartably."""
-    tables = Tables(spark, data_dir)
-    return FullAnalysis(
-        spark,
-        restore_rating_files(tables.rating_lines),
-        restore_movie_file(tables.movie_lines),
-        output or scratch_folder(spark),
-    ).run()
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    ratings_path = restore_rating_files(tables.rating_lines, folder)
+    movies_path = restore_movie_file(tables.movie_lines, folder)
+    return FullAnalysis(spark, ratings_path, movies_path, folder).run()
 
 
 _TRAINABLE = f"""(

@@ -2,54 +2,64 @@
 
 This is how a loader or a streaming job is run over history: to backfill a new table, or to rebuild
 one after its logic has changed. Rows pass through unchanged.
+
+The files are written once under a job's ``folder``, or in scratch space if none is given, so a
+restarted job finds the very files that its checkpoint refers to.
 """
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ratinglab.sources.scratch import scratch_folder
 from ratinglab.sources.text import read_lines, watch_lines
+from ratinglab.sources.versioned import committing, is_committed
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def restore_rating_files(rating_lines: DataFrame) -> str:
-    """Write archived rating lines as text under their file names and return the folder.
+def restore_rating_files(rating_lines: DataFrame, folder: str | None = None) -> str:
+    """Write archived rating lines as text under their file names and return the path.
 
     Each task writes its own part of a file, so a huge file needs no shuffle and no single writer.
     """
-    folder = scratch_folder(rating_lines.sparkSession)
-    rating_lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
-    return folder
+    writer = rating_lines.select("file_name", "line").write.format("text").partitionBy("file_name")
+    return _write_once(rating_lines.sparkSession, writer, folder, "rating_files")
 
 
-def restore_movie_file(movie_lines: DataFrame) -> str:
-    """Write archived catalogue lines as text and return the folder.
+def restore_movie_file(movie_lines: DataFrame, folder: str | None = None) -> str:
+    """Write archived catalogue lines as text and return the path.
 
     The parts follow the original order, because a later line corrects an earlier one.
     """
-    folder = scratch_folder(movie_lines.sparkSession)
-    movie_lines.orderBy("line_no").select("line").write.text(folder)
-    return folder
+    writer = movie_lines.orderBy("line_no").select("line").write.format("text")
+    return _write_once(movie_lines.sparkSession, writer, folder, "movie_file")
 
 
-def replay_lines(rating_lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_lines(rating_lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Archived rating lines as a stream of arriving text files."""
     spark = rating_lines.sparkSession
-    folder = restore_rating_files(rating_lines)
-    return watch_lines(spark, folder, _files_per_batch(read_lines(spark, folder), batches))
+    path = restore_rating_files(rating_lines, folder)
+    return watch_lines(spark, path, _files_per_batch(read_lines(spark, path), batches))
 
 
-def replay_log(log: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_log(log: DataFrame, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored log as a stream of about ``batches`` micro-batches, or more if it is very large."""
     spark = log.sparkSession
-    folder = scratch_folder(spark)
-    log.write.option("maxRecordsPerFile", ceil(log.count() / batches)).parquet(folder)
-    per_batch = _files_per_batch(spark.read.schema(log.schema).parquet(folder), batches)
+    writer = log.write.format("parquet").option("maxRecordsPerFile", ceil(log.count() / batches))
+    path = _write_once(spark, writer, folder, name)
+    per_batch = _files_per_batch(spark.read.schema(log.schema).parquet(path), batches)
     reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def _write_once(spark: SparkSession, writer: DataFrameWriter, folder: str | None, name: str) -> str:
+    path = f"{folder or scratch_folder(spark)}/replay/{name}"
+    if not is_committed(spark, path):
+        with committing(spark, path):
+            writer.mode("overwrite").save(path)
+    return path
 
 
 def _files_per_batch(stored: DataFrame, batches: int) -> int:

@@ -47,19 +47,30 @@ class Versions:
         """Where a version lives."""
         return f"{self.path}/{VERSION}={version}"
 
+    def has(self, version: int) -> bool:
+        """Whether a version is committed."""
+        return is_committed(self.spark, self.folder(version))
+
     def newest_first(self, after: int | None = None, before: int | None = None) -> Iterator[int]:
         """The committed versions strictly between the bounds."""
         names = (path.rpartition("/")[2] for path in RemotePath(self.spark, self.path).children())
         written = [int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}=")]
         for version in sorted(written, reverse=True):
             in_range = (after is None or version > after) and (before is None or version < before)
-            if in_range and is_committed(self.spark, self.folder(version)):
+            if in_range and self.has(version):
                 yield version
 
     def latest(self, before: int | None = None) -> int | None:
         """The newest committed version, if there is one."""
         return next(self.newest_first(before=before), None)
 
+    def find(self, version: int | None = None) -> str:
+        """The folder of a version that must be committed, by default the newest."""
+        version = self.latest() if version is None else version
+        if version is None or not self.has(version):
+            raise FileNotFoundError(f"no such complete version in {self.path}")
+        return self.folder(version)
+
     def next(self) -> int:
         """The number for a new version."""
         latest = self.latest()
@@ -149,23 +160,37 @@ class KeyedTable(ABC):
             self._snapshots.append(self.read(), pending[0])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a version."""
-        return self.resolve(self.history(before))
+        """The current rows, or the rows as they were ``before`` a version.
+
+        While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled.
+        """
+        snapshot, changes = self._snapshot_and_changes(before)
+        if snapshot is None:
+            return self.resolve(changes)
+        changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        untouched = snapshot.join(changed, same_key, "left_anti").drop(VERSION)
+        outdated = snapshot.join(changed, same_key, "left_semi")
+        return untouched.union(self.resolve(outdated.union(changes)))
 
     def history(self, before: int | None = None) -> DataFrame:
         """The snapshot and the changes since, not yet combined.
 
-        To read a few keys without shuffling the table, pick theirs and ``resolve`` only those.
+        To read a few keys cheaply, pick theirs and ``resolve`` only those.
         """
-        base = self._snapshots.versions.latest(before)
-        snapshot = self._snapshots.read_versions([] if base is None else [base])
-        later = list(self._changes.versions.newest_first(after=base, before=before))
-        return snapshot.union(self._changes.read_versions(later))
+        snapshot, changes = self._snapshot_and_changes(before)
+        return changes if snapshot is None else snapshot.union(changes)
 
     def resolve(self, history: DataFrame) -> DataFrame:
         """The row that each key's history amounts to."""
         return self._without_deleted(self._combine(history)).select(*self.columns)
 
+    def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame | None, DataFrame]:
+        base = self._snapshots.versions.latest(before)
+        later = list(self._changes.versions.newest_first(after=base, before=before))
+        snapshot = None if base is None else self._snapshots.read_versions([base])
+        return snapshot, self._changes.read_versions(later)
+
 
 class UpsertTable(KeyedTable):
     """A keyed table in which one row wins: the greatest by ``precedence``, then the newest.

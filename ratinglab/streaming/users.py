@@ -44,7 +44,7 @@ class HeavyRaterAlerts(StreamJob):
         ).where(F.col("n_ratings") > self._daily_limit)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unreported = batch.join(self.alerts.read(before=batch_id), self._days.keys, "left_anti")
+        unreported = batch.join(self._days.history(before=batch_id), self._days.keys, "left_anti")
         self.alerts.append(unreported, batch_id)
         self._days.merge(batch, batch_id)
 

@@ -141,6 +141,8 @@ def test_analysis_resumes_where_it_stopped(odd, tmp_path, monkeypatch, capsys):
     leaderboard = full_analysis.FullAnalysis(odd.spark, *inputs, str(tmp_path)).run()
     assert files() == complete
     assert_matches_query(leaderboard, "run_full_analysis", odd)
+    with pytest.raises(ValueError, match="other input"):
+        full_analysis.FullAnalysis(odd.spark, *reversed(inputs), str(tmp_path)).run()
 
     def count(table):
         return odd.spark.read.parquet(str(tmp_path / table)).count()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ratinglab.operators.inner_products import top_inner_products
-from ratinglab.operators.movie_similarity import movie_cosines
+from ratinglab.operators.movie_similarity import Tiling, movie_cosines
 from ratinglab.operators.user_similarity import approx_similar_users, sketch_shape
 from ratinglab.sources.tables import small_table
 from tests.support import bag, ratings_of
@@ -55,13 +55,14 @@ def test_enough_orders_are_used_for_the_least_likely_pair(min_jaccard, min_movie
     for union in range(min_movies, 120):
         for shared in range(max(2 * min_movies - union, 0), union):
             if shared / union >= min_jaccard:
-                assert (1 - comb(shared, size) / comb(union, size)) ** n_orders <= 0.01
+                one_end, both_ends = (comb(shared, n) / comb(union, n) for n in (size, 2 * size))
+                assert (1 - 2 * one_end + both_ends) ** n_orders <= 0.01
 
 
 @pytest.mark.parametrize(
     ("n_users", "n_items", "density", "values_per_tile"),
     [(60, 30, 0.4, 10**6), (300, 25, 0.08, 150), (150, 1500, 0.004, 10**6)],
-    ids=["dense", "overfull tiles", "sparse"],
+    ids=["dense", "strips and popular movies", "sparse"],
 )
 def test_tiled_cosines_equal_the_matrix_product(spark, n_users, n_items, density, values_per_tile):
     chance = np.random.default_rng(5)
@@ -83,6 +84,12 @@ def test_tiled_cosines_equal_the_matrix_product(spark, n_users, n_items, density
         assert (row.n_common, row.cosine) == (common[a, b], expected)
 
 
+def test_tiles_grow_only_in_step_with_the_data():
+    small, large = (Tiling.fitting(n, 150 * n, 4_000_000, cores=4000) for n in (1e9, 1e12))
+    assert large.n_blocks == small.n_blocks
+    assert large.n_tiles == pytest.approx(1000 * small.n_tiles, rel=0.01)
+
+
 @pytest.mark.parametrize("block_size", [3, 16, 1000])
 def test_pruned_inner_products_equal_scoring_everything(spark, block_size):
     chance = np.random.default_rng(2)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratinglab.models.bias import fit_bias_model
+from ratinglab.queries import streams
 from ratinglab.sources.replay import replay_log
 from ratinglab.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA
 from ratinglab.sources.text import watch_lines
@@ -151,8 +152,14 @@ def test_a_running_loader_picks_up_files_and_quarantines_bad_lines(odd, tmp_path
 
 def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(odd, tmp_path):
     job = volume.MoviePopularity(odd.spark, str(tmp_path))
-    query = job.start(replay_log(odd.rating_feed, batches=4), availableNow=True)
+    query = job.start(replay_log(odd.rating_feed, job.folder, "feed", 4), availableNow=True)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) > 0
     assert all(odd.spark.conf.get(name, None) is None for name in STATE_STORE_DEFAULTS)
+
+
+def test_replaying_into_the_same_folder_adds_nothing(odd, tmp_path):
+    for _ in range(2):
+        answers = streams.stream_score_requests(odd.spark, odd.folder, str(tmp_path))
+        assert answers.count() == odd.score_requests.count()
