@@ -50,7 +50,7 @@ def taste_clusters(counts: DataFrame, k: int = N_AUDIENCES, seed: int = 1) -> Da
 
 
 def cluster_centres(counts: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per audience and genre that it rates: ``n_users`` and the genre's mean ``share`` among them."""
+    """Per audience and genre that it rates: ``n_users`` and their mean ``share`` of the genre."""
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("n_users"))
     share_sums = (
         lookup(counts, clusters, "user_id")

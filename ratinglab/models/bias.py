@@ -56,15 +56,17 @@ class BiasModel(Model):
     @classmethod
     def of(cls, family: BiasFamily, index: int) -> "BiasModel":
         """One variant of a family."""
+        variant = family.variants[index]
         fitted = [
-            FittedEffect(effect, family.variants[index].lam_at(step), family.effect_table(step, index))
+            FittedEffect(effect, variant.lam_at(step), family.effect_table(step, index))
             for step, effect in enumerate(family.effects)
         ]
         return cls(family.means[index], family.n_ratings[index], fitted, family.movies)
 
     def values(self, name: str) -> DataFrame:
         """One effect as its key and ``NAME_effect``."""
-        return self.fitted[name].table.drop("n_ratings").withColumnRenamed("value", f"{name}_effect")
+        part = self.fitted[name]
+        return part.table.select(part.effect.key, F.col("value").alias(f"{name}_effect"))
 
     def attach(self, rows: DataFrame, features: Sequence[str] = ()) -> DataFrame:
         """Add each effect's key, ``NAME_effect`` and ``NAME_support``, its number of training rows.
@@ -103,7 +105,8 @@ class BiasModel(Model):
     def mean_residuals(self, ratings: DataFrame) -> DataFrame:
         """Per user and movie, as ``value``, how far the ratings lie above the prediction."""
         residual = F.col("rating") - self.prediction(fill_unseen=True)
-        return self.attach(ratings).groupBy("user_id", "item_id").agg(F.avg(residual).alias("value"))
+        pairs = self.attach(ratings).groupBy("user_id", "item_id")
+        return pairs.agg(F.avg(residual).alias("value"))
 
     def effect_rows(self) -> DataFrame:
         """The whole model as one table of ``effect``, ``effect_key``, ``n_ratings``, ``value``."""
@@ -126,13 +129,8 @@ class BiasModel(Model):
         version = versions.next() if version is None else version
         if versions.has(version):
             raise FileExistsError(f"{path} already has a version {version}")
-        summary = [
-            (step, name, part.effect.key, part.table.dtypes[0][1], part.effect.is_category)
-            + (part.lam, self.mu, self.n_ratings)
-            for step, (name, part) in enumerate(self.fitted.items())
-        ]
         tables = {f"{name}_effects": part.table for name, part in self.fitted.items()}
-        tables["summary"] = small_table(self._spark, summary, _SUMMARY_SCHEMA)
+        tables["summary"] = self._summary()
         with committing(self._spark, versions.folder(version)) as folder:
             stored = write_tables(tables, folder)
         fitted = [
@@ -156,9 +154,19 @@ class BiasModel(Model):
         for row in summary:
             schema = f"{row.key} {row.key_type}, n_ratings bigint, value double"
             table = spark.read.schema(schema).parquet(f"{folder}/{row.effect}_effects")
-            fitted.append(FittedEffect(Effect(row.effect, row.key, row.is_category), row.lam, table))
+            effect = Effect(row.effect, row.key, row.is_category)
+            fitted.append(FittedEffect(effect, row.lam, table))
         return cls(summary[0].mu, summary[0].n_ratings, fitted, movies)
 
+    def _summary(self) -> DataFrame:
+        """One row per effect with all that ``load`` needs besides the effect tables."""
+        rows = []
+        for step, part in enumerate(self.fitted.values()):
+            effect, key_type = part.effect, dict(part.table.dtypes)[part.effect.key]
+            definition = (effect.name, effect.key, key_type, effect.is_category)
+            rows.append((step, *definition, part.lam, self.mu, self.n_ratings))
+        return small_table(self._spark, rows, _SUMMARY_SCHEMA)
+
 
 class BiasEstimator(Estimator):
     """Fits a ``BiasModel`` on the valid rows of a table, alone or as a stage of an ML workflow."""

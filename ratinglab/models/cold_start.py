@@ -28,23 +28,23 @@ def cold_start_movie_scores(
     described = movie_features(movies, ["title", "genres", "release_year"])
     totals = movie_totals(ratings).select("item_id", "n_ratings", "mean_rating")
     weight = F.col("n_ratings") / (F.col("n_ratings") + DEFAULT_LAMBDA)
-    catalogue = materialize(
-        described.join(totals, "item_id", "left").withColumns({"traits": _traits(), "weight": weight})
-    )
-    rated, unrated = catalogue.where("weight IS NOT NULL"), catalogue.where("weight IS NULL")
+    examples = described.join(totals, "item_id", "left")
+    examples = materialize(examples.withColumns({"traits": _traits(), "weight": weight}))
+    rated, unrated = examples.where("weight IS NOT NULL"), examples.where("weight IS NULL")
     total_weight = rated.agg(F.sum("weight")).first()[0]
     if total_weight is None:
-        return unrated.select(*described.columns, F.lit(None).cast("double").alias("predicted_mean"))
-
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS).fit(rated)
-    regression = LinearRegression(
-        labelCol="mean_rating",
-        weightCol="weight",
-        regParam=penalty / total_weight,
-        standardization=False,
-        solver="normal",
-    ).fit(encoder.transform(rated))
-    predicted = regression.transform(encoder.transform(unrated))
+        predicted = unrated.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+        encode = counter.fit(rated).transform
+        regression = LinearRegression(
+            labelCol="mean_rating",
+            weightCol="weight",
+            regParam=penalty / total_weight,
+            standardization=False,
+            solver="normal",
+        )
+        predicted = regression.fit(encode(rated)).transform(encode(unrated))
     return predicted.select(*described.columns, clamp("prediction").alias("predicted_mean"))
 
 

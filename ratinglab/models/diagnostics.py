@@ -15,13 +15,12 @@ BIN_WIDTH = 0.07
 
 
 def prediction_histogram(scored: DataFrame, width: float = BIN_WIDTH) -> DataFrame:
-    """Per actual rating, its clamped predictions in right-closed bins centred on ``bin * width``."""
+    """Each actual rating's clamped predictions, in right-closed bins around ``bin * width``."""
     bin_no = F.ceil(clamp("pred") / width - 0.5).cast("int").alias("bin")
     bins = drop_unscored(scored).groupBy("rating", bin_no).agg(F.count("*").alias("n_rows"))
     density = F.col("n_rows") / (width * F.sum("n_rows").over(Window.partitionBy("rating")))
-    return bins.select(
-        "rating", is_half_rating().alias("is_half_rating"), "bin", "n_rows", density.alias("density")
-    )
+    is_half = is_half_rating().alias("is_half_rating")
+    return bins.select("rating", is_half, "bin", "n_rows", density.alias("density"))
 
 
 def error_by_actual_rating(scored: DataFrame) -> DataFrame:

@@ -176,7 +176,8 @@ class BiasFamily:
         def remainder(index: int) -> str:
             total, count = f"sums[{self._slots(step)[index]}]", f"counts[{self._slots(0)[index]}]"
             lam = number_sql(self.variants[index].lam_at(step))
-            return f"{total} - {count} * sum({total}) {same_key} / (sum({count}) {same_key} + {lam})"
+            effect = f"sum({total}) {same_key} / (sum({count}) {same_key} + {lam})"
+            return f"{total} - {count} * {effect}"
 
         sums = array_sql(map(remainder, self._owners(step + 1)))
         return cells.selectExpr(*keys, "counts", f"{sums} AS sums")

@@ -97,10 +97,14 @@ class _MovieSystem:
     def solve(
         self, items: DataFrame, tolerance: float, max_iterations: int
     ) -> tuple[DataFrame, Convergence]:
-        """Run conjugate gradients from the one-pass effects, scaled by the movies' counts."""
-        diagonal = F.col("n_ratings") + self.lam
+        """Run conjugate gradients from the one-pass effects, preconditioned by the diagonal.
+
+        The state has one row per movie: its effect ``value``, ``residual`` and ``direction``.
+        """
         value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
+        diagonal = F.col("n_ratings") + self.lam
         image = diagonal * direction - F.col("from_users")
+        progress = F.sum(squared(residual) / diagonal), F.max(F.abs(residual))
 
         one_pass = (F.col("total") - F.col("n_ratings") * self.mu) / diagonal
         state = items.select("item_id", "n_ratings", one_pass.alias("value"))
@@ -108,14 +112,13 @@ class _MovieSystem:
         state = stored.withColumns({"residual": -F.col("from_users"), "direction": F.lit(0.0)})
         iterations, last_norm = 0, float("inf")
         while True:
-            norm, worst = state.agg(F.sum(squared(residual) / diagonal), F.max(F.abs(residual))).first()
+            norm, worst = state.agg(*progress).first()
             error_bound = (worst or 0.0) / self.lam
             if error_bound <= tolerance or iterations == max_iterations:
                 return state, Convergence(iterations, error_bound <= tolerance, error_bound)
 
-            state = state.withColumn("direction", residual / diagonal + norm / last_norm * direction)
-            offsets = self._user_offsets(state.select("item_id", "direction"), F.col("n_rows") * direction)
-            outdated, stored = stored, self._add_user_sums(state.drop("from_users"), offsets)
+            turned = residual / diagonal + norm / last_norm * direction
+            outdated, stored = stored, self._follow(state.withColumn("direction", turned))
             discard(outdated)
             step = norm / stored.agg(F.sum(direction * image)).first()[0]
             state = stored.withColumns(
@@ -128,6 +131,12 @@ class _MovieSystem:
         unexplained = F.col("rating_sum") - F.col("n_rows") * (self.mu + F.col("value"))
         return self._user_offsets(item_effects.select("item_id", "value"), unexplained)
 
+    def _follow(self, state: DataFrame) -> DataFrame:
+        """Store the state with what a move along its ``direction`` sends back through the users."""
+        moves = state.select("item_id", "direction")
+        offsets = self._user_offsets(moves, F.col("n_rows") * F.col("direction"))
+        return self._add_user_sums(state.drop("from_users"), offsets)
+
     def _user_offsets(self, item_values: DataFrame, amount: Column) -> DataFrame:
         n_ratings = F.sum("n_rows")
         shrunk = F.sum(amount) / (n_ratings + self.lam)

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import as_rows
 from ratinglab.operators.joins import HotKeys, lookup, repeated_lookup
 from ratinglab.session import concurrently
 from ratinglab.sources.scratch import discard, materialize
@@ -92,12 +91,7 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     merges = []
     while not edges.isEmpty():
-        step = len(merges) + 1
-        leader = F.when(_priority("a", step) < _priority("b", step), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(leader.alias("label"), as_rows({"node": edges.a}, {"node": edges.b}))
-        merge = materialize(
-            offers.groupBy("node").agg(F.min_by("label", _priority("label", step)).alias("label"))
-        )
+        merge = materialize(_first_neighbours(edges, step=len(merges) + 1))
         merges.append(merge)
         hot_keys = HotKeys(edges)
         merged = _relabel(_relabel(edges, "a", merge, hot_keys), "b", merge, hot_keys)
@@ -111,6 +105,14 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Label each ``node`` with the first of itself and its neighbours in this step's order."""
+    a, b = F.col("a"), F.col("b")
+    first_end = F.when(_priority("a", step) < _priority("b", step), a).otherwise(b)
+    offers = edges.select(F.explode(F.array(a, b)).alias("node"), first_end.alias("label"))
+    return offers.groupBy("node").agg(F.min_by("label", _priority("label", step)).alias("label"))
+
+
 def _relabel(
     rows: DataFrame, column: str, labels: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:

@@ -86,7 +86,7 @@ def duplicate_titles(totals: DataFrame) -> DataFrame:
 
 
 def top_movies_per_genre(totals: DataFrame, k: int = 10, lam: float = DEFAULT_LAMBDA) -> DataFrame:
-    """Each primary genre's ``k`` best movies by shrunk mean, which a few lucky ratings can't top."""
+    """Each primary genre's ``k`` best movies by shrunk mean, which discounts lucky ratings."""
     overall_mean = totals.agg(_pooled_mean()).scalar()
     scored = totals.where(F.isnotnull("primary_genre")).withColumn(
         "score", shrunk_mean("rating_sum", "n_ratings", overall_mean, lam)

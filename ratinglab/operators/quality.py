@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import as_rows
 from ratinglab.functions.scale import is_on_scale
 from ratinglab.functions.times import rating_year
 from ratinglab.operators.features import movie_features

@@ -147,7 +147,7 @@ def three_way_split(
 
 
 def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
-    """Add ``known_user``, ``known_item`` and ``kept``, which is both, judged by ``train`` alone."""
+    """Add whether ``train`` has the row's keys: ``known_user``, ``known_item``, both ``kept``."""
 
     def seen(key: str) -> DataFrame:
         return materialize(train.select(key, F.lit(True).alias(f"_seen_{key}")).distinct())

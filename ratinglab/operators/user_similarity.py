@@ -8,7 +8,7 @@ pair is checked against the full sets: a reported pair is exact, and one is miss
 
 from math import ceil, floor, log, prod
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import each_index
@@ -47,8 +47,10 @@ def approx_similar_users(
     discard(buckets)
 
     similar = _measure(suspects, links).where(F.col("jaccard") >= min_jaccard)
-    equal = first_members.where(F.col("n_members") > 1).select("set_id", "set_id", "size", F.lit(1.0))
-    return _pairs_of_members(similar.union(equal), members)
+    equal = first_members.where("n_members > 1").selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size AS n_shared", "1D AS jaccard"
+    )
+    return _pairs_of_members(similar.unionByName(equal), members)
 
 
 def sketch_shape(min_jaccard: float, min_movies: int, miss_rate: float) -> tuple[int, int]:

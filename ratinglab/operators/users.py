@@ -11,6 +11,7 @@ from ratinglab.functions.columns import as_rows
 from ratinglab.functions.numeric import round_half_even
 from ratinglab.functions.scale import is_half_rating
 from ratinglab.functions.times import is_am, rating_year
+from ratinglab.operators.joins import lookup
 from ratinglab.operators.ordering import with_position
 from ratinglab.sources.scratch import materialize
 
@@ -120,6 +121,11 @@ def heavy_rater_ids(ratings: DataFrame) -> DataFrame:
     return heavy.select("user_id").distinct()
 
 
+def without_heavy_raters(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of those who are no heavy raters in ``ratings``, and so have boundedly many."""
+    return lookup(rows, materialize(heavy_rater_ids(ratings)), "user_id", "left_anti")
+
+
 def unreliable_rater_ids(ratings: DataFrame) -> DataFrame:
     """The ``user_id`` of every heavy or constant rater."""
     constant = user_totals(ratings).where(_is_constant()).select("user_id")

@@ -19,7 +19,7 @@ def prepare_model_datasets(
     share: float = splits.DEFAULT_SHARE,
     seed: int = splits.DEFAULT_SEED,
 ) -> DataFrame:
-    """Store featured ``dev`` and ``holdout`` tables; return the rows with ``drawn`` and ``split``."""
+    """Store featured ``dev`` and ``holdout`` tables; return all rows, ``drawn`` and ``split``."""
     labelled = splits.warm_holdout(splits.stratified_sample(ratings, share, seed)).drop("stratum")
     featured = {
         name: add_features(labelled.where(F.col("split") == name).select(*ratings.columns), movies)

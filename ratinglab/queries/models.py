@@ -174,7 +174,8 @@ BATCH_SCORE_REQUESTS_SQL = f"""
 
 def ridge_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Movie and user effects fitted jointly to convergence, as means adjusted for each other."""
-    model = training.publish_ridge_model(Tables(spark, data_dir).train, output or scratch_folder(spark))
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    model = training.publish_ridge_model(tables.train, folder)
     effects = model.effect_rows().where(F.col("effect") != "mu")
     return effects.select(
         "effect",

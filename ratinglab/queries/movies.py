@@ -130,8 +130,8 @@ SMOOTHED_YEAR_TREND_SQL = f"""
     neighbours AS (
         SELECT here.release_year, here.mean_rating, there.mean_rating AS y,
                (there.release_year - here.release_year)::DOUBLE AS d,
-               pow(1 - pow(abs(d) / (1.5 * max(abs(d)) OVER (PARTITION BY here.release_year)), 3), 3)
-                   AS w
+               1.5 * max(abs(d)) OVER (PARTITION BY here.release_year) AS reach,
+               pow(1 - pow(abs(d) / reach, 3), 3) AS w
         FROM points here, points there),
     linear AS (
         SELECT *, sum(w * d) OVER fit / sum(w) OVER fit AS a

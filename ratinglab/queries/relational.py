@@ -1,4 +1,4 @@
-"""Selecting, filtering, sorting, stacking and counting: the small steps that reports are made of."""
+"""Selecting, filtering, sorting, stacking and counting: the small steps that make up reports."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

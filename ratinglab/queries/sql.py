@@ -157,9 +157,11 @@ def drawn(rows: str, salt: str) -> str:
     return f"""(
         WITH pool AS MATERIALIZED (SELECT {RATING_FIELDS} FROM {rows}),
         cuts AS (
-            SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut FROM pool),
+            SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut
+            FROM pool),
         stratified AS (
-            SELECT *, greatest(1, (SELECT count(*) FROM cuts WHERE cut < rating))::INTEGER AS stratum
+            SELECT *,
+                   greatest(1, (SELECT count(*) FROM cuts WHERE cut < rating))::INTEGER AS stratum
             FROM pool)
         SELECT *, row_number() OVER (PARTITION BY stratum {_digest_order(salt)})
                   <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn

@@ -85,7 +85,8 @@ def separate_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEPARATE_LAMBDA_SEARCH_SQL = f"""
     WITH lams AS (SELECT unnest([0, 1, 2, 5, 10]::DOUBLE[]) AS lam),
-    grid AS (SELECT a.lam AS lam_item, b.lam AS lam_user FROM lams a, lams b),
+    grid AS (SELECT a.lam AS lam_item, b.lam AS lam_user, [a.lam, b.lam] AS pair
+             FROM lams a, lams b),
     train AS (SELECT * FROM {sql.VALID_RATINGS}, grid),
     test AS (SELECT * FROM {sql.VALID_PROBES}, grid)
     SELECT *, rmse IS NOT NULL
@@ -93,7 +94,7 @@ SEPARATE_LAMBDA_SEARCH_SQL = f"""
     FROM (
         SELECT lam_item, lam_user, {sql.rmse("served")} AS rmse
         FROM grid
-        LEFT JOIN {sql.scored("test", "train", sql.ID_KEYS, "lam_NAME", "100 * lam_item + lam_user")}
+        LEFT JOIN {sql.scored("test", "train", sql.ID_KEYS, "lam_NAME", "pair")}
             USING (lam_item, lam_user)
         GROUP BY ALL)
 """

@@ -111,7 +111,10 @@ def odd_tables() -> dict[str, list[tuple]]:
             rows.append((user, item, half_steps / 2, YEAR_2020 + chance.randrange(seconds)))
         return rows
 
-    guest = [(1, chance.choice(items), chance.randint(1, 10) / 2, YEAR_2020 + 900 * n) for n in range(1500)]
+    guest = [
+        (1, chance.choice(items), chance.randint(1, 10) / 2, YEAR_2020 + 900 * n)
+        for n in range(1500)
+    ]
     extremes = [(50, 1, 0.5, second) for second in (-(2**31), -1, 0, 43_199, 43_200, 2**31 - 1)]
     sitting = [(51, 1 + n % 2, 5.0, second) for n, second in enumerate((0, 0, 1800, 3600, 5401))]
     island = [(60, 60, 2.0, YEAR_2020), (61, 60, 4.5, YEAR_2020), (70, 2, 4.0, YEAR_2020)]
@@ -157,5 +160,6 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> str:
     """Store all seven tables, leaving empty those that are not given, and return the folder."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, tables.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)

@@ -94,12 +94,12 @@ def test_consolidating_again_changes_nothing(odd, tmp_path):
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
-def test_report_tables_equal_their_queries_and_replace_earlier_ones(request, sample, data, tmp_path):
+def test_report_tables_equal_their_queries_and_replace_old_ones(request, sample, data, tmp_path):
     tables = request.getfixturevalue(data)
     report.publish_exploration_report(sample.ratings, sample.movies, str(tmp_path))
-    sizes = report.publish_exploration_report(tables.ratings, tables.movies, str(tmp_path)).collect()
-    assert len(sizes) == 12
-    for name, _ in sizes:
+    sizes = report.publish_exploration_report(tables.ratings, tables.movies, str(tmp_path))
+    assert sizes.count() == 12
+    for name, _ in sizes.collect():
         assert_matches_query(tables.spark.read.parquet(str(tmp_path / name)), name, tables)
 
 

@@ -29,7 +29,10 @@ CASES = {
     ),
     scale.clamp: ("double", [(0.2, 0.5), (5.75, 5.0), (3.3, 3.3), (None, None)]),
     times.rating_day: ("bigint", [(-1, date(1969, 12, 31)), (0, date(1970, 1, 1)), (None, None)]),
-    times.rating_year: ("bigint", [(LAST_SECOND_OF_2000, 2000), (-(2**31), 1901), (2**31 - 1, 2038)]),
+    times.rating_year: (
+        "bigint",
+        [(LAST_SECOND_OF_2000, 2000), (-(2**31), 1901), (2**31 - 1, 2038)],
+    ),
     times.day_of_year: ("bigint", [(LAST_SECOND_OF_2000, 366), (LAST_SECOND_OF_2000 + 1, 1)]),
     times.is_am: ("bigint", [(951_825_599, True), (951_825_600, False), (-1, False), (0, True)]),
     month_start_s: ("bigint", [(LAST_SECOND_OF_2000, 975_628_800), (-1, -31 * 86_400)]),

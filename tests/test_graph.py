@@ -52,7 +52,8 @@ def test_components(tables):
 
 def test_a_long_chain_is_one_component_and_equal_numbers_link_nothing(spark):
     ratings = ratings_of(spark, chain(400) + [(1, 2, 3.0, 0), (2, 1, 3.0, 0)])
-    assert bag(graph.rating_graph_components(ratings)) == bag(expected_components(links_of(ratings)))
+    expected = expected_components(links_of(ratings))
+    assert bag(graph.rating_graph_components(ratings)) == bag(expected)
 
 
 def test_dense_core_and_its_stored_ratings(tables, tmp_path):

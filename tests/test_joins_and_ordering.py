@@ -64,7 +64,8 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
     long = materialize(spark.range(1000).selectExpr("id", "array_repeat(id, 50) AS values"))
     limits = {"spark.sql.autoBroadcastJoinThreshold": "1", joins.BROADCAST_LIMIT_SETTING: "100000"}
     with settings(spark, limits):
-        assert [joins.fits_broadcast(table) for table in (narrow, wide, long)] == [True, False, False]
+        assert joins.fits_broadcast(narrow)
+        assert not joins.fits_broadcast(wide) and not joins.fits_broadcast(long)
     with settings(spark, NO_BROADCAST):
         assert not joins.fits_broadcast(narrow)
 
@@ -94,7 +95,7 @@ def test_copies_are_numbered_without_gaps(spark, copies):
 
 
 def test_rows_are_missing_only_if_no_row_equals_them(spark):
-    left = small_table(spark, [(1, None), (2, "a"), (2, "a"), (3, "a"), (3, "a")], "n int, s string")
+    left = small_table(spark, [(1, None)] + [(2, "a"), (3, "a")] * 2, "n int, s string")
     right = small_table(spark, [(None, 1, 0), ("a", 2, 0)], "s string, n int, extra int")
     assert bag(relational.rows_missing_from(left, right)) == bag([(3, "a"), (3, "a")])
 

@@ -1,4 +1,4 @@
-"""Every query runs on ordinary, odd and empty tables, and equals its SQL definition if it has one."""
+"""Every query runs on ordinary, odd and empty tables, and equals any SQL definition it has."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor

@@ -1,4 +1,4 @@
-"""Models without one right answer, judged on held-out ratings and by their guarantees."""
+"""Models without one right answer, checked on held-out ratings and by their guarantees."""
 
 import random
 
@@ -32,11 +32,6 @@ def error_against_baseline(tables, served) -> float:
     return root_mean_square(rows.rating - rows.pred) / root_mean_square(rows.rating - baseline)
 
 
-@pytest.fixture(scope="module")
-def factor_model(sample):
-    return fit_factor_model(sample.train)
-
-
 @pytest.mark.parametrize("data", ["sample", "larger_sample"])
 @pytest.mark.parametrize(("fit", "limit"), [(fit_neighbour_model, 0.98), (fit_factor_model, 0.95)])
 def test_personal_models_beat_the_baseline(request, data, fit, limit):
@@ -59,18 +54,21 @@ def test_splitting_busy_users_and_movies_keeps_the_factors_useful(sample):
     assert error_against_baseline(sample, model.serve(sample.probe)) <= 0.95
 
 
-def test_saved_factor_model_predicts_the_same(sample, factor_model, tmp_path):
+def test_saved_factor_model_predicts_the_same(sample, tmp_path):
+    factor_model = fit_factor_model(sample.train)
     factor_model.save(str(tmp_path))
     loaded = FactorModel.load(sample.spark, str(tmp_path))
     assert_same_table(*(model.serve(sample.probe).toArrow() for model in (loaded, factor_model)))
 
 
-def test_taste_recommendations_are_the_best_unrated_listed_movies(sample, factor_model):
-    found = recommend_by_taste(factor_model, sample.train, sample.movies).toPandas()
+def test_taste_recommendations_are_the_best_unrated_listed_movies(tables):
+    factor_model = fit_factor_model(tables.train)
+    found = recommend_by_taste(factor_model, tables.train, tables.movies).toPandas()
     baseline = factor_model.baseline
-    user_effects, item_effects = (dict(baseline.values(name).collect()) for name in ("user", "item"))
-    traits = dict(factor_model.item_factors.join(sample.movies, "item_id", "left_semi").collect())
-    seen = bag(sample.train.select("user_id", "item_id"))
+    user_effects = dict(baseline.values("user").collect())
+    item_effects = dict(baseline.values("item").collect())
+    traits = dict(factor_model.item_factors.join(tables.movies, "item_id", "left_semi").collect())
+    seen = bag(tables.train.select("user_id", "item_id"))
     for user, taste in factor_model.user_factors.collect():
         scores = {
             item: baseline.mu + user_effects[user] + item_effects[item] + np.dot(taste, trait)
@@ -83,7 +81,7 @@ def test_taste_recommendations_are_the_best_unrated_listed_movies(sample, factor
         np.testing.assert_allclose(offers.score, offers.item_id.map(scores))
 
 
-@pytest.mark.parametrize("data", ["sample", "larger_sample"])
+@pytest.mark.parametrize("data", ["sample", "larger_sample", "odd"])
 def test_audiences_are_tight_and_their_centres_stored(request, data, tmp_path):
     tables = request.getfixturevalue(data)
     found = recommendations.taste_clusters(tables.spark, tables.folder, str(tmp_path)).toPandas()
@@ -108,7 +106,8 @@ def test_audiences_form_despite_a_long_tail_of_genres(spark):
     rows = [(user, ["Drama", None][user % 2], 20) for user in range(200)]
     rows += [(user, f"genre {user}", 1) for user in range(200)]
     counts = small_table(spark, rows, "user_id bigint, primary_genre string, n_rows bigint")
-    groups = audiences.taste_clusters(counts, k=2).groupBy(F.col("user_id") % 2, "cluster_id").count()
+    clusters = audiences.taste_clusters(counts, k=2)
+    groups = clusters.groupBy(F.col("user_id") % 2, "cluster_id").count()
     assert sorted(row[1:] for row in groups.collect()) == [(0, 100), (1, 100)]
 
 
@@ -121,7 +120,8 @@ def test_cold_start_learns_genres_and_decades_for_unseen_combinations(spark):
         movies.append((item, f"Movie {item} ({year})", "|".join(genres)))
         truth[item] = 3 + sum(appeal[genre] for genre in genres) + 0.5 * (year < 2000)
     unrated = {item for item, _, genres in movies if genres == "Drama|Nature" or item < 30}
-    ratings = [(user, item, truth[item], 0) for item in truth.keys() - unrated for user in range(20)]
+    rated = truth.keys() - unrated
+    ratings = [(user, item, truth[item], 0) for item in rated for user in range(20)]
     catalogue = movies_of(spark, [*movies, (-1, None, None), (-2, "New (2999)", "|Unheard Of")])
     scores = cold_start_movie_scores(ratings_of(spark, ratings), catalogue)
     predicted = dict(scores.select("item_id", "predicted_mean").collect())

@@ -33,7 +33,8 @@ def assert_nearly_all_found(found, expected):
 
 
 def test_similar_users_are_exact_and_nearly_complete(tables):
-    assert_nearly_all_found(bag(approx_similar_users(tables.train)), all_similar_users(tables.train))
+    found = bag(approx_similar_users(tables.train))
+    assert_nearly_all_found(found, all_similar_users(tables.train))
 
 
 def test_splitting_crowds_and_sharding_sets_lose_no_pair(spark):

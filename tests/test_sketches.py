@@ -1,20 +1,27 @@
 """Estimates stay within their stated error of the exact answers."""
 
 import numpy as np
+import pytest
 
 from ratinglab.queries import sketches, sql
 from tests.support import bag, run_sql
 
 
-def test_distinct_counts_are_within_five_percent(larger_sample):
+@pytest.fixture(params=["larger_sample", "odd"])
+def tables(request):
+    """The larger sample has more users than the summary of frequent keys can hold."""
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_counts_are_within_five_percent(tables):
     exact = run_sql(
         f"""SELECT primary_genre, rating_year, count(*), count(DISTINCT user_id),
                    count(DISTINCT item_id)
             FROM {sql.TRAIN} GROUP BY primary_genre, ROLLUP (rating_year)""",
-        larger_sample.folder,
+        tables.folder,
     )
     truth = {row[:2]: row[2:] for row in zip(*exact.to_pydict().values())}
-    estimates = sketches.approx_distinct_raters(larger_sample.spark, larger_sample.folder).collect()
+    estimates = sketches.approx_distinct_raters(tables.spark, tables.folder).collect()
     assert len(estimates) == len(truth)
     for row in estimates:
         n_ratings, n_users, n_items = truth[row.primary_genre, row.rating_year]
@@ -23,12 +30,12 @@ def test_distinct_counts_are_within_five_percent(larger_sample):
         assert abs(row.approx_items - n_items) <= max(2, 0.05 * n_items)
 
 
-def test_activity_quantiles_are_real_counts_at_nearly_the_right_rank(larger_sample):
+def test_activity_quantiles_are_real_counts_at_nearly_the_right_rank(tables):
     exact = run_sql(
         f"SELECT rating_year, count(*) AS n FROM {sql.VALID_RATINGS} GROUP BY rating_year, user_id",
-        larger_sample.folder,
+        tables.folder,
     ).to_pandas()
-    rows = sketches.approx_activity_quantiles(larger_sample.spark, larger_sample.folder).collect()
+    rows = sketches.approx_activity_quantiles(tables.spark, tables.folder).collect()
     assert len(rows) == 5 * exact.rating_year.nunique()
     for row in rows:
         counts = np.sort(exact.n[exact.rating_year == row.rating_year])
@@ -37,14 +44,13 @@ def test_activity_quantiles_are_real_counts_at_nearly_the_right_rank(larger_samp
         assert np.abs(positions - row.p * len(counts)).min() <= 0.005 * len(counts) + 1
 
 
-def test_frequent_keys_are_found_among_more_keys_than_the_summary_holds(larger_sample):
-    rows = larger_sample.train.toPandas()
-    assert rows.user_id.nunique() > 1000
+def test_frequent_keys_are_found(tables):
+    rows = tables.train.toPandas()
     expected = [
         (kind, key, count)
         for kind in ("user", "item")
         for key, count in rows[f"{kind}_id"].value_counts().items()
         if count * 500 >= len(rows)
     ]
-    found = sketches.approx_frequent_keys(larger_sample.spark, larger_sample.folder)
+    found = sketches.approx_frequent_keys(tables.spark, tables.folder)
     assert bag(found) == bag(expected)

@@ -122,8 +122,8 @@ def test_a_constant_rater_leaves_the_list_for_good(spark, tmp_path):
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path, join_strategy):
     inbox, job = Inbox(spark, tmp_path), users.RatingSessions(spark, str(tmp_path / "job"))
-    apart = job.catch_up(inbox.deliver(events((1, 7, 1.0, 0), (2, 7, 2.0, 3600), (3, 7, 5.0, 5401))))
-    assert apart.count() == 3
+    apart = events((1, 7, 1.0, 0), (2, 7, 2.0, 3600), (3, 7, 5.0, 5401))
+    assert job.catch_up(inbox.deliver(apart)).count() == 3
     mended = job.catch_up(inbox.deliver(events((4, 7, 3.0, 1800))))
     assert bag(mended) == bag([(7, 0, 3600, 3, 2.0), (7, 5401, 5401, 1, 5.0)])
 
