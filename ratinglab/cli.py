@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from difflib import get_close_matches
 
 from ratinglab.plans.full_analysis import FullAnalysis
 from ratinglab.queries import available_queries
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.set_defaults(command=_analyse)
 
     query = commands.add_parser("query", help="run one query on a folder of stored tables")
-    query.add_argument("name", choices=available_queries(), metavar="name", help="see 'list'")
+    query.add_argument("name", type=_query_name, help="one of the names that 'list' prints")
     query.add_argument("tables", help="folder that holds ratings.parquet and the other tables")
     query.add_argument("--output", help="keep the result, and all that the query writes, here")
     query.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -41,6 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_name(name: str) -> str:
+    if name not in available_queries():
+        (closest,) = get_close_matches(name, available_queries(), n=1, cutoff=0)
+        raise argparse.ArgumentTypeError(f"there is no query {name}; did you mean {closest}?")
+    return name
+
+
 def _analyse(args: argparse.Namespace) -> None:
     analysis = FullAnalysis(build_session(args.master), args.ratings, args.movies, args.output)
     analysis.run().orderBy("position").show(truncate=False)

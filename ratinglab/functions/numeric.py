@@ -1,6 +1,6 @@
 """Error measures, shrinkage, rounding and banding."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import ColumnOrName, as_column
@@ -30,10 +30,9 @@ def shrunk_mean(
     return prior + (as_column(total) - count * prior) / (count + lam)
 
 
-def percent_change(value: ColumnOrName, window: WindowSpec) -> Column:
-    """Percent change from the window's previous row; null if that is missing, null or zero."""
-    previous = F.lag(value).over(window)
-    return F.try_divide(as_column(value) - previous, previous) * 100
+def percent_change(value: ColumnOrName, previous: ColumnOrName) -> Column:
+    """Percent change from a previous value; null if that is null or zero."""
+    return F.try_divide(as_column(value) - as_column(previous), previous) * 100
 
 
 def round_half_even(value: ColumnOrName, decimals: int = 0) -> Column:

@@ -3,17 +3,17 @@
 ``scored`` tables hold the actual ``rating`` and a ``pred`` that is null where there is none.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import ColumnOrName, as_rows
-from ratinglab.functions.numeric import highest_first, percent_change, rmse, round_half_even
+from ratinglab.functions.numeric import SCORE_DECIMALS, percent_change, rmse, round_half_even
 from ratinglab.functions.scale import clamp
 from ratinglab.models.bias import BiasModel
 from ratinglab.models.family import BiasFamily
 from ratinglab.operators.relational import append_rows
 
-_CHANGE_DECIMALS = 3
+_DECIMALS = 3
 
 
 def drop_unscored(scored: DataFrame) -> DataFrame:
@@ -73,17 +73,19 @@ def model_leaderboard(ladder: DataFrame, tuned_errors: DataFrame) -> DataFrame:
     ``tuned_errors`` is an ``error_summary``, or empty if no model could be tuned. ``pct_change`` is
     the change in error from the position before. The table has one row per model.
     """
-    last_step = ladder.agg(F.max("step")).scalar()
+    rungs = ladder.select(F.lit(False).alias("is_tuned"), "step", "model", "rmse")
     tuned = tuned_errors.agg(
         as_rows(
-            {"model": "regularized", "step": 1, "rmse": F.max("rmse")},
-            {"model": "clamped", "step": 2, "rmse": F.max("rmse_clamped")},
+            {"is_tuned": True, "step": 0, "model": "regularized", "rmse": F.max("rmse")},
+            {"is_tuned": True, "step": 1, "model": "clamped", "rmse": F.max("rmse_clamped")},
         )
-    ).withColumn("step", F.col("step") + last_step)
-    ranking = Window.orderBy(highest_first("rmse"), "step")
-    return append_rows(ladder.select(*tuned.columns), tuned).select(
-        "model",
-        F.row_number().over(ranking).alias("position"),
-        "rmse",
-        round_half_even(percent_change("rmse", ranking), _CHANGE_DECIMALS).alias("pct_change"),
+    )
+    worst_first = F.struct(F.isnull("rmse"), -F.round("rmse", SCORE_DECIMALS), *rungs.columns)
+    board = append_rows(rungs, tuned).agg(F.sort_array(F.collect_list(worst_first)).alias("board"))
+    previous = F.get("board.rmse", F.col("index") - 1)
+    return board.select("board", F.posexplode("board").alias("index", "entry")).select(
+        "entry.model",
+        (F.col("index") + 1).alias("position"),
+        "entry.rmse",
+        round_half_even(percent_change("entry.rmse", previous), _DECIMALS).alias("pct_change"),
     )

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from ratinglab.session import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.ratinglab.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
@@ -27,11 +29,6 @@ _SLICES = "_slices"
 Keys = str | Sequence[str]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of tasks per shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to be sent to every executor.
 

@@ -118,7 +118,7 @@ def monthly_rating_change(ratings: DataFrame) -> DataFrame:
     return months.withColumns(
         {
             "previous_month": F.lag("rating_month").over(history),
-            "pct_change": percent_change("n_ratings", history),
+            "pct_change": percent_change("n_ratings", F.lag("n_ratings").over(history)),
         }
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import ColumnOrName, array_sql, number_sql
-from ratinglab.operators.joins import shuffle_partitions
+from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 50_000

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import each_index
-from ratinglab.operators.joins import lookup, shuffle_partitions
+from ratinglab.operators.joins import lookup
+from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import discard, materialize
 
 SMALL_BUCKET = 32

@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +22,8 @@ from ratinglab.plans import training
 from ratinglab.plans.ingest import read_catalogue, validate_rating_lines
 from ratinglab.plans.report import publish_exploration_report
 from ratinglab.session import concurrently
-from ratinglab.sources.filesystem import RemotePath
 from ratinglab.sources.scratch import materialize, scratch_scope
-from ratinglab.sources.tables import RATING_COLUMNS, write_table, write_tables
+from ratinglab.sources.tables import RATING_COLUMNS, small_table, write_table, write_tables
 from ratinglab.sources.text import read_lines
 from ratinglab.sources.versioned import Versions, committing, is_committed
 
@@ -45,8 +43,8 @@ class FullAnalysis:
 
     def run(self) -> DataFrame:
         """Complete the stages that are not yet finished and return the leaderboard."""
-        self._claim_folder()
         self._complete(self.ingest)
+        self._check_inputs()
         self._complete(self.datasets)
         self._complete(self.report, self.ladder, self.tuning)
         self._complete(self.tuned)
@@ -54,13 +52,14 @@ class FullAnalysis:
         return self._read("results/model_leaderboard")
 
     def ingest(self, folder: str) -> None:
-        """Valid ``ratings``, the ``quarantine`` of other lines, and ``movies``."""
+        """Valid ``ratings``, the ``quarantine`` of other lines, ``movies`` and the ``inputs``."""
         lines = read_lines(self.spark, self.ratings_path).drop("line_order")
-        concurrently(
-            self.spark,
-            partial(validate_rating_lines, lines, folder),
-            partial(write_table, read_catalogue(self.spark, self.movies_path), folder, "movies"),
-        )
+        paths = [(self.ratings_path, self.movies_path)]
+        tables = {
+            "movies": read_catalogue(self.spark, self.movies_path),
+            "inputs": small_table(self.spark, paths, "ratings_path string, movies_path string"),
+        }
+        write_tables(validate_rating_lines(lines) | tables, folder)
 
     def datasets(self, folder: str) -> None:
         """The featured splits. Development rows without a primary genre are ``excluded``."""
@@ -105,14 +104,11 @@ class FullAnalysis:
         }
         write_tables(tables, folder)
 
-    def _claim_folder(self) -> None:
+    def _check_inputs(self) -> None:
         """Refuse to resume a run on other inputs, whose finished stages would pass for ours."""
-        claims = RemotePath(self.spark, f"{self.folder}/_inputs")
-        own = sha256(f"{self.ratings_path}\n{self.movies_path}".encode()).hexdigest()
-        if not claims.children():
-            RemotePath(self.spark, f"{self.folder}/_inputs/{own}").touch()
-        if not all(claim.endswith(own) for claim in claims.children()):
-            raise ValueError(f"{self.folder} holds the analysis of other input paths")
+        loaded = tuple(self._read("ingest/inputs").first())
+        if loaded != (self.ratings_path, self.movies_path):
+            raise ValueError(f"{self.folder} holds the analysis of other inputs: {loaded}")
 
     def _complete(self, *stages: Callable[[str], None]) -> None:
         """Run stages that do not depend on each other side by side."""

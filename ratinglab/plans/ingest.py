@@ -17,7 +17,6 @@ from ratinglab.sources.tables import (
     RATING_SCHEMA,
     small_table,
     write_table,
-    write_tables,
 )
 from ratinglab.sources.text import (
     Paths,
@@ -43,14 +42,13 @@ def ingest_rating_files(
     return write_table(joined, folder, "ratings")
 
 
-def validate_rating_lines(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store sound lines as typed ``ratings``, and the others with a reason as ``quarantine``."""
+def validate_rating_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    """Two tables: sound lines as typed ``ratings``, the others with a reason as ``quarantine``."""
     parsed = parse_rating_lines(lines)
-    tables = {
+    return {
         "ratings": parsed.where(F.isnull("reason")).select(*RATING_COLUMNS),
         "quarantine": parsed.where(F.isnotnull("reason")).select(*lines.columns, "reason"),
     }
-    return write_tables(tables, folder)
 
 
 class RatingHistory:

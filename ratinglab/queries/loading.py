@@ -8,7 +8,7 @@ from ratinglab.queries import sql
 from ratinglab.sources import text
 from ratinglab.sources.replay import restore_movie_file, restore_rating_files
 from ratinglab.sources.scratch import scratch_folder
-from ratinglab.sources.tables import RATING_COLUMNS, Tables
+from ratinglab.sources.tables import RATING_COLUMNS, Tables, write_tables
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def quarantine_rating_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load a delivery's sound lines, and return the others with the reason for each."""
-    lines = Tables(spark, data_dir).rating_lines
-    return ingest.validate_rating_lines(lines, output or scratch_folder(spark))["quarantine"]
+    validated = ingest.validate_rating_lines(Tables(spark, data_dir).rating_lines)
+    return write_tables(validated, output or scratch_folder(spark))["quarantine"]
 
 
 QUARANTINE_RATING_LINES_SQL = f"""

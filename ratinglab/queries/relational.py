@@ -92,8 +92,8 @@ def percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["primary_genre", "rating_year"]
     rows = add_features(tables.train, tables.movies, keys)
     yearly = rows.groupBy(*keys).agg(F.avg("rating").alias("mean_rating"))
-    history = Window.partitionBy("primary_genre").orderBy("rating_year")
-    return yearly.withColumn("pct_change", numeric.percent_change("mean_rating", history))
+    previous = F.lag("mean_rating").over(Window.partitionBy("primary_genre").orderBy("rating_year"))
+    return yearly.withColumn("pct_change", numeric.percent_change("mean_rating", previous))
 
 
 PERCENT_CHANGE_SQL = f"""

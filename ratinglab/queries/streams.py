@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratinglab.plans import training
 from ratinglab.queries import sql
 from ratinglab.queries.models import BATCH_SCORE_REQUESTS_SQL
-from ratinglab.sources.replay import replay_lines, replay_log
+from ratinglab.sources.replay import replay_lines
 from ratinglab.sources.scratch import scratch_folder
 from ratinglab.sources.tables import Tables
 from ratinglab.streaming import ingest, serving, users, volume
@@ -36,7 +36,7 @@ def stream_latest_ratings(
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
     job = ingest.LatestRatings(spark, folder)
     job.start_from(tables.ratings)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return job.replay(tables.rating_feed)
 
 
 STREAM_LATEST_RATINGS_SQL = f"""
@@ -53,8 +53,7 @@ def stream_movie_popularity(
 ) -> DataFrame:
     """Keep each movie's rating count, mean and shrunk mean current as ratings arrive."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = volume.MoviePopularity(spark, folder)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return volume.MoviePopularity(spark, folder).replay(tables.rating_feed)
 
 
 STREAM_MOVIE_POPULARITY_SQL = f"""
@@ -69,8 +68,7 @@ def stream_daily_genre_volume(
 ) -> DataFrame:
     """Live ratings per day and primary genre, setting aside those logged over a day late."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = volume.DailyGenreVolume(spark, folder, tables.movies)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return volume.DailyGenreVolume(spark, folder, tables.movies).replay(tables.rating_feed)
 
 
 STREAM_DAILY_GENRE_VOLUME_SQL = f"""
@@ -88,8 +86,7 @@ def stream_heavy_rater_alerts(
 ) -> DataFrame:
     """Alert when a user gives more than six ratings in one day."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = users.HeavyRaterAlerts(spark, folder)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return users.HeavyRaterAlerts(spark, folder).replay(tables.rating_feed)
 
 
 STREAM_HEAVY_RATER_ALERTS_SQL = f"""
@@ -104,8 +101,7 @@ def stream_constant_raters(
 ) -> DataFrame:
     """Keep a live list of the users who have so far given only one rating value."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = users.ConstantRaters(spark, folder)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return users.ConstantRaters(spark, folder).replay(tables.rating_feed)
 
 
 STREAM_CONSTANT_RATERS_SQL = f"""
@@ -119,8 +115,7 @@ def stream_rating_sessions(
 ) -> DataFrame:
     """Build users' sittings from the live feed, mending them when late events arrive."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = users.RatingSessions(spark, folder)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return users.RatingSessions(spark, folder).replay(tables.rating_feed)
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -136,8 +131,7 @@ def stream_score_requests(
     """Answer a stream of prediction requests from a saved bias model."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
     model = training.saved_model(tables.train, tables.movies, folder)
-    job = serving.RequestScorer(spark, folder, model)
-    return job.catch_up(replay_log(tables.score_requests, folder, "requests"))
+    return serving.RequestScorer(spark, folder, model).replay(tables.score_requests)
 
 
 STREAM_SCORE_REQUESTS_SQL = f"SELECT * EXCLUDE (n_known) FROM ({BATCH_SCORE_REQUESTS_SQL})"
@@ -149,8 +143,7 @@ def stream_error_monitor(
     """Track a saved model's daily error against the ratings that users go on to give."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
     model = training.saved_model(tables.train, tables.movies, folder)
-    job = serving.ErrorMonitor(spark, folder, model)
-    return job.catch_up(replay_log(tables.rating_feed, folder, "feed"))
+    return serving.ErrorMonitor(spark, folder, model).replay(tables.rating_feed)
 
 
 STREAM_ERROR_MONITOR_SQL = f"""
@@ -166,9 +159,7 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match prediction requests with the ratings that follow within a day."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    job = serving.RequestOutcomes(spark, folder)
-    requests = replay_log(tables.score_requests, folder, "requests")
-    return job.catch_up(requests, replay_log(tables.rating_feed, folder, "feed"))
+    return serving.RequestOutcomes(spark, folder).replay(tables.score_requests, tables.rating_feed)
 
 
 STREAM_REQUEST_OUTCOMES_SQL = f"""

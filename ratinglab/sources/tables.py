@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ratinglab.functions.scale import is_valid_row
 from ratinglab.session import concurrently
+from ratinglab.sources.filesystem import RemotePath
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "epoch_s")
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, epoch_s bigint"
@@ -91,16 +92,22 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` as the table ``name`` in ``folder`` and return what was stored.
 
-    An earlier table of that name is replaced; nothing else in the folder is touched.
+    The name is first entered under ``_tables`` in the folder. A table listed there, complete or
+    not, is replaced; anything else that has the name is an error and is left alone.
     """
     if not name.isidentifier():
         raise ValueError(f"not a plain table name: {name!r}")
-    path = f"{folder}/{name}"
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    entry = RemotePath(spark, f"{folder}/_tables/{name}")
+    if not entry.exists():
+        if RemotePath(spark, path).exists():
+            raise FileExistsError(f"{path} exists and is not a table that ratinglab wrote")
+        entry.touch()
     options = _CSV_OPTIONS if file_format == "csv" else {}
     rows.write.save(
         path, file_format, "overwrite", partition_by, partitionOverwriteMode="static", **options
     )
-    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    return spark.read.load(path, file_format, rows.schema, **options)
 
 
 def write_tables(

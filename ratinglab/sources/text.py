@@ -4,6 +4,7 @@ A delivered file is either a plain file or, when it is too large for one writer,
 called ``file_name=<name>``.
 """
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -24,6 +25,7 @@ from ratinglab.sources.tables import RATING_COLUMNS
 
 _TEXT_SCHEMA = "value string"
 _PARTS_PREFIX = "file_name="
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 Paths = str | Sequence[str]
 
@@ -63,10 +65,10 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
 
 
 def delivered_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The paths of the files in a delivery folder, by file name."""
+    """The files in a delivery folder by name, each as a path that Spark will read literally."""
     files = {}
     for path in RemotePath(spark, folder).children():
-        name = path.rpartition("/")[2]
+        name, path = path.rpartition("/")[2], _WILDCARD.sub(r"\\\g<0>", path)
         if name.startswith(_PARTS_PREFIX):
             files[unquote(name.removeprefix(_PARTS_PREFIX))] = path
         elif not name.startswith(("_", ".")):

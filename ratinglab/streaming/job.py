@@ -1,23 +1,28 @@
 """What all streaming jobs share: checkpoints, exactly-once batches and feed deduplication."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratinglab.functions.scale import is_valid_row
+from ratinglab.session import session_settings, shuffle_partitions
+from ratinglab.sources.replay import replay_log
 from ratinglab.sources.scratch import scratch_scope
 
 # State that never expires belongs on disk rather than on the heap, and is checkpointed as changes.
-STATE_STORE_DEFAULTS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ROWS_PER_STATE_PARTITION = 2_000_000
+_STARTING = Lock()
+
 
 def unique_valid_events(feed: DataFrame) -> DataFrame:
     """The valid events of an at-least-once feed, each the first time it is delivered."""
@@ -50,22 +55,45 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last committed batch."""
 
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start processing. Keywords go to ``trigger``, such as ``processingTime="1 minute"``."""
+    def start(
+        self, *streams: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start processing. Other keywords are the trigger, such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of state ``partitions`` for good. The default is the
+        session's number of shuffle partitions.
+        """
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle_batch)
         )
-        with _state_store_defaults(self.spark):
+        settings = {
+            name: self.spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()
+        }
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        # A query copies the session's settings as it starts, so jobs take turns at starting.
+        with _STARTING, session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the result."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, partitions=partitions, availableNow=True).awaitTermination()
         return self.read()
 
+    def replay(self, *logs: DataFrame) -> DataFrame:
+        """Catch up on stored logs as if they were arriving, with the state sized to them.
+
+        Every state partition costs a store and a commit per batch, however few rows it gets.
+        """
+        needed = ceil(sum(log.count() for log in logs) / _ROWS_PER_STATE_PARTITION)
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = min(max(needed, cores), shuffle_partitions(self.spark))
+        streams = [replay_log(log, self.folder, f"log_{no}") for no, log in enumerate(logs)]
+        return self.catch_up(*streams, partitions=partitions)
+
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs the batch to its end exactly once, which its state needs to be committed.
         batch.persist()
@@ -75,16 +103,3 @@ class StreamJob(ABC):
                     self.store(batch, batch_id)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session does not override while a query copies its settings."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

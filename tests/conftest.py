@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ratinglab.session import build_session
+from ratinglab.session import build_session, session_settings
 from ratinglab.sources.tables import Tables
 from tests.made_up import odd_tables, write_tables
-from tests.support import NO_BROADCAST, sample_data, settings
+from tests.support import NO_BROADCAST, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_strategy(request, spark) -> Iterator[str]:
     """Run a test as on small tables, and again as on tables too large to broadcast."""
-    with settings(spark, NO_BROADCAST if request.param == "shuffle" else {}):
+    with session_settings(spark, NO_BROADCAST if request.param == "shuffle" else {}):
         yield request.param
 
 

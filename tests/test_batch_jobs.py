@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ratinglab import cli
 from ratinglab.models.bias import BiasModel
@@ -28,8 +29,8 @@ def test_ingesting_again_leaves_the_same_table(odd, tmp_path):
     assert_matches_query(odd.spark.read.parquet(f"{tmp_path}/ratings"), "ingest_rating_files", odd)
 
 
-def test_every_line_is_either_loaded_or_quarantined(odd, tmp_path):
-    stored = ingest.validate_rating_lines(odd.rating_lines, str(tmp_path))
+def test_every_line_is_either_loaded_or_quarantined(odd):
+    stored = ingest.validate_rating_lines(odd.rating_lines)
     assert stored["ratings"].count() + stored["quarantine"].count() == odd.rating_lines.count()
     reasons = {row.reason for row in stored["quarantine"].collect()}
     assert reasons == {"field_count", "user_id", "item_id", "rating", "epoch_s", "off_scale"}
@@ -47,14 +48,14 @@ def test_each_file_is_appended_once_even_after_a_stop(spark, tmp_path, monkeypat
     (inbox / "a.dat").write_text("2::2::2::2\n")
     (inbox / "junk.dat").write_text("nothing valid\n")
     assert load() == ["a.dat", "junk.dat"]
-    (inbox / "b.dat").write_text("2::2::2::2\n")
+    (inbox / "b[1].dat").write_text("2::2::2::2\n")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interrupted"):
         patch.setattr("ratinglab.sources.filesystem.RemotePath.touch", interrupt)
         load()
     assert ingest.RatingHistory(spark, str(tmp_path)).read().count() == 2
-    assert (load(), load()) == (["b.dat"], [])
+    assert (load(), load()) == (["b[1].dat"], [])
     assert bag(ingest.RatingHistory(spark, str(tmp_path)).read()) == bag(
-        [(1, 1, 1.0, 1, None), (2, 2, 2.0, 2, "a.dat"), (2, 2, 2.0, 2, "b.dat")]
+        [(1, 1, 1.0, 1, None), (2, 2, 2.0, 2, "a.dat"), (2, 2, 2.0, 2, "b[1].dat")]
     )
 
 
@@ -127,6 +128,8 @@ def test_analysis_resumes_where_it_stopped(odd, tmp_path, monkeypatch, capsys):
     def files() -> set[Path]:
         return set(tmp_path.rglob("*.parquet"))
 
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cli.main(["analyse", f"{inputs[0]}-mistyped", inputs[1], str(tmp_path)])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="interrupted"):
         patch.setattr("ratinglab.models.tuning.tuning_curve", interrupt)
         cli.main(command)
@@ -158,6 +161,9 @@ def test_command_line_lists_and_runs_queries(odd, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())
     cli.main(["query", "quarantine_rating_lines", odd.folder, "--output", str(tmp_path)])
-    assert {path.name for path in tmp_path.iterdir()} == {"ratings", "quarantine", "result"}
+    assert {path.name for path in tmp_path.glob("[!_]*")} == {"ratings", "quarantine", "result"}
     cli.main(["query", "global_mean", odd.folder])
     assert str(odd.train.count()) in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["query", "model_lader", odd.folder])
+    assert "did you mean model_ladder?" in capsys.readouterr().err

@@ -81,7 +81,7 @@ def test_fields_split_left_to_right_on_a_literal_separator(spark):
 
 def test_percent_change_is_null_at_the_start_and_after_zero(spark):
     series = small_table(spark, enumerate([1.0, 0.9, 0.81, 0.0, 2.0]), "step int, value double")
-    change = numeric.percent_change("value", Window.orderBy("step"))
+    change = numeric.percent_change("value", F.lag("value").over(Window.orderBy("step")))
     rounded = series.select(numeric.round_half_even(change, 3)).collect()
     assert [value for (value,) in rounded] == [None, -10.0, -10.0, -100.0, None]
 

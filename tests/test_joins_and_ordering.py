@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators import joins, ordering, relational
+from ratinglab.session import session_settings
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import small_table
-from tests.support import NO_BROADCAST, bag, largest_partition_share, physical_plan, settings
+from tests.support import NO_BROADCAST, bag, largest_partition_share, physical_plan
 
 # Without this Spark would merge the small partitions of a test, hiding any imbalance.
 UNMERGED = {
@@ -36,14 +37,14 @@ def test_lookup_equals_a_plain_join(spark, join_strategy, how, null_safe):
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, hot_key):
     facts, table = skewed_facts(spark, hot_key), labels(spark)
-    with settings(spark, NO_BROADCAST | UNMERGED):
+    with session_settings(spark, NO_BROADCAST | UNMERGED):
         assert largest_partition_share(facts.join(table, "key", "left")) > 0.5
         assert largest_partition_share(joins.lookup(facts, table, "key")) < 0.15
 
 
 def test_several_large_tables_cost_one_shuffle_of_the_facts(spark):
     tables = [labels(spark), labels(spark).toDF("key", "second")]
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         joined = joins.lookup(skewed_facts(spark), tables, "key")
         assert physical_plan(joined).count("Exchange hashpartitioning") == 3
 
@@ -63,15 +64,15 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
     wide = materialize(spark.range(1000).selectExpr("id", "repeat('x', 500) AS text"))
     long = materialize(spark.range(1000).selectExpr("id", "array_repeat(id, 50) AS values"))
     limits = {"spark.sql.autoBroadcastJoinThreshold": "1", joins.BROADCAST_LIMIT_SETTING: "100000"}
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         assert joins.fits_broadcast(narrow)
         assert not joins.fits_broadcast(wide) and not joins.fits_broadcast(long)
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         assert not joins.fits_broadcast(narrow)
 
 
 def test_positions_follow_the_order_and_ties_span_tasks(spark):
-    with settings(spark, UNMERGED):
+    with session_settings(spark, UNMERGED):
         numbered = ordering.with_position(skewed_facts(spark), [F.desc("key")])
     rows = numbered.toPandas().sort_values("position")
     assert rows.position.tolist() == list(range(1, 40_001))

@@ -9,8 +9,9 @@ from ratinglab.models.tuning import cross_validate
 from ratinglab.operators.sessions import rating_sessions
 from ratinglab.operators.splits import three_way_split
 from ratinglab.queries import available_queries
+from ratinglab.session import session_settings
 from tests.made_up import odd_tables, write_tables
-from tests.support import NO_BROADCAST, assert_same_table, run_sql, settings, sql_definitions
+from tests.support import NO_BROADCAST, assert_same_table, run_sql, sql_definitions
 
 JOIN_HEAVY_QUERIES = [
     "derive_features",
@@ -53,5 +54,5 @@ def test_salted_shuffle_joins_change_nothing(spark, tmp_path):
         assert_same_table(result, run_sql(sql_definitions()[name], folder))
 
     many_splits = {"spark.sql.files.maxPartitionBytes": "20k"}
-    with settings(spark, NO_BROADCAST | many_splits), ThreadPoolExecutor() as pool:
+    with session_settings(spark, NO_BROADCAST | many_splits), ThreadPoolExecutor() as pool:
         list(pool.map(check, JOIN_HEAVY_QUERIES))

@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 import pytest
 
 from ratinglab.plans.ingest import read_catalogue
+from ratinglab.session import session_settings
 from ratinglab.sources import replay, scratch, text
 from ratinglab.sources.tables import small_table, write_table
 from ratinglab.sources.versioned import AppendTable, TotalsTable, UpsertTable
-from tests.support import bag, failing, settings
+from tests.support import bag, failing
 
 PAIRS = "key string, value bigint"
 
@@ -40,7 +41,7 @@ def test_titles_keep_their_quotes_and_short_lines_get_nulls(spark, tmp_path):
 def test_last_catalogue_line_wins_when_a_file_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "1.dat").write_text("".join(f"{no % 7}::take {no}::x\n" for no in range(2000)))
     (tmp_path / "2.dat").write_text("3::correction::x\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         titles = dict(read_catalogue(spark, str(tmp_path)).drop("genres").collect())
     assert titles == {no % 7: f"take {no}" for no in range(2000)} | {3: "correction"}
 
@@ -62,18 +63,20 @@ def test_written_tables_read_back_unchanged(odd, tmp_path, file_format):
 
 
 def test_writing_a_table_replaces_that_table_only(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+    (tmp_path / "notes").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), "notes")
     write_table(spark.range(5), str(tmp_path), "numbers")
     assert write_table(spark.range(2), str(tmp_path), "numbers").count() == 2
     for name in ("", "..", "a/b"):
         with pytest.raises(ValueError):
             write_table(spark.range(1), str(tmp_path), name)
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / "notes").read_text() == "keep me"
 
 
 def test_scratch_tables_live_in_the_configured_folder_until_freed(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
             lasting = scratch.materialize(spark.range(3))
             with scratch.scratch_scope(spark):
                 passing = folder_of(scratch.materialize(spark.range(3)))

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from ratinglab.models.bias import fit_bias_model
 from ratinglab.queries import streams
+from ratinglab.session import session_settings
 from ratinglab.sources.replay import replay_log
 from ratinglab.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA
 from ratinglab.sources.text import watch_lines
 from ratinglab.streaming import ingest, serving, users, volume
-from ratinglab.streaming.job import STATE_STORE_DEFAULTS
+from ratinglab.streaming.job import STATE_DEFAULTS
 from tests.made_up import DAY, arrow_table, odd_tables
 from tests.support import assert_same_table, bag, run_sql, sql_definitions
 
@@ -156,10 +157,18 @@ def test_a_replay_comes_in_batches_and_leaves_the_session_as_it_was(odd, tmp_pat
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) > 0
-    assert all(odd.spark.conf.get(name, None) is None for name in STATE_STORE_DEFAULTS)
+    assert all(odd.spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
 def test_replaying_into_the_same_folder_adds_nothing(odd, tmp_path):
     for _ in range(2):
         answers = streams.stream_score_requests(odd.spark, odd.folder, str(tmp_path))
         assert answers.count() == odd.score_requests.count()
+
+
+def test_a_small_replay_gets_few_state_partitions(odd, tmp_path):
+    with session_settings(odd.spark, {"spark.sql.shuffle.partitions": "5000"}):
+        users.ConstantRaters(odd.spark, str(tmp_path)).replay(odd.rating_feed)
+        assert odd.spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(stores) == odd.spark.sparkContext.defaultParallelism
