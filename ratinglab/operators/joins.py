@@ -16,8 +16,10 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from ratinglab.session import shuffle_partitions
 
-BROADCAST_LIMIT_SETTING = "spark.ratinglab.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# Spark holds its broadcast threshold against compressed files, which take several times as much
+# memory. A measured table gets the same allowance, up to a ceiling.
+_MEMORY_PER_STORED_BYTE = 6
+_MAX_MEASURED_BYTES = 2**30
 
 # A key is hot when it would fill more than one slice, and is then cut into slices.
 _SLICES_PER_PARTITION = 8
@@ -32,9 +34,9 @@ Keys = str | Sequence[str]
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to be sent to every executor.
 
-    It is if it passes Spark's own size test, or else if its rows, once measured, take no more
-    memory than ``spark.ratinglab.maxBroadcastBytes``. Nothing fits if the session has turned
-    broadcast joins off.
+    It is if it passes Spark's own estimate against ``spark.sql.autoBroadcastJoinThreshold``. That
+    estimate ignores filters and aggregates, so a table that fails it is measured before it is
+    turned down. Nothing fits if the session has switched broadcast joins off.
     """
     spark = table.sparkSession
     threshold = spark._jconf.autoBroadcastJoinThreshold()
@@ -44,7 +46,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return True
     row_bytes = " + ".join(["16L", *map(_field_bytes_sql, table.schema)])
     measured = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return measured <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return measured <= min(_MEMORY_PER_STORED_BYTE * threshold, _MAX_MEASURED_BYTES)
 
 
 class HotKeys:

@@ -121,9 +121,9 @@ def heavy_rater_ids(ratings: DataFrame) -> DataFrame:
     return heavy.select("user_id").distinct()
 
 
-def without_heavy_raters(rows: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The rows of those who are no heavy raters in ``ratings``, and so have boundedly many."""
-    return lookup(rows, materialize(heavy_rater_ids(ratings)), "user_id", "left_anti")
+def without_heavy_raters(ratings: DataFrame) -> DataFrame:
+    """The ratings of those who are no heavy raters, and who therefore have boundedly many."""
+    return lookup(ratings, materialize(heavy_rater_ids(ratings)), "user_id", "left_anti")
 
 
 def unreliable_rater_ids(ratings: DataFrame) -> DataFrame:

@@ -105,9 +105,9 @@ class AppendTable:
             with committing(self.spark, folder):
                 rows.select(*self.columns).write.mode("overwrite").parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those of the versions ``before`` one."""
-        return self.read_versions(list(self.versions.newest_first(before=before))).drop(VERSION)
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        return self.read_versions(list(self.versions.newest_first())).drop(VERSION)
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its ``version``."""

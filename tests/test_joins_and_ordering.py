@@ -60,11 +60,10 @@ def test_repeated_lookup_equals_a_join_and_frees_its_cache(spark, join_strategy)
 
 
 def test_a_table_is_measured_before_it_is_broadcast(spark):
-    narrow = materialize(spark.range(1000))
-    wide = materialize(spark.range(1000).selectExpr("id", "repeat('x', 500) AS text"))
-    long = materialize(spark.range(1000).selectExpr("id", "array_repeat(id, 50) AS values"))
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "1", joins.BROADCAST_LIMIT_SETTING: "100000"}
-    with session_settings(spark, limits):
+    narrow = materialize(spark.range(100_000)).where("id < 1000")
+    wide = narrow.selectExpr("id", "repeat('x', 500) AS text")
+    long = narrow.selectExpr("id", "array_repeat(id, 50) AS values")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         assert joins.fits_broadcast(narrow)
         assert not joins.fits_broadcast(wide) and not joins.fits_broadcast(long)
     with session_settings(spark, NO_BROADCAST):

@@ -81,6 +81,20 @@ def test_taste_recommendations_are_the_best_unrated_listed_movies(tables):
         np.testing.assert_allclose(offers.score, offers.item_id.map(scores))
 
 
+def test_taste_recommendations_are_liked_personal_and_not_obscure(larger_sample):
+    offers = recommendations.factor_recommendations(larger_sample.spark, larger_sample.folder)
+    offers, train = offers.toPandas(), larger_sample.train.toPandas()
+    later_ratings = larger_sample.probe.toPandas().merge(offers)
+    assert (later_ratings.rating - baseline_predictions(train, later_ratings)).mean() > 0.2
+    assert (offers.item_id.map(train.item_id.value_counts()) < 5).mean() < 0.03
+
+    def overlap_between_users(lists):
+        return (lists.item_id.value_counts(normalize=True) ** 2).sum()
+
+    impersonal = recommendations.recommend_unseen_movies(larger_sample.spark, larger_sample.folder)
+    assert overlap_between_users(offers) < overlap_between_users(impersonal.toPandas()) / 2
+
+
 @pytest.mark.parametrize("data", ["sample", "larger_sample", "odd"])
 def test_audiences_are_tight_and_their_centres_stored(request, data, tmp_path):
     tables = request.getfixturevalue(data)

@@ -109,7 +109,7 @@ def test_appends_are_atomic_and_happen_once(spark, tmp_path):
         table.append(failing(rows), 1)
     assert table.read().count() == 1
     table.append(rows, 1)
-    assert (table.read().count(), table.read(before=1).count()) == (2, 1)
+    assert (table.read().count(), table.read_versions([0]).count()) == (2, 1)
 
 
 @pytest.mark.parametrize("compact_every", [1, 2, 100])
