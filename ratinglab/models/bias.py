@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import number_sql
 from ratinglab.functions.numeric import DEFAULT_LAMBDA
-from ratinglab.functions.scale import clamp, is_valid_row
+from ratinglab.functions.scale import MAX_RATING, MIN_RATING, clamp, is_valid_row
 from ratinglab.models.effects import RATING_YEAR_EFFECTS, Effect, attach_tables
 from ratinglab.models.family import BiasFamily, Variant
 from ratinglab.operators.relational import append_rows
@@ -88,6 +88,15 @@ class BiasModel(Model):
         terms = [template.format(name) for name in self.fitted][:n_effects]
         return F.expr(" + ".join([number_sql(self.mu), *terms]))
 
+    def corrected(self, correction: Column) -> Column:
+        """For attached rows: the prediction plus another model's correction, on the scale.
+
+        This is never null. A missing correction adds nothing, and a model without training rows
+        answers with the middle of the scale.
+        """
+        total = self.prediction(fill_unseen=True) + F.coalesce(correction, F.lit(0.0))
+        return F.coalesce(clamp(total), F.lit((MIN_RATING + MAX_RATING) / 2))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Add ``pred``, which is not limited to the scale and is null if a key is unseen."""
         return self.attach(dataset).select(*dataset.columns, self.prediction().alias("pred"))

@@ -3,6 +3,7 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from ratinglab.queries import available_queries
@@ -49,3 +50,19 @@ def test_queries_share_one_signature_and_say_what_they_do():
     for query in QUERIES.values():
         assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
         assert inspect.getdoc(query)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"id": [1, 1], "value": [0.5, None]},
+        {"id": [1, 2], "value": [None, 0.5]},
+        {"id": [1, 2], "value": [0.500001, None]},
+        {"id": [1, 2], "value": [0.5, float("nan")]},
+        {"id": [1.0, 2.0], "value": [0.5, None]},
+        {"id": [1, 2, 2], "value": [0.5, None, None]},
+    ],
+)
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"id": [1, 2], "value": [0.5, None]}), pa.table(other))

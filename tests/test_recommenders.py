@@ -48,6 +48,11 @@ def test_personal_models_serve_odd_rows_without_seeing_their_ratings(odd, fit):
     assert_same_table(blind.toArrow(), served.drop("rating").toArrow())
 
 
+@pytest.mark.parametrize("fit", [fit_neighbour_model, fit_factor_model])
+def test_personal_models_answer_even_without_training_rows(empty, odd, fit):
+    assert fit(empty.train).serve(odd.probe).select("pred").distinct().collect() == [(2.75,)]
+
+
 def test_splitting_busy_users_and_movies_keeps_the_factors_useful(sample):
     model = fit_factor_model(sample.train, max_partners=60)
     assert model.item_factors.count() == sample.train.select("item_id").distinct().count()

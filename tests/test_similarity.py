@@ -117,3 +117,9 @@ def test_pruned_inner_products_equal_scoring_everything(spark, block_size):
         )
     ]
     assert bag(top_inner_products(users, items, excluded, 5, block_size)) == bag(expected)
+
+
+def test_without_movies_there_are_no_best_ones(spark):
+    users = small_table(spark, [(1, [1.0])], "user_id bigint, factors array<double>")
+    items = small_table(spark, [], "item_id bigint, factors array<double>, offset double")
+    assert top_inner_products(users, items, ratings_of(spark, []), 5).collect() == []
