@@ -1,9 +1,12 @@
 """What all streaming jobs share: checkpoints, exactly-once batches and feed deduplication."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from math import ceil
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +29,22 @@ _STARTING = Lock()
 
 def unique_valid_events(feed: DataFrame) -> DataFrame:
     """The valid events of an at-least-once feed, each the first time it is delivered."""
-    return feed.where(is_valid_row()).dropDuplicates(["event_id"])
+    return thin_out_copies(feed.where(is_valid_row())).dropDuplicates(["event_id"])
+
+
+def thin_out_copies(events: DataFrame) -> DataFrame:
+    """Keep one copy of each event per Arrow batch, without a shuffle.
+
+    Streaming deduplication has no such step of its own, so a storm of redeliveries of one event
+    would otherwise land in a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return events.mapInArrow(first_copies, events.schema)
 
 
 class StreamJob(ABC):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratinglab.functions.scale import is_valid_row
 from ratinglab.models.bias import fit_bias_model
 from ratinglab.queries import streams
 from ratinglab.session import session_settings
@@ -16,7 +17,7 @@ from ratinglab.sources.replay import replay_log
 from ratinglab.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA
 from ratinglab.sources.text import watch_lines
 from ratinglab.streaming import ingest, serving, users, volume
-from ratinglab.streaming.job import STATE_DEFAULTS
+from ratinglab.streaming.job import STATE_DEFAULTS, thin_out_copies
 from tests.made_up import DAY, arrow_table, odd_tables
 from tests.support import assert_same_table, bag, run_sql, sql_definitions
 
@@ -106,6 +107,13 @@ def test_restart_neither_loses_nor_repeats_input(odd, interrupted_runs, name):
     assert_same_table(interrupted_runs[name].result(), run_sql(sql_definitions()[name], odd.folder))
 
 
+def test_copies_of_an_event_are_thinned_out_before_the_shuffle(odd):
+    feed = odd.rating_feed.where(is_valid_row()).repartition(3)
+    thinned, delivered = bag(thin_out_copies(feed)), bag(feed)
+    assert thinned.keys() == delivered.keys()
+    assert max(thinned.values()) <= 3 < max(delivered.values())
+
+
 def test_one_alert_is_written_in_the_batch_that_passes_the_limit(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path), users.HeavyRaterAlerts(spark, str(tmp_path / "job"))
     for n_events, alerted_counts in ((6, []), (7, [7]), (9, [7])):
