@@ -158,7 +158,10 @@ CLAMP_PREDICTION_SQL = f"""
 def batch_score_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give every request a predicted rating from a saved model, newcomers included."""
+    """Give every request a predicted rating from a saved model, newcomers included.
+
+    The model is the newest one under ``output``. If there is none, it is fitted and saved first.
+    """
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
     model = training.saved_model(tables.train, tables.movies, folder)
     return training.score_requests(tables.score_requests, model, folder)

@@ -130,7 +130,7 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer a stream of prediction requests from a saved bias model."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    model = training.saved_model(tables.train, tables.movies, folder)
+    model = training.saved_model(tables.train, tables.movies, folder, version=0)
     return serving.RequestScorer(spark, folder, model).replay(tables.score_requests)
 
 
@@ -142,7 +142,7 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track a saved model's daily error against the ratings that users go on to give."""
     tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
-    model = training.saved_model(tables.train, tables.movies, folder)
+    model = training.saved_model(tables.train, tables.movies, folder, version=0)
     return serving.ErrorMonitor(spark, folder, model).replay(tables.rating_feed)
 
 

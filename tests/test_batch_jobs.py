@@ -121,6 +121,14 @@ def test_refresh_counts_events_once_and_keeps_the_old_model_until_done(odd, tmp_
     assert len(list(tmp_path.glob("model/*"))) == 2
 
 
+def test_requests_are_scored_with_the_newest_saved_model(odd, tmp_path):
+    for rating in (1.0, 2.0):
+        train = ratings_of(odd.spark, [(1, 1, rating, 0)])
+        training.publish_model(train, odd.movies, str(tmp_path))
+    answers = available_queries()["batch_score_requests"](odd.spark, odd.folder, str(tmp_path))
+    assert answers.select("pred").distinct().collect() == [(2.0,)]
+
+
 def test_analysis_resumes_where_it_stopped(odd, tmp_path, monkeypatch, capsys):
     inputs = restore_rating_files(odd.rating_lines), restore_movie_file(odd.movie_lines)
     command = ["analyse", *inputs, str(tmp_path)]
