@@ -25,7 +25,7 @@ def runs(request, spark):
     selected = [
         (test.callspec.params["name"], test.callspec.params["data"])
         for test in request.session.items
-        if test.originalname == "test_query"
+        if "runs" in test.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
