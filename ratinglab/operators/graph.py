@@ -29,7 +29,7 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
         lambda: materialize(ratings.select("item_id", F.col("item_id").alias("node")).distinct()),
     )
     anchored = lookup(ratings.select("user_id", "item_id"), users.drop("n_ratings"), "user_id")
-    labels = _component_labels(_distinct_edges(anchored, "item_id", "node"))
+    labels = component_labels(_distinct_edges(anchored, "item_id", "node"))
 
     users, items = _relabel(users, "node", labels), _relabel(items, "node", labels)
     components = materialize(
@@ -81,8 +81,8 @@ def ratings_within(ratings: DataFrame, nodes: DataFrame) -> DataFrame:
     return ratings
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` with an edge a ``label`` that exactly its component shares.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` with an edge (``a``, ``b``) a ``label`` that only its component has.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node joins its first
     neighbour in a fresh random order, which removes a constant fraction of the nodes per step, so

@@ -4,6 +4,7 @@ A side is broadcast only after its size has been checked. Otherwise both sides a
 the rows of each hot key spread over as many tasks as their number calls for.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from ratinglab.session import shuffle_partitions
+from ratinglab.sources.scratch import materialize
 
 # Spark holds its broadcast threshold against compressed files, which take several times as much
 # memory. A measured table gets the same allowance, up to a ceiling.
@@ -27,6 +29,13 @@ _SAMPLED_ROWS_PER_SLICE = 100
 _ROWS_FOR_ONE_TASK = 10_000
 _SALT = "_salt"
 _SLICES = "_slices"
+_SHARE = "_share"
+
+# Steps of a physical plan that cost more to repeat than their result costs to store.
+_COSTLY_STEP = re.compile(r"\bExchange |\bGenerate |Scan text|InArrow|EvalPython")
+
+# The size of each table measured so far, by its plan and the size of its files.
+_measured_bytes: dict[tuple[int, int], int] = {}
 
 Keys = str | Sequence[str]
 
@@ -35,25 +44,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to be sent to every executor.
 
     It is if it passes Spark's own estimate against ``spark.sql.autoBroadcastJoinThreshold``. That
-    estimate ignores filters and aggregates, so a table that fails it is measured before it is
-    turned down. Nothing fits if the session has switched broadcast joins off.
+    estimate ignores filters and aggregates, so a table that has some is measured, once, before it
+    is turned down. Nothing fits if the session has switched broadcast joins off.
     """
-    spark = table.sparkSession
-    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    estimate = plan.stats().sizeInBytes()
+    if estimate <= threshold:
         return True
-    row_bytes = " + ".join(["16L", *map(_field_bytes_sql, table.schema)])
-    measured = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return measured <= min(_MEMORY_PER_STORED_BYTE * threshold, _MAX_MEASURED_BYTES)
+    limit = min(_MEMORY_PER_STORED_BYTE * threshold, _MAX_MEASURED_BYTES)
+    if estimate > limit and _reads_whole_files(plan):
+        return False
+    identity = plan.semanticHash(), estimate
+    if identity not in _measured_bytes:
+        row_bytes = " + ".join(["16L", *map(_field_bytes_sql, table.schema)])
+        _measured_bytes[identity] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return _measured_bytes[identity] <= limit
 
 
 class HotKeys:
     """The keys that hold an outsized share of a table's rows, found when first asked for.
 
-    Share one instance among the lookups on the same facts to search each key only once. If some
-    keys are not columns of the facts, ``derive`` must add the named ones to a sample of them.
+    The table is counted and sampled, so it should be a stored one: the facts themselves, or the
+    table that they are computed from. Share one instance among the lookups on the same facts to
+    search each key only once. If some keys are not columns of the table, ``derive`` must add the
+    named ones to a sample of it.
     """
 
     def __init__(
@@ -64,31 +81,50 @@ class HotKeys:
         self._found: dict[tuple[str, ...], _Salting] = {}
 
     def salting(self, keys: list[str]) -> "_Salting":
-        """How to cut the hot values of these columns into slices."""
+        """How to cut the hot values of these columns into slices.
+
+        Every hot key fills a slice, so there are only a few per shuffle partition whatever the
+        data. The shares steer where rows go, never which rows are joined.
+        """
         if tuple(keys) not in self._found:
-            self._found[tuple(keys)] = _Salting(keys, self._count_slices(keys))
+            hot = None
+            if self._n_rows > _ROWS_FOR_ONE_TASK:
+                slices = F.ceil(F.col(_SHARE) * self._n_slices).cast("int").alias(_SLICES)
+                hot = materialize(self._shares(keys).select(*keys, slices).where(f"{_SLICES} > 1"))
+            self._found[tuple(keys)] = _Salting(keys, None if hot is None or hot.isEmpty() else hot)
         return self._found[tuple(keys)]
 
     @cached_property
     def _n_rows(self) -> int:
         return self._facts.count()
 
-    def _count_slices(self, keys: list[str]) -> DataFrame | None:
-        """Each hot key with its number of slices, or ``None`` if no key is hot.
+    @property
+    def _n_slices(self) -> int:
+        return _SLICES_PER_PARTITION * shuffle_partitions(self._facts.sparkSession)
 
-        Every hot key fills a slice, so there are only a few per shuffle partition whatever the
-        data. The counts come from a sample; they steer where rows go, never which rows are joined.
-        """
-        spark = self._facts.sparkSession
-        sample_size = _SLICES_PER_PARTITION * shuffle_partitions(spark) * _SAMPLED_ROWS_PER_SLICE
-        if self._n_rows <= _ROWS_FOR_ONE_TASK:
-            return None
-        sample = self._facts.sample(min(1.0, sample_size / self._n_rows), seed=1)
+    def _shares(self, keys: list[str]) -> DataFrame:
+        size = min(self._n_rows, self._n_slices * _SAMPLED_ROWS_PER_SLICE)
+        sample = self._facts.sample(size / self._n_rows, seed=1)
         if self._derive:
             sample = self._derive(sample, keys)
-        slices = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int").alias(_SLICES)
-        hot = sample.groupBy(*keys).agg(slices).where(F.col(_SLICES) > 1).toArrow()
-        return spark.createDataFrame(hot) if hot.num_rows else None
+        share = F.count("*") / (self._n_slices * _SAMPLED_ROWS_PER_SLICE)
+        return sample.groupBy(*keys).agg(share.alias(_SHARE))
+
+
+class CountedKeys(HotKeys):
+    """Hot keys taken from a stored table that already holds each key's ``count`` of facts."""
+
+    def __init__(self, counts: DataFrame, count: str):
+        super().__init__(counts)
+        self._count = count
+
+    @cached_property
+    def _n_rows(self) -> int:
+        return self._facts.agg(F.sum(self._count)).first()[0] or 0
+
+    def _shares(self, keys: list[str]) -> DataFrame:
+        n_rows = max(self._n_rows, self._n_slices * _SAMPLED_ROWS_PER_SLICE)
+        return self._facts.select(*keys, (F.col(self._count) / n_rows).alias(_SHARE))
 
 
 def lookup(
@@ -104,6 +140,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key
     matches a null key. A table may be read once to be measured, so ``materialize`` one that is
     costly to compute. However many tables are too large to broadcast, the facts move only once.
+    Without ``hot_keys`` the facts are searched for them, and stored first if they are costly.
     """
     keys = _key_list(on)
     large = []
@@ -114,7 +151,10 @@ def lookup(
             large.append(table)
     if not large:
         return facts
-    salting = (hot_keys or HotKeys(facts)).salting(keys)
+    if hot_keys is None:
+        facts = materialize(facts) if _is_costly(facts) else facts
+        hot_keys = HotKeys(facts)
+    salting = hot_keys.salting(keys)
     facts = salting.spread(facts)
     for table in large:
         facts = _join(facts, salting.replicate(table), salting.join_keys, how, null_safe)
@@ -191,6 +231,16 @@ def _join(
     return joined.drop(*renamed.values())
 
 
+def _is_costly(rows: DataFrame) -> bool:
+    return bool(_COSTLY_STEP.search(rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def _reads_whole_files(plan) -> bool:
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _key_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

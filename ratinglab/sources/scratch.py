@@ -6,7 +6,7 @@ those are the only folders it removes.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -42,12 +42,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them, and return the stored copy."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_scoped(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free everything that it materialized on the way."""
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[stored] = folder
-    return stored
+    with scratch_scope(spark):
+        return _store(compute(), folder)
 
 
 def discard(*tables: DataFrame) -> None:
@@ -68,6 +70,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         RemotePath(spark, folder).delete()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
+
+
 def _run_folder(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     if root not in _run_folders:
