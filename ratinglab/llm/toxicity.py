@@ -4,11 +4,9 @@ Folding undoes the usual disguises: look-alike letters, accents, invisible chara
 or symbols that stand for letters. The lexicon can be given, or extended from labelled documents.
 """
 
-import math
-import re
-import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -18,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import map_texts
 from ratinglab.llm.corpus import labelled_examples
-from ratinglab.llm.expressions import let, with_fields
+from ratinglab.llm.expressions import with_fields
+from ratinglab.llm.folding import fold, readings
 from ratinglab.sources.scratch import discard, materialize
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 1_000_000
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 # General English abuse to start from, weighted by how seldom a term is meant harmlessly.
 # A final * stands for any ending.
@@ -51,66 +50,29 @@ STARTER_EXCEPTIONS = (
     "trash can",
 )
 
-# Cyrillic, Greek and phonetic letters that look like Latin ones.
-HOMOGLYPHS = {
-    **dict(zip("АВЕЅІЈКМНОРСТУХ", "abesijkmhopctyx")),
-    **dict(zip("авеѕіјкмнорстухԁһԛԝ", "abesijkmhopctyxdhqw")),
-    **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx")),
-    **dict(zip("αβεικνορτυχ", "abeikvoptux")),
-    **dict(zip("ıɑɡłøđ", "iaglod")),
-}
-
-# Digits and symbols that are written for letters.
-SUBSTITUTES = str.maketrans("01345789@$!", "oieastbgasi")
-
-_SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 _LENGTH_PRIOR = 25
-_MIN_TOXIC_SHARE = 0.8
-_MIN_EVIDENCE = 6.0
-
-
-class _CharacterTable(dict):
-    """A table for ``str.translate`` that works out each character when it first turns up."""
-
-    def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code))
-        visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Cf"))
-        letters = "".join(HOMOGLYPHS.get(part, part).casefold() for part in visible)
-        self[code] = "".join(char if char.isalnum() or char in "@$!" else " " for char in letters)
-        return self[code]
-
-
-_CHARACTERS = _CharacterTable()
-
-
-def fold(text: str) -> str:
-    """The plain lower-case words of a text, joined by single spaces. Numbers stay numbers."""
-    return " ".join(_SUBSTITUTE_RUN.sub(_read_substitutes, text.translate(_CHARACTERS)).split())
-
-
-def _read_substitutes(run: re.Match) -> str:
-    """Digits in a word are letters, and so are symbols unless they end it."""
-    text, (start, end) = run.string, run.span()
-    follows_letter = text[start - 1 : start].isalpha()
-    inner = run[0] if follows_letter else run[0].lstrip("!")
-    if text[end : end + 1].isalpha():
-        return inner.translate(SUBSTITUTES)
-    if follows_letter:
-        return inner.rstrip("@$!").translate(SUBSTITUTES)
-    return inner.strip("@$!")
+_MAX_INTENSITY = 0.3
+_CURVE_STEPS = 500
+_MIN_TOXIC_SHARE = 0.5
+_MIN_WEIGHT = 0.05
+# The log odds against any one term being toxic, before its counts are seen.
+_LOG_ODDS_AGAINST = 10.0
+_MEASURES_TYPE = "struct<toxic_hits: bigint, toxic_weight: double, n_words: bigint>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, the phrases that excuse them, and the curve from hits to a probability.
 
-    A text's intensity is the weight of its hits over the square root of its length in words, plus
-    a few. So one slur does not condemn a book, and a tirade is not washed out by the text around
-    it. The score is the logistic function of ``intercept + slope * intensity``.
+    A text's intensity is the weight of its hits, less the ``background`` weight per word of clean
+    text, over the square root of its length in words plus a few. So one slur does not condemn a
+    book, and a tirade is not washed out by the text around it. The score is the logistic function
+    of ``intercept + slope * intensity``.
     """
 
     terms: Mapping[str, float] = field(default_factory=STARTER_TERMS.copy)
     exceptions: Sequence[str] = STARTER_EXCEPTIONS
+    background: float = 0.0
     intercept: float = -4.0
     slope: float = 36.0
 
@@ -135,106 +97,122 @@ class Lexicon:
         return lexicon
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``toxic_hits``, ``toxic_intensity`` and ``toxicity_score``, which is from 0 to 1.
+        """Add ``toxic_hits``, ``toxic_weight``, ``n_words``, and ``toxicity_score`` from 0 to 1.
 
         Of several terms that match at one word the heaviest counts. A null or empty text has no
-        hits and gets the lowest score.
+        hits and an intensity of 0.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self._automaton())
 
         def measure(texts: pa.Array) -> pa.Array:
-            hits, intensities = zip(*(_measure(shared.value, text) for text in texts.to_pylist()))
-            columns = pa.array(hits, pa.int64()), pa.array(intensities, pa.float64())
-            return pa.StructArray.from_arrays(columns, ["toxic_hits", "toxic_intensity"])
+            hits, weights, sizes = zip(*(_measure(shared.value, text) for text in texts.to_pylist()))
+            names = ["toxic_hits", "toxic_weight", "n_words"]
+            return pa.StructArray.from_arrays([hits, np.array(weights, float), sizes], names)
 
-        fields = map_texts(docs, measure, "struct<toxic_hits: bigint, toxic_intensity: double>")
-        logit = self.intercept + self.slope * F.col("toxic_intensity")
-        return with_fields(docs, fields).withColumn("toxicity_score", 1 / (1 + F.exp(-logit)))
+        intensity = _intensity(F.col("toxic_weight"), F.col("n_words"), self.background)
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * intensity))
+        measured = with_fields(docs, map_texts(docs, measure, _MEASURES_TYPE))
+        return measured.withColumn("toxicity_score", score)
 
     def _automaton(self) -> ahocorasick.Automaton:
         """Maps each phrase, between spaces, to its length and its weight; None for an exception."""
         automaton = ahocorasick.Automaton()
         by_weight = sorted(self.terms.items(), key=lambda term: term[1])
         for phrase, weight in [*by_weight, *((phrase, None) for phrase in self.exceptions)]:
-            if words := _skeleton(phrase):
+            for words in readings(fold(phrase)) - {""}:
                 pattern = f" {words}" if phrase.endswith("*") else f" {words} "
                 automaton.add_word(pattern, (len(pattern), weight))
         automaton.make_automaton()
         return automaton
 
     def _calibrated(self, examples: DataFrame) -> "Lexicon":
-        """Fit the curve by logistic regression, with the present one as the prior."""
-        intensity = F.round("toxic_intensity", 3)
-        cells = self.score(examples).groupBy(intensity).agg(F.count("*"), F.avg("label")).collect()
-        intensities, counts, toxic_shares = np.array(sorted(cells)).T
-        design = np.column_stack([np.ones(len(cells)), intensities])
+        """Measure the background, and fit the curve by logistic regression around the present one."""
+        measured = self.score(examples).select("label", "toxic_weight", "n_words").toArrow()
+        labels, weights, sizes = (column.to_numpy() for column in measured.columns)
+        background = weights[labels == 0].sum() / max(1, sizes[labels == 0].sum())
+        design = np.column_stack([np.ones(len(labels)), _intensity(weights, sizes, background)])
         prior = np.array([self.intercept, self.slope])
         stiffness = np.diag(4 / np.maximum(prior**2, 1))
         curve = np.zeros(2)
-        for _ in range(50):
-            fitted = 0.5 + 0.5 * np.tanh(design @ curve / 2)
-            gradient = design.T @ (counts * (toxic_shares - fitted)) - stiffness @ (curve - prior)
-            curvature = design.T * (counts * fitted * (1 - fitted)) @ design + stiffness
-            curve += np.linalg.solve(curvature, gradient)
-        return replace(self, intercept=float(curve[0]), slope=float(curve[1]))
+        for _ in range(_CURVE_STEPS):
+            # Jaakkola and Jordan's bound on the curvature, with which no step can overshoot.
+            half = design @ curve / 2
+            bound = np.tanh(np.abs(half) + 1e-9) / (np.abs(half) + 1e-9) / 4
+            gradient = design.T @ (labels - 0.5 - np.tanh(half) / 2) - stiffness @ (curve - prior)
+            curve += np.linalg.solve(design.T * bound @ design + stiffness, gradient)
+        intercept, slope = curve.tolist()
+        return replace(self, background=float(background), intercept=intercept, slope=slope)
 
 
-def _skeleton(text: str) -> str:
-    """Folded text in which i and l are one letter, as 1 and a capital I may stand for either."""
-    return fold(text).replace("l", "i")
+def _intensity[T: (Column, np.ndarray)](weight: T, n_words: T, background: float) -> T:
+    """It levels off, so that a few mislabelled extremes cannot flatten the fitted curve."""
+    excess = (weight - background * n_words) / (n_words + _LENGTH_PRIOR) ** 0.5
+    return excess / (1 + (excess / _MAX_INTENSITY) ** 2) ** 0.5
 
 
-def _measure(automaton: ahocorasick.Automaton, text: str) -> tuple[int, float]:
-    """The number of hits in a text, and its intensity."""
-    words = f" {_skeleton(text)} "
+def _measure(automaton: ahocorasick.Automaton, text: str) -> tuple[int, float, int]:
+    """The number and the weight of a text's hits, and its number of words."""
+    words = f" {fold(text)} "
     weights: dict[int, float] = {}
     excused: set[int] = set()
-    for last, (length, weight) in automaton.iter(words) if len(automaton) else ():
+    found = chain.from_iterable(map(automaton.iter, readings(words))) if len(automaton) else ()
+    for last, (length, weight) in found:
         start = last - length + 1
         if weight is None:
             excused.update(range(start, last))
         else:
             weights[start] = max(weight, weights.get(start, 0.0))
     hits = [weight for start, weight in weights.items() if start not in excused]
-    return len(hits), sum(hits) / math.sqrt(words.count(" ") - 1 + _LENGTH_PRIOR)
+    return len(hits), sum(hits), 0 if words.isspace() else words.count(" ") - 1
 
 
 def _telling_terms(examples: DataFrame) -> dict[str, float]:
-    """The terms that occur mostly in toxic documents, more so than chance explains.
+    """The terms that occur mostly in toxic documents, weighted by how much so and how surely.
 
-    The evidence is the log-likelihood ratio against the toxic documents' share of all terms, and a
-    term's weight is the share of its documents that are toxic, shrunk by one clean document.
+    The evidence is the log-likelihood ratio against the toxic documents' share of all terms. Only
+    uses in different contexts add to it, so that copies of one document prove nothing.
     """
-
-    def fold_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([fold(text) for text in texts.to_pylist()], pa.string())
-
-    folded = examples.withColumn("text", map_texts(examples, fold_texts, "string"))
-    terms = folded.select(F.explode(_words_and_stems(F.col("text"))).alias("term"), "label")
-    counts = materialize(
-        terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
-    )
+    counts = materialize(_term_counts(examples))
     n, n_toxic = F.col("n"), F.col("n_toxic")
     usual = counts.agg((F.sum(n_toxic) + 1) / (F.sum(n) + 2)).first()[0] or 0.5
 
     def log_ratio(count: Column, expected_share: float) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)) / n / expected_share)
 
-    evidence = log_ratio(n_toxic, usual) + log_ratio(n - n_toxic, 1 - usual)
-    is_telling = (n_toxic >= max(_MIN_TOXIC_SHARE, usual) * n) & (evidence >= _MIN_EVIDENCE)
-    found = counts.where(is_telling).select("term", n_toxic / (n + 1)).take(MAX_TERMS + 1)
+    independent = F.bit_count("contexts") / F.greatest(n_toxic, F.lit(1))
+    evidence = independent * (log_ratio(n_toxic, usual) + log_ratio(n - n_toxic, 1 - usual))
+    excess = (n_toxic / n - usual) / (1 - usual)
+    weight = excess**2 / (1 + F.exp(_LOG_ODDS_AGAINST - evidence))
+    is_telling = (n_toxic >= max(_MIN_TOXIC_SHARE, usual) * n) & (weight >= _MIN_WEIGHT)
+    found = counts.where(is_telling).select("term", weight).take(MAX_TERMS + 1)
     discard(counts)
     if len(found) > MAX_TERMS:
         raise ValueError(f"over {MAX_TERMS} terms are too many to broadcast; use fewer examples")
     return dict(sorted(found))
 
 
-def _words_and_stems(folded: Column) -> Column:
-    def with_stems(words: Column) -> Column:
-        def stems(length: int) -> Column:
-            longer = F.filter(words, lambda word: F.length(word) >= length)
-            return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit("*")))
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each word's and stem's uses, ``n`` and ``n_toxic``, and a bit for each toxic one's context."""
 
-        return F.array_distinct(F.concat(words, *map(stems, STEM_LENGTHS)))
+    def fold_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([fold(text) for text in texts.to_pylist()], pa.string())
 
-    return let(F.array_distinct(F.array_remove(F.split(folded, " "), "")), with_stems)
+    def added_up(uses: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("n", "n_toxic"))
+        return uses.groupBy("term").agg(*totals, F.bit_or("contexts").alias("contexts"))
+
+    uses = (
+        examples.withColumn("words", F.split(map_texts(examples, fold_texts, "string"), " "))
+        .selectExpr("label", "inline(arrays_zip(words, array_prepend(words, ''))) AS (term, before)")
+        .where("term != ''")
+        .selectExpr(
+            "term", "1 AS n", "label AS n_toxic", "shiftleft(bigint(label), hash(before)) AS contexts"
+        )
+    )
+    word = F.col("term")
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    )
+    terms = added_up(uses).withColumn("term", F.explode(F.array(word, *stems)))
+    return added_up(terms.dropna())
