@@ -32,6 +32,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _MIN_PARTS = 256
 _TEXT_BYTES_PER_PART = 16 * 2**20
 _PART_SCHEMA = "part bigint, filter binary, tokens array<bigint>, counts array<bigint>"
+_QUESTIONS_TYPE = "array<struct<part: bigint, keys: array<bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,14 @@ class BloomLanguageModel:
         questions = materialize(
             numbered.select(F.col(row).alias("row"), asked).select("row", F.inline("asked"))
         )
+        every_part = docs.sparkSession.range(self.layout.n_parts).toDF("part")
+        filters = every_part.join(self.parts, "part", "left").withColumn(
+            "filter", F.coalesce("filter", F.lit(bytes(8)))
+        )
         salting = HotKeys(questions).salting(["part"])
         answers = (
             salting.spread(questions)
-            .unionByName(salting.replicate(self.parts), allowMissingColumns=True)
+            .unionByName(salting.replicate(filters), allowMissingColumns=True)
             .repartition(*salting.join_keys)
             .sortWithinPartitions("part", F.asc_nulls_first("row"))
             .mapInArrow(scorer.answers, "row bigint, part bigint, levels array<smallint>")
