@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglab.functions.columns import as_rows
 
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # Each licence's SPDX identifier and the names by which notices refer to it.
 NAMES = {
     "MIT": ("the MIT License",),
@@ -138,7 +140,7 @@ TEXTS = {
     "LGPL-3.0": _GNU.format(name="Lesser General", version="3"),
     "AGPL-3.0": _GNU.format(name="Affero General", version="3"),
     "Unlicense": _UNLICENSE,
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
 

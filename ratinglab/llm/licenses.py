@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.expressions import let
-from ratinglab.llm.license_templates import standard_templates
+from ratinglab.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
 from ratinglab.sources.scratch import materialize
 
@@ -32,6 +32,7 @@ _LEGAL_WORDS = (
     "distribut",
     "liab",
     "public domain",
+    "released under",
     "software",
 )
 _MAX_PLAIN_LINES = 3
@@ -173,15 +174,16 @@ def _legal_passages(text: Column, is_license_file: Column) -> Column:
 def _stated_licenses(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` of each ``file`` that has a passage close to a template.
 
-    Each distinct passage is compared once. The one with the most wording in common decides, so a
-    full licence outranks the "All rights reserved" above it.
+    Each distinct passage is compared once. The one with the most wording in common decides, but any
+    licence outranks the "All rights reserved" that often stands above it.
     """
     passages = scanned.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("key", F.unhex(F.md5("text")))
     matched = match_templates(passages.select("key", "text").distinct(), templates)
     close = materialize(matched.where(F.col("similarity") >= min_similarity))
     found = lookup(passages.drop("text"), close, "key", "inner", hot_keys=HotKeys(passages))
-    order = -F.col("overlap"), -F.col("similarity"), "license"
+    reserves = F.col("license") == ALL_RIGHTS_RESERVED
+    order = reserves, -F.col("overlap"), -F.col("similarity"), "license"
     return _first(found, "file", order, "license", "similarity")
 
 
