@@ -22,7 +22,7 @@ from ratinglab.sources.scratch import discard, materialize, materialize_scoped
 
 # Patterns that are trusted from the start, for kinds that have no form to give them seeds.
 SEED_PATTERNS = {
-    "credential": ("password _", "passwd _", "token = _", "api key _", "secret key _"),
+    "credential": ("password _", "password = _", "token = _", "secret = _", "api key _"),
     "national_id": ("ssn _", "security number _", "passport number _", "passport no _"),
     "account": ("iban _", "account number _", "account no _"),
 }
