@@ -30,7 +30,7 @@ class FilterLayout:
 
     def __post_init__(self):
         if self.n_parts < 1 or self.base < 1.2 or self.bits_per_entry < 4:
-            raise ValueError("a filter needs a part, a base of 1.2 and four bits an entry, at least")
+            raise ValueError("a filter needs at least a part, base 1.2 and four bits an entry")
 
     def part_of(self, keys: np.ndarray) -> np.ndarray:
         """The part that holds each key. Sorted keys have sorted parts."""

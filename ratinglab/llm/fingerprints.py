@@ -96,10 +96,11 @@ class Fingerprinter:
                 probed = F.pmod(F.hash(number, F.lit(attempt)), F.lit(self.n_bins))
                 return F.when(_is_filled(F.get(minima, probed)), F.get(minima, probed))
 
-            ranked = F.transform(
-                filled, lambda value: F.struct(F.xxhash64(number, _bin(value)), value.alias("value"))
-            )
-            return F.coalesce(*map(probe, range(_PROBES)), F.array_min(ranked)["value"])
+            def ranked(value: Column) -> Column:
+                return F.struct(F.xxhash64(number, _bin(value)), value.alias("value"))
+
+            first_ranked = F.array_min(F.transform(filled, ranked))["value"]
+            return F.coalesce(*map(probe, range(_PROBES)), first_ranked)
 
         def fill(filled: Column) -> Column:
             return F.transform(

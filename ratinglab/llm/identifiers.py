@@ -77,7 +77,8 @@ def formal_spans(text: Column) -> Column:
         spans = F.transform(valid, lambda found: span(F.lit(form.kind), found))
         return F.when(text.rlike(form.hint), spans).otherwise(none)
 
-    return F.when(may_hold_identifier(text), by_start(F.concat(*map(spans_of, FORMS)))).otherwise(none)
+    of_all_forms = by_start(F.concat(*map(spans_of, FORMS)))
+    return F.when(may_hold_identifier(text), of_all_forms).otherwise(none)
 
 
 def formal_kind(value: Column) -> Column:

@@ -211,7 +211,7 @@ class _Scorer:
         return pa.record_batch([asked["row"], asked["part"], lists], ["row", "part", "levels"])
 
     def _keys_by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, a matrix of keys with a row for each length and a column for each token."""
+        """For each text, its keys with a row for each length and a column for each token."""
         return map(np.array, zip(*(keys.runs() for keys in ngram_keys(texts, self.order))))
 
     def _score(self, levels: np.ndarray, sizes: np.ndarray) -> pa.Array:

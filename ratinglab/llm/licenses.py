@@ -5,9 +5,12 @@ their sparse TF-IDF vectors. A file that states no licence inherits that of the
 above it with a licence file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.columns import ColumnOrName
 from ratinglab.llm.expressions import let
 from ratinglab.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
@@ -58,7 +61,7 @@ def scan_licenses(
     if templates is None:
         templates = standard_templates(files.sparkSession)
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("file"),
@@ -69,10 +72,11 @@ def scan_licenses(
             _legal_passages(F.col("text"), is_license_file).alias("passages"),
         )
     )
+    unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     stated = materialize(
         scanned.drop("passages")
         .join(_stated_licenses(scanned, templates, min_similarity), "file", "left")
-        .withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
+        .withColumn("license", F.coalesce("license", unrecognised))
     )
     directories = materialize(stated.groupBy("directory").agg(F.count("*").alias("n")))
     governing = materialize(_nearest_license_files(directories, stated.where("is_license_file")))
@@ -99,11 +103,26 @@ def scan_licenses(
 def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """The closest template to each passage (``key``, ``text``) that shares a term with any.
 
-    It gives ``key``, ``license``, ``similarity``, and the ``overlap`` of the two vectors before they
-    are normalised. Terms are words and word pairs, weighted by 1 + ln(count) times their inverse
-    frequency among the licences, so a file's result does not depend on the files around it. A term
-    that no template has, such as a holder's name, weighs as little as one that all have.
+    It gives ``key``, ``license``, ``similarity``, and the ``overlap`` of the two vectors before
+    they are normalised. Terms are words and word pairs, weighted by 1 + ln(count) times their
+    inverse frequency among the licences, so a file's result does not depend on the files around it.
+    A term that no template has, such as a holder's name, weighs as little as one that all have.
     """
+    terms = lookup(materialize(_term_frequencies(passages, "key")), _postings(templates), "term")
+    overlaps = (
+        terms.select("key", _weight().alias("own_weight"), F.inline("uses"))
+        .groupBy("key", "template", "license", "length")
+        .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("overlap"))
+        .join(terms.groupBy("key").agg(_length().alias("own_length")), "key")
+        .withColumn("similarity", F.expr("round(overlap / length / own_length, 9)"))
+        .withColumn("overlap", F.round("overlap", 6))
+    )
+    order = -F.col("similarity"), "license", -F.col("overlap")
+    return _first(overlaps, "key", order, "license", "similarity", "overlap")
+
+
+def _postings(templates: DataFrame) -> DataFrame:
+    """Each ``term`` of the templates with its ``idf`` and its ``uses`` in their vectors."""
     wordings = materialize(
         templates.select("license", "text")
         .dropna()
@@ -114,26 +133,20 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     counts = _term_frequencies(wordings, "template", "license")
     idf = 1 + F.log((1 + n_licenses) / (1 + F.count_distinct("license")))
     weighted = counts.join(counts.groupBy("term").agg(idf.alias("idf")), "term")
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    length = F.sqrt(F.sum(weight * weight))
-    postings = materialize(
-        weighted.join(weighted.groupBy("template").agg(length.alias("length")), "template")
+    use = F.struct("template", "license", "length", _weight().alias("weight"))
+    return materialize(
+        weighted.join(weighted.groupBy("template").agg(_length().alias("length")), "template")
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "length", weight.alias("w"))).alias("uses"))
+        .agg(F.collect_list(use).alias("uses"))
     )
 
-    terms = materialize(_term_frequencies(passages, "key"))
-    terms = lookup(terms, postings, "term")
-    overlaps = (
-        terms.select("key", weight.alias("weight"), F.inline("uses"))
-        .groupBy("key", "template", "license", "length")
-        .agg(F.sum(F.col("weight") * F.col("w")).alias("overlap"))
-        .join(terms.groupBy("key").agg(length.alias("own_length")), "key")
-        .withColumn("similarity", F.round(F.col("overlap") / F.col("length") / F.col("own_length"), 9))
-        .withColumn("overlap", F.round("overlap", 6))
-    )
-    order = -F.col("similarity"), "license", -F.col("overlap")
-    return _first(overlaps, "key", order, "license", "similarity", "overlap")
+
+def _weight() -> Column:
+    return F.col("tf") * F.coalesce("idf", F.lit(1.0))
+
+
+def _length() -> Column:
+    return F.sqrt(F.sum(_weight() ** 2))
 
 
 def _legal_passages(text: Column, is_license_file: Column) -> Column:
@@ -166,7 +179,8 @@ def _legal_passages(text: Column, is_license_file: Column) -> Column:
 
     def of_text(lower: Column) -> Column:
         found = F.when(is_legal(lower), let(F.split(lower, "\n"), passages)).otherwise(F.array())
-        return F.array_distinct(F.when(is_license_file, F.array_append(found, lower)).otherwise(found))
+        whole = F.when(is_license_file, F.array(lower)).otherwise(F.array())
+        return F.array_union(found, whole)
 
     return let(F.lower(F.coalesce(text, F.lit(""))), of_text)
 
@@ -217,7 +231,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _first(rows: DataFrame, key: str, order, *columns: str) -> DataFrame:
+def _first(rows: DataFrame, key: str, order: Sequence[ColumnOrName], *columns: str) -> DataFrame:
     """Some columns of each key's first row. As an aggregate it is reduced before the shuffle."""
     first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
     return rows.groupBy(key).agg(first).select(key, "first.*")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ratinglab.llm.batches import limit_batch_bytes, list_array, slices
@@ -61,13 +62,11 @@ def count_ngrams(
         for keys in _buffered_keys(batches, order):
             keys, counts = np.unique(keys, return_counts=True)
             parts, sizes = np.unique(layout.part_of(keys), return_counts=True)
-            lists = list_array(keys.view(np.int64), sizes), list_array(counts.astype("int32"), sizes)
+            lists = (list_array(x, sizes) for x in (keys.view(np.int64), counts.astype(np.int32)))
             yield pa.record_batch([parts, *lists], ["part", "keys", "counts"])
 
     def add_up(partial_counts: pa.Table) -> pa.Table:
-        keys, counts = (
-            partial_counts[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts")
-        )
+        keys, counts = (pc.list_flatten(lists).to_numpy() for lists in partial_counts.columns[1:])
         keys, numbers = np.unique(keys.view(np.uint64), return_inverse=True)
         totals = np.bincount(numbers, counts).astype(np.int64)
         return summarise(partial_counts["part"][0].as_py(), keys, totals)

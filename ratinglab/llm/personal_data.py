@@ -20,6 +20,9 @@ from ratinglab.llm.spans import SPANS_TYPE, by_start, masked, matches
 from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.sources.scratch import discard, materialize, materialize_scoped
 
+# What is found by its context alone is marked as such, as in likely_phone.
+DISCOVERED_PREFIX = "likely_"
+
 # Patterns that are trusted from the start, for kinds that have no form to give them seeds.
 SEED_PATTERNS = {
     "credential": ("password _", "password = _", "token = _", "secret = _", "api key _"),
@@ -169,7 +172,8 @@ def _patterns() -> Column:
         return F.transform(complete, lambda phrase: F.array_join(phrase, " "))
 
     before, after = (
-        F.regexp_extract_all(F.lower(side), F.lit(_CONTEXT_TOKEN), 0) for side in ("before", "after")
+        F.regexp_extract_all(F.lower(side), F.lit(_CONTEXT_TOKEN), 0)
+        for side in ("before", "after")
     )
     contexts = let(F.struct(F.reverse(before).alias("before"), after.alias("after")), around)
     return F.array_append(contexts, _quoted("value"))
@@ -196,10 +200,11 @@ def _most_confident(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _discovered_spans(found: DataFrame, patterns: DataFrame) -> DataFrame:
-    """For each document that has any, the spans of no known form that a trusted pattern extracts."""
+    """Per document that has any, the spans of no known form that a trusted pattern extracts."""
     unknown = found.where(F.isnull("kind")).select(
         "row_key", "start", "end", F.explode("patterns").alias("pattern")
     )
     extracted = lookup(unknown, patterns, "pattern", "inner", hot_keys=HotKeys(unknown))
     spans = _most_confident(extracted, "row_key", "start", "end")
-    return spans.groupBy("row_key").agg(F.collect_list(F.struct("kind", "start", "end")))
+    kind = F.concat(F.lit(DISCOVERED_PREFIX), "kind").alias("kind")
+    return spans.groupBy("row_key").agg(F.collect_list(F.struct(kind, "start", "end")))

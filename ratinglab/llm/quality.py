@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import map_texts, slices
@@ -75,7 +75,7 @@ class QualityModel:
         """The rows that score at least ``min_score``, unchanged."""
         return docs.where(self._probability(docs) >= min_score)
 
-    def _probability(self, docs: DataFrame):
+    def _probability(self, docs: DataFrame) -> Column:
         # The layers are linear up to the softmax, so each bucket's share of the gap between the
         # two logits can be worked out beforehand.
         gaps = docs.sparkSession.sparkContext.broadcast(
@@ -117,8 +117,8 @@ def features(texts: pa.Array) -> list[Ragged]:
     hashed by the difference of its words, so all stutters share one bucket, seen before or not.
     """
     words = word_hashes(texts, _CASED_WORDS)
-    follows = np.diff(words.owners, prepend=-1) == 0
-    pairs = Ragged(mix(words.values - np.roll(words.values, 1) + GOLDEN), words.sizes).where(follows)
+    differences = Ragged(mix(words.values - np.roll(words.values, 1) + GOLDEN), words.sizes)
+    pairs = differences.where(np.diff(words.owners, prepend=-1) == 0)
     kinds = [Ragged(np.zeros(len(texts), np.uint32), np.ones(len(texts), np.int64))]
     for hashes in (words, pairs):
         buckets = (hashes.values >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)

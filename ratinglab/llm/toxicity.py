@@ -105,7 +105,8 @@ class Lexicon:
         shared = docs.sparkSession.sparkContext.broadcast(self._automaton())
 
         def measure(texts: pa.Array) -> pa.Array:
-            hits, weights, sizes = zip(*(_measure(shared.value, text) for text in texts.to_pylist()))
+            measures = (_measure(shared.value, text) for text in texts.to_pylist())
+            hits, weights, sizes = zip(*measures)
             names = ["toxic_hits", "toxic_weight", "n_words"]
             return pa.StructArray.from_arrays([hits, np.array(weights, float), sizes], names)
 
@@ -126,7 +127,7 @@ class Lexicon:
         return automaton
 
     def _calibrated(self, examples: DataFrame) -> "Lexicon":
-        """Measure the background, and fit the curve by logistic regression around the present one."""
+        """Measure the background, and fit the logistic curve with the present one as prior."""
         measured = self.score(examples).select("label", "toxic_weight", "n_words").toArrow()
         labels, weights, sizes = (column.to_numpy() for column in measured.columns)
         background = weights[labels == 0].sum() / max(1, sizes[labels == 0].sum())
@@ -192,7 +193,7 @@ def _telling_terms(examples: DataFrame) -> dict[str, float]:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """Each word's and stem's uses, ``n`` and ``n_toxic``, and a bit for each toxic one's context."""
+    """Each word's and stem's uses, ``n`` and ``n_toxic``, and a bit per toxic context."""
 
     def fold_texts(texts: pa.Array) -> pa.Array:
         return pa.array([fold(text) for text in texts.to_pylist()], pa.string())
@@ -203,10 +204,10 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
     uses = (
         examples.withColumn("words", F.split(map_texts(examples, fold_texts, "string"), " "))
-        .selectExpr("label", "inline(arrays_zip(words, array_prepend(words, ''))) AS (term, before)")
+        .selectExpr("label", "inline(arrays_zip(words, array_prepend(words, ''))) AS (term, last)")
         .where("term != ''")
         .selectExpr(
-            "term", "1 AS n", "label AS n_toxic", "shiftleft(bigint(label), hash(before)) AS contexts"
+            "term", "1 AS n", "label AS n_toxic", "shiftleft(bigint(label), hash(last)) AS contexts"
         )
     )
     word = F.col("term")

@@ -1,5 +1,6 @@
 """A corpus's exact token counts, and the unigram model that richer models are measured against."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,7 +66,7 @@ class Vocabulary:
             .join(rare, row, "left")
             .withColumn("n_tokens", n_tokens)
             .withColumn("n_known", n_tokens - n_rare + F.zeroifnull(f"{joined}.n"))
-            .withColumn("unigram_log10", log_counts - n_tokens * F.log10(F.lit(self.smoothed_total)))
+            .withColumn("unigram_log10", log_counts - n_tokens * math.log10(self.smoothed_total))
             .drop(row, own, joined)
         )
 

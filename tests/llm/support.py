@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "Two WORDS",
-    "﻿École ÉCOLE école İstanbul ß     \x00 \x1c end",
+    "\ufeffÉcole ÉCOLE école İstanbul ß \u00a0 \u2028 \x00 \x1c end",
     "日本語の文章。句読点、それから😀絵文字",
     "a" * 5000,
     "la " * 3000,

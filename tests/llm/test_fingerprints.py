@@ -40,14 +40,15 @@ def test_equal_texts_have_equal_fingerprints_and_others_are_unlike(spark):
     docs = with_clashing_columns(docs_of(spark, odd_rows()), "fingerprint")
     result = fingerprinter.add_to(docs)
     assert_passed_through(result)
-    found = {(row[0] or "").strip(): row[1] for row in result.select("text", as_hex("fingerprint")).collect()}
+    spelled = result.select("text", as_hex("fingerprint")).collect()
+    found = {(text or "").strip(): digits for text, digits in spelled}
     assert result.select("fingerprint").distinct().count() == len(found) == len(set(found.values()))
     assert {len(digits) for digits in found.values()} == {128 * 8 // 4}
 
     rows = [(f"word{number}", f"word{number + 1}", f"WORD{number}\n") for number in range(600)]
     words = small_table(spark, rows, "one string, other string, alike string")
     one, other, alike = map(fingerprinter.fingerprint, words.columns)
-    likeness = words.select(fingerprinter.similarity(one, other), fingerprinter.similarity(one, alike))
+    likeness = words.select(*(fingerprinter.similarity(one, second) for second in (other, alike)))
     assert all(0 <= unlike < 0.06 and like == 1 for unlike, like in likeness.collect())
 
 

@@ -48,16 +48,16 @@ def test_similarities_equal_a_plain_tf_idf_cosine(spark):
     found = match_templates(passages, standard_templates(spark)).orderBy("key").collect()
     for row, text in zip(found, texts, strict=True):
         own = vector(term_counts(text))
-        best = max((sum(w * other.get(t, 0) for t, w in own.items()), name) for name, other in vectors)
+        best = max((sum(own[t] * other.get(t, 0) for t in own), name) for name, other in vectors)
         assert (row.similarity, row.license) == (pytest.approx(best[0]), best[1])
 
 
 def test_every_wording_is_recognised_as_a_comment_anywhere_in_a_file(spark):
     def source(wording):
-        lines = ["Copyright 2031 Ann Example.", "All rights reserved.", *textwrap.wrap(wording, 110)]
+        lines = ["Copyright Ann Example.", "All rights reserved.", *textwrap.wrap(wording, 110)]
         return "\n".join([CODE, *(f"# {line}" for line in lines), "print()"])
 
-    rows = [(f"{name}/{no}.py", source(text)) for no, (name, text) in enumerate(standard_wordings())]
+    rows = [(f"{name}/main.py", source(text)) for name, text in standard_wordings()]
     found = scan_licenses(files_of(spark, rows)).collect()
     assert len(found) == len(rows)
     assert [row for row in found if row.license != row.path.partition("/")[0]] == []

@@ -33,7 +33,8 @@ def groups_by_brute_force(rows, threshold, width):
     expected = []
     for (doc_id, _), shingles, own in zip(rows, sets, group):
         ids = [row[0] for row, label in zip(rows, group) if label == own and row[0] is not None]
-        expected.append((doc_id, len(shingles), min(ids, default=None), doc_id == min(ids, default=None)))
+        smallest = min(ids, default=None)
+        expected.append((doc_id, len(shingles), smallest, doc_id == smallest))
     return bag(expected)
 
 

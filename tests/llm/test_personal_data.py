@@ -44,10 +44,10 @@ def plain_spans(text):
 
 def discovered(docs, bootstrap=Bootstrap()):
     return {
-        row.text[span.start : span.end]: span.kind
+        row.text[span.start : span.end]: span.kind.removeprefix("likely_")
         for row in find_personal_data(docs, bootstrap).collect()
         for span in row.spans
-        if span not in row.formal_spans
+        if span.kind.startswith("likely_")
     }
 
 
@@ -94,13 +94,13 @@ def test_given_seeds_and_patterns_start_kinds_of_their_own(spark):
 
 
 def test_redaction_merges_overlaps_and_leaves_all_else_alone(spark):
-    private = (1, "﻿😀 mail ann@example.org,﻿ +4111 1111 1111 116 or 10.0.0.1")
+    private = (1, "\ufeff😀 mail ann@example.org,\ufeff +4111 1111 1111 116 or 10.0.0.1")
     docs = docs_of(spark, [*odd_rows(), private, private]).withColumn("n_chars", F.length("text"))
     docs = with_clashing_columns(docs, "spans", "formal_spans")
     redacted = redact_personal_data(docs)
     assert redacted.dtypes == docs.dtypes
     assert_passed_through(redacted)
-    expected = [*odd_rows(), *[(1, "﻿😀 mail [EMAIL],﻿ [PHONE] or [IP]")] * 2]
+    expected = [*odd_rows(), *[(1, "\ufeff😀 mail [EMAIL],\ufeff [PHONE] or [IP]")] * 2]
     assert bag(redacted.select("doc_id", "text")) == bag(expected)
     assert redacted.where("NOT n_chars <=> length(text) OR spans != 'spans'").isEmpty()
 

@@ -25,7 +25,8 @@ def labelled(spark, seed, size):
     styles = [chance.choice(SPOILERS) if no % 4 == 0 else " ".join for no in range(size)]
     texts = [style(prose(chance, chance.randint(10, 200))) for style in styles]
     labels = [(no, int(no % 4 > 0)) for no in range(size)]
-    return docs_of(spark, enumerate(texts)), small_table(spark, labels, "doc_id bigint, quality int")
+    docs = docs_of(spark, enumerate(texts))
+    return docs, small_table(spark, labels, "doc_id bigint, quality int")
 
 
 @pytest.fixture(scope="module")

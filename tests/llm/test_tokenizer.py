@@ -18,10 +18,10 @@ from tests.llm.support import assert_passed_through, docs_of, odd_rows, with_cla
 def plain_encoding(name: str = RANK_FILE) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@given(st.text("asl'1 \n\t 　\x1c.!é́語。😀", max_size=60), st.integers(1, 6))
+@given(st.text("asl'1 \n\t\u00a0\u3000\x1c.!é\u0301語。😀", max_size=60), st.integers(1, 6))
 @settings(max_examples=500, deadline=None)
 def test_chunks_split_into_the_same_pieces_as_the_whole(text, size):
     chunks = safe_chunks(text, size)

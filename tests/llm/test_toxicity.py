@@ -23,7 +23,7 @@ def scores(spark, lexicon, texts):
     [
         ("You 1D10T!!", "you idiot"),
         ("іdіоt, МОRОN", "idiot moron"),
-        ("ＳＴＵＰＩＤ st​ùpíd $tup!d", "stupid"),
+        ("ＳＴＵＰＩＤ st\u200bùpíd $tup!d", "stupid"),
         ("tr@sh$$$ l0s3r.", "trash loser"),
         ("pay $455 on 1.7.2024 !", "pay 455 on 1 7 2024"),
     ],
@@ -43,7 +43,7 @@ def test_hits_equal_a_plain_search(spark):
         rests = [" ".join(words[place:]) + " " for place in range(len(words))]
         starts = [i for i, rest in enumerate(rests) if rest.startswith(("mo ba ", "koba de "))]
         hits = [
-            max(rest.startswith(f"{term} ".replace("* ", "")) * weight for term, weight in terms.items())
+            max(rest.startswith(f"{term} ".replace("* ", "")) * terms[term] for term in terms)
             for place, rest in enumerate(rests)
             if place not in starts and place - 1 not in starts
         ]
