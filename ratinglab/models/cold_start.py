@@ -1,5 +1,7 @@
 """Expected mean ratings for movies that nobody has rated yet."""
 
+from math import sqrt
+
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,12 +14,11 @@ from ratinglab.operators.features import movie_features
 from ratinglab.operators.movies import movie_totals
 from ratinglab.sources.scratch import materialize
 
-# Few enough for the normal equations to be solved directly.
-MAX_TRAITS = 1024
+_ALL_TRAITS = 2**31 - 1
 
 
 def cold_start_movie_scores(
-    ratings: DataFrame, movies: DataFrame, penalty: float = 5.0
+    ratings: DataFrame, movies: DataFrame, penalty: float = 10.0
 ) -> DataFrame:
     """Each unrated movie with ``predicted_mean``, learned from the rated movies like it.
 
@@ -31,18 +32,22 @@ def cold_start_movie_scores(
     examples = described.join(totals, "item_id", "left")
     examples = materialize(examples.withColumns({"traits": _traits(), "weight": weight}))
     rated, unrated = examples.where("weight IS NOT NULL"), examples.where("weight IS NULL")
-    total_weight = rated.agg(F.sum("weight")).first()[0]
+    total_weight, mean, mean_square = rated.selectExpr(
+        "sum(weight)", *(f"sum(weight * pow(mean_rating, {n})) / sum(weight)" for n in (1, 2))
+    ).first()
     if total_weight is None:
         predicted = unrated.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+        counter = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)
         encode = counter.fit(rated).transform
+        # MLlib averages the loss and divides the penalty by the spread of the labels.
+        spread = sqrt(max(mean_square - mean**2, 0))
         regression = LinearRegression(
             labelCol="mean_rating",
             weightCol="weight",
-            regParam=penalty / total_weight,
+            regParam=penalty * spread / total_weight,
             standardization=False,
-            solver="normal",
+            solver="l-bfgs",
         )
         predicted = regression.fit(encode(rated)).transform(encode(unrated))
     return predicted.select(*described.columns, clamp("prediction").alias("predicted_mean"))
