@@ -1,75 +1,71 @@
 """The sampling error of what each effect gains, to tell real improvements from noise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
+from math import exp, factorial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.numeric import squared
 from ratinglab.functions.scale import clamp
 from ratinglab.models.bias import BiasModel
-from ratinglab.operators.joins import lookup
-from ratinglab.operators.ordering import with_position
+from ratinglab.session import ship_with_tasks
 from ratinglab.sources.tables import small_table
 
-REDRAW_UP_TO_ROWS = 500
-N_REDRAWS = 2000
+N_REPLICATES = 1000
+
+_ROWS_PER_STEP = 256
 
 
 def bootstrap_effect_gains(
-    model: BiasModel, test: DataFrame, redraw_up_to: int = REDRAW_UP_TO_ROWS
+    model: BiasModel, test: DataFrame, n_replicates: int = N_REPLICATES, seed: int = 1
 ) -> DataFrame:
     """Per effect, its ``gain`` in test error and that gain's bootstrap ``std_error``.
 
-    A gain is a smooth function of two means. With many rows its spread under endless redrawing is
-    therefore given by the delta method, from the one pass that also yields the gain. A test set too
-    small for that approximation is really redrawn.
+    This is the Poisson bootstrap: in each replicate every row counts a random number of times, so
+    all replicates are summed in the one pass that also yields the gain. A replicate's size varies,
+    and its deviation is scaled to what as many rows as the test set has would give.
     """
-    n_effects = len(model.fitted)
+    gains = std_errors = [None] * len(model.fitted)
+    predictions = (model.prediction(step, True) for step in range(len(model.fitted) + 1))
+    errors = (F.col("rating") - clamp(prediction) for prediction in predictions)
     losses = model.attach(test).select(
-        *(
-            squared(F.col("rating") - clamp(model.prediction(step, True))).alias(f"loss_{step}")
-            for step in range(n_effects + 1)
-        )
+        F.lit(1.0).alias("size"),
+        *(squared(error).alias(f"loss_{step}") for step, error in enumerate(errors)),
     )
-    steps = list(zip(losses.columns, losses.columns[1:]))
-    n_rows, gains, std_errors = losses.agg(
-        F.count("*"),
-        F.array(*(_gain(*step) for step in steps)),
-        F.array(*(_limit_std_error(*step) for step in steps)),
-    ).first()
-    if gains[0] is None:
-        std_errors = gains
-    elif n_rows <= redraw_up_to:
-        std_errors = _redrawn_std_errors(losses, n_rows, steps)
+    ship_with_tasks(__name__)
+    schema = ", ".join(["replicate bigint", *(f"{name} double" for name in losses.columns)])
+    sums = losses.dropna().mapInArrow(partial(_replicate_sums, n_replicates, seed), schema)
+    totals = np.array(sorted(sums.groupBy("replicate").sum(*losses.columns).collect()))
+    if len(totals):
+        totals = totals[totals[:, 1] > 0]
+        sizes = totals[:, 1:2]
+        replicated = -np.diff(np.sqrt(totals[:, 2:] / sizes))
+        deviations = (replicated[1:] - replicated[0]) * np.sqrt(sizes[1:] / sizes[0])
+        gains, std_errors = replicated[0].tolist(), deviations.std(axis=0).tolist()
     rows = zip(model.fitted, gains, std_errors)
     return small_table(test.sparkSession, rows, "effect string, gain double, std_error double")
 
 
-def _gain(before: str, after: str) -> Column:
-    return F.sqrt(F.avg(before)) - F.sqrt(F.avg(after))
-
-
-def _limit_std_error(before: str, after: str) -> Column:
-    def error_covariance(one: str, other: str) -> Column:
-        scale = 4 * F.count("*") * F.sqrt(F.avg(one) * F.avg(other))
-        return F.coalesce(F.try_divide(F.covar_pop(one, other), scale), F.lit(0.0))
-
-    variance = (
-        error_covariance(before, before)
-        + error_covariance(after, after)
-        - 2 * error_covariance(before, after)
-    )
-    return F.sqrt(F.greatest(variance, F.lit(0.0)))
-
-
-def _redrawn_std_errors(
-    losses: DataFrame, n_rows: int, steps: Sequence[tuple[str, str]]
-) -> Sequence[float]:
-    draws = losses.sparkSession.range(N_REDRAWS * n_rows).select(
-        F.expr(f"id DIV {n_rows}").alias("redraw"),
-        (F.pmod(F.xxhash64("id"), F.lit(n_rows)) + 1).alias("position"),
-    )
-    redrawn = lookup(draws, with_position(losses, losses.columns), "position")
-    gains = redrawn.groupBy("redraw").agg(*(_gain(*step).alias(step[1]) for step in steps))
-    return gains.agg(*(F.stddev_samp(after) for _, after in steps)).first()
+def _replicate_sums(
+    n_replicates: int, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A partition's weighted column sums per replicate. In replicate 0 every row counts once."""
+    chance = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    cumulative = np.cumsum([exp(-1) / factorial(count) for count in range(10)])
+    poisson = np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype("uint8")
+    sums, names = 0.0, None
+    for batch in batches:
+        values, names = np.column_stack(batch.columns), batch.column_names
+        for start in range(0, len(values), _ROWS_PER_STEP):
+            step = values[start : start + _ROWS_PER_STEP]
+            draws = chance.integers(2**16, size=(n_replicates + 1, len(step)), dtype=np.uint16)
+            weights = poisson.take(draws).astype(float)
+            weights[0] = 1
+            sums = sums + weights @ step
+    if np.ndim(sums):
+        yield pa.record_batch([np.arange(n_replicates + 1), *sums.T], ["replicate", *names])
