@@ -8,11 +8,11 @@ pair is checked against the full sets: a reported pair is exact, and one is miss
 
 from math import ceil, floor, log, prod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import each_index
-from ratinglab.operators.joins import lookup
+from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
 from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import discard, materialize
 
@@ -47,7 +47,8 @@ def approx_similar_users(
     suspects = materialize(_suspect_pairs(buckets, entries, min_jaccard, small_bucket))
     discard(buckets)
 
-    similar = _measure(suspects, links).where(F.col("jaccard") >= min_jaccard)
+    measured = _measure(suspects, links, movies_per_shard)
+    similar = measured.where(F.col("jaccard") >= min_jaccard)
     equal = first_members.where("n_members > 1").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size AS n_shared", "1D AS jaccard"
     )
@@ -111,13 +112,11 @@ def _suspect_pairs(
     buckets: DataFrame, entries: DataFrame, min_jaccard: float, small_bucket: int
 ) -> DataFrame:
     """The pairs of sets that share a bucket and whose sizes allow them to be similar."""
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n_sets"))
-    shared = materialize(sizes.where(F.col("n_sets") > 1))
-    is_small = F.col("n_sets") <= small_bucket
-    seats = lookup(buckets, shared.where(is_small).select("bucket"), "bucket", "left_semi")
-    crowded = shared.where(~is_small).select("bucket")
-    if not crowded.isEmpty():
-        crowd = materialize(lookup(buckets, crowded, "bucket", "left_semi"))
+    seats, crowd = _small_and_crowded(buckets, small_bucket)
+    if crowd is not None:
+        banded, crowd = _small_and_crowded(_split_by_size(crowd, min_jaccard), small_bucket)
+        seats = seats.union(banded)
+    if crowd is not None:
         seats = seats.union(_split_by_rare_movies(crowd, entries, min_jaccard))
 
     seats = materialize(seats)
@@ -131,12 +130,35 @@ def _suspect_pairs(
     return met.where((F.col("set_a") < F.col("set_b")) & comparable).drop("bucket").distinct()
 
 
+def _small_and_crowded(buckets: DataFrame, small_bucket: int) -> tuple[DataFrame, DataFrame | None]:
+    """The seats in buckets of a few sets, and those in larger ones if there are any."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n_sets"))
+    shared = materialize(sizes.where(F.col("n_sets") > 1))
+    is_small, hot_keys = F.col("n_sets") <= small_bucket, CountedKeys(shared, "n_sets")
+
+    def seats(chosen: DataFrame) -> DataFrame:
+        return lookup(buckets, chosen.select("bucket"), "bucket", "left_semi", hot_keys=hot_keys)
+
+    crowded = shared.where(~is_small)
+    return seats(shared.where(is_small)), None if crowded.isEmpty() else materialize(seats(crowded))
+
+
+def _split_by_size(crowd: DataFrame, min_jaccard: float) -> DataFrame:
+    """Split buckets into overlapping bands of size, so that sets of comparable size share one.
+
+    Bands are a little wider than the greatest ratio of two similar sets, to be safe from rounding.
+    """
+    band = F.floor(F.log(1.01 / min_jaccard, "size"))
+    bands = F.array(F.xxhash64("bucket", band), F.xxhash64("bucket", band + 1))
+    return crowd.withColumn("bucket", F.explode(bands))
+
+
 def _split_by_rare_movies(crowd: DataFrame, entries: DataFrame, min_jaccard: float) -> DataFrame:
     """Split crowded buckets without parting any similar sets, by prefix filtering.
 
     With all movies ordered from rare to common, two similar sets have a common movie within the
-    first ``1 - min_jaccard`` of each. The sets in a crowd resemble each other in size, so no one of
-    them can hold a large share of the entries that are sorted here.
+    first ``1 - min_jaccard`` of each. Each set here has a crowd of others in its band of size, so
+    no one of them can hold a large share of the entries that are sorted.
     """
     sets = crowd.select("set_id").distinct()
     own_entries = materialize(lookup(entries, sets, "set_id", "left_semi"))
@@ -151,15 +173,32 @@ def _split_by_rare_movies(crowd: DataFrame, entries: DataFrame, min_jaccard: flo
     return split.select("set_id", "size", F.xxhash64("bucket", "item_id").alias("bucket"))
 
 
-def _measure(suspects: DataFrame, links: DataFrame) -> DataFrame:
-    """The exact ``n_shared`` and ``jaccard`` of each suspect pair of sets."""
-    offered = lookup(links.toDF("set_a", "item_id"), suspects, "set_a", "inner")
-    partners = suspects.select("set_b").distinct()
-    held = lookup(links.toDF("set_b", "item_id"), partners, "set_b", "left_semi")
-    overlaps = (
-        offered.join(held, ["set_b", "item_id"])
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.count("*").alias("n_shared"))
+def _measure(suspects: DataFrame, links: DataFrame, movies_per_shard: int) -> DataFrame:
+    """The exact ``n_shared`` and ``jaccard`` of each suspect pair of sets.
+
+    Sets are intersected as arrays. A huge one is hashed into a power of two of shards, so each of
+    its shards lines up with exactly one shard of any smaller set.
+    """
+
+    def n_shards(size: Column) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(size / movies_per_shard)))).cast("int")
+
+    sets = suspects.selectExpr("stack(2, set_a, size_a, set_b, size_b) AS (user_id, size)")
+    shards = materialize(
+        lookup(links, materialize(sets.distinct()), "user_id", "inner")
+        .groupBy("user_id", F.pmod(F.hash("item_id"), n_shards(F.col("size"))).alias("shard"))
+        .agg(F.collect_list("item_id").alias("items"))
+    )
+    finest = F.sequence(F.lit(0), n_shards(F.greatest("size_a", "size_b")) - 1)
+    parts = suspects.withColumn("part", F.explode(finest)).withColumns(
+        {f"shard_{side}": F.col("part") % n_shards(F.col(f"size_{side}")) for side in "ab"}
+    )
+    hot_keys = HotKeys(parts)
+    for side in "ab":
+        keys = [f"set_{side}", f"shard_{side}"]
+        parts = lookup(parts, shards.toDF(*keys, side), keys, "inner", hot_keys=hot_keys)
+    overlaps = parts.groupBy("set_a", "set_b", "size_a", "size_b").agg(
+        F.sum(F.size(F.array_intersect("a", "b"))).alias("n_shared")
     )
     return overlaps.selectExpr(
         "set_a", "set_b", "n_shared", "n_shared / (size_a + size_b - n_shared) AS jaccard"

@@ -7,8 +7,9 @@ from math import comb
 import numpy as np
 import pytest
 
+from ratinglab.operators import user_similarity
 from ratinglab.operators.inner_products import top_inner_products
-from ratinglab.operators.movie_similarity import Tiling, movie_cosines
+from ratinglab.operators.movie_similarity import Tiling, movie_cosines, outsized_accounts
 from ratinglab.operators.user_similarity import approx_similar_users, sketch_shape
 from ratinglab.sources.tables import small_table
 from tests.support import bag, ratings_of
@@ -50,6 +51,20 @@ def test_splitting_crowds_and_sharding_sets_lose_no_pair(spark):
     assert bag(approx_similar_users(ratings, small_bucket=2, movies_per_shard=12)) == plain
 
 
+def test_a_huge_account_in_a_crowded_bucket_is_never_gathered(spark, monkeypatch):
+    seats = [(number, 10 + number % 3, 7) for number in range(50)] + [(99, 10**7, 7)]
+    buckets = small_table(spark, seats, "set_id bigint, size bigint, bucket bigint")
+    sorted_sets = set()
+
+    def record(crowd, *_):
+        sorted_sets.update(row.set_id for row in crowd.collect())
+        return crowd
+
+    monkeypatch.setattr(user_similarity, "_split_by_rare_movies", record)
+    assert user_similarity._suspect_pairs(buckets, None, 0.6, 32).count() == comb(50, 2)
+    assert sorted_sets == set(range(50))
+
+
 @pytest.mark.parametrize(("min_jaccard", "min_movies"), [(0.6, 10), (0.3, 2), (0.9, 50)])
 def test_enough_orders_are_used_for_the_least_likely_pair(min_jaccard, min_movies):
     size, n_orders = sketch_shape(min_jaccard, min_movies, miss_rate=0.01)
@@ -61,22 +76,34 @@ def test_enough_orders_are_used_for_the_least_likely_pair(min_jaccard, min_movie
 
 
 @pytest.mark.parametrize(
-    ("n_users", "n_items", "density", "values_per_tile"),
-    [(60, 30, 0.4, 10**6), (300, 25, 0.08, 150), (150, 1500, 0.004, 10**6)],
-    ids=["dense", "strips and popular movies", "sparse"],
+    ("n_users", "n_items", "density", "values_per_tile", "n_giants"),
+    [
+        (60, 30, 0.4, 10**6, 0),
+        (300, 25, 0.08, 150, 0),
+        (150, 1500, 0.004, 10**6, 0),
+        (100, 300, 0.02, 10**6, 1),
+        (100, 300, 0.02, 100, 3),
+    ],
+    ids=["dense", "strips and popular movies", "sparse", "one giant", "giants and strips"],
 )
-def test_tiled_cosines_equal_the_matrix_product(spark, n_users, n_items, density, values_per_tile):
+def test_tiled_cosines_equal_the_matrix_product(
+    spark, n_users, n_items, density, values_per_tile, n_giants
+):
     chance = np.random.default_rng(5)
     rated = chance.random((n_users, n_items)) < density
     rated[:, :2] = True
+    rated[:n_giants] = chance.random((n_giants, n_items)) < 0.9
+    min_common = max(2, n_giants + 1)
     values = rated * chance.integers(-2, 3, rated.shape) / 2
     rows = [(int(u), int(i) - 3, float(values[u, i])) for u, i in zip(*np.nonzero(rated))]
     table = small_table(spark, rows, "user_id bigint, item_id bigint, value double")
-    found = movie_cosines(table, 2, values_per_tile).collect()
+    found = movie_cosines(table, min_common, values_per_tile).collect()
+    per_user = table.groupBy("user_id").count().toDF("user_id", "n")
+    assert sorted(outsized_accounts(per_user, min_common - 1)) == list(range(n_giants))
 
     common, squares = rated.T @ rated.astype(int), (values**2).T @ rated
     assert sorted(tuple(sorted((row.item_a + 3, row.item_b + 3))) for row in found) == [
-        (a, b) for a, b in zip(*np.nonzero(common >= 2)) if a < b
+        (a, b) for a, b in zip(*np.nonzero(common >= min_common)) if a < b
     ]
     for row in found:
         a, b = row.item_a + 3, row.item_b + 3
