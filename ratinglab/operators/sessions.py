@@ -5,6 +5,8 @@ therefore summed into such fragments first, and only fragments are put in order.
 user is bounded by the calendar (48 a day for the default gap), however much the user rates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,11 @@ def session_fragments(ratings: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFra
     )
 
 
-def number_sessions(fragments: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+def number_sessions(
+    fragments: DataFrame, gap_s: int = SESSION_GAP_S, group: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """Add ``session_no`` to fragments. They may overlap, as a late rating does a known session."""
-    timeline = Window.partitionBy("user_id").orderBy("start_s", "end_s")
+    timeline = Window.partitionBy(*group).orderBy("start_s", "end_s")
     active_until = F.max("end_s").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.coalesce(F.col("start_s") - active_until > gap_s, F.lit(True))
     return (
@@ -53,9 +57,9 @@ def number_sessions(fragments: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFra
     )
 
 
-def merge_fragments(numbered: DataFrame) -> DataFrame:
+def merge_fragments(numbered: DataFrame, group: Sequence[str] = ("user_id",)) -> DataFrame:
     """Sum numbered fragments into their sessions."""
-    return numbered.groupBy("user_id", "session_no").agg(
+    return numbered.groupBy(*group, "session_no").agg(
         F.min("start_s").alias("start_s"),
         F.max("end_s").alias("end_s"),
         F.sum("n_ratings").alias("n_ratings"),

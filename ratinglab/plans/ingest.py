@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.scale import is_valid_row
 from ratinglab.operators.features import add_features
 from ratinglab.operators.merges import latest_movie_lines, merge_catalogue
+from ratinglab.sources.keyed import UpsertTable
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import (
     MOVIE_LINE_SCHEMA,
@@ -25,7 +26,7 @@ from ratinglab.sources.text import (
     read_lines,
     read_ratings,
 )
-from ratinglab.sources.versioned import STARTING_VERSION, UpsertTable, Versions
+from ratinglab.sources.versioned import STARTING_VERSION, Versions
 
 
 def read_catalogue(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -18,6 +18,26 @@ class RemotePath:
         """Create an empty file. Its appearance is atomic, so it can mark finished work."""
         self._files.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file with this content."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files of this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The sorted paths in this folder; none if the folder is missing."""
         if not self.exists():

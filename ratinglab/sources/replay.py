@@ -7,16 +7,24 @@ The files are written once under a job's ``folder``, or in scratch space if none
 restarted job finds the very files that its checkpoint refers to.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab.sources.scratch import scratch_folder
+from ratinglab.sources.tables import FILES_PER_BATCH, file_watcher
 from ratinglab.sources.text import read_lines, watch_lines
 from ratinglab.sources.versioned import committing, is_committed
 
 REPLAY_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+
+# Readers drop this mark from the start of a file, so a first line that has its own needs a second.
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def restore_rating_files(rating_lines: DataFrame, folder: str | None = None) -> str:
@@ -24,7 +32,16 @@ def restore_rating_files(rating_lines: DataFrame, folder: str | None = None) ->
 
     Each task writes its own part of a file, so a huge file needs no shuffle and no single writer.
     """
-    writer = rating_lines.select("file_name", "line").write.format("text").partitionBy("file_name")
+    lines = rating_lines.select("file_name", "line")
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK).eqNullSafe(True)
+    if not lines.where(is_marked).isEmpty():
+        plain = lines.where(~is_marked).withColumn("is_first", F.lit(False))
+        lines = (
+            plain.union(_with_is_first(lines.where(is_marked)))
+            .sortWithinPartitions("file_name", F.desc("is_first"))
+            .select("file_name", _guarded_line())
+        )
+    writer = lines.write.format("text").partitionBy("file_name")
     return _write_once(rating_lines.sparkSession, writer, folder, "rating_files")
 
 
@@ -33,7 +50,10 @@ def restore_movie_file(movie_lines: DataFrame, folder: str | None = None) -> str
 
     The parts follow the original order, because a later line corrects an earlier one.
     """
-    writer = movie_lines.orderBy("line_no").select("line").write.format("text")
+    # The low 33 bits of this id count the rows of a task, which are the lines of a part.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    lines = movie_lines.orderBy("line_no").withColumn("is_first", is_first)
+    writer = lines.select(_guarded_line()).write.format("text")
     return _write_once(movie_lines.sparkSession, writer, folder, "movie_file")
 
 
@@ -45,13 +65,46 @@ def replay_lines(rating_lines: DataFrame, folder: str, batches: int = REPLAY_BAT
 
 
 def replay_log(log: DataFrame, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored log as a stream of about ``batches`` micro-batches, or more if it is very large."""
+    """A stored log as a stream of about ``batches`` micro-batches, or more if it is very large.
+
+    A log that is a folder of enough Parquet files is streamed where it lies.
+    """
     spark = log.sparkSession
-    writer = log.write.format("parquet").option("maxRecordsPerFile", ceil(log.count() / batches))
-    path = _write_once(spark, writer, folder, name)
+    path = _own_folder(log, batches)
+    if path is None:
+        writer = log.write.option("maxRecordsPerFile", ceil(log.count() / batches))
+        path = _write_once(spark, writer.format("parquet"), folder, name)
     per_batch = _files_per_batch(spark.read.schema(log.schema).parquet(path), batches)
-    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    return file_watcher(spark, log.schema, per_batch).parquet(path)
+
+
+def _own_folder(log: DataFrame, min_files: int) -> str | None:
+    """The folder of Parquet files of which ``log`` is the plain content, if there is one."""
+    files = log.inputFiles()
+    is_plain = log._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if not is_plain or len(files) < min_files or not files[0].endswith(".parquet"):
+        return None
+    path = unquote(files[0].rpartition("/")[0])
+    whole = log.sparkSession.read.schema(log.schema).parquet(path)
+    return path if set(whole.inputFiles()) == set(files) else None
+
+
+def _with_is_first(lines: DataFrame) -> DataFrame:
+    """Mark the line with which each task will begin its part of each file."""
+
+    def mark_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [None]
+        for batch in batches:
+            names = [names[-1], *batch["file_name"].to_pylist()]
+            yield batch.append_column("is_first", pa.array([a != b for a, b in pairwise(names)]))
+
+    schema = "file_name string, line string, is_first boolean"
+    return lines.sortWithinPartitions("file_name").mapInArrow(mark_first, schema)
+
+
+def _guarded_line() -> Column:
+    needs_guard = F.col("is_first") & F.col("line").startswith(_BYTE_ORDER_MARK)
+    return F.concat(F.when(needs_guard, _BYTE_ORDER_MARK).otherwise(""), "line").alias("line")
 
 
 def _write_once(spark: SparkSession, writer: DataFrameWriter, folder: str | None, name: str) -> str:
@@ -63,4 +116,4 @@ def _write_once(spark: SparkSession, writer: DataFrameWriter, folder: str | None
 
 
 def _files_per_batch(stored: DataFrame, batches: int) -> int:
-    return min(max(ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    return min(max(ceil(len(stored.inputFiles()) / batches), 1), FILES_PER_BATCH)

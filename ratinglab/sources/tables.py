@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ratinglab.functions.scale import is_valid_row
@@ -21,6 +22,8 @@ REQUEST_SCHEMA = "request_id bigint, user_id bigint, item_id bigint, epoch_s big
 RATING_LINE_SCHEMA = "line_no bigint, file_name string, line string"
 MOVIE_LINE_SCHEMA = "line_no bigint, line string"
 
+FILES_PER_BATCH = 1000
+
 # CSV that spreadsheets understand and that keeps null, empty and padded text apart.
 _CSV_OPTIONS = {
     "header": True,
@@ -83,6 +86,30 @@ class Tables:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
 
+def conform(rows: DataFrame, schema: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """A caller's table with just the names and types of one of the schemas above.
+
+    ``columns`` says what the caller calls a column, as in ``{"user_id": "userId"}``. A value that
+    cannot take its column's type becomes null.
+    """
+    fields = StructType.fromDDL(schema)
+    theirs = (rows[(columns or {}).get(name, name)] for name in fields.names)
+    typed = (column.try_cast(field.dataType) for column, field in zip(theirs, fields))
+    return rows.select(*typed).toDF(*fields.names)
+
+
+def file_watcher(
+    spark: SparkSession, schema: str | StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of every file that arrives in a folder, however old.
+
+    Left to itself, Spark skips a file that was modified over a week before the newest one.
+    """
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge="365000d"
+    )
+
+
 def write_table(
     rows: DataFrame,
     folder: str,

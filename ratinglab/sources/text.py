@@ -21,7 +21,7 @@ from ratinglab.functions.parsing import (
 )
 from ratinglab.functions.scale import is_on_scale
 from ratinglab.sources.filesystem import RemotePath
-from ratinglab.sources.tables import RATING_COLUMNS
+from ratinglab.sources.tables import FILES_PER_BATCH, RATING_COLUMNS, file_watcher
 
 _TEXT_SCHEMA = "value string"
 _PARTS_PREFIX = "file_name="
@@ -57,9 +57,11 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return files.select(_file_name(), F.col("value").alias("line"), line_order.alias("line_order"))
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of ``file_name`` and ``line`` from the files that arrive in a folder."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_watcher(spark, _TEXT_SCHEMA, files_per_batch)
     files = reader.text(folder, recursiveFileLookup=True)
     return files.select(_file_name(), F.col("value").alias("line"))
 

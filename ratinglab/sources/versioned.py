@@ -2,15 +2,13 @@
 
 Each step writes a new folder and then marks it as committed. Readers see marked folders only, so a
 job that stops half way leaves the table as it was, and a step that is offered again under the same
-number is skipped. Committed data is never changed or removed. A table has one writer at a time.
+number is skipped. Committed data is never changed. A table has one writer at a time.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratinglab.sources.filesystem import RemotePath
@@ -115,119 +113,3 @@ class AppendTable:
         if versions:
             reader = reader.option("basePath", self.versions.path)
         return reader.parquet(*map(self.versions.folder, versions))
-
-
-class KeyedTable(ABC):
-    """A table with one row per key, stored as a snapshot and the changes since.
-
-    A merge writes only its own rows, so its cost does not grow with the table. Reading combines
-    them with the snapshot, and every ``compact_every`` merges the result becomes a new snapshot.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
-    ):
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._compact_every = compact_every
-        self.columns = self._changes.columns
-        self.keys = list(keys)
-        self.values = [name for name in self.columns if name not in keys]
-
-    @abstractmethod
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows that carry their ``version`` to one row per key."""
-
-    def _without_deleted(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Give the table its content from before version 0. Only the first call has an effect."""
-        combined = self._combine(rows.withColumn(VERSION, F.lit(STARTING_VERSION)))
-        self._snapshots.append(combined, STARTING_VERSION)
-
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply changes as ``version`` (by default the next), unless that is committed already."""
-        version = self._changes.versions.next() if version is None else version
-        self._changes.append(changes, version)
-        pending = list(self._changes.versions.newest_first(after=self._snapshots.versions.latest()))
-        if len(pending) >= self._compact_every:
-            self._snapshots.append(self.read(), pending[0])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a version.
-
-        While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled.
-        """
-        snapshot, changes = self._snapshot_and_changes(before)
-        if snapshot is None:
-            return self.resolve(changes)
-        changed = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        untouched = snapshot.join(changed, same_key, "left_anti").drop(VERSION)
-        outdated = snapshot.join(changed, same_key, "left_semi")
-        return untouched.union(self.resolve(outdated.union(changes)))
-
-    def history(self, before: int | None = None) -> DataFrame:
-        """The snapshot and the changes since, not yet combined.
-
-        To read a few keys cheaply, pick theirs and ``resolve`` only those.
-        """
-        snapshot, changes = self._snapshot_and_changes(before)
-        return changes if snapshot is None else snapshot.union(changes)
-
-    def resolve(self, history: DataFrame) -> DataFrame:
-        """The row that each key's history amounts to."""
-        return self._without_deleted(self._combine(history)).select(*self.columns)
-
-    def _snapshot_and_changes(self, before: int | None) -> tuple[DataFrame | None, DataFrame]:
-        base = self._snapshots.versions.latest(before)
-        later = list(self._changes.versions.newest_first(after=base, before=before))
-        snapshot = None if base is None else self._snapshots.read_versions([base])
-        return snapshot, self._changes.read_versions(later)
-
-
-class UpsertTable(KeyedTable):
-    """A keyed table in which one row wins: the greatest by ``precedence``, then the newest.
-
-    ``precedence`` holds SQL expressions. A key is absent while its winner meets the SQL condition
-    ``deleted_if``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        precedence: Sequence[str] = (),
-        deleted_if: str = "false",
-        compact_every: int = COMPACT_EVERY,
-    ):
-        super().__init__(spark, path, schema, keys, compact_every)
-        self._precedence = precedence
-        self._deleted_if = deleted_if
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        # Within one version, writing a key outranks deleting it.
-        rank = F.struct(*map(F.expr, self._precedence), VERSION, self._is_live())
-        winner = F.max_by(F.struct(*self.values), rank).alias("winner")
-        return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*")
-
-    def _without_deleted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._is_live())
-
-    def _is_live(self) -> Column:
-        return F.expr(f"({self._deleted_if}) IS NOT TRUE")
-
-
-class TotalsTable(KeyedTable):
-    """A keyed table of running sums, to which each merge adds."""
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.values))

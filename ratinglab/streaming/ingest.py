@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.scale import is_valid_row
 from ratinglab.operators.features import add_features
+from ratinglab.sources.keyed import UpsertTable
 from ratinglab.sources.tables import RATING_SCHEMA
 from ratinglab.sources.text import parse_rating_lines
-from ratinglab.sources.versioned import AppendTable, UpsertTable
+from ratinglab.sources.versioned import AppendTable
 from ratinglab.streaming.job import StreamJob
 
 
@@ -40,10 +41,11 @@ class LatestRatings(StreamJob):
     """From the feed: each user's newest rating of each movie.
 
     Ties go to the greatest ``event_id``, which is null and so least for the starting rows, and then
-    to the higher rating. A repeated event changes nothing, so this job needs no state.
+    to the higher rating. A repeated event changes nothing, so this job needs no state. Users are
+    hashed into ``n_buckets``, which are compacted separately; keep the number for the job's life.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
         super().__init__(spark, folder)
         self._ratings = UpsertTable(
             spark,
@@ -51,6 +53,7 @@ class LatestRatings(StreamJob):
             f"{RATING_SCHEMA}, event_id bigint",
             keys=["user_id", "item_id"],
             precedence=["epoch_s", "event_id", "rating"],
+            bucket=f"pmod(xxhash64(user_id), {n_buckets:d})",
         )
 
     def start_from(self, ratings: DataFrame) -> None:

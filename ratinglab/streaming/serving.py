@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratinglab.functions.numeric import squared
 from ratinglab.functions.times import SECONDS_PER_DAY, period_number, rating_day
 from ratinglab.models.bias import BiasModel
-from ratinglab.sources.versioned import AppendTable, TotalsTable
+from ratinglab.sources.keyed import TotalsTable
+from ratinglab.sources.versioned import AppendTable
 from ratinglab.streaming.job import StreamJob, unique_valid_events
 
 

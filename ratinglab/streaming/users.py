@@ -12,15 +12,20 @@ from ratinglab.operators.sessions import (
     session_fragments,
 )
 from ratinglab.operators.users import MAX_DAILY_RATE, user_totals
+from ratinglab.sources.keyed import UpsertTable
 from ratinglab.sources.scratch import materialize
-from ratinglab.sources.versioned import AppendTable, UpsertTable
+from ratinglab.sources.versioned import AppendTable
 from ratinglab.streaming.job import StreamJob, unique_valid_events
 
+# A week, at the default gap between sittings.
+_GAPS_PER_SPAN = 336
+
 
 class HeavyRaterAlerts(StreamJob):
     """From the feed: the user-days above a number of ratings, and one of the ``alerts`` for each.
 
-    An alert is written in the batch that passes the limit and shows the day as it was then.
+    An alert is written in the batch that passes the limit and shows the day as it was then. Days
+    are stored by week, and a batch reads only the weeks that it touches.
     """
 
     output_mode = "update"
@@ -32,7 +37,13 @@ class HeavyRaterAlerts(StreamJob):
             "user_id bigint, rating_day date, n_ratings bigint, first_epoch_s bigint, "
             "last_epoch_s bigint"
         )
-        self._days = UpsertTable(spark, f"{folder}/heavy_days", schema, ["user_id", "rating_day"])
+        self._days = UpsertTable(
+            spark,
+            f"{folder}/heavy_days",
+            schema,
+            keys=["user_id", "rating_day"],
+            bucket="floor(unix_date(rating_day) / 7)",
+        )
         self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -44,8 +55,8 @@ class HeavyRaterAlerts(StreamJob):
         ).where(F.col("n_ratings") > self._daily_limit)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unreported = batch.join(self._days.history(before=batch_id), self._days.keys, "left_anti")
-        self.alerts.append(unreported, batch_id)
+        reported = self._days.history(near=batch, before=batch_id)
+        self.alerts.append(batch.join(reported, self._days.keys, "left_anti"), batch_id)
         self._days.merge(batch, batch_id)
 
     def read(self) -> DataFrame:
@@ -80,39 +91,54 @@ class ConstantRaters(StreamJob):
 class RatingSessions(StreamJob):
     """From the feed: users' sittings, open ones included, mended when late events arrive.
 
-    A batch's fragments are merged with just the stored sessions that they could touch. Those are
-    then deleted and the merged ones written, in one commit.
+    Time is cut into spans, and a sitting is stored as one piece for each span that it lies in. A
+    batch reads only the spans of its events, and merges its fragments with just the pieces that
+    they could touch. Those are deleted and the merged ones written, in one commit. Even an account
+    that never pauses thus costs a few hundred rows per span. Reading joins the pieces up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S):
         super().__init__(spark, folder)
         self._gap_s = gap_s
-        self._sessions = UpsertTable(
+        self._pieces = UpsertTable(
             spark,
             f"{folder}/sessions",
             "user_id bigint, start_s bigint, end_s bigint, n_ratings bigint, rating_sum double",
             keys=["user_id", "start_s"],
             deleted_if="n_ratings = 0",
+            bucket=self._span_sql("start_s"),
         )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return unique_valid_events(feed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        columns = self._sessions.columns
-        reach = batch.groupBy("user_id").agg(
-            (F.min("epoch_s") - self._gap_s).alias("from_s"),
-            (F.max("epoch_s") + self._gap_s).alias("until_s"),
+        columns, group = self._pieces.columns, ["user_id", "span"]
+        span = F.expr(self._span_sql("start_s"))
+        fragments = materialize(session_fragments(batch, self._gap_s).select(*columns))
+        reach = fragments.groupBy("user_id", span.alias("span")).agg(
+            (F.min("start_s") - self._gap_s).alias("from_s"),
+            (F.max("end_s") + self._gap_s).alias("until_s"),
         )
-        # Sessions only grow, so whenever an old row of a key is in reach, its newer rows are too.
-        nearby = lookup(self._sessions.history(before=batch_id), reach, "user_id", "inner").where(
-            "end_s >= from_s AND start_s <= until_s"
-        )
-        touched = materialize(self._sessions.resolve(nearby))
-        fragments = touched.union(session_fragments(batch, self._gap_s).select(*columns))
-        merged = merge_fragments(number_sessions(fragments, self._gap_s)).select(*columns)
-        self._sessions.merge(merged.union(touched.withColumn("n_ratings", F.lit(0))), batch_id)
+        # Pieces only grow, so whenever an old row of a key is in reach, its newer rows are too.
+        stored = self._pieces.history(near=fragments, before=batch_id).withColumn("span", span)
+        is_near = "end_s >= from_s AND start_s <= until_s"
+        nearby = lookup(stored, reach, group, "inner").where(is_near)
+        touched = materialize(self._pieces.resolve(nearby))
+        merged = self._joined_up(touched.union(fragments).withColumn("span", span), group)
+        self._pieces.merge(merged.union(touched.withColumn("n_ratings", F.lit(0))), batch_id)
 
     def read(self) -> DataFrame:
+        pieces = self._pieces.read()
+        first, last = (self._span_sql(f"{end} {self._gap_s}") for end in ("start_s -", "end_s +"))
+        at_edge = F.expr(f"{first} < {last}")
+        sessions = pieces.where(~at_edge).union(self._joined_up(pieces.where(at_edge), ["user_id"]))
         mean_rating = F.col("rating_sum") / F.col("n_ratings")
-        return self._sessions.read().withColumn("mean_rating", mean_rating).drop("rating_sum")
+        return sessions.withColumn("mean_rating", mean_rating).drop("rating_sum")
+
+    def _joined_up(self, pieces: DataFrame, group: list[str]) -> DataFrame:
+        numbered = number_sessions(pieces, self._gap_s, group)
+        return merge_fragments(numbered, group).select(*self._pieces.columns)
+
+    def _span_sql(self, time: str) -> str:
+        return f"floor(({time}) / {self._gap_s * _GAPS_PER_SPAN})"

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratinglab.functions.numeric import DEFAULT_LAMBDA, shrunk_mean
 from ratinglab.functions.times import SECONDS_PER_DAY, rated_at, rating_day
 from ratinglab.operators.features import add_features
+from ratinglab.sources.keyed import TotalsTable, UpsertTable
 from ratinglab.sources.tables import FEED_SCHEMA
-from ratinglab.sources.versioned import AppendTable, TotalsTable, UpsertTable
+from ratinglab.sources.versioned import AppendTable
 from ratinglab.streaming.job import StreamJob, unique_valid_events
 
 

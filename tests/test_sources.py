@@ -9,9 +9,10 @@ import pytest
 
 from ratinglab.plans.ingest import read_catalogue
 from ratinglab.session import session_settings
-from ratinglab.sources import replay, scratch, text
-from ratinglab.sources.tables import small_table, write_table
-from ratinglab.sources.versioned import AppendTable, TotalsTable, UpsertTable
+from ratinglab.sources import keyed, replay, scratch, text
+from ratinglab.sources.keyed import TotalsTable, UpsertTable
+from ratinglab.sources.tables import RATING_LINE_SCHEMA, small_table, write_table
+from ratinglab.sources.versioned import AppendTable
 from tests.support import bag, failing
 
 PAIRS = "key string, value bigint"
@@ -56,6 +57,17 @@ def test_restored_files_hold_exactly_the_archived_lines(odd):
     assert lines.orderBy("line_order").select("line").collect() == in_order
 
 
+def test_lines_that_begin_with_a_byte_order_mark_are_restored_wherever_they_fall(spark):
+    marked = "\ufeff1::2::3::4"
+    texts = [marked, marked, "1::2::3::4", "\ufeff", f"\ufeff{marked}", marked] * 3
+    rows = [(no, f"{no % 4}.dat", line) for no, line in enumerate(texts)] + [(99, "only", marked)]
+    lines = small_table(spark, rows, RATING_LINE_SCHEMA).repartition(3)
+    restored = text.read_lines(spark, replay.restore_rating_files(lines))
+    assert bag(restored.select("file_name", "line")) == bag(lines.drop("line_no"))
+    restored = text.read_lines(spark, replay.restore_movie_file(lines))
+    assert [row.line for row in restored.orderBy("line_order").collect()] == [*texts, marked]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json", "orc"])
 def test_written_tables_read_back_unchanged(odd, tmp_path, file_format):
     stored = write_table(odd.movies, str(tmp_path), "movies", file_format=file_format)
@@ -141,3 +153,30 @@ def test_totals_add_each_version_once(spark, tmp_path):
     for version in (0, 1, 1, 0, 2):
         table.merge(small_table(spark, [("a", 10**version), (None, 1)], PAIRS), version)
     assert bag(table.read()) == bag([("a", 111), (None, 3)])
+
+
+def test_small_merges_neither_read_nor_rewrite_the_bulk_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "GRACE_VERSIONS", 1)
+    schema = "key bigint, value bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], (), "value < 0", bucket="key % 4")
+    table.start_from(spark.range(200_000).selectExpr("id AS key", "abs(xxhash64(id)) AS value"))
+    bulk = set(table.read().inputFiles())
+    for number in range(20):
+        changes = small_table(spark, [(4 * number, number), (400 + 4 * number, -1)], schema)
+        table.merge(changes)
+
+    assert all("table_bucket=0" in path for path in table.history(near=changes).inputFiles())
+    assert bulk < set(table.read().inputFiles())
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(table.read().inputFiles()) < len(bulk) + 8
+    assert table.read().count() == 200_000 - 20
+    assert bag(table.read().where("value < 20")) == bag((4 * no, no) for no in range(20))
+
+
+def test_runs_of_an_earlier_process_are_never_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "GRACE_VERSIONS", 0)
+    one = small_table(spark, [("a", 1)], PAIRS)
+    TotalsTable(spark, str(tmp_path), PAIRS, ["key"]).merge(one)
+    earlier = set(tmp_path.rglob("*.parquet"))
+    table = TotalsTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=1)
+    table.merge(one)
+    assert table.read().collect() == [("a", 2)] and earlier < set(tmp_path.rglob("*.parquet"))

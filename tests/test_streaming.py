@@ -1,5 +1,6 @@
 """Streaming jobs resume after a stop without losing or repeating input."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import count
@@ -14,7 +15,8 @@ from ratinglab.models.bias import fit_bias_model
 from ratinglab.queries import streams
 from ratinglab.session import session_settings
 from ratinglab.sources.replay import replay_log
-from ratinglab.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA
+from ratinglab.sources.scratch import materialize
+from ratinglab.sources.tables import FEED_SCHEMA, REQUEST_SCHEMA, small_table
 from ratinglab.sources.text import watch_lines
 from ratinglab.streaming import ingest, serving, users, volume
 from ratinglab.streaming.job import STATE_DEFAULTS, thin_out_copies
@@ -48,12 +50,14 @@ class Inbox:
             schema = FEED_SCHEMA if table == "rating_feed" else REQUEST_SCHEMA
             self.stream = spark.readStream.schema(schema).parquet(str(self._folder))
 
-    def deliver(self, rows):
+    def deliver(self, rows, modified_s=None):
         path = self._folder / ".incomplete"
         if self._table == "rating_lines":
             path.write_text("".join(f"{line}\n" for *_, line in rows))
         else:
             pq.write_table(arrow_table(self._table, rows), path)
+        if modified_s is not None:
+            os.utime(path, (modified_s, modified_s))
         path.rename(self._folder / f"delivery-{next(self._numbers)}")
         return self.stream
 
@@ -137,6 +141,58 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, join_strategy):
     assert bag(mended) == bag([(7, 0, 3600, 3, 2.0), (7, 5401, 5401, 1, 5.0)])
 
 
+def test_a_sitting_may_run_through_several_spans(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), users.RatingSessions(spark, str(tmp_path / "job"), gap_s=2)
+    every_other_second = events(*((no, 7, 3.0, 2 * no) for no in range(-400, 900)))
+    assert job.catch_up(inbox.deliver(every_other_second[::2])).count() == 650
+    assert job.catch_up(inbox.deliver(every_other_second)).collect() == [(7, -800, 1798, 1300, 3.0)]
+
+
+@pytest.mark.parametrize("job_type", [users.RatingSessions, users.HeavyRaterAlerts])
+def test_batches_neither_read_nor_rewrite_untouched_weeks(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+
+    def store(batch_id, user_days):
+        rows = [(user, 3.0, day * DAY + second) for user, day in user_days for second in range(7)]
+        feed = small_table(spark, events(*((no, *row) for no, row in enumerate(rows))), FEED_SCHEMA)
+        job.store(materialize(job.transform(feed.coalesce(1))), batch_id)
+
+    store(0, [(user, day) for user in range(50) for day in range(70)])
+    other_weeks = {
+        path: path.read_bytes()
+        for path in tmp_path.rglob("*.parquet")
+        if path.parent.name != "table_bucket=0"
+    }
+    # These files are corrupted on purpose, so that reading any of them fails.
+    for path in other_weeks:
+        path.write_bytes(b"unreadable")
+    for batch_id in range(1, 18):
+        store(batch_id, [(100 + batch_id, 3)])
+    later_weeks = set(tmp_path.rglob("table_bucket=[1-9]/*.parquet"))
+    assert len(later_weeks) >= 9 and later_weeks <= set(other_weeks)
+    for path, content in other_weeks.items():
+        path.write_bytes(content)
+    assert job.read().count() == 50 * 70 + 17
+
+
+def test_a_file_with_an_old_modification_time_is_loaded_once_after_a_restart(odd, tmp_path):
+    inbox = Inbox(odd.spark, tmp_path, "rating_lines")
+    for user, modified_s in ((1, None), (2, DAY), (3, None)):
+        job = ingest.RatingFileLoader(odd.spark, str(tmp_path / "job"), odd.movies)
+        loaded = job.catch_up(inbox.deliver([(f"{user}::9::3::0",)], modified_s))
+    assert sorted(row.user_id for row in loaded.collect()) == [1, 2, 3]
+
+
+def test_a_folder_of_parquet_files_is_replayed_where_it_lies(odd, tmp_path):
+    odd.rating_feed.repartition(4).write.parquet(str(tmp_path / "the log"))
+    log = odd.spark.read.schema(FEED_SCHEMA).parquet(str(tmp_path / "the log"))
+    expected = run_sql(sql_definitions()["stream_constant_raters"], odd.folder)
+    for name, rows in (("whole", log), ("filtered", log.where(is_valid_row()))):
+        found = users.ConstantRaters(odd.spark, str(tmp_path / name)).replay(rows)
+        assert_same_table(found.toArrow(), expected)
+        assert (tmp_path / name / "replay").exists() == (name == "filtered")
+
+
 def test_late_events_go_to_the_side_table_once(odd, tmp_path):
     job = volume.DailyGenreVolume(odd.spark, str(tmp_path / "job"), odd.movies)
     feed = events((1, 7, 3.0, DAY), (2, 7, 4.0, DAY - 1), (2, 7, 4.0, DAY - 1))
