@@ -5,12 +5,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.operators.joins import HotKeys, lookup, repeated_lookup
+from ratinglab.functions.columns import as_rows
+from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.session import concurrently
-from ratinglab.sources.scratch import discard, materialize
+from ratinglab.sources.scratch import discard, materialize, materialize_scoped
 
 MIN_PARTNERS = 10
 
+_FRINGE_FACTOR = 3
+_KEYS = {"user": "user_id", "item": "item_id"}
+_NODE = ["node_kind", "node_id"]
+
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """Each user's and movie's connected component, named by its smallest ``user_id``.
@@ -43,42 +48,30 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 def dense_rating_core(ratings: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFrame:
     """The largest set of users and movies that each have ``min_partners`` partners within the set.
 
-    Users and movies are peeled in turn until neither side shrinks. The links are stored once, and
-    each pass rewrites only the list of survivors.
+    Removals cascade almost only through the fringe, the nodes with few partners to spare. So the
+    fringe is peeled to the end on its own, and only then are all links rewritten without it. That
+    is repeated in the rare case that a node beyond the fringe has lost too many partners.
     """
     links = materialize(ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows")))
-
-    def survivors(live_links: DataFrame, key: str) -> DataFrame:
-        degrees = live_links.groupBy(key).agg(
-            F.count("*").alias("n_partners"), F.sum("n_rows").alias("n_ratings")
+    while True:
+        nodes = materialize(
+            _arcs(links)
+            .groupBy(*_NODE)
+            .agg(F.count("*").alias("n_partners"), F.sum("n_rows").alias("n_ratings"))
         )
-        return materialize(degrees.where(F.col("n_partners") >= min_partners))
-
-    users, items = concurrently(
-        ratings.sparkSession, *(partial(survivors, links, key) for key in ("user_id", "item_id"))
-    )
-    with (
-        repeated_lookup(links, "user_id", users.select("user_id")) as links_of_users,
-        repeated_lookup(links, "item_id", items.select("item_id")) as links_of_items,
-    ):
-        n_before, n_items = None, items.count()
-        while n_items != n_before:
-            outdated = users, items
-            users = survivors(links_of_items(items.select("item_id")), "user_id")
-            items = survivors(links_of_users(users.select("user_id")), "item_id")
-            n_before, n_items = n_items, items.count()
-            discard(*outdated)
-    discard(links)
-    return _as_nodes(users, items, "n_partners", "n_ratings")
+        if nodes.where(F.col("n_partners") < min_partners).isEmpty():
+            discard(links)
+            return nodes
+        outdated = links, nodes
+        links = materialize_scoped(
+            ratings.sparkSession, partial(_without_fringe, links, nodes, min_partners)
+        )
+        discard(*outdated)
 
 
 def ratings_within(ratings: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ratings whose user and movie are both among ``nodes`` (``node_kind``, ``node_id``)."""
-    hot_keys = HotKeys(ratings)
-    for kind, key in (("user", "user_id"), ("item", "item_id")):
-        members = nodes.where(F.col("node_kind") == kind).select(F.col("node_id").alias(key))
-        ratings = lookup(ratings, members, key, "left_semi", hot_keys=hot_keys)
-    return ratings
+    return _join_both_ends(ratings, nodes, "left_semi")
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -105,6 +98,47 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _without_fringe(links: DataFrame, nodes: DataFrame, min_partners: int) -> DataFrame:
+    """The links that are left when the fringe has been peeled, layer by layer.
+
+    Each fringe node lists its partners in the fringe, which are few. A layer subtracts from the
+    partners of the nodes that it removes and stores the rest, so its work shrinks as it goes.
+    """
+    is_short = F.col("n_partners") < min_partners
+    fringe = nodes.where(F.col("n_partners") < _FRINGE_FACTOR * min_partners).drop("n_ratings")
+    inner = _arcs(ratings_within(links, fringe)).groupBy(*_NODE)
+    listed = fringe.join(inner.agg(F.collect_list("partner").alias("partners")), _NODE, "left")
+    at_risk = standing = materialize(listed.where(is_short | F.isnotnull("partners")))
+    while not standing.where(is_short).isEmpty():
+        losses = standing.where(is_short).select(F.inline("partners")).groupBy(*_NODE).count()
+        standing = materialize(
+            standing.where(~is_short)
+            .join(losses, _NODE, "left")
+            .withColumn("n_partners", F.col("n_partners") - F.zeroifnull("count"))
+            .drop("count")
+        )
+    removed = materialize(at_risk.join(standing, _NODE, "left_anti").select(*_NODE))
+    return _join_both_ends(links, removed, "left_anti")
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    """Each link from both of its ends: a node, its ``partner`` and ``n_rows``."""
+    user, item = (
+        F.struct(F.lit(kind).alias("node_kind"), F.col(key).alias("node_id"))
+        for kind, key in _KEYS.items()
+    )
+    ends = as_rows({"node": user, "partner": item}, {"node": item, "partner": user})
+    return links.select(ends, "n_rows").select("node.*", "partner", "n_rows")
+
+
+def _join_both_ends(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    hot_keys = HotKeys(rows)
+    for kind, key in _KEYS.items():
+        members = nodes.where(F.col("node_kind") == kind).select(F.col("node_id").alias(key))
+        rows = lookup(rows, members, key, how, hot_keys=hot_keys)
+    return rows
+
+
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """Label each ``node`` with the first of itself and its neighbours in this step's order."""
     a, b = F.col("a"), F.col("b")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.operators.ordering import number_copies, with_position
+from ratinglab.operators.relational import append_rows
 from ratinglab.session import concurrently
 from ratinglab.sources.scratch import materialize
 
@@ -52,19 +53,21 @@ def stratified_sample(
     Every copy of a repeated row is drawn on its own, so repeats are neither favoured nor clumped.
     """
     ticket = F.lpad(F.hex(F.xxhash64(F.lit(seed), *ratings.columns, "_copy")), 16, "0")
-    return stratified_draw(number_copies(ratings, "_copy"), ticket, share).drop("_copy")
+    copies = materialize(number_copies(ratings, "_copy"))
+    return stratified_draw(copies, ticket, share).drop("_copy")
 
 
 def stratified_draw(ratings: DataFrame, digest: Column, share: float = DEFAULT_SHARE) -> DataFrame:
     """Add ``stratum``, and ``drawn`` for the first ceil(share * n) of its rows by hex ``digest``.
 
-    The table is never sorted. Counting rows per rating and leading digest byte (at most 2,560
-    counts) shows in which byte each stratum's quota runs out. Rows before that byte are drawn and
-    rows after it are not; only those within it, one in 256, need ranking.
+    The table is neither sorted nor copied, but read three times, so it should be a stored one.
+    Counting rows per rating and leading digest byte (at most 2,560 counts) shows in which byte each
+    stratum's quota runs out. Rows after that byte are not drawn and stay where they are. The others
+    are stored, and only those within the byte, one in 256, need ranking.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    bucketed = materialize(ratings.withColumn("_bucket", F.substring(digest, 1, _BUCKET_DIGITS)))
+    bucketed = ratings.withColumn("_bucket", F.substring(digest, 1, _BUCKET_DIGITS))
     counts = bucketed.groupBy("rating", "_bucket").count().collect()
 
     histogram = Counter()
@@ -78,9 +81,13 @@ def stratified_draw(ratings: DataFrame, digest: Column, share: float = DEFAULT_S
 
     rows = bucketed.withColumn("stratum", _recode("rating", strata, "int"))
     bucket, edge = F.col("_bucket"), _recode("stratum", edge_buckets, "string")
-    settled = rows.where(bucket != edge).withColumn("drawn", bucket < edge)
+    leading = materialize(rows.where(bucket <= edge))
+    settled = append_rows(
+        leading.where(bucket < edge).withColumn("drawn", F.lit(True)),
+        rows.where(bucket > edge).withColumn("drawn", F.lit(False)),
+    )
     contested = with_position(
-        rows.where(bucket == edge).withColumn("_digest", digest),
+        leading.where(bucket == edge).withColumn("_digest", digest),
         ["stratum", "_digest", "rating"],
         "drawn",
         drop=["_digest"],
@@ -109,16 +116,20 @@ def warm_holdout(draw: DataFrame, taken: str = "holdout", rest: str = "dev") ->
     """Add ``split``: ``taken`` for drawn rows whose user and movie also have undrawn rows.
 
     A model has no effect for a user or movie that it never saw, so the other drawn rows return to
-    the ``rest``. Only the few keys that were drawn completely are looked up, not all the others.
+    the ``rest``. Only the drawn rows are joined, and only to the keys that were drawn completely.
     """
+    keys = draw.selectExpr("stack(2, 0, user_id, 1, item_id) AS (side, id)", "drawn")
+    by_key = keys.groupBy("side", "id").agg(F.bool_and("drawn").alias("cold"))
+    cold = materialize(by_key.where("cold"))
 
     def drawn_completely(key: str) -> DataFrame:
-        keys = draw.groupBy(key).agg(F.bool_and("drawn").alias(f"_cold_{key}"))
-        return materialize(keys.where(f"_cold_{key}"))
+        own = cold.where(F.col("side") == int(key == "item_id"))
+        return own.drop("side").toDF(key, f"_cold_{key}")
 
-    marked = _mark_user_and_item(draw, drawn_completely)
-    is_taken = F.col("drawn") & F.isnull("_cold_user_id") & F.isnull("_cold_item_id")
-    return marked.select(*draw.columns, F.when(is_taken, taken).otherwise(rest).alias("split"))
+    marked = _mark_user_and_item(draw.where("drawn"), drawn_completely)
+    is_taken = F.isnull("_cold_user_id") & F.isnull("_cold_item_id")
+    decided = marked.select(*draw.columns, F.when(is_taken, taken).otherwise(rest).alias("split"))
+    return draw.where("NOT drawn").withColumn("split", F.lit(rest)).union(materialize(decided))
 
 
 def three_way_split(

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from ratinglab.session import build_session, session_settings
 from ratinglab.sources.tables import Tables
 from tests.made_up import odd_tables, write_tables
-from tests.support import NO_BROADCAST, sample_data
+from tests.support import NO_BROADCAST, recording_writer, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(session.range(0)), "write", property(recording_writer))
+        yield session
     session.stop()
 
 

@@ -3,21 +3,26 @@
 import os
 import sys
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ratinglab.queries import available_queries
 from ratinglab.sources.tables import MOVIE_SCHEMA, RATING_SCHEMA, small_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+_written: ContextVar[list[DataFrame]] = ContextVar("written")
+
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale."""
@@ -109,6 +114,34 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """The tables that the block writes, be it to scratch space or for good."""
+    token = _written.set([])
+    try:
+        yield _written.get()
+    finally:
+        _written.reset(token)
+
+
+def recording_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write`` so that ``recorded_writes`` sees every table."""
+    _written.get([]).append(rows)
+    return DataFrameWriter(rows)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest task produces."""
     sizes = Counter(rows.selectExpr("spark_partition_id()").toArrow()[0].to_pylist())

@@ -5,7 +5,7 @@ from collections import Counter
 
 from ratinglab.operators import graph
 from ratinglab.plans.datasets import write_dense_core
-from tests.support import bag, ratings_of
+from tests.support import bag, ratings_of, recorded_writes
 
 
 def links_of(ratings):
@@ -70,3 +70,14 @@ def test_peeling_cascades_along_a_tail(spark, join_strategy):
     assert bag(graph.dense_rating_core(ratings, min_partners=2)) == bag(
         [("user", 1, 2, 3), ("user", 2, 2, 3), ("item", 1, 2, 2), ("item", 2, 2, 4)]
     )
+
+
+def test_a_long_cascade_rewrites_the_links_once_and_a_fallen_hub_once_more(spark):
+    block = [(user, item, 3.0, 0) for user in range(12) for item in range(12)]
+    hub = [(-1, item, 3.0, 0) for item in range(-20, 1)]
+    for rows, n_rewrites in ((block + chain(6), 1), (block + hub, 2)):
+        ratings = ratings_of(spark, rows)
+        with recorded_writes() as stored:
+            core = graph.dense_rating_core(ratings, min_partners=2)
+        assert bag(core) == bag(expected_core(links_of(ratings), 2))
+        assert sum("n_rows" in table.columns for table in stored) == 1 + n_rewrites

@@ -4,10 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators import joins, ordering, relational
+from ratinglab.queries.evaluation import fit_and_score
 from ratinglab.session import session_settings
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import small_table
-from tests.support import NO_BROADCAST, bag, largest_partition_share, physical_plan
+from tests.support import (
+    NO_BROADCAST,
+    bag,
+    failing,
+    jobs_of,
+    largest_partition_share,
+    physical_plan,
+)
 
 # Without this Spark would merge the small partitions of a test, hiding any imbalance.
 UNMERGED = {
@@ -70,6 +78,42 @@ def test_a_table_is_measured_before_it_is_broadcast(spark):
         assert not joins.fits_broadcast(narrow)
 
 
+def test_a_table_is_measured_once_and_large_files_not_at_all(spark):
+    stored = materialize(spark.range(100_000).selectExpr("xxhash64(id) AS id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert jobs_of(spark, lambda: joins.fits_broadcast(stored)) == 0
+        assert jobs_of(spark, lambda: joins.fits_broadcast(stored.where("id > 0"))) > 0
+        assert jobs_of(spark, lambda: joins.fits_broadcast(stored.where("id > 0"))) == 0
+
+
+def test_costly_facts_are_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    facts = skewed_facts(spark).mapInArrow(counted, "key bigint")
+    with session_settings(spark, NO_BROADCAST):
+        assert joins.lookup(facts, labels(spark), "key").count() == n_computed.value
+
+
+def test_known_counts_spread_a_hot_key_without_a_look_at_the_facts(spark):
+    facts = skewed_facts(spark)
+    hot_keys = joins.CountedKeys(materialize(facts.groupBy("key").count()), "count")
+    with session_settings(spark, NO_BROADCAST | UNMERGED):
+        joins.lookup(failing(facts), labels(spark), "key", hot_keys=hot_keys)
+        joined = joins.lookup(facts, labels(spark), "key", hot_keys=hot_keys)
+        assert largest_partition_share(joined) < 0.15
+
+
+def test_fitting_without_broadcasts_takes_a_bounded_number_of_jobs(larger_sample):
+    spark = larger_sample.spark
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert jobs_of(spark, lambda: fit_and_score(spark, larger_sample.folder).collect()) <= 55
+
+
 def test_positions_follow_the_order_and_ties_span_tasks(spark):
     with session_settings(spark, UNMERGED):
         numbered = ordering.with_position(skewed_facts(spark), [F.desc("key")])

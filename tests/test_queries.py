@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 
 from ratinglab.queries import available_queries
-from tests.support import assert_same_table, physical_plan, run_sql, sql_definitions
+from tests.support import (
+    assert_same_table,
+    physical_plan,
+    recorded_writes,
+    run_sql,
+    sql_definitions,
+)
 
 QUERIES = available_queries()
 DEFINITIONS = sql_definitions()
@@ -19,8 +25,9 @@ def runs(request, spark):
     """The selected queries, run side by side because each mostly waits on small Spark jobs."""
 
     def run(name, folder):
-        result = QUERIES[name](spark, folder)
-        return result.toArrow(), physical_plan(result)
+        with recorded_writes() as stored:
+            result = QUERIES[name](spark, folder)
+        return result.toArrow(), "".join(map(physical_plan, [*stored, result]))
 
     selected = [
         (test.callspec.params["name"], test.callspec.params["data"])

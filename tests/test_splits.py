@@ -13,7 +13,7 @@ from ratinglab.operators import splits
 from ratinglab.operators.features import FEATURE_COLUMNS, add_features
 from ratinglab.plans import datasets
 from ratinglab.sources.tables import RATING_COLUMNS
-from tests.support import bag, ratings_of
+from tests.support import bag, ratings_of, recorded_writes
 
 
 @given(st.lists(st.integers(1, 10).map(lambda steps: steps / 2), min_size=1, max_size=40))
@@ -100,3 +100,9 @@ def test_rejected_test_rows_are_appended_to_training(odd, tmp_path):
     test, train = (bag(odd.spark.read.parquet(str(tmp_path / name))) for name in ("test", "train"))
     assert test == bag(marked.where("kept").select(*RATING_COLUMNS)) != bag(odd.probe)
     assert test + train == bag(odd.train) + bag(odd.probe)
+
+
+def test_a_three_way_split_stores_only_the_drawn_rows_on_the_way(sample):
+    with recorded_writes() as stored:
+        splits.three_way_split(sample.train)
+    assert max(table.count() for table in stored) < 0.12 * sample.train.count()
