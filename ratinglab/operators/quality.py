@@ -8,6 +8,7 @@ from ratinglab.functions.times import rating_year
 from ratinglab.operators.features import movie_features
 from ratinglab.operators.joins import lookup
 from ratinglab.operators.relational import append_rows, distinct_rows
+from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import RATING_COLUMNS
 
 COLUMN_DESCRIPTIONS = {
@@ -60,13 +61,21 @@ def rating_quality_audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def table_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Type, role, nulls and exact distinct values of each column of the joined rating table.
 
-    Titles and genres are counted per rated movie, so their text is never copied onto the ratings.
+    One pass counts the values of all four columns. Titles and genres are counted per rated movie,
+    so their text is never copied onto the ratings.
     """
-    rated_movies = distinct_rows(ratings, ["item_id"]).join(movies, "item_id", "left")
+    each_alone = ratings.groupingSets([[name] for name in RATING_COLUMNS], *RATING_COLUMNS)
+    counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in RATING_COLUMNS))
+    counts = materialize(each_alone.agg(counted_column.alias("of"), F.count("*").alias("n_copies")))
+
+    def counts_of(name: str) -> DataFrame:
+        return counts.where(F.col("of") == name).select(name, "n_copies")
+
+    rated_movies = counts_of("item_id").join(movies, "item_id", "left")
     profiles = []
     for position, (name, description) in enumerate(COLUMN_DESCRIPTIONS.items(), start=1):
         if name in RATING_COLUMNS:
-            values = distinct_rows(ratings, [name])
+            values = counts_of(name)
         else:
             values = rated_movies.groupBy(name).agg(F.sum("n_copies").alias("n_copies"))
         null_copies = F.when(F.isnull(name), F.col("n_copies"))

@@ -30,12 +30,23 @@ def user_totals(ratings: DataFrame) -> DataFrame:
 
 
 def user_year_totals(ratings: DataFrame) -> DataFrame:
-    """Per user and ``rating_year``: ``n_ratings``, ``rating_sum``, ``n_half`` and ``n_am``."""
+    """Per user and ``rating_year``: the ``user_totals``, ``rating_sum``, ``n_half``, ``n_am``."""
     return ratings.groupBy("user_id", rating_year().alias("rating_year")).agg(
         F.count("*").alias("n_ratings"),
         F.sum("rating").alias("rating_sum"),
         F.count_if(is_half_rating()).alias("n_half"),
         F.count_if(is_am()).alias("n_am"),
+        F.min("rating").alias("lowest"),
+        F.max("rating").alias("highest"),
+    )
+
+
+def totals_over_years(user_years: DataFrame) -> DataFrame:
+    """The ``user_totals`` from ``user_year_totals``, without another pass over the ratings."""
+    return user_years.groupBy("user_id").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
     )
 
 

@@ -20,19 +20,19 @@ from ratinglab.sources.tables import write_tables
 def exploration_report(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The report's tables by name. The profile describes all rows, the others the valid ones.
 
-    Those others all derive from three stored totals rather than from the ratings themselves.
+    The ratings are read three times: for the profile, and for two stored totals, by movie and by
+    user and year, from which all other tables derive.
     """
     valid = ratings.where(is_valid_row())
-    totals = (
-        movie_reports.movie_totals(valid, movies),
-        user_reports.user_totals(valid),
-        user_reports.user_year_totals(valid),
-    )
-    by_movie, by_user, by_user_year = concurrently(
-        ratings.sparkSession, *(partial(materialize, table) for table in totals)
+    profile, by_movie, by_user_year = concurrently(
+        ratings.sparkSession,
+        partial(table_profile, ratings, movies),
+        partial(materialize, movie_reports.movie_totals(valid, movies)),
+        partial(materialize, user_reports.user_year_totals(valid)),
     )
+    by_user = user_reports.totals_over_years(by_user_year)
     return {
-        "table_profile": table_profile(ratings, movies),
+        "table_profile": profile,
         "genre_pair_counts": movie_reports.genre_pair_counts(by_movie),
         "item_popularity": movie_reports.item_popularity(by_movie),
         "popularity_trend": trends.popularity_trend(by_movie),
