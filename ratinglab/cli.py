@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from difflib import get_close_matches
 
 from ratinglab.plans.full_analysis import FullAnalysis
+from ratinglab.plans.settings import AnalysisSettings
 from ratinglab.queries import available_queries
 from ratinglab.session import build_session
 from ratinglab.sources.tables import write_table
@@ -29,6 +30,12 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("ratings", help="file or folder of user_id::item_id::rating::epoch_s")
     analyse.add_argument("movies", help="file or folder of item_id::title::genres")
     analyse.add_argument("output", help="output folder; give the same one again to resume")
+    usual = AnalysisSettings()
+    analyse.add_argument("--seed", type=int, default=usual.seed, help="of the splits and folds")
+    analyse.add_argument("--share", type=float, default=usual.share, help="to hold out, twice")
+    analyse.add_argument("--folds", type=int, default=usual.n_folds, help="of cross-validation")
+    analyse.add_argument("--grid", type=float, nargs="+", default=usual.lams, help="of shrinkages")
+    analyse.add_argument("--exclude", nargs="+", default=(), help="primary genres not to model")
     analyse.set_defaults(command=_analyse)
 
     query = commands.add_parser("query", help="run one query on a folder of stored tables")
@@ -50,7 +57,10 @@ def _query_name(name: str) -> str:
 
 
 def _analyse(args: argparse.Namespace) -> None:
-    analysis = FullAnalysis(build_session(args.master), args.ratings, args.movies, args.output)
+    grid, excluded = tuple(args.grid), tuple(args.exclude)
+    settings = AnalysisSettings(args.seed, args.share, args.folds, grid, excluded)
+    spark = build_session(args.master)
+    analysis = FullAnalysis(spark, args.ratings, args.movies, args.output, settings)
     analysis.run().orderBy("position").show(truncate=False)
 
 

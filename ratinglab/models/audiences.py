@@ -1,19 +1,22 @@
-"""Grouping users into audiences by the genres they rate."""
+"""How much users like each genre, and grouping them into audiences by the genres they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratinglab.functions.columns import array_sql
+from ratinglab.functions.numeric import DEFAULT_LAMBDA
+from ratinglab.functions.titles import GENRE_SEPARATOR
+from ratinglab.models.bias import fit_bias_model
+from ratinglab.models.effects import ID_EFFECTS
 from ratinglab.operators.features import add_features
 from ratinglab.operators.joins import lookup
+from ratinglab.operators.ordering import with_position
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import small_table
 
 N_AUDIENCES = 8
-OWN_DIMENSIONS = 64
-SHARED_DIMENSIONS = 24
 
 
 def genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -22,29 +25,42 @@ def genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "primary_genre").agg(F.count("*").alias("n_rows"))
 
 
+def genre_affinity(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Per user and single ``genre``: ``n_ratings``, ``mean_rating`` and a shrunk ``affinity``.
+
+    The affinity is what the movie and user effects leave unexplained. A rating counts in full under
+    every genre that its movie names, and names are compared exactly.
+    """
+    model = fit_bias_model(ratings, movies, lam, ID_EFFECTS)
+    names = F.array_except(F.split("genres", f"[{GENRE_SEPARATOR}]"), F.array(F.lit("")))
+    by_genre = model.attach(ratings, ["genres"]).withColumn("genre", F.explode(names))
+    return by_genre.groupBy("user_id", "genre").agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        (F.sum(F.col("rating") - model.prediction()) / (F.count("*") + lam)).alias("affinity"),
+    )
+
+
 def taste_clusters(counts: DataFrame, k: int = N_AUDIENCES, seed: int = 1) -> DataFrame:
     """Each user's ``n_ratings`` and ``cluster_id``, by k-means on their shares per genre.
 
-    The most rated genres each get a dimension. Any further ones, in practice misspellings, are
-    hashed into a few shared dimensions, so the vectors stay short whatever the catalogue holds.
+    Every genre has a dimension of its own, and a profile is a sparse vector of the user's genres.
     """
-    genres = counts.groupBy("primary_genre").agg(F.sum("n_rows").alias("n_rows"))
-    leading = genres.orderBy(F.desc("n_rows"), "primary_genre").head(OWN_DIMENSIONS)
-    if not leading:
+    genres = with_position(counts.select("primary_genre").distinct(), ["primary_genre"])
+    n_genres = genres.count()
+    if not n_genres:
         schema = "user_id bigint, n_ratings bigint, cluster_id int"
         return small_table(counts.sparkSession, [], schema)
 
-    numbered = enumerate(row.primary_genre for row in leading)
-    own = small_table(counts.sparkSession, numbered, "dimension int, primary_genre string")
-    shared = OWN_DIMENSIONS + F.pmod(F.hash("primary_genre"), F.lit(SHARED_DIMENSIONS))
-    size = len(leading) + (SHARED_DIMENSIONS if len(leading) == OWN_DIMENSIONS else 0)
-    shares = array_sql(f"sum(if(dimension = {no}, n_rows, 0)) / sum(n_rows)" for no in range(size))
-    profiles = materialize(
-        lookup(counts, own, "primary_genre", null_safe=True)
-        .withColumn("dimension", F.coalesce("dimension", shared))
+    entries = F.sort_array(F.collect_list(F.struct(F.expr("position - 1 AS index"), "n_rows")))
+    users = (
+        lookup(counts, genres, "primary_genre", null_safe=True)
         .groupBy("user_id")
-        .agg(F.sum("n_rows").alias("n_ratings"), F.expr(shares).alias("shares"))
-    ).withColumn("features", array_to_vector(F.col("shares")))
+        .agg(F.sum("n_rows").alias("n_ratings"), entries.alias("entries"))
+    )
+    shares = F.transform("entries.n_rows", lambda n_rows: n_rows / F.col("n_ratings"))
+    features = _sparse_vector(n_genres, F.col("entries.index"), shares)
+    profiles = materialize(users.select("user_id", "n_ratings", features.alias("features")))
     clustering = KMeans(k=k, seed=seed, predictionCol="cluster_id").fit(profiles)
     return clustering.transform(profiles).select("user_id", "n_ratings", "cluster_id")
 
@@ -60,3 +76,11 @@ def cluster_centres(counts: DataFrame, clusters: DataFrame) -> DataFrame:
     return share_sums.join(sizes, "cluster_id").selectExpr(
         "cluster_id", "n_users", "primary_genre", "share_sum / n_users AS share"
     )
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An ML vector made in the JVM. No function builds one, but JSON can be read as any type."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored_form = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored_form)), schema)["vector"]

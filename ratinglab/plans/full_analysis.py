@@ -17,12 +17,12 @@ from ratinglab.models.diagnostics import prediction_histogram
 from ratinglab.models.evaluation import model_leaderboard
 from ratinglab.operators.features import add_features
 from ratinglab.operators.relational import append_rows
-from ratinglab.operators.splits import three_way_split
 from ratinglab.plans import training
 from ratinglab.plans.ingest import read_catalogue, validate_rating_lines
 from ratinglab.plans.report import publish_exploration_report
+from ratinglab.plans.settings import AnalysisSettings
 from ratinglab.session import concurrently
-from ratinglab.sources.scratch import materialize, scratch_scope
+from ratinglab.sources.scratch import scratch_scope
 from ratinglab.sources.tables import RATING_COLUMNS, small_table, write_table, write_tables
 from ratinglab.sources.text import read_lines
 from ratinglab.sources.versioned import Versions, committing, is_committed
@@ -34,12 +34,13 @@ DEVELOPMENT_SPLITS = ("train", "validation", "excluded")
 
 @dataclass(frozen=True)
 class FullAnalysis:
-    """One run of the analysis. Give each pair of inputs an output ``folder`` of its own."""
+    """One run of the analysis. Other inputs or settings need an output ``folder`` of their own."""
 
     spark: SparkSession
     ratings_path: str
     movies_path: str
     folder: str
+    settings: AnalysisSettings = AnalysisSettings()
 
     def run(self) -> DataFrame:
         """Complete the stages that are not yet finished and return the leaderboard."""
@@ -52,20 +53,20 @@ class FullAnalysis:
         return self._read("results/model_leaderboard")
 
     def ingest(self, folder: str) -> None:
-        """Valid ``ratings``, the ``quarantine`` of other lines, ``movies`` and the ``inputs``."""
+        """Valid ``ratings``, the ``quarantine``, ``movies``, ``inputs`` and ``settings``."""
         lines = read_lines(self.spark, self.ratings_path).drop("line_order")
         paths = [(self.ratings_path, self.movies_path)]
         tables = {
             "movies": read_catalogue(self.spark, self.movies_path),
             "inputs": small_table(self.spark, paths, "ratings_path string, movies_path string"),
+            "settings": self.settings.to_table(self.spark),
         }
         write_tables(validate_rating_lines(lines) | tables, folder)
 
     def datasets(self, folder: str) -> None:
-        """The featured splits. Development rows without a primary genre are ``excluded``."""
+        """The featured splits. Development rows of no or an unwanted genre are ``excluded``."""
         movies = self._read("ingest/movies")
-        ratings = add_features(self._read("ingest/ratings"), movies, ["primary_genre"])
-        labelled = materialize(three_way_split(ratings, trainable=F.isnotnull("primary_genre")))
+        labelled = self.settings.split(self._read("ingest/ratings"), movies)
         splits = {
             name: labelled.where(F.col("split") == name).select(*RATING_COLUMNS)
             for name in (*DEVELOPMENT_SPLITS, "holdout")
@@ -84,7 +85,8 @@ class FullAnalysis:
 
     def tuning(self, folder: str) -> None:
         """The ``fold_scores`` and the ``tuning_curve``."""
-        training.write_tuning_curve(self._ratings("train"), self._read("ingest/movies"), folder)
+        movies = self._read("ingest/movies")
+        training.write_tuning_curve(self._ratings("train"), movies, folder, self.settings)
 
     def tuned(self, folder: str) -> None:
         """The tuned ``model``, unless there were too few ratings to tune on."""
@@ -109,6 +111,9 @@ class FullAnalysis:
         loaded = tuple(self._read("ingest/inputs").first())
         if loaded != (self.ratings_path, self.movies_path):
             raise ValueError(f"{self.folder} holds the analysis of other inputs: {loaded}")
+        settings = self._read("ingest/settings").first()
+        if settings != self.settings.to_table(self.spark).first():
+            raise ValueError(f"{self.folder} holds an analysis with other settings: {settings}")
 
     def _complete(self, *stages: Callable[[str], None]) -> None:
         """Run stages that do not depend on each other side by side."""

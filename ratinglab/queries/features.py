@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratinglab.operators import history
 from ratinglab.operators.features import add_features, add_row_features, movie_features
 from ratinglab.queries import sql
-from ratinglab.sources.tables import Tables
+from ratinglab.sources.scratch import scratch_folder, scratch_scope
+from ratinglab.sources.tables import Tables, write_table
 
 _RATED_AT = f"timezone('UTC', {sql.UTC_TIME}) AS rated_at"
 _RATING_YEAR = f"{sql.RATING_YEAR} AS rating_year"
@@ -118,3 +120,22 @@ def age_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGE_YEARS_SQL = f"SELECT {sql.RATING_FIELDS}, {_AGE_YEARS} FROM {sql.with_movies('ratings')}"
+
+
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A training table of each rating with what was known of its user and movie beforehand."""
+    ratings, folder = Tables(spark, data_dir).train, output or scratch_folder(spark)
+    with scratch_scope(spark):
+        return write_table(history.point_in_time_features(ratings), folder, "training_features")
+
+
+_PAST = "ORDER BY epoch_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+POINT_IN_TIME_FEATURES_SQL = f"""
+    SELECT {sql.RATING_FIELDS}, count(*) OVER own AS user_n, avg(rating) OVER own AS user_mean,
+           count(*) OVER movie AS item_n, avg(rating) OVER movie AS item_mean,
+           avg(rating) OVER ({_PAST}) AS overall_mean, epoch_s - max(epoch_s) OVER own AS user_gap_s
+    FROM {sql.VALID_RATINGS}
+    WINDOW own AS (PARTITION BY user_id {_PAST}), movie AS (PARTITION BY item_id {_PAST})
+"""

@@ -4,7 +4,7 @@ They share nothing with the Spark code and take no shortcuts, which makes them a
 Each function returns a parenthesised subquery.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 ON_SCALE = "rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)"
 IS_VALID = f"user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL AND {ON_SCALE}"
@@ -15,6 +15,8 @@ RATING_YEAR = f"year({UTC_TIME})::INTEGER"
 RELEASE_YEAR = r"TRY_CAST(regexp_extract(title, '\(([0-9]{4})\)', 1) AS INTEGER)"
 PRIMARY_GENRE = "CASE WHEN genres NOT LIKE '|%' THEN split_part(genres, '|', 1) END"
 
+GRID = (4.25, 4.5, 4.6, 4.7, 5)
+
 ID_KEYS = {"item": "item_id", "user": "user_id"}
 TIMELESS_KEYS = {**ID_KEYS, "genres": "genres"}
 RATING_YEAR_KEYS = {**TIMELESS_KEYS, "year": "rating_year"}
@@ -142,17 +144,17 @@ def effect_rows(fit: str) -> str:
         FROM fit {effects})"""
 
 
-def _digest_order(salt: str) -> str:
-    return f"ORDER BY md5(concat_ws(':', 1, '{salt}', user_id, item_id, epoch_s)), rating"
+def _digest_order(salt: str, seed: int) -> str:
+    return f"ORDER BY md5(concat_ws(':', {seed}, '{salt}', user_id, item_id, epoch_s)), rating"
 
 
-def folded(rows: str) -> str:
+def folded(rows: str, n_folds: int = 5, seed: int = 1) -> str:
     """The rows with their ``fold``."""
-    fold = f"(row_number() OVER ({_digest_order('fold')}) - 1) % 5"
+    fold = f"(row_number() OVER ({_digest_order('fold', seed)}) - 1) % {n_folds}"
     return f"(SELECT *, ({fold})::INTEGER AS fold FROM {rows})"
 
 
-def drawn(rows: str, salt: str) -> str:
+def drawn(rows: str, salt: str, seed: int = 1, one_in: int = 10) -> str:
     """The rows with their ``stratum`` and whether they are ``drawn``."""
     return f"""(
         WITH pool AS MATERIALIZED (SELECT {RATING_FIELDS} FROM {rows}),
@@ -163,17 +165,17 @@ def drawn(rows: str, salt: str) -> str:
             SELECT *,
                    greatest(1, (SELECT count(*) FROM cuts WHERE cut < rating))::INTEGER AS stratum
             FROM pool)
-        SELECT *, row_number() OVER (PARTITION BY stratum {_digest_order(salt)})
-                  <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn
+        SELECT *, row_number() OVER (PARTITION BY stratum {_digest_order(salt, seed)})
+                  <= (count(*) OVER (PARTITION BY stratum) + {one_in - 1}) // {one_in} AS drawn
         FROM stratified)"""
 
 
-def held_out(rows: str, salt: str) -> str:
+def held_out(rows: str, salt: str, seed: int = 1, one_in: int = 10) -> str:
     """The ``drawn`` rows with ``taken``: drawn, with a user and a movie that have undrawn rows."""
     return f"""(
         SELECT *, drawn AND bool_or(NOT drawn) OVER (PARTITION BY user_id)
                         AND bool_or(NOT drawn) OVER (PARTITION BY item_id) AS taken
-        FROM {drawn(rows, salt)})"""
+        FROM {drawn(rows, salt, seed, one_in)})"""
 
 
 def in_sessions(rows: str) -> str:
@@ -184,8 +186,10 @@ def in_sessions(rows: str) -> str:
         FROM (SELECT *, epoch_s - lag(epoch_s) {timeline} AS pause FROM {rows}))"""
 
 
-def fold_scores(train: str = TRAIN) -> str:
-    """The error of each ``lam`` and ``fold``, from 25 separate fits."""
+def fold_scores(
+    train: str = TRAIN, n_folds: int = 5, lams: Sequence[float] = GRID, seed: int = 1
+) -> str:
+    """The error of each ``lam`` and ``fold``, from separate fits."""
     tested = scored(
         "(SELECT * FROM trials WHERE fold = test_fold)",
         "(SELECT * FROM trials WHERE fold <> test_fold)",
@@ -195,30 +199,31 @@ def fold_scores(train: str = TRAIN) -> str:
     )
     return f"""(
         WITH grid AS (
-            SELECT unnest([4.25, 4.5, 4.6, 4.7, 5]::DOUBLE[]) AS lam, range::INTEGER AS test_fold
-            FROM range(5)),
+            SELECT unnest({list(lams)}::DOUBLE[]) AS lam, range::INTEGER AS test_fold
+            FROM range({n_folds})),
         dealt AS MATERIALIZED (
-            SELECT user_id, item_id, rating, genres, release_year, fold FROM {folded(train)}),
+            SELECT user_id, item_id, rating, genres, release_year, fold
+            FROM {folded(train, n_folds, seed)}),
         trials AS (SELECT * FROM dealt, grid)
         SELECT lam, test_fold AS fold, count(pred) AS n_scored,
                count(rating) - count(pred) AS n_unscored, {rmse("pred")} AS rmse
         FROM grid LEFT JOIN {tested} USING (lam, test_fold) GROUP BY lam, test_fold)"""
 
 
-def tuning_curve(train: str = TRAIN) -> str:
+def tuning_curve(train: str = TRAIN, **search) -> str:
     """The mean of the ``fold_scores`` per ``lam``, with the best marked."""
     return f"""(
         SELECT *, mean_rmse IS NOT NULL
                   AND row_number() OVER (ORDER BY round(mean_rmse, 12), lam) = 1 AS is_best
         FROM (
-            SELECT lam, CASE WHEN count(rmse) = 5 THEN avg(rmse) END AS mean_rmse
-            FROM {fold_scores(train)} GROUP BY lam))"""
+            SELECT lam, CASE WHEN count(rmse) = count(*) THEN avg(rmse) END AS mean_rmse
+            FROM {fold_scores(train, **search)} GROUP BY lam))"""
 
 
-def tuned_model(train: str = TRAIN, test: str = PROBE) -> str:
+def tuned_model(train: str = TRAIN, test: str = PROBE, **search) -> str:
     """The test errors of the model with the best ``lam``."""
     return f"""(
-        WITH best AS MATERIALIZED (SELECT lam FROM {tuning_curve(train)} WHERE is_best)
+        WITH best AS MATERIALIZED (SELECT lam FROM {tuning_curve(train, **search)} WHERE is_best)
         SELECT (SELECT lam FROM best) AS lam, (SELECT avg(rating) FROM {train}) AS mu,
                count(pred) AS n_scored, count(*) - count(pred) AS n_unscored,
                {rmse("pred")} AS rmse, {rmse(clamp("pred"))} AS rmse_clamped,
@@ -227,6 +232,33 @@ def tuned_model(train: str = TRAIN, test: str = PROBE) -> str:
         HAVING EXISTS (SELECT * FROM best))"""
 
 
+def analysis_run(
+    name: str,
+    seed: int = 1,
+    one_in: int = 10,
+    n_folds: int = 5,
+    lams: Sequence[float] = GRID,
+    excluded: Sequence[str] = (),
+) -> str:
+    """The sizes of a three-way split, and the ``tuned_model`` of its train and holdout rows."""
+    trainable = f"""(
+        SELECT * FROM {with_movies("first_draw")}
+        WHERE NOT taken AND NOT list_contains({list(excluded)}::VARCHAR[], primary_genre))"""
+    tuned = tuned_model("train", "holdout", n_folds=n_folds, lams=lams, seed=seed)
+    return f"""(
+        WITH first_draw AS MATERIALIZED {held_out(VALID_RATINGS, "holdout", seed, one_in)},
+        second_draw AS MATERIALIZED {held_out(trainable, "validation", seed, one_in)},
+        holdout AS MATERIALIZED {with_movies(valid("(FROM first_draw WHERE taken)"))},
+        train AS MATERIALIZED {with_movies(valid("(FROM second_draw WHERE NOT taken)"))}
+        SELECT sizes.*, lam, n_unscored, rmse, rmse_clamped
+        FROM (
+            SELECT '{name}' AS run_name, count(*) FILTER (NOT taken) AS n_train,
+                   count(*) FILTER (taken) AS n_validation,
+                   (SELECT count(*) FROM holdout) AS n_holdout
+            FROM second_draw) sizes
+        LEFT JOIN {tuned} ON true)"""
+
+
 def ladder(train: str = TRAIN, test: str = PROBE) -> str:
     """The errors of the five nested unshrunk models."""
     rungs, prediction = "", "mu"

@@ -1,5 +1,6 @@
 """What the batch jobs store, and that they can be stopped and run again. All lines are made up."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.errors import AnalysisException
 
 from ratinglab import cli
 from ratinglab.models.bias import BiasModel
+from ratinglab.operators.history import point_in_time_features
 from ratinglab.plans import datasets, full_analysis, ingest, report, training
-from ratinglab.queries import available_queries
+from ratinglab.plans.comparison import compare_analysis_runs
+from ratinglab.plans.settings import AnalysisSettings
+from ratinglab.queries import available_queries, sql
 from ratinglab.sources.replay import restore_movie_file, restore_rating_files
 from ratinglab.sources.text import delivered_files, parse_rating_lines
 from tests.support import assert_same_table, bag, failing, ratings_of, run_sql, sql_definitions
@@ -165,6 +169,37 @@ def test_analysis_resumes_where_it_stopped(odd, tmp_path, monkeypatch, capsys):
     assert count("results/prediction_histogram") > 0
 
 
+def test_the_analysis_takes_its_own_folds_grid_and_excluded_genres(odd, tmp_path):
+    inputs = restore_rating_files(odd.rating_lines), restore_movie_file(odd.movie_lines)
+    command = ["analyse", *inputs, str(tmp_path)]
+    cli.main([*command, "--folds", "2", "--grid", "1", "9", "--exclude", "Drama", "--seed", "5"])
+
+    def stored(table):
+        return odd.spark.read.parquet(str(tmp_path / table))
+
+    assert bag(stored("tuning/fold_scores").select("lam", "fold")) == bag(product((1, 9), (0, 1)))
+    assert stored("datasets/train").where("primary_genre = 'Drama'").isEmpty()
+    assert not stored("datasets/excluded").where("primary_genre = 'Drama'").isEmpty()
+    with pytest.raises(ValueError, match="other settings"):
+        cli.main(command)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_runs_on_other_column_names_equal_their_sql(request, data, tmp_path):
+    tables = request.getfixturevalue(data)
+    columns = {"user_id": "userId", "item_id": "movie no", "epoch_s": "timestamp"}
+    ratings, movies = (rows.withColumnsRenamed(columns) for rows in (tables.ratings, tables.movies))
+    runs = {"own": AnalysisSettings(3, 0.25, 2, (1, 9), ("War", "IMAX"))}
+    found = compare_analysis_runs(ratings, movies, runs, str(tmp_path), columns)
+    expected = f"FROM {sql.analysis_run('own', 3, 4, 2, (1, 9), ('War', 'IMAX'))}"
+    assert_same_table(found.toArrow(), run_sql(expected, tables.folder))
+    assert {"settings", "tuning_curve", "result"} < {path.name for path in tmp_path.glob("own/*")}
+
+
+def test_past_totals_do_not_depend_on_the_length_of_a_period(odd, join_strategy):
+    assert_matches_query(point_in_time_features(odd.train, 7), "point_in_time_features", odd)
+
+
 def test_command_line_lists_and_runs_queries(odd, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())

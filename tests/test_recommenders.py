@@ -1,6 +1,7 @@
 """Models without one right answer, checked on held-out ratings and by their guarantees."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,10 @@ from ratinglab.models.factors import FactorModel, fit_factor_model
 from ratinglab.models.neighbours import fit_neighbour_model
 from ratinglab.models.recommend import recommend_by_taste
 from ratinglab.queries import recommendations
+from ratinglab.session import session_settings
 from ratinglab.sources.tables import RATING_COLUMNS, small_table
 from tests.support import (
+    NO_BROADCAST,
     assert_same_table,
     bag,
     baseline_predictions,
@@ -53,10 +56,30 @@ def test_personal_models_answer_even_without_training_rows(empty, odd, fit):
     assert fit(empty.train).serve(odd.probe).select("pred").distinct().collect() == [(2.75,)]
 
 
-def test_splitting_busy_users_and_movies_keeps_the_factors_useful(sample):
-    model = fit_factor_model(sample.train, max_partners=60)
-    assert model.item_factors.count() == sample.train.select("item_id").distinct().count()
-    assert error_against_baseline(sample, model.serve(sample.probe)) <= 0.95
+def test_factors_are_the_same_however_a_busy_account_is_split(spark):
+    chance = random.Random(2)
+    rows = [(0, item, chance.choice([1.0, 5.0]), 0) for item in range(6000)]
+    rows += [(1 + no % 300, chance.randrange(400), 2.0 + no % 7 // 3, 0) for no in range(6000)]
+
+    def factors():
+        model = fit_factor_model(ratings_of(spark, rows), rank=3, iterations=2)
+        tables = model.user_factors, model.item_factors
+        return [row.factors for table in tables for row in sorted(table.collect())]
+
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.files.maxRecordsPerFile": "500"}):
+        split = factors()
+    np.testing.assert_allclose(split, factors(), atol=1e-9)
+
+
+def test_no_neighbour_is_lost_when_accounts_grow_busier(spark):
+    def links(n_repeats):
+        pairs = product(range(12), range(20))
+        rows = [(user, item, 2.0 + 2 * ((user + item) % 2), 0) for user, item in pairs]
+        model = fit_neighbour_model(ratings_of(spark, rows * n_repeats))
+        return bag(model.neighbours.drop("similarity"))
+
+    alike = bag((a, b) for a in range(20) for b in range(a % 2, 20, 2) if a != b)
+    assert links(100) == links(101) == alike
 
 
 def test_saved_factor_model_predicts_the_same(sample, tmp_path):
@@ -130,6 +153,27 @@ def test_audiences_form_despite_a_long_tail_of_genres(spark):
     assert sorted(row[1:] for row in groups.collect()) == [(0, 100), (1, 100)]
 
 
+def test_audiences_may_differ_in_rare_genres_only(spark):
+    rows = [(user, f"rare {user % 7}", 1) for user in range(140)]
+    rows += [(user, f"common {genre}", 9) for user in range(140, 160) for genre in range(100)]
+    counts = small_table(spark, rows, "user_id bigint, primary_genre string, n_rows bigint")
+    audience = F.expr("if(user_id < 140, user_id % 7, 7)")
+    groups = audiences.taste_clusters(counts).groupBy(audience, "cluster_id").count()
+    assert sorted(row[1:] for row in groups.collect()) == [(cluster, 20) for cluster in range(8)]
+
+
+def test_cold_start_learns_from_the_rarest_of_many_traits(spark):
+    movies = [(item, "Movie", f"genre {item % 600}") for item in range(4200)]
+    movies += [(item, "Movie", "Gem") for item in range(-6, 0)]
+    ratings = [(user, item, 3.0 + 2 * (item < 0), 0) for item, *_ in movies for user in range(9)]
+    catalogue = movies_of(spark, [*movies, (-10, "New", "Gem"), (-11, "New", "genre 5")])
+    scores = cold_start_movie_scores(ratings_of(spark, ratings), catalogue)
+    predicted = dict(scores.select("item_id", "predicted_mean").collect())
+    # Six movies teach the genre twice over, as a genre and as the first genre.
+    weight = 2 * 6 * 9 / (9 + 4.6)
+    assert predicted == pytest.approx({-10: 3 + 2 * weight / (weight + 10), -11: 3}, abs=0.01)
+
+
 def test_cold_start_learns_genres_and_decades_for_unseen_combinations(spark):
     chance = random.Random(1)
     appeal = {"Drama": 0.5, "Horror": -1.0, "Comedy": 0.0, "Nature": 0.5}
