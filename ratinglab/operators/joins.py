@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -161,6 +161,21 @@ def lookup(
     return facts.drop(_SALT)
 
 
+def rows_with_shared_key(rows: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key some other row has too, in one shuffle. Null is a key like any other.
+
+    Rows of hot keys plainly qualify, and are not shuffled at all.
+    """
+    keys = _key_list(on)
+    hot = HotKeys(rows).salting(keys).hot
+    cold = rows if hot is None else _join(rows, F.broadcast(hot), keys, "left_anti", True)
+    counted = cold.withColumn(_SHARE, F.count("*").over(Window.partitionBy(*keys)))
+    shared = counted.where(F.col(_SHARE) > 1).drop(_SHARE)
+    if hot is None:
+        return shared
+    return shared.union(_join(rows, F.broadcast(hot), keys, "left_semi", True))
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, on: Keys, largest: DataFrame

@@ -64,15 +64,19 @@ def replay_lines(rating_lines: DataFrame, folder: str, batches: int = REPLAY_BAT
     return watch_lines(spark, path, _files_per_batch(read_lines(spark, path), batches))
 
 
-def replay_log(log: DataFrame, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_log(
+    log: DataFrame, folder: str, name: str, batches: int = REPLAY_BATCHES, n_rows: int | None = None
+) -> DataFrame:
     """A stored log as a stream of about ``batches`` micro-batches, or more if it is very large.
 
-    A log that is a folder of enough Parquet files is streamed where it lies.
+    A log that is a folder of enough Parquet files is streamed where it lies. Any other is first
+    cut into files, and counted for that unless its ``n_rows`` are given.
     """
     spark = log.sparkSession
     path = _own_folder(log, batches)
     if path is None:
-        writer = log.write.option("maxRecordsPerFile", ceil(log.count() / batches))
+        n_rows = log.count() if n_rows is None else n_rows
+        writer = log.write.option("maxRecordsPerFile", ceil(n_rows / batches))
         path = _write_once(spark, writer.format("parquet"), folder, name)
     per_batch = _files_per_batch(spark.read.schema(log.schema).parquet(path), batches)
     return file_watcher(spark, log.schema, per_batch).parquet(path)

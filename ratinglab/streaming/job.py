@@ -106,10 +106,14 @@ class StreamJob(ABC):
 
         Every state partition costs a store and a commit per batch, however few rows it gets.
         """
-        needed = ceil(sum(log.count() for log in logs) / _ROWS_PER_STATE_PARTITION)
+        sizes = [log.count() for log in logs]
+        needed = ceil(sum(sizes) / _ROWS_PER_STATE_PARTITION)
         cores = self.spark.sparkContext.defaultParallelism
         partitions = min(max(needed, cores), shuffle_partitions(self.spark))
-        streams = [replay_log(log, self.folder, f"log_{no}") for no, log in enumerate(logs)]
+        streams = [
+            replay_log(log, self.folder, f"log_{no}", n_rows=size)
+            for no, (log, size) in enumerate(zip(logs, sizes))
+        ]
         return self.catch_up(*streams, partitions=partitions)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -108,6 +108,15 @@ def test_known_counts_spread_a_hot_key_without_a_look_at_the_facts(spark):
         assert largest_partition_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL", "id"])
+def test_rows_with_a_shared_key_are_found_without_gathering_a_hot_one(spark, hot_key):
+    rows = skewed_facts(spark, hot_key).union(spark.range(-5, 0))
+    with session_settings(spark, UNMERGED):
+        shared = joins.rows_with_shared_key(rows, "key")
+        assert largest_partition_share(shared) < 0.15
+    assert bag(shared) == {row: n for row, n in bag(rows).items() if n > 1}
+
+
 def test_fitting_without_broadcasts_takes_a_bounded_number_of_jobs(larger_sample):
     spark = larger_sample.spark
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
