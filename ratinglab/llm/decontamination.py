@@ -23,7 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import list_array, map_texts, slices
+from ratinglab.llm.expressions import row_key, spare_name
 from ratinglab.llm.hashing import Ragged, min_hashes, places, shingle_hashes, word_hashes, word_rule
+from ratinglab.operators.relational import append_rows
+from ratinglab.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -49,7 +52,7 @@ class Decontaminator:
 
     Null and wordless texts match nothing. An item too short for a full shingle matches only
     documents that consist of just its words. Repeated items count once. A benchmark whose index
-    would exceed ``max_index_bytes`` is broadcast and searched in several blocks.
+    would exceed ``max_index_bytes`` is searched block by block, in one pass for each.
     """
 
     items: DataFrame
@@ -62,27 +65,36 @@ class Decontaminator:
         if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
             raise ValueError("the threshold and the miss probability must lie between 0 and 1")
 
-    def annotate(self, docs: DataFrame) -> DataFrame:
+    def annotate(self, docs: DataFrame, name: str = "matches") -> DataFrame:
         """Add ``matches``: the ``item_id`` and ``containment`` of each item found, by id."""
-        return docs.withColumn("matches", F.sort_array(self._matches(docs)))
+        blocks = self._blocks()
+        if len(blocks) == 1:
+            return docs.withColumn(name, F.sort_array(_matches(docs, self._shared_index(*blocks))))
+
+        key, found = spare_name(docs, "key"), []
+        for block in blocks:
+            index = self._shared_index(block)
+            matches = docs.select(row_key().alias(key), _matches(docs, index).alias(name))
+            found.append(materialize(matches.where(F.size(name) > 0).distinct()))
+            index.destroy()
+        by_row = append_rows(*found).groupBy(key).agg(F.flatten(F.collect_list(name)).alias(name))
+        joined = docs.withColumn(key, row_key()).drop(name).join(by_row, key, "left")
+        return joined.withColumn(name, F.sort_array(F.coalesce(name, F.array()))).drop(key)
 
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
         """The rows that contain no item, unchanged."""
-        return docs.where(F.size(self._matches(docs)) == 0)
+        name = spare_name(docs, "matches")
+        return self.annotate(docs, name).where(F.size(name) == 0).drop(name)
 
-    def _matches(self, docs: DataFrame) -> Column:
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        searches = [partial(_search, broadcast(self._index(block))) for block in self._blocks()]
-        found = (map_texts(docs, search, _MATCHES_TYPE) for search in searches)
-        return F.concat(F.array().cast(_MATCHES_TYPE), *found)
-
-    def _blocks(self) -> Iterator[pa.Table]:
+    def _blocks(self) -> list[DataFrame]:
         items = self.items.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
         size = _INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_CHARACTER * F.length("text").cast("bigint")
-        n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / self.max_index_bytes)
+        n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / self.max_index_bytes)
         block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        for number in range(n_blocks):
-            yield items.where(block_of_item == number).distinct().toArrow()
+        return [items.where(block_of_item == number).distinct() for number in range(n_blocks)]
+
+    def _shared_index(self, block: DataFrame) -> Broadcast:
+        return block.sparkSession.sparkContext.broadcast(self._index(block.toArrow()))
 
     def _index(self, items: pa.Table) -> dict:
         """The items' ids and shingle sets, and the sketches of each partition by its size bound."""
@@ -134,6 +146,10 @@ def _seen_slots(values: np.ndarray) -> np.ndarray:
     return values >> 1 & 2**_SEEN_BITS - 1
 
 
+def _matches(docs: DataFrame, index: Broadcast) -> Column:
+    return map_texts(docs, partial(_search, index), _MATCHES_TYPE)
+
+
 def _search(shared: Broadcast, texts: pa.Array) -> pa.Array:
     index = shared.value
     shingles = _shingles(texts, index["shingle_words"])
