@@ -48,6 +48,9 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, column: str, limit: in
     ignored. Copies count once, so that one much-copied text cannot take a model over.
     """
     verdicts = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna().distinct()
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
+    # Twice as many as are needed enter the final draw, however many labels there are.
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    shortlist = verdicts.where(ticket * F.lit(verdicts.count()) <= 2 * limit + 100)
+    chosen = shortlist.orderBy(ticket, "doc_id", "label").limit(limit)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     return materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct())

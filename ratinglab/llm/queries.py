@@ -19,6 +19,7 @@ from ratinglab.llm.sharding import assign_shards
 from ratinglab.llm.spans import spelled_out
 from ratinglab.llm.tokenizer import ByteLevelBpe
 from ratinglab.llm.toxicity import Lexicon
+from ratinglab.sources.scratch import materialize
 
 DECISION_THRESHOLD = 0.3
 
@@ -154,7 +155,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
     )
-    return assign_shards(sized).select(
+    return assign_shards(materialize(sized)).select(
         *sized.columns,
         F.lit("rows").alias("law"),
         "shard",
