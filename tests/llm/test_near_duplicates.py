@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ratinglab.llm import near_duplicates
 from ratinglab.llm.bayes_lsh import Verifier, signatures_of
 from ratinglab.llm.hashing import Ragged
 from ratinglab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -65,6 +66,23 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark, joi
     assert dict(found.select("doc_id", "component_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+@pytest.mark.parametrize("n_own_words", [1, 18], ids=["close copies", "boilerplate"])
+def test_a_crowd_is_settled_without_its_blocks_meeting_each_other(spark, monkeypatch, n_own_words):
+    chance, visits, plan_visits = random.Random(3), [], near_duplicates._visits
+    passage = prose(chance, 60)
+    rows = [(number, " ".join(passage + prose(chance, n_own_words))) for number in range(1500)]
+
+    def counted_visits(*arguments):
+        planned = plan_visits(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(near_duplicates, "_visits", counted_visits)
+    found = near_duplicate_groups(docs_of(spark, rows), block_documents=50)
+    assert found.where("kept").count() == (1 if n_own_words == 1 else len(rows))
+    assert visits == [0]
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     chance = random.Random(2)
     book = prose(chance, 60_000)
