@@ -1,6 +1,7 @@
 """The wording of common licences: their texts or standard headers, and their one-line notices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import as_rows
 
@@ -37,6 +38,18 @@ NAMES = {
     ),
 }
 
+# The lines with which the long licences begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+}
+
 # The sentences in which notices name a licence.
 NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
@@ -153,10 +166,17 @@ def standard_wordings() -> list[tuple[str, str]]:
         for notice in NOTICES
     ]
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
-    return [*TEXTS.items(), *notices, *tags]
+    return [*TEXTS.items(), *TITLES.items(), *notices, *tags]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as a table of ``license`` and ``text``."""
     rows = ({"license": license_id, "text": text} for license_id, text in standard_wordings())
     return spark.range(0, 1, 1, 1).select(as_rows(*rows))
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Templates from a folder that holds the text of each licence as ``NAME.txt``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(name.alias("license"), F.col("value").alias("text"))

@@ -16,13 +16,13 @@ from ratinglab.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templa
 from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
 from ratinglab.sources.scratch import materialize
 
-MIN_SIMILARITY = 0.6
+MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 # The names of licence files, such as LICENSE, LICENCE-MIT, COPYING.LESSER or license.txt.
 _LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^.]*(?:\.[0-9]+)*)?"
-    r"(?:\.(?:txt|md|rst|lesser))?$"
+    r"(?:\.(?:txt|md|rst|lesser|apache|bsd|mit))?$"
 )
 
 # Words of which legal text has one every few lines.
@@ -150,7 +150,7 @@ def _length() -> Column:
 
 
 def _legal_passages(text: Column, is_license_file: Column) -> Column:
-    """Every line with a legal word, every block of such lines, and all of a licence file.
+    """Each line with a legal word, alone and with the next; blocks of such; all of a licence file.
 
     A header need not be at the top. A block goes on as long as legal lines follow each other with
     few plain ones between.
@@ -172,7 +172,8 @@ def _legal_passages(text: Column, is_license_file: Column) -> Column:
                 return F.array_join(F.transform(F.sequence(first, last), lambda n: lines[n]), "\n")
 
             blocks = F.zip_with(block_edges(-1), block_edges(1), block)
-            return F.concat(F.transform(legal, lambda number: lines[number]), blocks)
+            wrapped = F.transform(legal, lambda n: F.concat_ws("\n", lines[n], F.get(lines, n + 1)))
+            return F.concat(F.transform(legal, lambda n: lines[n]), wrapped, blocks)
 
         numbers = F.transform(lines, lambda line, number: F.when(is_legal(line), number))
         return let(F.filter(numbers, F.isnotnull), lines_and_blocks)

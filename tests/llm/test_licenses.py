@@ -11,7 +11,12 @@ from itertools import pairwise
 
 import pytest
 
-from ratinglab.llm.license_templates import TEXTS, standard_templates, standard_wordings
+from ratinglab.llm.license_templates import (
+    TEXTS,
+    read_templates,
+    standard_templates,
+    standard_wordings,
+)
 from ratinglab.llm.licenses import UNRECOGNISED, match_templates, scan_licenses
 from ratinglab.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
@@ -86,6 +91,13 @@ def test_files_inherit_from_the_nearest_licence_file(spark, join_strategy):
     assert found.where("path = 'a/lib/sub/y.c'").first().license_path == "a/lib/COPYING.txt"
 
 
+def test_templates_can_be_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "Tea-1.0.txt").write_text("Use it,\nbut buy us a tea.")
+    (tmp_path / "index.json").write_text("{}")
+    found = read_templates(spark, str(tmp_path)).collect()
+    assert found == [("Tea-1.0", "Use it,\nbut buy us a tea.")]
+
+
 def test_own_templates_a_root_licence_and_empty_tables(spark):
     def templates(rows):
         return small_table(spark, rows, "license string, text string")
