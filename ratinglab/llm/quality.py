@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import map_texts, slices
 from ratinglab.llm.corpus import labelled_examples
 from ratinglab.llm.hashing import GOLDEN, Ragged, mix, word_hashes, word_rule
 from ratinglab.sources.scratch import discard
+from ratinglab.sources.tables import small_table
+from ratinglab.sources.versioned import Versions
 
 MAX_EXAMPLES = 20_000
 BUCKET_BITS = 18
@@ -75,6 +77,18 @@ class QualityModel:
         """The rows that score at least ``min_score``, unchanged."""
         return docs.where(self._probability(docs) >= min_score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the next version of ``path``."""
+        weights = [(self.embeddings.tobytes(), self.output.tobytes())]
+        table = small_table(spark, weights, "embeddings binary, output binary")
+        Versions(spark, path).commit({"weights": table})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Open the newest complete version of a saved model."""
+        weights = spark.read.parquet(f"{Versions(spark, path).find()}/weights").first()
+        return cls(*(np.frombuffer(part, np.float32).reshape(-1, DIMENSIONS) for part in weights))
+
     def _probability(self, docs: DataFrame) -> Column:
         # The layers are linear up to the softmax, so each bucket's share of the gap between the
         # two logits can be worked out beforehand.

@@ -4,21 +4,24 @@ Folding undoes the usual disguises: look-alike letters, accents, invisible chara
 or symbols that stand for letters. The lexicon can be given, or extended from labelled documents.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import map_texts
 from ratinglab.llm.corpus import labelled_examples
 from ratinglab.llm.expressions import with_fields
 from ratinglab.llm.folding import fold, readings
+from ratinglab.sources.filesystem import RemotePath
 from ratinglab.sources.scratch import discard, materialize
+from ratinglab.sources.versioned import Versions, committing
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 1_000_000
@@ -115,6 +118,19 @@ class Lexicon:
         measured = with_fields(docs, map_texts(docs, measure, _MEASURES_TYPE))
         return measured.withColumn("toxicity_score", score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the lexicon as the next version of ``path``, as JSON that people can review."""
+        versions = Versions(spark, path)
+        with committing(spark, versions.folder(versions.next())) as folder:
+            content = json.dumps(asdict(self), ensure_ascii=False, indent=1)
+            RemotePath(spark, f"{folder}/lexicon.json").write_text(content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Lexicon":
+        """Open the newest complete version of a saved lexicon."""
+        saved = RemotePath(spark, f"{Versions(spark, path).find()}/lexicon.json")
+        return cls(**json.loads(saved.read_text()))
+
     def _automaton(self) -> ahocorasick.Automaton:
         """Maps each phrase, between spaces, to its length and its weight; None for an exception."""
         automaton = ahocorasick.Automaton()

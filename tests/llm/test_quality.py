@@ -67,6 +67,12 @@ def test_filtering_judges_a_long_text_by_all_of_it(spark, model):
     assert bag(model.keep_good(docs, 0.3)) == bag(docs.where("doc_id = 1"))
 
 
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    docs = docs_of(spark, odd_rows())
+    assert bag(QualityModel.load(spark, str(tmp_path)).score(docs)) == bag(model.score(docs))
+
+
 def test_the_sample_is_bounded_and_repeatable(spark):
     docs, labels = labelled(spark, 1, 100)
     sample = bag(labelled_examples(docs, labels, "quality", 30))

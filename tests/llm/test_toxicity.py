@@ -78,6 +78,12 @@ def test_fitting_learns_stems_that_cover_unseen_words(spark):
     assert toxic.toxicity_score > 0.5 and clean.toxicity_score < 0.05
 
 
+def test_a_lexicon_can_be_saved(spark, tmp_path):
+    lexicon = Lexicon({"zyxq*": 0.25, "日本": 1.0}, ["zyxq flower"], 0.001, -3.0, 20.0)
+    lexicon.save(spark, str(tmp_path))
+    assert Lexicon.load(spark, str(tmp_path)) == lexicon
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clashing_columns(docs_of(spark, odd_rows()), "toxic_hits")
     no_labels = small_table(spark, [], "doc_id bigint, toxic int")
