@@ -36,6 +36,7 @@ _COSTLY_STEP = re.compile(r"\bExchange |\bGenerate |Scan text|InArrow|EvalPython
 
 # The size of each table measured so far, by its plan and the size of its files.
 _measured_bytes: dict[tuple[int, int], int] = {}
+_MAX_REMEMBERED_TABLES = 10_000
 
 Keys = str | Sequence[str]
 
@@ -58,10 +59,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     if estimate > limit and _reads_whole_files(plan):
         return False
     identity = plan.semanticHash(), estimate
-    if identity not in _measured_bytes:
+    measured = _measured_bytes.get(identity)
+    if measured is None:
         row_bytes = " + ".join(["16L", *map(_field_bytes_sql, table.schema)])
-        _measured_bytes[identity] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return _measured_bytes[identity] <= limit
+        measured = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        if len(_measured_bytes) >= _MAX_REMEMBERED_TABLES:
+            _measured_bytes.clear()
+        _measured_bytes[identity] = measured
+    return measured <= limit
 
 
 class HotKeys:
