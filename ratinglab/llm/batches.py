@@ -30,15 +30,21 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise(cuts))
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
-    """The column of type ``result`` that ``function`` makes of ``text``, with null as empty."""
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], result: str, movable: bool = False
+) -> Column:
+    """The column of type ``result`` that ``function`` makes of ``text``, with null as empty.
+
+    Spark may run neighbouring ``movable`` calls in one worker, but may also copy such a call into
+    every filter on its result.
+    """
     limit_batch_bytes(docs.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(texts.fill_null(""))])
 
-    # Spark would otherwise copy the call into every filter on its result.
-    return F.arrow_udf(in_slices, result).asNondeterministic()("text")
+    call = F.arrow_udf(in_slices, result)
+    return (call if movable else call.asNondeterministic())("text")
 
 
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

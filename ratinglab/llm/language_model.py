@@ -117,7 +117,7 @@ class BloomLanguageModel:
         if self.n_bytes > max_broadcast_bytes:
             return self._score_by_shuffle(docs, scorer)
         shared = docs.sparkSession.sparkContext.broadcast(self._whole_filter())
-        score = map_texts(docs, partial(scorer.score_in_place, shared), "double")
+        score = map_texts(docs, partial(scorer.score_in_place, shared), "double", movable=True)
         return docs.withColumn("log10_probability", score)
 
     def _whole_filter(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -48,7 +48,7 @@ class Vocabulary:
 
         row, own, joined = (spare_name(docs, name) for name in ("row", "own", "joined"))
         measured = materialize(
-            docs.withColumn(own, map_texts(docs, measure, _MEASURES_TYPE))
+            docs.withColumn(own, map_texts(docs, measure, _MEASURES_TYPE, movable=True))
             .withColumn(row, F.monotonically_increasing_id())
             .drop("text")
         )
