@@ -139,8 +139,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    tokenizer = ByteLevelBpe(spark)
-    return tokenizer.decode(tokenizer.encode(_texts(spark, data_dir))).select(
+    return ByteLevelBpe(spark).round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),

@@ -3,7 +3,7 @@
 import base64
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import limit_batch_bytes, list_array, map_texts
+from ratinglab.llm.expressions import with_fields
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_CHARS = 2**14
@@ -53,15 +54,8 @@ class ByteLevelBpe:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
-        shared, chunk_chars = self._shared, self._chunk_chars
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            codec = _codec_of(shared)
-            ids = [codec.encode(text, chunk_chars) for text in texts.to_pylist()]
-            return list_array(np.concatenate(ids), np.array([len(run) for run in ids]))
-
-        encoded = docs.withColumn("token_ids", map_texts(docs, encode_texts, "array<int>"))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+        encode = partial(_encode_texts, self._shared, self._chunk_chars)
+        return _counted(docs.withColumn("token_ids", map_texts(docs, encode, "array<int>")))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the raw bytes of ``token_ids``.
@@ -72,11 +66,22 @@ class ByteLevelBpe:
         shared = self._shared
         limit_batch_bytes(rows.sparkSession)
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            codec = _codec_of(shared)
-            return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
+        def decode(lists: pa.Array) -> pa.Array:
+            return _decode_lists(shared, lists)
+
+        return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(docs))``, in one Python worker instead of two."""
+        shared, chunk_chars = self._shared, self._chunk_chars
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode_texts(shared, chunk_chars, texts)
+            columns = ids, _decode_lists(shared, ids)
+            return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
-        return rows.withColumn("decoded", F.arrow_udf(decode_lists, "binary")("token_ids"))
+        both = map_texts(docs, there_and_back, "struct<token_ids: array<int>, decoded: binary>")
+        return _counted(with_fields(docs, both))
 
 
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
@@ -123,6 +128,21 @@ class _Codec:
         )
 
 
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
+def _encode_texts(shared: Broadcast, chunk_chars: int, texts: pa.Array) -> pa.Array:
+    codec = _codec_of(shared)
+    ids = [codec.encode(text, chunk_chars) for text in texts.to_pylist()]
+    return list_array(np.concatenate(ids), np.array([len(run) for run in ids]))
+
+
+def _decode_lists(shared: Broadcast, lists: pa.Array) -> pa.Array:
+    codec = _codec_of(shared)
+    return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
+
+
 def _codec_of(shared: Broadcast) -> _Codec:
     """The worker's codec, which is kept beside its copy of the ranks to be built only once."""
     state = shared.value

@@ -37,6 +37,7 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, name, size):
     result, plain = tokenizer.decode(tokenizer.encode(docs)), plain_encoding(name)
     assert_passed_through(result)
     assert result.count() == len(rows)
+    assert tokenizer.round_trip(docs).select(*result.columns).collect() == result.collect()
     for row in result.collect():
         assert row.token_ids == plain.encode_ordinary(row.text or "")
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
