@@ -5,16 +5,17 @@ and workers smooth the counts that they probe from it (Talbot and Osborne, EMNLP
 large to broadcast stays in its parts and the n-grams travel to it, with the same results.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import list_array, map_texts
@@ -25,6 +26,8 @@ from ratinglab.llm.ngrams import count_ngrams, is_token, ngram_keys, preceding
 from ratinglab.llm.vocabulary import PSEUDO_COUNT, Vocabulary
 from ratinglab.operators.joins import HotKeys
 from ratinglab.sources.scratch import materialize
+from ratinglab.sources.tables import small_table
+from ratinglab.sources.versioned import Versions
 
 ORDER = 2
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -120,6 +123,29 @@ class BloomLanguageModel:
         score = map_texts(docs, partial(scorer.score_in_place, shared), "double", movable=True)
         return docs.withColumn("log10_probability", score)
 
+    def save(self, path: str) -> None:
+        """Publish the model as the next version of ``path``."""
+        spark, vocabulary = self.parts.sparkSession, self.vocabulary
+        sizes = self.n_bytes, vocabulary.n_tokens, vocabulary.n_distinct
+        summary = json.dumps([self.order, astuple(self.layout), astuple(self.smoothing), *sizes])
+        tables = {
+            "summary": small_table(spark, [(summary,)], "json string"),
+            "parts": self.parts,
+            "counts": vocabulary.counts,
+        }
+        Versions(spark, path).commit(tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BloomLanguageModel":
+        """Open the newest complete version of a saved model."""
+        folder = Versions(spark, path).find()
+        summary, parts, counts = (
+            spark.read.parquet(f"{folder}/{name}") for name in ("summary", "parts", "counts")
+        )
+        order, layout, smoothing, n_bytes, *sizes = json.loads(summary.first().json)
+        vocabulary = Vocabulary(counts, *sizes)
+        return cls(order, FilterLayout(*layout), Smoothing(*smoothing), parts, n_bytes, vocabulary)
+
     def _whole_filter(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words, and each part's start and size. Parts without keys share one blank word."""
         words = np.zeros(1 + self.n_bytes // 8, np.uint64)

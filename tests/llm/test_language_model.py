@@ -117,6 +117,13 @@ def test_held_out_text_is_likelier_than_its_shuffled_words(spark, training):
     assert min(scores[:20]) > max(scores[20:])
 
 
+def test_a_saved_model_scores_the_same(spark, training, scored_rows, tmp_path):
+    fitted, docs = BloomLanguageModel.fit(docs_of(spark, training)), docs_of(spark, scored_rows)
+    fitted.save(str(tmp_path))
+    models = BloomLanguageModel.load(spark, str(tmp_path)), fitted
+    assert_same_table(*(model.vocabulary.score(model.score(docs)).toArrow() for model in models))
+
+
 def test_empty_tables(spark):
     model = BloomLanguageModel.fit(docs_of(spark, []))
     assert model.vocabulary.score(model.score(docs_of(spark, []))).collect() == []
