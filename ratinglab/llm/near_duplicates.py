@@ -1,34 +1,21 @@
 """Groups of near-duplicate documents: the connected components of verified similarity links.
 
-Candidate pairs are never written out, because a bucket may hold a third of the corpus. Instead:
-
-1. Documents with equal shingle sets become one node, and nodes that share no bucket drop out.
-2. The others are packed into blocks of bounded size, likely copies together, and each block is
-   verified on its own. A crowd that fills many blocks sends its most typical member to all of them,
-   which joins its close copies in linear time.
-3. A bucket that spans several blocks and still holds several groups is open. Members with too many
-   shingles that no other group has cannot link any further, which clears out the crowds that only
-   boilerplate has brought together. Each remaining stray, a member outside the bucket's main group,
-   then meets all the other members, two blocks at a time.
-
-Every pair that shares a bucket is thus verified, proved unlike, or already connected.
+Documents with equal shingle sets become one node. Nodes are hashed into buckets by the bands of
+their MinHash signatures, and those that share no bucket drop out. Only the others fetch their texts
+again, to be verified (``bayes_lsh``) in blocks of bounded size (``block_linking``).
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.llm.batches import list_array, map_texts, slices
+from ratinglab.llm.batches import map_texts
 from ratinglab.llm.bayes_lsh import Verifier, signatures_of
+from ratinglab.llm.block_linking import BlockLinker, shingle_sets
 from ratinglab.llm.expressions import row_key, spare_name, with_fields
-from ratinglab.llm.hashing import Ragged, shingle_hashes, word_hashes
-from ratinglab.operators.graph import component_labels
 from ratinglab.operators.joins import CountedKeys, lookup, rows_with_shared_key
 from ratinglab.sources.scratch import discard, materialize, materialize_scoped
 
@@ -37,8 +24,6 @@ THRESHOLD = 0.8
 MISS_PROBABILITY = 1e-5
 BLOCK_DOCUMENTS = 1024
 
-# A longer text takes up several places in a block.
-_BYTES_PER_PLACE = 4096
 _SKETCH_TYPE = "struct<n_shingles: bigint, set_key: binary, signature: binary>"
 
 
@@ -61,7 +46,7 @@ def near_duplicate_groups(
     like any other, and a component is null only if none of its rows has an id.
     """
     verifier = Verifier.tuned(threshold, miss_probability)
-    rows = _grouped_rows(docs, verifier, shingle_words, block_documents)
+    rows = _grouped_rows(docs, BlockLinker(verifier, shingle_words, block_documents))
     component_id = F.col("keeper.doc_id").alias("component_id")
     kept = F.col("doc_id").eqNullSafe(component_id).alias("kept")
     return rows.select("doc_id", "n_shingles", component_id, kept)
@@ -77,7 +62,7 @@ def drop_near_duplicates(
     verifier = Verifier.tuned(threshold, miss_probability)
     key, repeated = spare_name(docs, "key"), spare_name(docs, "repeated")
     keepers = materialize(
-        _grouped_rows(docs, verifier, shingle_words, BLOCK_DOCUMENTS)
+        _grouped_rows(docs, BlockLinker(verifier, shingle_words, BLOCK_DOCUMENTS))
         .where(F.col("row_key") == F.col("keeper.row_key"))
         .groupBy(F.col("row_key").alias(key))
         .agg((F.count_if(F.col("n_shingles") > 0) > 1).alias(repeated))
@@ -87,9 +72,9 @@ def drop_near_duplicates(
     return single.union(repeats).drop(key, repeated)
 
 
-def _grouped_rows(docs: DataFrame, verifier: Verifier, width: int, block_size: int) -> DataFrame:
+def _grouped_rows(docs: DataFrame, linker: BlockLinker) -> DataFrame:
     """Each row's ``doc_id``, ``row_key`` and ``n_shingles``, and the ``keeper`` of its group."""
-    sketch = map_texts(docs, partial(_sketch, width=width), _SKETCH_TYPE)
+    sketch = map_texts(docs, partial(_sketch, width=linker.shingle_words), _SKETCH_TYPE)
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
     rows = materialize(with_fields(keyed, sketch).drop("text"))
 
@@ -100,9 +85,7 @@ def _grouped_rows(docs: DataFrame, verifier: Verifier, width: int, block_size: i
         .agg(F.min(itself).alias("first"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = materialize_scoped(
-        docs.sparkSession, partial(_linked_nodes, docs, nodes, verifier, width, block_size)
-    )
+    linked = materialize_scoped(docs.sparkSession, partial(_linked_nodes, docs, nodes, linker))
     keepers = materialize(
         linked.groupBy("label").agg(F.min("first").alias("keeper"), F.count("*").alias("n"))
     )
@@ -117,11 +100,9 @@ def _grouped_rows(docs: DataFrame, verifier: Verifier, width: int, block_size: i
     return grouped.withColumn("keeper", F.coalesce("keeper", itself))
 
 
-def _linked_nodes(
-    docs: DataFrame, nodes: DataFrame, verifier: Verifier, width: int, size: int
-) -> DataFrame:
+def _linked_nodes(docs: DataFrame, nodes: DataFrame, linker: BlockLinker) -> DataFrame:
     """Each ``node`` that shares a bucket, its ``first`` row, and its component's ``label``."""
-    entries = nodes.select("node", F.explode(verifier.buckets("signature")).alias("bucket"))
+    entries = nodes.select("node", F.explode(linker.verifier.buckets("signature")).alias("bucket"))
     members = materialize(rows_with_shared_key(entries, "bucket"))
     buckets = materialize(
         members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
@@ -136,150 +117,13 @@ def _linked_nodes(
     )
     wanted = nodes.select("node", "signature", "first.row_key").join(homes, "node")
     texts = docs.select(row_key().alias("row_key"), "text")
-    fetched = materialize(
-        texts.join(wanted.hint("shuffle_hash"), "row_key")
-        .drop("row_key")
-        .distinct()
-        .withColumn("places", F.ceil(F.octet_length("text") / _BYTES_PER_PLACE))
-    )
-    candidates = _Candidates(fetched, verifier, width)
-
-    placed = _verify_blocks(candidates, size)
-    unsettled = _open_entries(members.join(placed, "node"), crowded)
-    hopeless = candidates.hopeless(unsettled.select("node", "label").distinct())
-    visits = _visits(materialize(unsettled.join(hopeless, "node", "left_anti")), size)
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    merged = candidates.merge(visits.select("node", "label", tile))
-    links = merged.where("label != merged").selectExpr("label AS a", "merged AS b").distinct()
-    components = component_labels(links).toDF("label", "component")
-    labelled = lookup(placed, components, "label").join(nodes, "node")
-    return labelled.select("node", "first", F.coalesce("component", "label").alias("label"))
-
-
-def _verify_blocks(candidates: "_Candidates", size: int) -> DataFrame:
-    """Give each candidate a ``block``, and a ``label`` for the group that it joined in there.
-
-    The hub, its home's most typical node, visits all the home's blocks and keeps its own label in
-    each. Labels therefore agree across blocks.
-    """
-    hub = F.max_by("node", F.struct("typical", "node")).alias("hub")
-    nodes = candidates.table.select("node", "home", "typical", "places")
-    placed = _in_blocks(nodes, ["home"], size, hub)
-    visits = placed.selectExpr("explode(array(node, hub)) AS node", "block AS tile").distinct()
-    merged = candidates.merge(visits.withColumn("label", F.col("node")))
-    labels = merged.selectExpr("node", "merged AS label").distinct()
-    return materialize(placed.drop("hub").join(labels, "node"))
-
-
-def _open_entries(members: DataFrame, crowded: CountedKeys) -> DataFrame:
-    """The members of open buckets, and whether each is a ``stray`` there."""
-    is_open = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
-    main = F.max_by("label", F.struct("typical", "node"))
-    open_buckets = materialize(
-        members.groupBy("bucket").agg(main.alias("main"), is_open.alias("open")).where("open")
-    )
-    return materialize(
-        lookup(members, open_buckets, "bucket", "inner", hot_keys=crowded).selectExpr(
-            "bucket", "node", "label", "home", "places", "label != main AS stray"
-        )
-    )
-
-
-def _visits(entries: DataFrame, size: int) -> DataFrame:
-    """The nodes of open buckets in new blocks, each with every ``other`` block that it must meet.
-
-    Strays get blocks of their own, so that a few of them cost a large group one more pass.
-    """
-    nodes = entries.groupBy("node", "home", "places").agg(F.max("stray").alias("strays"))
-    blocks = _in_blocks(nodes, ["home", "strays"], size).select("node", "block")
-    entries = entries.join(blocks, "node")
-
-    # A block is sought by the bucket's strays, and by everyone if it holds a stray itself.
-    seekers = F.array_distinct(F.array(F.lit(True), ~F.max("stray"))).alias("seekers")
-    hosts = materialize(
-        entries.groupBy("bucket", F.col("block").alias("other"))
-        .agg(seekers)
-        .select("bucket", F.explode("seekers").alias("stray"), "other")
-    )
-    visits = lookup(materialize(entries), hosts, ["bucket", "stray"], "inner")
-    return visits.select("node", "label", "block", "other").distinct()
-
-
-def _in_blocks(nodes: DataFrame, group: Sequence[str], size: int, *facts: Column) -> DataFrame:
-    """Deal each group's nodes into as many blocks as their places fill, adding aggregates."""
-    n_blocks = F.ceil(F.sum("places") / size).alias("n_blocks")
-    groups = materialize(nodes.groupBy(*group).agg(n_blocks, F.count("*").alias("n"), *facts))
-    dealt = lookup(nodes, groups, group, "inner", hot_keys=CountedKeys(groups, "n"))
-    block = F.xxhash64(*group, F.pmod(F.xxhash64("node"), "n_blocks"))
-    return materialize(dealt.withColumn("block", block).drop("n_blocks", "n"))
-
-
-@dataclass(frozen=True)
-class _Candidates:
-    """The ``table`` of the nodes that share a bucket, and the steps that need their texts."""
-
-    table: DataFrame
-    verifier: Verifier
-    width: int
-
-    def merge(self, visits: DataFrame) -> DataFrame:
-        """Each visiting ``node`` with its ``label``, and the one that its ``tile`` has ``merged``.
-
-        A tile's most typical node goes first, as it is likely to take in most of the others.
-        """
-        verifier, width = self.verifier, self.width
-
-        def merge_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("typical", "descending"), ("node", "descending")])
-            parts = [_sets(part, width) for part in slices(tile["text"].combine_chunks())]
-            signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
-            merged = verifier.merge(
-                signatures.reshape(len(tile), -1), Ragged.joined(parts), tile["label"].to_numpy()
-            )
-            return pa.table({"node": tile["node"], "label": tile["label"], "merged": merged})
-
-        loaded = visits.join(self.table.select("node", "typical", "signature", "text"), "node")
-        schema = "node bigint, label bigint, merged bigint"
-        return loaded.groupBy("tile").applyInArrow(merge_tile, schema)
-
-    def hopeless(self, nodes: DataFrame) -> DataFrame:
-        """Those of the nodes that have too few shingles in common with other labels to join one."""
-        texts = nodes.join(self.table.select("node", "text"), "node")
-        shingles = map_texts(texts, partial(_shingle_lists, width=self.width), "array<bigint>")
-        uses = materialize(
-            texts.withColumn("set", shingles).selectExpr(
-                "node", "label", "size(set) AS size", "explode(set) AS shingle"
-            )
-        )
-        private = materialize(
-            uses.groupBy("shingle")
-            .agg(
-                (F.min("label") == F.max("label")).alias("private"),
-                *(F.min(name).alias(name) for name in ("node", "size")),
-                F.count("*").alias("n"),
-            )
-            .where("private")
-        )
-        # The shingle of a single node has kept its name. Only those of several need a join.
-        of_several, hot_keys = private.where("n > 1").select("shingle"), CountedKeys(private, "n")
-        owners = lookup(uses, of_several, "shingle", "left_semi", hot_keys=hot_keys)
-        owners = owners.select("node", "size").union(private.where("n = 1").select("node", "size"))
-        needed, whole = self.verifier.threshold.as_integer_ratio()
-        counted = owners.groupBy("node", "size").count()
-        return counted.where(f"(size - count) * {whole}L < size * {needed}L").select("node")
-
-
-def _sets(texts: pa.Array, width: int) -> Ragged:
-    return shingle_hashes(word_hashes(texts), width).distinct()
-
-
-def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:
-    sets = _sets(texts, width)
-    return list_array(sets.values.view(np.int64), sets.sizes)
+    candidates = texts.join(wanted.hint("shuffle_hash"), "row_key").drop("row_key").distinct()
+    labels = linker.labels(materialize(candidates), members, crowded)
+    return labels.join(nodes.select("node", "first"), "node")
 
 
 def _sketch(texts: pa.Array, width: int) -> pa.Array:
-    sets = _sets(texts, width)
+    sets = shingle_sets(texts, width)
     set_keys = pa.array([xxhash.xxh3_128_digest(run) for run in sets.runs()], pa.binary())
     signatures = pa.array([row.tobytes() for row in signatures_of(sets)], pa.binary())
     return pa.StructArray.from_arrays(

@@ -7,8 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ratinglab.llm import near_duplicates
 from ratinglab.llm.bayes_lsh import Verifier, signatures_of
+from ratinglab.llm.block_linking import BlockLinker
 from ratinglab.llm.hashing import Ragged
 from ratinglab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import (
@@ -52,7 +52,9 @@ def tangled_rows():
     return [(3 * number - 50, " ".join(words)) for number, words in enumerate(texts)] + odd_rows()
 
 
-@pytest.mark.parametrize(("threshold", "width", "block"), [(0.85, 3, 1024), (0.8, 5, 7)])
+@pytest.mark.parametrize(
+    ("threshold", "width", "block"), [(0.85, 3, 1024), (0.85, 3, 48), (0.8, 5, 7)]
+)
 def test_groups_equal_brute_force_however_crowds_are_split(spark, threshold, width, block):
     rows = tangled_rows()
     found = near_duplicate_groups(docs_of(spark, rows), threshold, width, block_documents=block)
@@ -68,7 +70,7 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark, joi
 
 @pytest.mark.parametrize("n_own_words", [1, 18], ids=["close copies", "boilerplate"])
 def test_a_crowd_is_settled_without_its_blocks_meeting_each_other(spark, monkeypatch, n_own_words):
-    chance, visits, plan_visits = random.Random(3), [], near_duplicates._visits
+    chance, visits, plan_visits = random.Random(3), [], BlockLinker._visits
     passage = prose(chance, 60)
     rows = [(number, " ".join(passage + prose(chance, n_own_words))) for number in range(1500)]
 
@@ -77,7 +79,7 @@ def test_a_crowd_is_settled_without_its_blocks_meeting_each_other(spark, monkeyp
         visits.append(planned.count())
         return planned
 
-    monkeypatch.setattr(near_duplicates, "_visits", counted_visits)
+    monkeypatch.setattr(BlockLinker, "_visits", counted_visits)
     found = near_duplicate_groups(docs_of(spark, rows), block_documents=50)
     assert found.where("kept").count() == (1 if n_own_words == 1 else len(rows))
     assert visits == [0]
