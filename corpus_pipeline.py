@@ -52,8 +52,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has none."""
-    tokenizer = ByteLevelBpe(spark)
-    decoded = tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text")))
+    decoded = ByteLevelBpe(spark).round_trip(docs.select("doc_id", "text"))
     round_trips = (F.col("decoded") == text_or_empty().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trips)
 
