@@ -74,17 +74,18 @@ def ratings_within(ratings: DataFrame, nodes: DataFrame) -> DataFrame:
     return _join_both_ends(ratings, nodes, "left_semi")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, b_is_hub: bool = False) -> DataFrame:
     """Give every ``node`` with an edge (``a``, ``b``) a ``label`` that only its component has.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node joins its first
     neighbour in a fresh random order, which removes a constant fraction of the nodes per step, so
-    even a long chain takes only logarithmically many steps.
+    even a long chain takes only logarithmically many steps. If the edges mostly form stars,
+    ``b_is_hub`` has the first step collapse each of them at once.
     """
     edges = materialize(edges)
     merges = []
     while not edges.isEmpty():
-        merge = materialize(_first_neighbours(edges, step=len(merges) + 1))
+        merge = materialize(_first_neighbours(edges, len(merges) + 1, b_is_hub and not merges))
         merges.append(merge)
         hot_keys = HotKeys(edges)
         merged = _relabel(_relabel(edges, "a", merge, hot_keys), "b", merge, hot_keys)
@@ -139,10 +140,11 @@ def _join_both_ends(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
     return rows
 
 
-def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, step: int, prefer_b: bool) -> DataFrame:
     """Label each ``node`` with the first of itself and its neighbours in this step's order."""
     a, b = F.col("a"), F.col("b")
-    first_end = F.when(_priority("a", step) < _priority("b", step), a).otherwise(b)
+    a_is_first = F.lit(not prefer_b) & (_priority("a", step) < _priority("b", step))
+    first_end = F.when(a_is_first, a).otherwise(b)
     offers = edges.select(F.explode(F.array(a, b)).alias("node"), first_end.alias("label"))
     return offers.groupBy("node").agg(F.min_by("label", _priority("label", step)).alias("label"))
 
