@@ -58,7 +58,8 @@ class BlockLinker:
         visits = self._visits(entries, candidates)
         merged = self._merge(visits.join(candidates.drop("home"), "node"))
         links = merged.where("label != merged").selectExpr("label AS a", "merged AS b").distinct()
-        labelled = lookup(placed, component_labels(links).toDF("label", "component"), "label")
+        components = component_labels(links, b_is_hub=True).toDF("label", "component")
+        labelled = lookup(placed, components, "label")
         return labelled.select("node", F.coalesce("component", "label").alias("label"))
 
     def _link_within_blocks(self, candidates: DataFrame) -> DataFrame:
