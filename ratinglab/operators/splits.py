@@ -1,21 +1,18 @@
 """Reproducible samples, holdouts and folds of exact size.
 
 Rows are ordered by a seeded hash of their content, so a result depends on neither the row order nor
-the partitioning nor on tasks being run again. Draws are stratified: the strata are the right-closed
-intervals between the distinct quartiles of the rating, the first one including the minimum.
+the partitioning nor on tasks being run again. Draws are stratified by rating (see ``draws``). They
+neither sort nor copy a table but read it several times, so it should be a stored one.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping
-from fractions import Fraction
+from collections.abc import Mapping
 from functools import partial
-from itertools import accumulate
-from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglab.functions.columns import number_sql
+from ratinglab.operators.draws import KEYS, Census, Pool, key_counts, take_censuses
 from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.operators.ordering import number_copies, with_position
 from ratinglab.operators.relational import append_rows
@@ -25,8 +22,8 @@ from ratinglab.sources.scratch import materialize
 DEFAULT_SEED = 1
 DEFAULT_SHARE = 0.1
 DEFAULT_FOLDS = 5
-
-_BUCKET_DIGITS = 2
+SPLITS = ("train", "validation", "holdout")
+MAX_LISTED_KEYS = 10_000
 
 
 def row_digest(salt: str, seed: int = DEFAULT_SEED) -> Column:
@@ -45,6 +42,15 @@ def assign_folds(
     return dealt.withColumn("fold", ((F.col("fold") - 1) % n_folds).cast("int"))
 
 
+def stratified_draw(ratings: DataFrame, digest: Column, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Add ``stratum``, and ``drawn`` for the first ceil(share * n) of its rows by hex ``digest``.
+
+    The table is read twice, and once more with the result.
+    """
+    pool = Pool(digest)
+    return pool.draw(ratings, pool.count(ratings), share)
+
+
 def stratified_sample(
     ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -52,84 +58,46 @@ def stratified_sample(
 
     Every copy of a repeated row is drawn on its own, so repeats are neither favoured nor clumped.
     """
-    ticket = F.lpad(F.hex(F.xxhash64(F.lit(seed), *ratings.columns, "_copy")), 16, "0")
-    copies = materialize(number_copies(ratings, "_copy"))
-    return stratified_draw(copies, ticket, share).drop("_copy")
-
-
-def stratified_draw(ratings: DataFrame, digest: Column, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Add ``stratum``, and ``drawn`` for the first ceil(share * n) of its rows by hex ``digest``.
-
-    The table is neither sorted nor copied, but read three times, so it should be a stored one.
-    Counting rows per rating and leading digest byte (at most 2,560 counts) shows in which byte each
-    stratum's quota runs out. Rows after that byte are not drawn and stay where they are. The others
-    are stored, and only those within the byte, one in 256, need ranking.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    bucketed = ratings.withColumn("_bucket", F.substring(digest, 1, _BUCKET_DIGITS))
-    counts = bucketed.groupBy("rating", "_bucket").count().collect()
-
-    histogram = Counter()
-    for rating, _, n_rows in counts:
-        histogram[rating] += n_rows
-    strata = rating_strata(histogram)
-    bucket_sizes = defaultdict(Counter)
-    for rating, bucket, n_rows in counts:
-        bucket_sizes[strata[rating]][bucket] += n_rows
-    edge_buckets, last_drawn = _locate_quotas(bucket_sizes, Fraction(str(share)))
-
-    rows = bucketed.withColumn("stratum", _recode("rating", strata, "int"))
-    bucket, edge = F.col("_bucket"), _recode("stratum", edge_buckets, "string")
-    leading = materialize(rows.where(bucket <= edge))
-    settled = append_rows(
-        leading.where(bucket < edge).withColumn("drawn", F.lit(True)),
-        rows.where(bucket > edge).withColumn("drawn", F.lit(False)),
-    )
-    contested = with_position(
-        leading.where(bucket == edge).withColumn("_digest", digest),
-        ["stratum", "_digest", "rating"],
-        "drawn",
-        drop=["_digest"],
-    ).withColumn("drawn", F.col("drawn") <= _recode("stratum", last_drawn, "bigint"))
-    return settled.unionByName(contested).drop("_bucket")
+    return stratified_draw(*_with_tickets(ratings, seed), share).drop("_copy")
 
 
-def rating_strata(histogram: Mapping[float, int]) -> dict[float, int]:
-    """The stratum, numbered from 1 with empty ones counted, of each rating in a histogram."""
-    if not histogram:
-        return {}
-    values = sorted(histogram)
-    ends = list(accumulate(histogram[value] for value in values))
+def hold_out(ratings: DataFrame, digest: Column, share: float = DEFAULT_SHARE) -> DataFrame:
+    """The ``warm_holdout`` of a ``stratified_draw``, from no more passes than the draw alone."""
+    (census,) = take_censuses(ratings, Pool(digest))
+    return _hold_out(ratings, census, share, "holdout", "dev")
 
-    def quartile(number: int) -> Fraction:
-        position = Fraction((ends[-1] - 1) * number, 4)
-        low = Fraction(values[bisect_right(ends, floor(position))])
-        high = Fraction(values[bisect_right(ends, ceil(position))])
-        return low + (high - low) * (position % 1)
 
-    cuts = sorted({quartile(number) for number in range(5)})
-    return {value: max(bisect_left(cuts, value), 1) for value in values}
+def hold_out_sample(
+    ratings: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The ``warm_holdout`` of a ``stratified_sample``, from no more passes than the sample."""
+    return hold_out(*_with_tickets(ratings, seed), share).drop("_copy")
 
 
-def warm_holdout(draw: DataFrame, taken: str = "holdout", rest: str = "dev") -> DataFrame:
-    """Add ``split``: ``taken`` for drawn rows whose user and movie also have undrawn rows.
+def warm_holdout(
+    draw: DataFrame, taken: str = "holdout", rest: str = "dev", totals: DataFrame | None = None
+) -> DataFrame:
+    """Add ``split``: ``taken`` for ``drawn`` rows whose user and movie also have undrawn rows.
 
     A model has no effect for a user or movie that it never saw, so the other drawn rows return to
-    the ``rest``. Only the drawn rows are joined, and only to the keys that were drawn completely.
+    the ``rest``. A key is cold if as many of its rows were drawn as it has in all. Given those
+    ``totals``, in the form of ``key_counts``, only the drawn rows are read.
     """
-    keys = draw.selectExpr("stack(2, 0, user_id, 1, item_id) AS (side, id)", "drawn")
-    by_key = keys.groupBy("side", "id").agg(F.bool_and("drawn").alias("cold"))
-    cold = materialize(by_key.where("cold"))
-
-    def drawn_completely(key: str) -> DataFrame:
-        own = cold.where(F.col("side") == int(key == "item_id"))
-        return own.drop("side").toDF(key, f"_cold_{key}")
-
-    marked = _mark_user_and_item(draw.where("drawn"), drawn_completely)
-    is_taken = F.isnull("_cold_user_id") & F.isnull("_cold_item_id")
-    decided = marked.select(*draw.columns, F.when(is_taken, taken).otherwise(rest).alias("split"))
-    return draw.where("NOT drawn").withColumn("split", F.lit(rest)).union(materialize(decided))
+    totals = key_counts(draw) if totals is None else totals
+    drawn = draw.where("drawn")
+    balances = append_rows(
+        totals.select(*KEYS, F.col("n").alias("n_all"), F.lit(0).alias("n_drawn")),
+        key_counts(drawn).select(*KEYS, F.lit(0).alias("n_all"), F.col("n").alias("n_drawn")),
+    )
+    is_cold = (F.sum("n_drawn") > 0) & (F.sum("n_drawn") == F.sum("n_all"))
+    cold = balances.groupBy(*KEYS).agg(is_cold.alias("cold")).where("cold").persist()
+    try:
+        marked = _mark_cold(drawn, cold)
+    finally:
+        cold.unpersist()
+    split = F.when(F.col("_cold"), rest).otherwise(taken)
+    decided = marked.select(*draw.columns, split.alias("split"))
+    return append_rows(draw.where("NOT drawn").withColumn("split", F.lit(rest)), decided)
 
 
 def three_way_split(
@@ -142,19 +110,22 @@ def three_way_split(
 
     Rows outside the holdout for which ``trainable`` is not true take no part in the second draw and
     are labelled ``excluded``.
+
+    The table is read four times: once to count for both draws, once for the rows of each, and once
+    with the result. Reading just the holdout or the validation set does not touch it.
     """
+    pools = Pool(row_digest("holdout", seed)), Pool(row_digest("validation", seed), trainable)
+    everything, eligible = take_censuses(ratings, *pools)
 
-    def hold_out(rows: DataFrame, name: str) -> DataFrame:
-        draw = stratified_draw(rows, row_digest(name, seed), share)
-        return warm_holdout(draw, name, "train").drop("stratum", "drawn")
+    def take(rows: DataFrame, census: Census, name: str) -> tuple[DataFrame, DataFrame]:
+        labelled = _hold_out(rows, census, share, name, "rest").drop("stratum", "drawn")
+        is_taken = F.col("split") == name
+        return labelled.where(is_taken), labelled.where(~is_taken).drop("split")
 
-    first = hold_out(ratings, "holdout")
-    remains = F.col("split") == "train"
-    if trainable is not None:
-        is_excluded = remains & ~trainable.eqNullSafe(True)
-        first = first.withColumn("split", F.when(is_excluded, "excluded").otherwise(F.col("split")))
-    second = hold_out(first.where(remains).drop("split"), "validation")
-    return first.where(~remains).unionByName(second)
+    holdout, rest = take(ratings, everything, "holdout")
+    validation, rest = take(rest, eligible.without(holdout), "validation")
+    label = F.when(eligible.pool.includes, "train").otherwise("excluded")
+    return append_rows(holdout, validation, rest.withColumn("split", label))
 
 
 def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
@@ -163,8 +134,9 @@ def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
     def seen(key: str) -> DataFrame:
         return materialize(train.select(key, F.lit(True).alias(f"_seen_{key}")).distinct())
 
+    marks = dict(zip(KEYS, concurrently(test.sparkSession, *(partial(seen, key) for key in KEYS))))
     known_user, known_item = F.isnotnull("_seen_user_id"), F.isnotnull("_seen_item_id")
-    return _mark_user_and_item(test, seen).select(
+    return _with_marks(test, marks).select(
         *test.columns,
         known_user.alias("known_user"),
         known_item.alias("known_item"),
@@ -172,36 +144,31 @@ def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def _mark_user_and_item(rows: DataFrame, marks_for: Callable[[str], DataFrame]) -> DataFrame:
-    keys = ("user_id", "item_id")
-    tables = concurrently(rows.sparkSession, *(partial(marks_for, key) for key in keys))
-    hot_keys = HotKeys(rows)
-    for key, marks in zip(keys, tables):
-        rows = lookup(rows, marks, key, hot_keys=hot_keys)
-    return rows
+def _hold_out(ratings: DataFrame, census: Census, share: float, taken: str, rest: str) -> DataFrame:
+    return warm_holdout(census.pool.draw(ratings, census.buckets, share), taken, rest, census.keys)
 
 
-def _locate_quotas(
-    bucket_sizes: Mapping[int, Counter], share: Fraction
-) -> tuple[dict[int, str], dict[int, int]]:
-    """Per stratum, the bucket in which its quota ends and the position of its last drawn row.
+def _mark_cold(drawn: DataFrame, cold: DataFrame) -> DataFrame:
+    """Add ``_cold``. A short list of cold keys becomes a condition, and a long one is joined."""
+    listed = cold.take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        ids = ([number_sql(row[key]) for row in listed if row[key] is not None] for key in KEYS)
+        conditions = [f"{key} IN ({', '.join(own)})" for key, own in zip(KEYS, ids) if own]
+        return drawn.withColumn("_cold", F.expr(" OR ".join(["false", *conditions])))
+    cold = materialize(cold)
+    marks = {key: cold.select(key, F.col("cold").alias(f"_cold_{key}")).dropna() for key in KEYS}
+    is_cold = F.isnotnull("_cold_user_id") | F.isnotnull("_cold_item_id")
+    return materialize(_with_marks(drawn, marks).select(*drawn.columns, is_cold.alias("_cold")))
 
-    Positions count the rows of those edge buckets only, stratum after stratum.
-    """
-    edge_buckets, last_drawn, passed = {}, {}, 0
-    for stratum, sizes in sorted(bucket_sizes.items()):
-        wanted = ceil(share * sizes.total())
-        for bucket, size in sorted(sizes.items()):
-            if wanted <= size:
-                edge_buckets[stratum], last_drawn[stratum] = bucket, passed + wanted
-                passed += size
-                break
-            wanted -= size
-    return edge_buckets, last_drawn
-
-
-def _recode(name: str, mapping: Mapping, data_type: str) -> Column:
-    recoded = F.when(F.lit(False), None)
-    for old, new in sorted(mapping.items()):
-        recoded = recoded.when(F.col(name) == old, new)
-    return recoded.cast(data_type)
+
+def _with_tickets(ratings: DataFrame, seed: int) -> tuple[DataFrame, Column]:
+    """The rows with their copies numbered, and a digest that differs from copy to copy."""
+    ticket = F.lpad(F.hex(F.xxhash64(F.lit(seed), *ratings.columns, "_copy")), 16, "0")
+    return materialize(number_copies(ratings, "_copy")), ticket
+
+
+def _with_marks(rows: DataFrame, marks: Mapping[str, DataFrame]) -> DataFrame:
+    hot_keys = HotKeys(rows)
+    for key, table in marks.items():
+        rows = lookup(rows, table, key, hot_keys=hot_keys)
+    return rows

@@ -9,7 +9,7 @@ from ratinglab.operators.graph import MIN_PARTNERS, dense_rating_core, ratings_w
 from ratinglab.operators.movies import canonical_ids, with_canonical_ids
 from ratinglab.operators.relational import append_rows
 from ratinglab.sources.scratch import scratch_scope
-from ratinglab.sources.tables import write_table, write_tables
+from ratinglab.sources.tables import write_partitions, write_table, write_tables
 
 
 def prepare_model_datasets(
@@ -20,7 +20,7 @@ def prepare_model_datasets(
     seed: int = splits.DEFAULT_SEED,
 ) -> DataFrame:
     """Store featured ``dev`` and ``holdout`` tables; return all rows, ``drawn`` and ``split``."""
-    labelled = splits.warm_holdout(splits.stratified_sample(ratings, share, seed)).drop("stratum")
+    labelled = splits.hold_out_sample(ratings, share, seed).drop("stratum")
     featured = {
         name: add_features(labelled.where(F.col("split") == name).select(*ratings.columns), movies)
         for name in ("dev", "holdout")
@@ -38,7 +38,7 @@ def write_three_way_split(
     """Store and return the table ``splits``, in which each split is a partition of its own."""
     with scratch_scope(ratings.sparkSession):
         labelled = splits.three_way_split(ratings, share, seed)
-        return write_table(labelled, folder, "splits", partition_by="split")
+        return write_partitions(labelled, folder, "splits", "split", splits.SPLITS)
 
 
 def write_stratified_sample(

@@ -34,7 +34,8 @@ STRATIFIED_SPLIT_SQL = f"SELECT * FROM {sql.drawn(sql.VALID_RATINGS, 'holdout')}
 
 def warm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out the drawn tenth, except rows whose user or movie would vanish from training."""
-    return splits.warm_holdout(stratified_split(spark, data_dir)).drop("stratum")
+    ratings = Tables(spark, data_dir).train
+    return splits.hold_out(ratings, splits.row_digest("holdout")).drop("stratum")
 
 
 WARM_HOLDOUT_SQL = f"""

@@ -77,6 +77,11 @@ class Tables:
         """The log of live ratings, in which an event may appear several times."""
         return self._read("rating_feed", FEED_SCHEMA)
 
+    @property
+    def events(self) -> DataFrame:
+        """Each valid event of the log once."""
+        return self.rating_feed.where(is_valid_row()).distinct()
+
     @property
     def score_requests(self) -> DataFrame:
         """The log of requests for a predicted rating."""
@@ -110,31 +115,35 @@ def file_watcher(
     )
 
 
-def write_table(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    partition_by: str | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Store ``rows`` as the table ``name`` in ``folder`` and return what was stored.
 
     The name is first entered under ``_tables`` in the folder. A table listed there, complete or
     not, is replaced; anything else that has the name is an error and is left alone.
     """
-    if not name.isidentifier():
-        raise ValueError(f"not a plain table name: {name!r}")
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    entry = RemotePath(spark, f"{folder}/_tables/{name}")
-    if not entry.exists():
-        if RemotePath(spark, path).exists():
-            raise FileExistsError(f"{path} exists and is not a table that ratinglab wrote")
-        entry.touch()
+    path = _own_path(rows.sparkSession, folder, name)
     options = _CSV_OPTIONS if file_format == "csv" else {}
-    rows.write.save(
-        path, file_format, "overwrite", partition_by, partitionOverwriteMode="static", **options
-    )
-    return spark.read.load(path, file_format, rows.schema, **options)
+    rows.write.save(path, file_format, "overwrite", **options)
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+
+
+def write_partitions(
+    rows: DataFrame, folder: str, name: str, column: str, values: Sequence[str]
+) -> DataFrame:
+    """Like ``write_table``, with a partition for each of the ``values`` that a column takes.
+
+    They are written side by side, each from a filter of its own. For a union of such parts that
+    costs nothing, whereas Spark's partitioned write would sort all rows by the column.
+    """
+    spark = rows.sparkSession
+    path = _own_path(spark, folder, name)
+
+    def write(value: str) -> None:
+        part = rows.where(rows[column] == value).drop(column)
+        part.write.parquet(f"{path}/{column}={value}", "overwrite")
+
+    concurrently(spark, *(partial(write, value) for value in values))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(
@@ -154,3 +163,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def _own_path(spark: SparkSession, folder: str, name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"not a plain table name: {name!r}")
+    path, entry = f"{folder}/{name}", RemotePath(spark, f"{folder}/_tables/{name}")
+    if not entry.exists():
+        if RemotePath(spark, path).exists():
+            raise FileExistsError(f"{path} exists and is not a table that ratinglab wrote")
+        entry.touch()
+    return path

@@ -1,6 +1,10 @@
 """Samples, holdouts and folds: exact sizes, fair draws, and independence of row order."""
 
+import hashlib
+import random
 from collections import Counter
+from fractions import Fraction
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -9,18 +13,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratinglab.operators import splits
+from ratinglab.operators import draws, splits
 from ratinglab.operators.features import FEATURE_COLUMNS, add_features
 from ratinglab.plans import datasets
+from ratinglab.session import session_settings
 from ratinglab.sources.tables import RATING_COLUMNS
-from tests.support import bag, ratings_of, recorded_writes
+from tests.support import NO_BROADCAST, bag, physical_plan, ratings_of, recorded_writes
 
 
 @given(st.lists(st.integers(1, 10).map(lambda steps: steps / 2), min_size=1, max_size=40))
 def test_strata_lie_between_the_distinct_quartiles(values):
     cuts = np.unique(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
     expected = {value: max(1, int((cuts < value).sum())) for value in values}
-    assert splits.rating_strata(Counter(values)) == expected
+    assert draws.rating_strata(Counter(values)) == expected
 
 
 def test_sample_has_exact_sizes_and_with_its_complement_makes_the_whole(tables, tmp_path):
@@ -29,7 +34,7 @@ def test_sample_has_exact_sizes_and_with_its_complement_makes_the_whole(tables,
     assert sample + rest == bag(tables.train)
 
     histogram = Counter(row[2] for row in (sample + rest).elements())
-    strata = splits.rating_strata(histogram)
+    strata = draws.rating_strata(histogram)
     sizes = Counter(strata[rating] for rating in histogram.elements())
     drawn = dict(parts["sample"].groupBy("stratum").count().collect())
     assert drawn == {stratum: ceil(size / 10) for stratum, size in sizes.items()}
@@ -62,7 +67,16 @@ def test_fold_sizes_differ_by_at_most_one(odd):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
-def test_a_completely_drawn_user_or_movie_returns_to_training(spark, join_strategy):
+@pytest.fixture(params=["listed", "broadcast", "shuffled"])
+def cold_keys(request, spark, monkeypatch):
+    """Run a test as with few cold keys, with many, and with too many to broadcast."""
+    if request.param != "listed":
+        monkeypatch.setattr(splits, "MAX_LISTED_KEYS", 0)
+    with session_settings(spark, NO_BROADCAST if request.param == "shuffled" else {}):
+        yield
+
+
+def test_a_completely_drawn_user_or_movie_returns_to_training(spark, cold_keys):
     rows = ratings_of(spark, [(1, 1, 3.0, 0), (2, 2, 3.0, 0), (1, 2, 3.0, 1), (1, 9, 3.0, 1)])
     rows = rows.union(ratings_of(spark, [(2, 9, 3.0, 1), (8, 1, 3.0, 1)]))
     labelled = splits.warm_holdout(rows.withColumn("drawn", F.col("epoch_s") == 1))
@@ -106,3 +120,75 @@ def test_a_three_way_split_stores_only_the_drawn_rows_on_the_way(sample):
     with recorded_writes() as stored:
         splits.three_way_split(sample.train)
     assert max(table.count() for table in stored) < 0.12 * sample.train.count()
+
+
+def counting_reads(rows):
+    """The same table, and an accumulator of how many of its rows have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
+@pytest.mark.parametrize(
+    ("split", "n_passes"),
+    [
+        (splits.three_way_split, 4),
+        (lambda rows: splits.three_way_split(rows, trainable=F.col("item_id") % 3 > 0), 4),
+        (lambda rows: splits.hold_out(rows, splits.row_digest("holdout")), 3),
+        (lambda rows: splits.three_way_split(rows).where("split != 'train'"), 3),
+    ],
+)
+def test_splits_read_their_table_only_a_few_times(sample, split, n_passes):
+    rows, n_read = counting_reads(sample.train)
+    labelled = split(rows)
+    labelled.write.format("noop").mode("overwrite").save()
+    assert n_read.value == n_passes * sample.train.count()
+    assert "Exchange" not in physical_plan(labelled)
+
+
+def plain_holdout(rows, salt, share):
+    """The rows that a draw takes and those that it leaves, by sorting each stratum."""
+
+    def order(row):
+        return hashlib.md5(f"1:{salt}:{row[0]}:{row[1]}:{row[3]}".encode()).hexdigest(), row[2]
+
+    cuts = np.unique(np.quantile([row[2] for row in rows] or [0], [0, 0.25, 0.5, 0.75, 1]))
+    drawn, undrawn = [], []
+    for stratum in range(1, 5):
+        own = sorted((row for row in rows if max(1, sum(cuts < row[2])) == stratum), key=order)
+        quota = ceil(Fraction(str(share)) * len(own))
+        drawn += own[:quota]
+        undrawn += own[quota:]
+    users, items = {row[0] for row in undrawn}, {row[1] for row in undrawn}
+    taken = [row for row in drawn if row[0] in users and row[1] in items]
+    return taken, list((Counter(rows) - Counter(taken)).elements())
+
+
+@pytest.mark.parametrize(("share", "n_rows", "n_copies"), [(0.1, 2000, 9000), (0.45, 30, 0)])
+def test_three_way_split_equals_two_plain_draws(spark, cold_keys, share, n_rows, n_copies):
+    pick = random.Random(n_rows).randint
+    rows = [(pick(1, n_rows // 4), pick(1, 9), pick(1, 10) / 2, pick(0, 2)) for _ in range(n_rows)]
+    rows += [(1, 1, 3.0, epoch_s) for epoch_s in range(n_copies // 300)] * 300
+    trainable = F.when(F.col("item_id") != 8, F.col("item_id") != 9)
+    labelled = splits.three_way_split(ratings_of(spark, rows), share, trainable=trainable)
+
+    draw = partial(plain_holdout, share=share)
+    holdout, rest = draw(rows, "holdout")
+    validation, train = draw([row for row in rest if row[1] < 8], "validation")
+    excluded = [row for row in rest if row[1] >= 8]
+    parts = {"holdout": holdout, "validation": validation, "train": train, "excluded": excluded}
+    assert bag(labelled) == bag((*row, name) for name, part in parts.items() for row in part)
+
+
+def test_a_census_less_some_rows_is_the_census_of_the_others(odd):
+    pool, leaves = draws.Pool(splits.row_digest("any"), F.col("rating") > 1), "epoch_s % 3 = 0"
+    _, whole = draws.take_censuses(odd.train, draws.Pool(splits.row_digest("other")), pool)
+    reduced, others = whole.without(odd.train.where(leaves)), odd.train.where(f"NOT {leaves}")
+    assert reduced.buckets == pool.count(others)
+    keys = reduced.keys.groupBy(*draws.KEYS).agg(F.sum("n").alias("n")).where("n > 0")
+    assert bag(keys) == bag(draws.key_counts(others.where("rating > 1")))
