@@ -26,7 +26,7 @@ FEATURE_COLUMNS = (
 # Primary genres with too few movies to be worth modelling.
 RARE_GENRES = ("(no genres listed)", "IMAX", "War")
 
-_MOVIE_FEATURES = {
+MOVIE_FEATURES = {
     "title": lambda: F.col("title"),
     "genres": lambda: F.col("genres"),
     "release_year": titles.release_year,
@@ -57,9 +57,9 @@ def add_features(
     return featured.select(*ratings.columns, *missing)
 
 
-def movie_features(movies: DataFrame, names: Collection[str] = tuple(_MOVIE_FEATURES)) -> DataFrame:
+def movie_features(movies: DataFrame, names: Collection[str] = tuple(MOVIE_FEATURES)) -> DataFrame:
     """``item_id`` and the named features, so that titles are parsed per movie, not per rating."""
-    return movies.select("item_id", *(_MOVIE_FEATURES[name]().alias(name) for name in names))
+    return movies.select("item_id", *(MOVIE_FEATURES[name]().alias(name) for name in names))
 
 
 def catalogue_lookups(
@@ -69,7 +69,7 @@ def catalogue_lookups(
     wanted = set(names) - set(rows.columns)
     if "age_years" in wanted and "release_year" not in rows.columns:
         wanted.add("release_year")
-    from_movies = [name for name in _MOVIE_FEATURES if name in wanted]
+    from_movies = [name for name in MOVIE_FEATURES if name in wanted]
     if not from_movies:
         return []
     if movies is None:

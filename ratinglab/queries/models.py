@@ -9,6 +9,7 @@ from ratinglab.models.bias import fit_bias_model
 from ratinglab.models.effects import RATING_YEAR_EFFECTS
 from ratinglab.models.regression import fit_feature_regression
 from ratinglab.plans import training
+from ratinglab.plans.promotion import ModelRegistry
 from ratinglab.queries import sql
 from ratinglab.sources.scratch import scratch_folder
 from ratinglab.sources.tables import RATING_COLUMNS, Tables, write_table
@@ -102,6 +103,52 @@ REFRESH_MODEL_SQL = f"""
 """
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the bias model for each logged month, and serve it only if it beats the last one.
+
+    ``output`` is the folder of a ``ModelRegistry``. Months that it has decided are not done again.
+    """
+    tables = Tables(spark, data_dir)
+    registry = ModelRegistry(spark, output or scratch_folder(spark))
+    return registry.retrain(tables.train, tables.events, tables.movies)
+
+
+_VERSION_ERRORS = sql.scored(
+    "(SELECT logged.*, version FROM logged JOIN months ON month_no >= version)",
+    "(SELECT everything.*, version FROM everything JOIN months ON month_no < version)",
+    variant="version",
+)
+RETRAIN_AND_PROMOTE_SQL = f"""
+    WITH RECURSIVE dated AS MATERIALIZED (
+        SELECT *, date_trunc('month', make_timestamp(epoch_us(logged_at)))::DATE AS log_month
+        FROM {sql.with_movies(sql.EVENTS)} WHERE EXISTS {sql.VALID_RATINGS}),
+    months AS MATERIALIZED (
+        SELECT log_month, (row_number() OVER (ORDER BY log_month) - 1)::INTEGER AS version
+        FROM dated GROUP BY log_month),
+    logged AS MATERIALIZED (
+        SELECT {sql.RATING_FIELDS}, genres, rating_year, version AS month_no
+        FROM dated JOIN months USING (log_month)),
+    everything AS (
+        FROM logged UNION ALL SELECT {sql.RATING_FIELDS}, genres, rating_year, -1 FROM {sql.TRAIN}),
+    errors AS MATERIALIZED (
+        SELECT version, month_no, count(*) AS n_test, {sql.rmse("served")} AS rmse
+        FROM {_VERSION_ERRORS} GROUP BY ALL),
+    decisions (version, n_test, rmse, serving_version, serving_rmse, promoted) AS (
+        SELECT 0, 0::BIGINT, 0::DOUBLE, 0, 0::DOUBLE, true
+        UNION ALL
+        SELECT own.version, own.n_test, own.rmse, bar.version, bar.rmse,
+               round(own.rmse, 9) < round(bar.rmse, 9)
+        FROM decisions previous
+        JOIN errors own ON own.version = previous.version + 1 AND own.month_no = own.version
+        JOIN errors bar ON bar.month_no = own.version
+            AND bar.version = if(previous.promoted, previous.version, previous.serving_version))
+    SELECT log_month, version,
+           (SELECT count(*) FROM everything WHERE month_no < version) AS n_train,
+           n_test, rmse, serving_version, serving_rmse, promoted
+    FROM decisions JOIN months USING (version) WHERE version > 0
+"""
+
+
 def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating with the four effects that make up its prediction."""
     tables = Tables(spark, data_dir)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglab.operators import features, quality
+from ratinglab.operators import drift, features, quality
 from ratinglab.operators.relational import distinct_rows
 from ratinglab.plans import report
 from ratinglab.queries import movies, sql, users
-from ratinglab.sources.scratch import scratch_folder
-from ratinglab.sources.tables import Tables
+from ratinglab.sources.scratch import scratch_folder, scratch_scope
+from ratinglab.sources.tables import Tables, write_table
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,42 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def rating_drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per month of live ratings, how far each model input has shifted and how much of it is new."""
+    tables, folder = Tables(spark, data_dir), output or scratch_folder(spark)
+    with scratch_scope(spark):
+        shifts = drift.monthly_drift(tables.train, tables.events, tables.movies)
+        return write_table(shifts, folder, "rating_drift")
+
+
+def _model_inputs(rows: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT epoch_s, '{name}' AS feature, {name}::VARCHAR AS value FROM {rows}"
+        for name in ("rating", "user_id", "item_id", "genres", "release_year")
+    )
+
+
+RATING_DRIFT_REPORT_SQL = f"""
+    WITH known AS (
+        SELECT feature, value, count(*) / (SELECT count(*) FROM {sql.VALID_RATINGS}) AS p
+        FROM ({_model_inputs(sql.TRAIN)}) GROUP BY feature, value),
+    live AS (
+        SELECT date_trunc('month', {sql.UTC_TIME})::DATE AS rating_month, feature, value,
+               count(*) AS n
+        FROM ({_model_inputs(sql.with_movies(sql.EVENTS))}) GROUP BY ALL),
+    sizes AS (SELECT rating_month, feature, sum(n)::BIGINT AS n_events FROM live GROUP BY ALL),
+    both_sides AS (
+        SELECT rating_month, feature, value, sum(p) AS p, sum(n) AS n FROM (
+            SELECT rating_month, feature, value, p, 0 AS n FROM known JOIN sizes USING (feature)
+            UNION ALL SELECT rating_month, feature, value, 0, n FROM live)
+        GROUP BY ALL)
+    SELECT rating_month, feature, n_events,
+           CASE WHEN sum(p) > 0 THEN sum(abs(p - n / n_events)) / 2 END AS distance,
+           count(*) FILTER (p = 0) AS n_new_values, sum(if(p = 0, n, 0))::BIGINT AS n_new_events
+    FROM both_sides JOIN sizes USING (rating_month, feature) GROUP BY ALL
+"""
+
+
 def publish_exploration_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
