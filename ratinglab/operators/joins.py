@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ratinglab.session import shuffle_partitions
 from ratinglab.sources.scratch import materialize
@@ -61,8 +61,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     identity = plan.semanticHash(), estimate
     measured = _measured_bytes.get(identity)
     if measured is None:
-        row_bytes = " + ".join(["16L", *map(_field_bytes_sql, table.schema)])
-        measured = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        measured = table.selectExpr(f"coalesce(sum({_row_bytes_sql(table.schema)}), 0)").first()[0]
         if len(_measured_bytes) >= _MAX_REMEMBERED_TABLES:
             _measured_bytes.clear()
         _measured_bytes[identity] = measured
@@ -265,9 +264,22 @@ def _key_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _field_bytes_sql(field: StructField) -> str:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+def _row_bytes_sql(fields: StructType, path: str = "") -> str:
+    quoted = (name.replace("`", "``") for name in fields.names)
+    sizes = (_bytes_sql(f"{path}`{name}`", field.dataType) for name, field in zip(quoted, fields))
+    return " + ".join(["16L", *sizes])
+
+
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """What a value takes in memory, with everything that is nested in it."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes_sql(kind, f"{value}.")
+    if isinstance(kind, ArrayType):
+        each = _bytes_sql("element", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
+    if isinstance(kind, MapType):
+        keys = _bytes_sql(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes_sql(f'map_values({value})', ArrayType(kind.valueType))}"
     return "8"

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Python is sent ten thousand rows at a time, which suits numbers but not documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

@@ -67,6 +67,17 @@ def test_repeated_lookup_equals_a_join_and_frees_its_cache(spark, join_strategy)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached_before
 
 
+@pytest.mark.parametrize(
+    "nested",
+    ["struct(id, TEXT)", "array(array(TEXT))", "array(named_struct('a`b', TEXT))", "map(id, TEXT)"],
+)
+def test_text_inside_nested_values_is_measured(spark, nested):
+    rows = materialize(spark.range(100_000)).where("id < 500")
+    short, long = (rows.selectExpr(nested.replace("TEXT", f"repeat(id, {n})")) for n in (1, 200))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert joins.fits_broadcast(short) and not joins.fits_broadcast(long)
+
+
 def test_a_table_is_measured_before_it_is_broadcast(spark):
     narrow = materialize(spark.range(100_000)).where("id < 1000")
     wide = narrow.selectExpr("id", "repeat('x', 500) AS text")
