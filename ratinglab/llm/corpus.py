@@ -31,6 +31,11 @@ class Corpus:
         """The test items that must stay out of training: ``item_id`` and ``text``."""
         return self._read("benchmark")
 
+    @property
+    def pages(self) -> DataFrame:
+        """Raw web pages: ``page_id``, ``url`` and ``html``."""
+        return self._read("pages")
+
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 

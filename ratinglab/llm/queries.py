@@ -1,7 +1,8 @@
 """Reports on a stored corpus, one row per document.
 
-Each function takes a session and the folder of the corpus's tables. Where plain SQL can say what a
-report holds, the constant below it says so in DuckDB's dialect, and the tests compare the two.
+Each function takes a session and the folder of the corpus's tables, or the two versions of a corpus
+that it compares. Where plain SQL can say what a report holds, the constant below it says so in
+DuckDB's dialect, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from ratinglab.llm.corpus import Corpus, in_fold
 from ratinglab.llm.decontamination import Decontaminator
 from ratinglab.llm.expressions import text_or_empty
+from ratinglab.llm.fill_in_middle import FillInMiddle
 from ratinglab.llm.identifiers import FORMS
 from ratinglab.llm.language_model import BloomLanguageModel
+from ratinglab.llm.main_text import MainTextModel, laid_out_pages
+from ratinglab.llm.manifest import Manifest
 from ratinglab.llm.near_duplicates import near_duplicate_groups
 from ratinglab.llm.personal_data import find_personal_data
 from ratinglab.llm.quality import QualityModel
@@ -163,6 +167,62 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of its undoing."""
+    infilling = FillInMiddle()
+    return infilling.restore(infilling.transform(_texts(spark, data_dir))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+        [('0x' || sha256('42:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, len(units) AS n, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50
+            THEN 'plain' WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM split
+), parts AS (
+    SELECT *, concat(array_to_string(units[1:cuts[1]], '')) AS head,
+        concat(array_to_string(units[cuts[1] + 1:cuts[2]], '')) AS middle,
+        concat(array_to_string(units[cuts[2] + 1:n], '')) AS tail
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page, by a model that has learned from the pages' own prose."""
+    pages = Corpus(spark, data_dir).pages
+    extracted = MainTextModel.fit(laid_out_pages(pages)).extract(pages)
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's digests in the manifest of ``docs``, and whether ``copy`` has it intact."""
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    verdicts = Manifest.build(docs).verify(copy)
+    return verdicts.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).documents.select("doc_id", "text")
 
