@@ -1,9 +1,11 @@
 """Column expressions that several corpus operators share. All of them run in the JVM."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def text_or_empty() -> Column:
@@ -35,6 +37,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of constants, which the JVM reads from a single literal."""
+    names = StructType.fromDDL(schema).names
+    listed = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(listed, f"array<struct<{schema}>>")))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

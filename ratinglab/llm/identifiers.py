@@ -60,7 +60,7 @@ FORMS = (
 
 
 def may_hold_identifier(text: Column) -> Column:
-    """Whether a text has a digit or an at sign. No other text need be searched."""
+    """Whether a text has a digit or an at sign, as every identifier of a known form does."""
     return text.rlike("[0-9@]")
 
 

@@ -5,44 +5,45 @@ Identifiers of a known form are the seeds. The words around them become lexical
 and Gravano, 2000; Pantel and Pennacchiotti, 2006): a pattern is as good as the instances that it
 extracts, and an instance as good as its best pattern. Confident patterns go on to find identifiers
 that no form describes, such as a phone number without a country code.
+
+Each pattern is scored twice: on all tokens in its slot, and on the codes among them. So ``call _``
+can be trusted with numbers although it is mostly followed by "me".
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import as_rows
-from ratinglab.llm.expressions import let, row_key, spare_name, text_or_empty
-from ratinglab.llm.identifiers import formal_kind, formal_spans, may_hold_identifier
-from ratinglab.llm.spans import SPANS_TYPE, by_start, masked, matches
+from ratinglab.llm.expressions import constant_rows, row_key, spare_name, text_or_empty
+from ratinglab.llm.identifiers import formal_spans
+from ratinglab.llm.mentions import code_mentions, listed_mentions, own_pattern, plain_mentions
+from ratinglab.llm.spans import SPANS_TYPE, by_start, masked
 from ratinglab.operators.joins import HotKeys, lookup
-from ratinglab.sources.scratch import discard, materialize, materialize_scoped
+from ratinglab.operators.relational import append_rows
+from ratinglab.sources.scratch import materialize, materialize_scoped
 
 # What is found by its context alone is marked as such, as in likely_phone.
 DISCOVERED_PREFIX = "likely_"
 
 # Patterns that are trusted from the start, for kinds that have no form to give them seeds.
+# The slot _ takes any token, and # only a code: one with a digit or an at sign.
 SEED_PATTERNS = {
-    "credential": ("password _", "password = _", "token = _", "secret = _", "api key _"),
-    "national_id": ("ssn _", "security number _", "passport number _", "passport no _"),
-    "account": ("iban _", "account number _", "account no _"),
+    "credential": (
+        *("password = _", "password : _", "password #", "password is #"),
+        *("api key = _", "api key : _", "api key #"),
+        *("token = _", "token : #", "secret = _", "secret : #"),
+    ),
+    "national_id": ("ssn #", "security number #", "passport number #", "passport no #"),
+    "account": ("iban #", "account number #", "account no #"),
 }
 
-# A word that mixes letters with digits or an at sign, or else a number written in groups.
-_CANDIDATE = (
-    r"(?<![\p{L}\p{N}._%+@-])(?:"
-    r"(?=[A-Za-z._%+-]*+[0-9@])(?=[0-9._%+-]*+[A-Za-z@])[A-Za-z0-9]++(?:[._%+@-]++[A-Za-z0-9]++)*+"
-    r"|[+(]?[0-9](?:[ ().-]{0,2}[0-9])*+)"
-)
-_CONTEXT_TOKEN = r"[\p{L}\p{M}]++|="
-_MIN_CANDIDATE_CHARS = 6
-
 # Every pattern is charged with this many unexplained instances, so that a few cannot establish it.
 _DOUBT = 2
 # What is left of a pattern's confidence in an instance, which damps drift from round to round.
 _INHERITED = 0.95
+_PATTERN_KEYS = ("pattern", "codes_only")
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,7 @@ class Bootstrap:
     """What the bootstrapping starts from, and how far it goes.
 
     ``seeds`` may list known identifiers as ``value`` and ``kind``, beside those of a known form.
+    They are found whatever their length and shape, and may have several words.
     """
 
     seeds: DataFrame | None = None
@@ -57,46 +59,58 @@ class Bootstrap:
     rounds: int = 3
     min_confidence: float = 0.7
 
-    def learn_patterns(self, found: DataFrame) -> DataFrame:
-        """Each trusted ``pattern`` of some mentions, with its ``confidence`` and ``kind``.
+    def learn_patterns(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The trusted patterns of some documents, and all the mentions that those can extract.
 
-        A pattern's confidence is the mean, over its distinct instances, of their confidence of
-        being of its kind. So a line that a third of the corpus repeats has one vote. Ties between
-        kinds go to the later name.
+        Each ``pattern`` has a ``kind``, a ``confidence``, and may be for ``codes_only``. The
+        confidence is the mean, over its distinct instances, of their confidence of being of its
+        kind. So a line that a third of the corpus repeats has one vote. Ties between kinds go to
+        the later name. A plain word that is not listed vouches for nothing, since being someone's
+        password says nothing about its other uses.
+
+        The graph of all tokens would be many times larger than the texts. Plain words can only
+        lower a confidence, so they are fetched just for the patterns that are confident without.
         """
-        edges = materialize(
-            found.select("value", "kind", F.explode("patterns").alias("pattern")).distinct()
-        )
-        hot_keys = HotKeys(edges)
-        unknown = edges.where(F.isnull("kind")).drop("kind")
-        given = trusted = materialize(self._given_patterns(found))
+        given = trusted = materialize(self._given_patterns(docs.sparkSession))
+        searched = given.where("NOT codes_only").select("pattern")
+        starts = [code_mentions(docs), plain_mentions(docs, searched)]
+        if self.seeds is not None:
+            starts.append(listed_mentions(docs, self.seeds.select("value", "kind").dropna()))
+        found = materialize(append_rows(*starts))
+        graph = _Graph(found)
         for _ in range(self.rounds):
-            extracted = lookup(unknown, trusted, "pattern", "inner", hot_keys=hot_keys)
-            guesses = _most_confident(extracted, "value").toDF("value", "trust", "guess")
-            votes = lookup(edges, materialize(guesses), "value", hot_keys=hot_keys).select(
-                "pattern",
-                F.coalesce("kind", "guess").alias("kind"),
-                F.when(F.isnull("kind"), _INHERITED * F.col("trust")).otherwise(1.0).alias("vote"),
-            )
-            learned = _scored(votes).where(F.col("confidence") >= self.min_confidence)
-            trusted = materialize(_most_confident(learned.union(given), "pattern"))
-        discard(edges)
-        return trusted
-
-    def _given_patterns(self, found: DataFrame) -> DataFrame:
-        seeds = found.limit(0) if self.seeds is None else self.seeds
-        given = seeds.select(_quoted("value").alias("pattern"), "kind").dropna()
-        listed = self.seed_patterns.items()
-        if rows := [{"pattern": one, "kind": kind} for kind, some in listed for one in some]:
-            given = given.union(found.sparkSession.range(0, 1, 1, 1).select(as_rows(*rows)))
-        return given.select("pattern", F.lit(1.0).alias("confidence"), "kind")
+            guesses = graph.guesses(trusted)
+            learned = graph.confident_patterns(guesses, self.min_confidence)
+            new = materialize(learned.where("NOT codes_only").select("pattern").subtract(searched))
+            if not new.isEmpty():
+                searched = searched.union(new)
+                found = found.union(materialize(plain_mentions(docs, new)))
+                graph = _Graph(found)
+                learned = graph.confident_patterns(guesses, self.min_confidence)
+            before = trusted
+            trusted = materialize(_most_confident(append_rows(learned, given), *_PATTERN_KEYS))
+            if trusted.subtract(before).isEmpty():
+                break
+        return trusted, found
+
+    def _given_patterns(self, spark: SparkSession) -> DataFrame:
+        listed = [(one, kind) for kind, some in self.seed_patterns.items() for one in some]
+        rows = [(one.replace("#", "_"), "#" in one, 1.0, kind) for one, kind in listed]
+        schema = "pattern string, codes_only boolean, confidence double, kind string"
+        given = constant_rows(spark, rows, schema)
+        if self.seeds is None:
+            return given
+        values = self.seeds.select(own_pattern("value"), F.lit(False), F.lit(1.0), "kind")
+        return given.union(values).dropna()
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Add ``formal_spans``, which were found by their form, and ``spans``, which holds all.
 
-    Both are lists of ``kind``, ``start`` and ``end``, ordered by start. Patterns are learned from
-    all of ``docs``. A null or empty text has no spans, and repeats of a row get the same ones.
+    Both are lists of ``kind``, ``start`` and ``end``, ordered by start, with formal ones first in a
+    tie. Patterns are learned from all of ``docs``, and texts of any length are searched whole. A
+    null or empty text has no spans, repeats of a row get the same ones, ids may be null or shared,
+    and an empty table stays empty. Other columns stay, unless named like a result.
     """
     return _with_spans(docs, bootstrap, "formal_spans", "spans")
 
@@ -104,7 +118,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The same rows and columns, with each span in ``text`` replaced by its kind in brackets.
 
-    If there is a column ``n_chars``, it is set to the length of each text that changes.
+    The spans are those of ``find_personal_data``, and a null text stays null. If there is a column
+    ``n_chars``, it is set to the length of each text that changes.
     """
     spans = spare_name(docs, "spans")
     marked = _with_spans(docs, bootstrap, spans, spans)
@@ -115,83 +130,59 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     return redacted.drop(spans)
 
 
-def mentions(docs: DataFrame) -> DataFrame:
-    """Each string that might be an identifier, with the ``patterns`` that would extract it.
-
-    The other columns are the document's ``row_key``, the string's ``value``, ``start`` and ``end``,
-    and its ``kind`` if its form tells that.
-    """
-    found = docs.where(may_hold_identifier(F.col("text"))).select(
-        row_key().alias("row_key"), matches(F.col("text"), _CANDIDATE).alias("found")
-    )
-    return (
-        found.select("row_key", F.inline_outer("found"))
-        .where(F.length("value") >= _MIN_CANDIDATE_CHARS)
-        .withColumns({"kind": formal_kind(F.col("value")), "patterns": _patterns()})
-        .drop("before", "after")
-    )
+class _Graph:
+    """The stored edges between the distinct values of some mentions and their patterns."""
+
+    def __init__(self, found: DataFrame):
+        edges = found.select("value", "is_code", "kind", F.explode("patterns").alias("pattern"))
+        self._edges = materialize(edges.distinct())
+        self._hot_keys = HotKeys(self._edges)
+
+    def guesses(self, trusted: DataFrame) -> DataFrame:
+        """Each code or listed ``value`` of no known form, with its best ``guess`` and ``trust``."""
+        may_vouch = F.col("is_code") | F.col("pattern").startswith('"')
+        extracted = _extracted(self._edges.where(may_vouch), trusted, self._hot_keys)
+        return materialize(_most_confident(extracted, "value").toDF("value", "trust", "guess"))
+
+    def confident_patterns(self, guesses: DataFrame, min_confidence: float) -> DataFrame:
+        """Patterns with their ``confidence`` in the ``kind`` that their instances support most."""
+        slots = F.array_distinct(F.array(F.lit(False), "is_code"))
+        votes = lookup(self._edges, guesses, "value", hot_keys=self._hot_keys).select(
+            "pattern",
+            F.explode(slots).alias("codes_only"),
+            F.coalesce("kind", "guess").alias("kind"),
+            F.when(F.isnull("kind"), _INHERITED * F.col("trust")).otherwise(1.0).alias("vote"),
+        )
+        by_kind = votes.groupBy(*_PATTERN_KEYS, "kind").agg(
+            F.round(F.sum("vote"), 9).alias("support"), F.count("*").alias("n")
+        )
+        scored = by_kind.groupBy(*_PATTERN_KEYS).agg(
+            (F.max("support") / (F.sum("n") + _DOUBT)).alias("confidence"),
+            F.max(F.struct("support", "kind"))["kind"].alias("kind"),
+        )
+        return materialize(scored.where(F.col("confidence") >= min_confidence))
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap, formal: str, every: str) -> DataFrame:
-    """Add both lists of spans under the given names. Only texts that can have any are shuffled."""
+    """Add both lists of spans under the given names."""
     key, extra = spare_name(docs, "key"), spare_name(docs, "extra")
 
     def discover() -> DataFrame:
-        found = materialize(mentions(docs))
-        return _discovered_spans(found, bootstrap.learn_patterns(found)).toDF(key, extra)
+        return _discovered_spans(*bootstrap.learn_patterns(docs)).toDF(key, extra)
 
     discovered = materialize_scoped(docs.sparkSession, discover)
-    is_searched, none = may_hold_identifier(text_or_empty()), F.array().cast(SPANS_TYPE)
-    searched = (
-        docs.where(is_searched)
-        .withColumn(key, row_key())
-        .join(discovered.hint("shuffle_hash"), key, "left")
-        .withColumn(formal, formal_spans(F.col("text")))
-        .withColumn(every, by_start(F.concat(formal, F.coalesce(extra, none))))
-        .drop(key, extra)
-    )
-    return searched.unionByName(docs.where(~is_searched).withColumns({formal: none, every: none}))
-
-
-def _patterns() -> Column:
-    """A mention's patterns: the one or two words before it, the two after it, and one of each.
-
-    The value itself, in quotes, is a pattern too, which lets a listed seed find its own mentions.
-    """
-
-    def around(words: Column) -> Column:
-        before, after, slot = words["before"], words["after"], F.lit("_")
-        last, first = F.get(before, 0), F.get(after, 0)
-        phrases = F.array(
-            F.array(last, slot),
-            F.array(F.get(before, 1), last, slot),
-            F.array(last, slot, first),
-            F.array(slot, first, F.get(after, 1)),
-        )
-        complete = F.filter(phrases, lambda phrase: F.forall(phrase, F.isnotnull))
-        return F.transform(complete, lambda phrase: F.array_join(phrase, " "))
-
-    before, after = (
-        F.regexp_extract_all(F.lower(side), F.lit(_CONTEXT_TOKEN), 0)
-        for side in ("before", "after")
-    )
-    contexts = let(F.struct(F.reverse(before).alias("before"), after.alias("after")), around)
-    return F.array_append(contexts, _quoted("value"))
-
-
-def _quoted(value: str) -> Column:
-    return F.concat(F.lit('"'), value, F.lit('"'))
+    keyed = docs.withColumn(key, row_key())
+    formed = keyed.withColumn(formal, formal_spans(text_or_empty()))
+    joined = lookup(formed, discovered, key, hot_keys=HotKeys(keyed))
+    added = F.coalesce(extra, F.array().cast(SPANS_TYPE))
+    return joined.withColumn(every, by_start(F.concat(formal, added))).drop(key, extra)
 
 
-def _scored(votes: DataFrame) -> DataFrame:
-    """Each pattern's ``confidence`` in the ``kind`` that its instances support most."""
-    by_kind = votes.groupBy("pattern", "kind").agg(
-        F.sum("vote").alias("support"), F.count("*").alias("n")
-    )
-    return by_kind.groupBy("pattern").agg(
-        (F.max("support") / (F.sum("n") + _DOUBT)).alias("confidence"),
-        F.max(F.struct("support", "kind"))["kind"].alias("kind"),
-    )
+def _extracted(uses: DataFrame, trusted: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """The uses of a ``pattern`` on something of no known form, where it is trusted with that."""
+    unknown = uses.where(F.isnull("kind")).drop("kind")
+    matched = lookup(unknown, trusted, "pattern", "inner", hot_keys=hot_keys)
+    return matched.where("is_code OR NOT codes_only")
 
 
 def _most_confident(rows: DataFrame, *keys: str) -> DataFrame:
@@ -199,12 +190,9 @@ def _most_confident(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
-def _discovered_spans(found: DataFrame, patterns: DataFrame) -> DataFrame:
+def _discovered_spans(trusted: DataFrame, found: DataFrame) -> DataFrame:
     """Per document that has any, the spans of no known form that a trusted pattern extracts."""
-    unknown = found.where(F.isnull("kind")).select(
-        "row_key", "start", "end", F.explode("patterns").alias("pattern")
-    )
-    extracted = lookup(unknown, patterns, "pattern", "inner", hot_keys=HotKeys(unknown))
-    spans = _most_confident(extracted, "row_key", "start", "end")
-    kind = F.concat(F.lit(DISCOVERED_PREFIX), "kind").alias("kind")
-    return spans.groupBy("row_key").agg(F.collect_list(F.struct(kind, "start", "end")))
+    uses = found.withColumn("pattern", F.explode("patterns")).drop("patterns", "value")
+    spans = _most_confident(_extracted(uses, trusted, HotKeys(uses)), "row_key", "start", "end")
+    span = F.struct(F.concat(F.lit(DISCOVERED_PREFIX), "kind").alias("kind"), "start", "end")
+    return spans.groupBy("row_key").agg(F.sort_array(F.collect_list(span)))

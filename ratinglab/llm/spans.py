@@ -13,15 +13,13 @@ from ratinglab.llm.expressions import let, running
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
-_CONTEXT_CHARS = 64
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty text.
 
-    Each has its ``value``, ``start`` and ``end``, and a little of the text ``before`` and ``after``
-    it, as far as the neighbouring matches.
+    Each has its ``value``, ``start`` and ``end``.
     """
 
     def located(parts: Column) -> Column:
@@ -33,8 +31,6 @@ def matches(text: Column, pattern: str) -> Column:
                 values[i].alias("value"),
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             ),
         )
 

@@ -5,7 +5,9 @@ All addresses, numbers and passwords in this file are made up for the tests.
 
 import random
 import re
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.llm.identifiers import formal_spans
@@ -93,6 +95,77 @@ def test_given_seeds_and_patterns_start_kinds_of_their_own(spark):
     assert discovered(docs_of(spark, enumerate(texts)), bootstrap) == expected
 
 
+def test_a_trusted_cue_takes_the_whole_token_and_seeds_are_found_in_any_shape(spark):
+    secrets = "ab123 x correcthorse S3c!ret#99 Tr0ub4dor&3xyz c2Vj/cmV0+a=Q== $#!".split()
+    marked = [f"password = «{secret}» then" for secret in secrets] + [
+        '{"user":"bob","api_key":"«abc/def»","n":1}',
+        "https://example.org/?a=1&db_password=«sesame»&b=2",
+        f"Secret{' ' * 300}=\n«0pen».",
+        "SSN: «123-45-6789». Reset the password if you forget it; the secret: nobody knows.",
+        "Ask «AB123» (not AB1234), see /home/«annexample»/notes or «Ann  Example»'s desk.",
+        "请联系«张三丰»先生",
+    ]
+    listed = [(value, "person") for value in ("AB123", "annexample", "Ann Example", "张三丰")]
+    bootstrap = Bootstrap(small_table(spark, listed, "value string, kind string"), rounds=1)
+    docs = docs_of(spark, enumerate(re.sub("[«»]", "", text) for text in marked))
+    redacted = [row.text for row in sorted(redact_personal_data(docs, bootstrap).collect())]
+    found = [re.sub(r"\[LIKELY_\w+]", "«»", text) for text in redacted]
+    assert found == [re.sub("«.*?»", "«»", text) for text in marked]
+
+
+def test_plain_words_are_found_by_any_of_very_many_patterns(spark):
+    cues = [f"cue{letter}{other}" for letter in "abcdefghijkl" for other in "abcdefghijkl"]
+    bootstrap = Bootstrap(seed_patterns={"name": tuple(f"{cue} _" for cue in cues)}, rounds=0)
+    docs = docs_of(spark, enumerate([f"{cues[-1].upper()} Ann left", "cuezz Bob left", None]))
+    assert discovered(docs, bootstrap) == {"Ann": "name"}
+
+
+def test_pattern_scores_equal_those_of_the_whole_graph_of_all_tokens(spark):
+    chance = random.Random(9)
+    fillers = {
+        "mail": [f"n{number}@example.org" for number in range(30)] + ["k1", "k2", "nobody"],
+        "ping": [f"10.0.0.{number}" for number in range(20)] + ["k3", *"abcdefghijklm"],
+        "see": ["10.0.0.1", "k1", "k4", "below"],
+    }
+    texts = [
+        [chance.choice(["do", "now"]), cue, filler, *chance.choices(["it", "so"], k=2)]
+        for cue, some in fillers.items()
+        for filler in some * 2
+    ]
+    instances = defaultdict(set)
+    for tokens in texts:
+        for at, token in enumerate(tokens):
+            sides = " ".join(tokens[:at]), " ".join(tokens[at + 1 :])
+            before, after = (re.findall(r"\w+", side) for side in sides)
+            for left, right in [(1, 0), (2, 0), (1, 1), (0, 2)]:
+                if len(before) >= left and len(after) >= right:
+                    pattern = " ".join([*before[len(before) - left :], "_", *after[:right]])
+                    for codes_only in {False, not token.isalpha()}:
+                        instances[pattern, codes_only].add(token)
+
+    def vote(token, trusted):
+        if spans := plain_spans(token):
+            return 1.0, spans[0][0]
+        offers = [best for key, best in trusted.items() if token in instances[key]]
+        trust, kind = max(offers, default=(0.0, ""))
+        return 0.95 * trust * (not token.isalpha()), kind
+
+    trusted = {}
+    for _ in range(2):
+        scored = {}
+        for key, tokens in instances.items():
+            votes = [vote(token, trusted) for token in tokens]
+            supports = ((sum(v for v, own in votes if own == kind), kind) for _, kind in votes)
+            scored[key] = max((support / (len(tokens) + 2), kind) for support, kind in supports)
+        trusted = {key: best for key, best in scored.items() if best[0] >= 0.71}
+
+    docs = docs_of(spark, enumerate(map(" ".join, texts)))
+    learned, _ = Bootstrap(None, {}, rounds=2, min_confidence=0.71).learn_patterns(docs)
+    assert {row[:2]: (pytest.approx(row[2]), row[3]) for row in learned.collect()} == trusted
+    assert {("mail _", False), ("ping _", True)} <= set(trusted)
+    assert ("ping _", False) not in trusted
+
+
 def test_redaction_merges_overlaps_and_leaves_all_else_alone(spark):
     private = (1, "\ufeff😀 mail ann@example.org,\ufeff +4111 1111 1111 116 or 10.0.0.1")
     docs = docs_of(spark, [*odd_rows(), private, private]).withColumn("n_chars", F.length("text"))
