@@ -1,19 +1,16 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-MinHash measures Jaccard similarity, which is tiny between a short item and a long document that
-contains it. So, as in LSH Ensemble (Zhu et al., VLDB 2016), items are partitioned by size, and each
-partition turns the containment threshold into a Jaccard threshold of its own. Documents are
-sketched in overlapping windows of twice the partition's longest item, which keeps that threshold
-high however long they are. Candidates are verified on the shingles of the whole document.
-
-The index is broadcast, so documents are searched where they lie, without a shuffle.
+Candidates come from a MinHash index of the items (``containment``) and are verified on the shingles
+of the whole document. The index is broadcast, so documents are searched where they lie.
 """
 
 import math
+import pickle
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import list_array, map_texts, slices
+from ratinglab.llm.containment import build_index, candidates
 from ratinglab.llm.expressions import row_key, spare_name
-from ratinglab.llm.hashing import Ragged, min_hashes, places, shingle_hashes, word_hashes, word_rule
+from ratinglab.llm.hashing import Ragged, shingle_hashes, word_hashes, word_rule
+from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.operators.relational import append_rows
 from ratinglab.sources.scratch import materialize
 
@@ -33,11 +32,13 @@ THRESHOLD = 0.8
 MISS_PROBABILITY = 1e-6
 MAX_INDEX_BYTES = 64 * 2**20
 
+# Scripts that are written without spaces.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _PLAIN_WORDS = word_rule(string.whitespace + string.punctuation, fold_case=True)
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 _INDEX_BYTES_PER_ITEM = 1024
-_INDEX_BYTES_PER_CHARACTER = 4
-_SEEN_BITS = 22
+_INDEX_BYTES_PER_CHARACTER = 8
 _MATCHES_TYPE = "array<struct<item_id: bigint, containment: double>>"
 
 
@@ -46,12 +47,12 @@ class Decontaminator:
     """Searches documents for the ``items`` (``item_id``, ``text``) of a benchmark.
 
     An item's containment in a document is the share of its distinct shingles that the document
-    has. Shingles are runs of ``shingle_words`` words, ignoring case and punctuation. An item
+    has. Shingles are runs of ``shingle_words`` words, ignoring case and punctuation. A shorter item
+    is one shingle of its own width, and in unspaced scripts each character is a word. An item
     matches at ``threshold`` or above. No match is false, and one whose shingles stand together in a
     passage is lost with at most ``miss_probability``.
 
-    Null and wordless texts match nothing. An item too short for a full shingle matches only
-    documents that consist of just its words. Repeated items count once. A benchmark whose index
+    Null and wordless texts match nothing, and repeated items count once. A benchmark whose index
     would exceed ``max_index_bytes`` is searched block by block, in one pass for each.
     """
 
@@ -66,128 +67,75 @@ class Decontaminator:
             raise ValueError("the threshold and the miss probability must lie between 0 and 1")
 
     def annotate(self, docs: DataFrame, name: str = "matches") -> DataFrame:
-        """Add ``matches``: the ``item_id`` and ``containment`` of each item found, by id."""
-        blocks = self._blocks()
-        if len(blocks) == 1:
-            return docs.withColumn(name, F.sort_array(_matches(docs, self._shared_index(*blocks))))
+        """Add ``matches``: the ``item_id`` and ``containment`` of each item found, by id.
+
+        Texts of any length are searched whole. Repeated rows get the same matches, ids may be null
+        or shared, and an empty table stays empty. Other columns stay, unless named like the result.
+        """
+        indexes = map(docs.sparkSession.sparkContext.broadcast, self._indexes())
+        first_two = list(islice(indexes, 2))
+        if len(first_two) == 1:
+            return docs.withColumn(name, F.sort_array(self._matches(docs, *first_two)))
 
         key, found = spare_name(docs, "key"), []
-        for block in blocks:
-            index = self._shared_index(block)
-            matches = docs.select(row_key().alias(key), _matches(docs, index).alias(name))
+        for index in chain(first_two, indexes):
+            matches = docs.select(row_key().alias(key), self._matches(docs, index).alias(name))
             found.append(materialize(matches.where(F.size(name) > 0).distinct()))
             index.destroy()
         by_row = append_rows(*found).groupBy(key).agg(F.flatten(F.collect_list(name)).alias(name))
-        joined = docs.withColumn(key, row_key()).drop(name).join(by_row, key, "left")
+        keyed = docs.withColumn(key, row_key()).drop(name)
+        joined = lookup(keyed, materialize(by_row), key, hot_keys=HotKeys(keyed))
         return joined.withColumn(name, F.sort_array(F.coalesce(name, F.array()))).drop(key)
 
     def drop_contaminated(self, docs: DataFrame) -> DataFrame:
-        """The rows that contain no item, unchanged."""
+        """The rows in which ``annotate`` finds no item, with all their columns unchanged."""
         name = spare_name(docs, "matches")
         return self.annotate(docs, name).where(F.size(name) == 0).drop(name)
 
-    def _blocks(self) -> list[DataFrame]:
+    def _matches(self, docs: DataFrame, index: Broadcast) -> Column:
+        return map_texts(docs, partial(_search, index, self.threshold), _MATCHES_TYPE)
+
+    def _indexes(self) -> Iterator[list[tuple]]:
+        """One index for each block. Blocks are sized by an estimate, and halved if that was low."""
         items = self.items.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
         size = _INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_CHARACTER * F.length("text").cast("bigint")
         n_blocks = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / self.max_index_bytes)
         block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        return [items.where(block_of_item == number).distinct() for number in range(n_blocks)]
-
-    def _shared_index(self, block: DataFrame) -> Broadcast:
-        return block.sparkSession.sparkContext.broadcast(self._index(block.toArrow()))
-
-    def _index(self, items: pa.Table) -> dict:
-        """The items' ids and shingle sets, and the sketches of each partition by its size bound."""
-        parts = slices(items["text"].combine_chunks())
-        shingles = Ragged.joined([_shingles(part, self.shingle_words) for part in parts])
-        sets = shingles.distinct()
-        bounds = 2 ** np.ceil(np.log2(np.maximum(shingles.sizes, 1))).astype(np.int64)
-        partitions = {}
-        for bound in np.unique(bounds[sets.sizes > 0]):
-            is_member = (bounds == bound) & (sets.sizes > 0)
-            members = Ragged(sets.values[is_member[sets.owners]], sets.sizes[is_member])
-            keys = _keys(min_hashes(members, self._n_hashes(members.sizes.min(), bound))).ravel()
-            order = np.argsort(keys)
-            seen = np.zeros(2**_SEEN_BITS, bool)
-            seen[_seen_slots(keys)] = True
-            partitions[bound] = {
-                "n_hashes": len(keys) // len(members.sizes),
-                "keys": keys[order],
-                "items": np.flatnonzero(is_member).astype(np.int32)[order % len(members.sizes)],
-                "seen": seen,
-            }
-        return {
-            "ids": items["item_id"].combine_chunks(),
-            "sets": sets.runs(),
-            "partitions": partitions,
-            "threshold": self.threshold,
-            "shingle_words": self.shingle_words,
-        }
-
-    def _n_hashes(self, smallest_item: int, bound: int) -> int:
-        """Enough hash functions for an item to agree in one with a window that contains it."""
-        shared = self.threshold * smallest_item
-        jaccard = shared / (2 * bound + smallest_item - shared)
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-jaccard))
-
-
-def _shingles(texts: pa.Array, width: int) -> Ragged:
+        for number in range(n_blocks):
+            blocks = [items.where(block_of_item == number).distinct().toArrow()]
+            while blocks:
+                block = blocks.pop()
+                index = self._index(block)
+                if len(block) > 1 and len(pickle.dumps(index)) > self.max_index_bytes:
+                    blocks += [block[: len(block) // 2], block[len(block) // 2 :]]
+                else:
+                    yield index
+
+    def _index(self, items: pa.Table) -> list[tuple]:
+        """Each shingle width with the ids and the index of the items that are shingled at it."""
+        words = Ragged.joined([_words(part) for part in slices(items["text"].combine_chunks())])
+        widths, by_width = np.minimum(words.sizes, self.shingle_words), []
+        for width in np.unique(widths[widths > 0]).tolist():
+            is_member = widths == width
+            own = Ragged(words.values[is_member[words.owners]], words.sizes[is_member])
+            index = build_index(shingle_hashes(own, width), self.threshold, self.miss_probability)
+            by_width.append((width, items["item_id"].combine_chunks().filter(is_member), index))
+        return by_width
+
+
+def _words(texts: pa.Array) -> Ragged:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    return shingle_hashes(word_hashes(plain, _PLAIN_WORDS), width)
-
-
-def _keys(minima: np.ndarray) -> np.ndarray:
-    """Each MinHash value together with the number of its hash function."""
-    return np.arange(len(minima), dtype=np.uint64)[:, None] << np.uint64(32) | minima
-
-
-def _seen_slots(values: np.ndarray) -> np.ndarray:
-    """Places in a table of flags that spares nearly all values the search among the keys."""
-    return values >> 1 & 2**_SEEN_BITS - 1
-
-
-def _matches(docs: DataFrame, index: Broadcast) -> Column:
-    return map_texts(docs, partial(_search, index), _MATCHES_TYPE)
-
-
-def _search(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    index = shared.value
-    shingles = _shingles(texts, index["shingle_words"])
-    candidates = set()
-    for bound, partition in index["partitions"].items():
-        candidates.update(_candidates(shingles, bound, partition))
-
-    runs = shingles.runs()
-    sets = {document: set(runs[document].tolist()) for document, _ in candidates}
-    sizes, items, containments = np.zeros(len(texts), np.int64), [], []
-    for document, item in sorted(candidates):
-        wanted = index["sets"][item].tolist()
-        containment = len(sets[document].intersection(wanted)) / len(wanted)
-        if containment >= index["threshold"]:
-            sizes[document] += 1
-            items.append(item)
-            containments.append(containment)
-    columns = index["ids"].take(pa.array(items, pa.int32())), pa.array(containments, pa.float64())
-    return list_array(pa.StructArray.from_arrays(columns, ["item_id", "containment"]), sizes)
-
-
-def _candidates(shingles: Ragged, bound: int, partition: dict) -> Iterator[tuple[int, int]]:
-    """The documents and items of which a window and the item agree in some MinHash value.
-
-    A window is two neighbouring stretches of ``bound`` shingles, so every passage of up to that
-    length lies wholly in one, and each stretch is hashed only once.
-    """
-    n_stretches = -(-shingles.sizes // bound)
-    documents = np.repeat(np.arange(len(n_stretches)), n_stretches)
-    shingles_left = shingles.sizes[documents] - bound * places(n_stretches)
-    stretches = Ragged(shingles.values, np.minimum(shingles_left, bound))
-    minima = min_hashes(stretches, partition["n_hashes"])
-    following = np.arange(len(documents)) + (shingles_left > bound)
-    windows = np.minimum(minima, minima.take(following, axis=1))
-
-    is_seen = partition["seen"][_seen_slots(windows)]
-    keys, documents = _keys(windows)[is_seen], documents[np.nonzero(is_seen)[1]]
-    first = np.searchsorted(partition["keys"], keys, "left")
-    n_items = np.searchsorted(partition["keys"], keys, "right") - first
-    items = partition["items"][np.repeat(first, n_items) + places(n_items)]
-    return zip(np.repeat(documents, n_items).tolist(), items.tolist())
+    return word_hashes(pc.replace_substring_regex(plain, UNSPACED, r" \0 "), _PLAIN_WORDS)
+
+
+def _search(shared: Broadcast, threshold: float, texts: pa.Array) -> pa.Array:
+    words = _words(texts)
+    schema = pa.schema({"text": pa.int64(), "item_id": pa.int64(), "containment": pa.float64()})
+    found = [schema.empty_table()]
+    for width, ids, index in shared.value:
+        numbers, items, containments = candidates(index, shingle_hashes(words, width))
+        verified = pa.table([numbers, ids.take(items), containments], schema=schema)
+        found.append(verified.filter(containments >= threshold))
+    numbers, *columns = (one.combine_chunks() for one in pa.concat_tables(found).sort_by("text"))
+    matches = pa.StructArray.from_arrays(columns, schema.names[1:])
+    return list_array(matches, np.bincount(numbers.to_numpy(), minlength=len(texts)))

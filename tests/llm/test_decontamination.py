@@ -2,10 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import regex
 
+from ratinglab.llm import containment
 from ratinglab.llm.decontamination import Decontaminator
+from ratinglab.llm.hashing import shingle_hashes, word_hashes
 from ratinglab.sources.tables import small_table
 from tests.llm.support import (
     assert_passed_through,
@@ -23,8 +26,9 @@ def items_of(spark, rows):
     return small_table(spark, rows, "item_id bigint, text string")
 
 
-def plain_shingles(text):
-    return shingles_of(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), 5)
+def plain_words(text):
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
 
 
 @pytest.mark.parametrize(("threshold", "max_index_bytes"), [(0.8, 2**26), (0.5, 15_000)])
@@ -32,6 +36,7 @@ def test_matches_equal_brute_force(spark, threshold, max_index_bytes):
     chance = random.Random(3)
     passages = [prose(chance, size) for size in (5, 6, 9, 14, 20, 21, 36, 37, 59, 150, 700) * 2]
     items = [(number, " ".join(words)) for number, words in enumerate(passages)]
+    items += [(80 + size, " ".join(passages[8][:size])) for size in (1, 2, 3, 4)] + [(85, "句読点")]
     items += [items[3], (90, None), (91, " ?! "), (92, "two words"), (93, "la " * 40)]
     rows = odd_rows()
     for number in range(200):
@@ -40,15 +45,43 @@ def test_matches_equal_brute_force(spark, threshold, max_index_bytes):
         rows.append((number, " ".join([*before, "“" + ",\n".join(passage).upper() + "”", *after])))
 
     search = Decontaminator(items_of(spark, items), threshold, max_index_bytes=max_index_bytes)
-    found = search.annotate(docs_of(spark, rows)).collect()
-    sets = {item_id: shingles for item_id, text in items if (shingles := plain_shingles(text))}
+    annotated = search.annotate(with_clashing_columns(docs_of(spark, rows), "matches"))
+    assert_passed_through(annotated)
+    found = annotated.collect()
+    sets = {item_id: own for item_id, text in items if (own := shingles_of(plain_words(text), 5))}
     for row in found:
-        own = plain_shingles(row.text)
+        words = plain_words(row.text)
+        own = {shingle for width in range(1, 6) for shingle in shingles_of(words, width)}
         shares = [(item_id, len(own & wanted) / len(wanted)) for item_id, wanted in sets.items()]
         assert row.matches == [share for share in shares if share[1] >= threshold]
     assert len(found) == len(rows) and sum(bool(row.matches) for row in found) > 80
 
 
+def test_short_and_unspaced_items_are_found_at_the_end_of_long_documents(spark):
+    items = ["Who wrote Moby Dick?", "中国最长的河流是哪一条？", "ประเทศไทยมีกี่จังหวัด"]
+    book = " ".join(prose(random.Random(4), 200_000))
+    texts = [f"{book} who wrote Moby Dick", f"{book}请问{items[1]}答", f"ถาม{items[2]}ครับ"]
+    texts.append("who wrote")
+    search = Decontaminator(items_of(spark, enumerate(items)))
+    found = search.annotate(docs_of(spark, enumerate(texts))).select("doc_id", "matches.item_id")
+    assert dict(found.collect()) == {0: [0], 1: [1], 2: [2], 3: []}
+
+
+def test_a_stock_phrase_does_not_make_its_items_candidates(monkeypatch):
+    monkeypatch.setattr(containment, "_ENTRIES_AT_ONCE", 100)
+    chance, phrase = random.Random(5), "which of the following statements is true".split()
+    items = [phrase + prose(chance, chance.randint(4, 30)) for _ in range(2000)]
+    texts = [prose(chance, 100) + phrase + prose(chance, 100) for _ in range(100)]
+    texts += [prose(chance, 100) + item for item in items[:50]]
+    of_items, of_texts = (
+        shingle_hashes(word_hashes(pa.array(map(" ".join, some))), 5) for some in (items, texts)
+    )
+    index = containment.build_index(of_items, 0.8, 1e-6)
+    found = list(zip(*containment.candidates(index, of_texts)))
+    assert [pair[:2] for pair in found if pair[2] >= 0.8] == [(100 + at, at) for at in range(50)]
+    assert len(found) < len(texts)
+
+
 def test_dropping_leaves_clean_rows_unchanged_without_a_shuffle(spark):
     item = "which river flows through the old town"
     docs = with_clashing_columns(docs_of(spark, [*odd_rows(), (1, f"Quiz: {item}?")]), "matches")
