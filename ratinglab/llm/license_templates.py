@@ -1,66 +1,102 @@
 """The wording of common licences: their texts or standard headers, and their one-line notices."""
 
+import re
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglab.functions.columns import as_rows
+from ratinglab.llm.expressions import constant_rows
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Each licence's SPDX identifier and the names by which notices refer to it.
+# The GNU public licences: SPDX identifier, kind, version and date.
+GNU_LICENSES = (
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+
+# The Creative Commons licences are these conditions in these versions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ("2.0", "3.0", "4.0")
+
+# Each licence's SPDX identifier and the other names by which notices refer to it.
 NAMES = {
     "MIT": ("the MIT License",),
+    "MIT-0": ("the MIT No Attribution License",),
+    "JSON": ("the JSON License",),
     "ISC": ("the ISC License",),
+    "0BSD": ("the BSD Zero Clause License",),
     "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
+    "BSD-4-Clause": ("the BSD 4-Clause License",),
+    "Apache-1.1": ("the Apache Software License, Version 1.1",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "EPL-1.0": ("the Eclipse Public License 1.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
     "Unlicense": ("the Unlicense",),
-    "CC0-1.0": ("CC0 1.0", "the Creative Commons Zero 1.0 Universal dedication"),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
+    "CC0-1.0": ("the Creative Commons Zero 1.0 Universal dedication",),
+    **{
+        license_id: (
+            f"the GNU {kind} Public License, version {version}",
+            f"the GNU {kind} Public License v{float(version)}",
+            f"the {license_id.partition('-')[0]}v{version}",
+        )
+        for license_id, kind, version, _ in GNU_LICENSES
+    },
+    **{
+        f"CC-{code}-{version}": (f"a Creative Commons {CC_CONDITIONS[code]} {version}",)
+        for code, version in product(CC_CONDITIONS, CC_VERSIONS)
+    },
 }
 
-# The lines with which the long licences begin.
+# The lines with which licences begin.
 TITLES = {
+    "MIT": "MIT License",
     "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
     "EPL-2.0": "Eclipse Public License - v 2.0",
-    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
-    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
-    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+    **{
+        license_id: f"GNU {kind} Public License Version {version}, {date}"
+        for license_id, kind, version, date in GNU_LICENSES
+    },
+    **{f"CC-{code}-4.0": f"{name} 4.0 International" for code, name in CC_CONDITIONS.items()},
 }
 
-# The sentences in which notices name a licence.
-NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+# The words with which notices lead up to a licence's name.
+NOTICES = (
+    "Licensed under",
+    "Released under",
+    "This work is licensed under",
+    "Distributed under the terms of",
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software.
+Software is furnished to do so{conditions}
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
@@ -68,9 +104,15 @@ NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FO
 DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_MIT_CONDITIONS = """, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software."""
+
+_JSON_CONDITIONS = f"{_MIT_CONDITIONS}\n\nThe Software shall be used for Good, not Evil."
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.
+without fee is hereby granted{conditions}
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
@@ -79,6 +121,9 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_ISC_CONDITIONS = """, provided that the above copyright notice and this permission notice appear in
+all copies."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
 
@@ -88,7 +133,7 @@ and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of
 conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution.
-{third_clause}
+{further_clauses}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
@@ -98,9 +143,14 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-_BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission.
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the copyright
+holder.
+"""
+
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission.
 """
 
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
@@ -141,38 +191,54 @@ this software under copyright law."""
 
 # The whole text of each short licence, and the header that each long one asks files to carry.
 TEXTS = {
-    "MIT": _MIT,
-    "ISC": _ISC,
-    "BSD-2-Clause": _BSD.format(third_clause=""),
-    "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "MIT": _MIT.format(conditions=_MIT_CONDITIONS),
+    "MIT-0": _MIT.format(conditions="."),
+    "JSON": _MIT.format(conditions=_JSON_CONDITIONS),
+    "ISC": _ISC.format(conditions=_ISC_CONDITIONS),
+    "0BSD": _ISC.format(conditions="."),
+    "BSD-2-Clause": _BSD.format(further_clauses=""),
+    "BSD-3-Clause": _BSD.format(further_clauses=f"3. {_BSD_ENDORSEMENT}"),
+    "BSD-4-Clause": _BSD.format(further_clauses=f"3. {_BSD_ADVERTISING}4. {_BSD_ENDORSEMENT}"),
     "Apache-2.0": _APACHE,
     "MPL-2.0": _MPL,
-    "GPL-2.0": _GNU.format(name="General", version="2"),
-    "GPL-3.0": _GNU.format(name="General", version="3"),
-    "LGPL-2.1": _GNU.format(name="Lesser General", version="2.1"),
-    "LGPL-3.0": _GNU.format(name="Lesser General", version="3"),
-    "AGPL-3.0": _GNU.format(name="Affero General", version="3"),
+    **{name: _GNU.format(name=kind, version=version) for name, kind, version, _ in GNU_LICENSES},
     "Unlicense": _UNLICENSE,
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# What those headers must say that differ from their relatives' in little else.
+_HEADER_NAMES = {
+    "Apache-2.0": ["Apache License 2.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    **{name: [f"GNU {kind} Public License", version] for name, kind, version, _ in GNU_LICENSES},
+}
+_NOT_IN_A_LONGER_NAME = r"(?!(?: \w++){1,3} license)"
+_FILLERS = ("a", "the", "version", "v")
+
 
 def standard_wordings() -> list[tuple[str, str]]:
     """Each built-in template as its licence and its text."""
-    notices = [
-        (license_id, notice.format(name))
-        for license_id, names in NAMES.items()
-        for name in names
-        for notice in NOTICES
-    ]
-    tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
-    return [*TEXTS.items(), *TITLES.items(), *notices, *tags]
+    return [(license_id, text) for license_id, text, _ in _named_wordings()]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The built-in templates as a table of ``license`` and ``text``."""
-    rows = ({"license": license_id, "text": text} for license_id, text in standard_wordings())
-    return spark.range(0, 1, 1, 1).select(as_rows(*rows))
+    """The built-in templates as a table of ``license``, ``text`` and ``name``."""
+    return constant_rows(spark, _named_wordings(), "license string, text string, name string")
+
+
+def name_pattern(*phrases: str) -> str:
+    """A ``name`` that asks for some phrases, one soon after the other, and for no longer name.
+
+    Punctuation, articles and the word "version" may vary.
+    """
+
+    def loosely(phrase: str) -> str:
+        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", phrase.lower())
+        joint = rf"\W*+(?:(?:{'|'.join(_FILLERS)})\W*+)?"
+        return joint.join(re.escape(word) for word in words if word not in _FILLERS)
+
+    whole = r"(?s:.{0,90}?)(?<![\d.])".join(map(loosely, phrases))
+    return rf"\b{whole}(?![-.]?\w| with\b)"
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,3 +246,21 @@ def read_templates(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     return files.select(name.alias("license"), F.col("value").alias("text"))
+
+
+def _named_wordings() -> list[tuple[str, str, str]]:
+    wordings = [
+        (license_id, text, name_pattern(*names) if (names := _HEADER_NAMES.get(license_id)) else "")
+        for license_id, text in TEXTS.items()
+    ]
+    for license_id, title in TITLES.items():
+        wordings.append((license_id, title, rf"(?m)^[^\w\n]*+(?:the )?{name_pattern(title)}"))
+    for license_id, names in NAMES.items():
+        for notice, name in product(NOTICES, [license_id, *names]):
+            pattern = name_pattern(f"{notice[notice.index('under') :]} {name}")
+            alone = _NOT_IN_A_LONGER_NAME if name == license_id else ""
+            wordings.append((license_id, f"{notice} {name}.", pattern + alone))
+        field = f"License: {license_id}"
+        wordings.append((license_id, field, name_pattern(field)))
+        wordings.append((license_id, f"SPDX-License-Identifier: {license_id}", "spdx-license"))
+    return wordings

@@ -1,17 +1,20 @@
 """Licence scans of file trees, in DataFrame operations only.
 
-Licence files and the legal headers of all other files are compared with templates by the cosine of
-their sparse TF-IDF vectors. A file that states no licence inherits that of the nearest directory
-above it with a licence file.
+The passages of all files that could be legal text (``license_passages``) are compared with
+templates by the cosine of their sparse TF-IDF vectors. A file that states no licence inherits that
+of the nearest directory above it with a licence file. The scan is meant to be right or silent:
+terms that it cannot name are reported as such, and pass neither for a relative nor for those above.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import ColumnOrName
-from ratinglab.llm.expressions import let
+from ratinglab.llm.expressions import let, text_or_empty
+from ratinglab.llm.license_passages import PassageFinder, spelled_alike, terms_of, words_of
 from ratinglab.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
 from ratinglab.sources.scratch import materialize
@@ -25,20 +28,17 @@ _LICENSE_FILE = (
     r"(?:\.(?:txt|md|rst|lesser|apache|bsd|mit))?$"
 )
 
-# Words of which legal text has one every few lines.
-_LEGAL_WORDS = (
-    "licen",
-    "copyright",
-    "rights",
-    "permission",
-    "warrant",
-    "distribut",
-    "liab",
-    "public domain",
-    "released under",
-    "software",
+# Wording by which a file claims terms of its own, leaves them to a licence file, or denies some.
+_DECLARATION = (
+    r"licensed\W+under|(?m:^[^\w\n]*+license\W?:)|(?:under\W+the\W+terms\W+of|governed\W+by"
+    r"|(?:released|distributed|published|provided|available)\W+under)\W[^;]{0,120}?license"
+    r"|released\W+under\W+(?:the\W+)?(?:[al]?gpl|cc|bsd)"
 )
-_MAX_PLAIN_LINES = 3
+_REFERRAL = r"license\W+(?:that\W+can\W+be\W+)?found\W+in\W+the\W+(?:license|copying)"
+_DENIAL = r"(?:\bnot|\bnever|\bno\W+longer|n['’]t)\W+(?:\w+\W+){0,2}?under\b.*?(?:[.,;]\s|\n|\z)"
+_TAG = r"spdx-license-identifier:[ \t]*+([\w .+()-]*[\w+)])"
+_TAG_SUFFIX = r"(?:-only|-or-later|\+)$"
+_LONGEST_BARE_NOTICE = 200
 
 
 def scan_licenses(
@@ -46,22 +46,39 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence that governs each of the ``files`` (``doc_id``, ``path``, ``text``).
 
-    ``templates`` has a ``license`` and a ``text`` in each row and defaults to the built-in ones.
-    The result has a row for each row of ``files``, repeats included, with these columns:
+    ``templates`` has a ``license`` and a ``text`` in each row and defaults to the built-in ones. It
+    may have a ``name``, a regular expression that the passage must match in lower case. This tells
+    apart versions, whose wording differs too little for any cosine.
+
+    The result has a row for each row of ``files``, repeats included, with only these columns:
 
     - ``doc_id`` and ``path``.
-    - ``license``: null if none applies. A licence file that matches no template, even an empty one,
-      gives ``UNRECOGNISED`` to its directory, so that unknown terms never pass for those above.
+    - ``license``: null if none applies. It is ``UNRECOGNISED`` for a licence file that matches no
+      template, even an empty one, and for a file that declares or denies terms without a match, or
+      whose SPDX tag contradicts all its matches. A bare "All rights reserved" inherits if it can.
     - ``origin``: ``header``, ``license_file``, ``inherited`` or ``none``.
     - ``similarity`` and ``license_path``: the cosine, and the file that states the licence.
 
-    Of several licence files in a directory the best match counts, then the first licence and path
-    by name. A file with a null path inherits nothing, and one with a null text states nothing.
+    Texts of any length are searched whole. Of several licence files in a directory the best match
+    counts, then the first licence and path by name. A file with a null path inherits nothing, one
+    with a null or empty text states nothing, and an empty table gives no rows.
     """
-    if templates is None:
-        templates = standard_templates(files.sparkSession)
+    index = _indexed(standard_templates(files.sparkSession) if templates is None else templates)
+    finder = PassageFinder.of(index.postings, min_similarity)
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True)
+
+    def legal_parts(text: Column) -> Column:
+        may_declare = text.contains("license") | text.contains("released")
+        tag = F.regexp_replace(F.regexp_extract(text, _TAG, 1), _TAG_SUFFIX, "")
+        has_terms = is_license_file & (F.length(text) > _LONGEST_BARE_NOTICE)
+        declares = has_terms | (may_declare & text.rlike(_DECLARATION) & ~text.rlike(_REFERRAL))
+        return F.struct(
+            finder.passages(text).alias("passages"),
+            F.when(text.contains("spdx-license-identifier:"), tag).alias("tag"),
+            declares.alias("declares"),
+        )
+
     scanned = materialize(
         files.select(
             F.monotonically_increasing_id().alias("file"),
@@ -69,20 +86,28 @@ def scan_licenses(
             "path",
             _directory(steps, F.size(steps) - 1).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _legal_passages(F.col("text"), is_license_file).alias("passages"),
+            let(spelled_alike(text_or_empty()), legal_parts).alias("legal"),
         )
     )
-    unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
+    reserves = F.col("license").eqNullSafe(ALL_RIGHTS_RESERVED)
+    own = F.coalesce(
+        F.when(~reserves, F.col("license")),
+        F.when(F.col("legal.declares") | F.isnotnull("legal.tag"), UNRECOGNISED),
+        "license",
+        F.when(F.col("is_license_file"), UNRECOGNISED),
+    )
     stated = materialize(
-        scanned.drop("passages")
-        .join(_stated_licenses(scanned, templates, min_similarity), "file", "left")
-        .withColumn("license", F.coalesce("license", unrecognised))
+        scanned.join(_stated_licenses(scanned, index, finder, min_similarity), "file", "left")
+        .withColumn("similarity", F.when(own != UNRECOGNISED, F.col("similarity")))
+        .withColumn("license", own)
+        .drop("legal")
     )
     directories = materialize(stated.groupBy("directory").agg(F.count("*").alias("n")))
     governing = materialize(_nearest_license_files(directories, stated.where("is_license_file")))
     resolved = lookup(stated, governing, "directory", hot_keys=CountedKeys(directories, "n"))
 
-    is_own = F.isnotnull("license")
+    gives_way = reserves & F.isnotnull("above") & ~F.col("is_license_file")
+    is_own = F.isnotnull("license") & ~gives_way
     origin = (
         F.when(F.col("is_license_file"), "license_file")
         .when(is_own, "header")
@@ -108,37 +133,54 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     inverse frequency among the licences, so a file's result does not depend on the files around it.
     A term that no template has, such as a holder's name, weighs as little as one that all have.
     """
-    terms = lookup(materialize(_term_frequencies(passages, "key")), _postings(templates), "term")
-    overlaps = (
+    cosines = _cosines(passages, _indexed(templates), 0)
+    return _first(cosines, ["key"], _closest_first(), "license", "similarity", "overlap")
+
+
+class _Index(NamedTuple):
+    """Each ``template``'s ``license`` and ``name``, and each ``term``'s ``idf`` and ``uses``."""
+
+    wordings: DataFrame
+    postings: DataFrame
+
+
+def _cosines(passages: DataFrame, index: _Index, min_similarity: float) -> DataFrame:
+    terms = lookup(materialize(_term_frequencies(passages, "key")), index.postings, "term")
+    close = (
         terms.select("key", _weight().alias("own_weight"), F.inline("uses"))
-        .groupBy("key", "template", "license", "length")
+        .groupBy("key", "template", "length")
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("overlap"))
         .join(terms.groupBy("key").agg(_length().alias("own_length")), "key")
         .withColumn("similarity", F.expr("round(overlap / length / own_length, 9)"))
         .withColumn("overlap", F.round("overlap", 6))
+        .where(F.col("similarity") >= min_similarity)
     )
-    order = -F.col("similarity"), "license", -F.col("overlap")
-    return _first(overlaps, "key", order, "license", "similarity", "overlap")
+    return lookup(close, index.wordings, "template")
+
 
+def _closest_first() -> list[ColumnOrName]:
+    return [-F.col("similarity"), "license", -F.col("overlap")]
 
-def _postings(templates: DataFrame) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf`` and its ``uses`` in their vectors."""
+
+def _indexed(templates: DataFrame) -> _Index:
+    name = F.col("name") if "name" in templates.columns else F.lit("")
     wordings = materialize(
-        templates.select("license", "text")
+        templates.select("license", "text", F.coalesce(name, F.lit("")).alias("name"))
         .dropna()
         .distinct()
-        .withColumn("template", F.xxhash64("license", "text"))
+        .withColumn("template", F.xxhash64("license", "text", "name"))
     )
     n_licenses = wordings.select("license").distinct().count()
     counts = _term_frequencies(wordings, "template", "license")
     idf = 1 + F.log((1 + n_licenses) / (1 + F.count_distinct("license")))
     weighted = counts.join(counts.groupBy("term").agg(idf.alias("idf")), "term")
-    use = F.struct("template", "license", "length", _weight().alias("weight"))
-    return materialize(
+    use = F.struct("template", "length", _weight().alias("weight"))
+    postings = materialize(
         weighted.join(weighted.groupBy("template").agg(_length().alias("length")), "template")
         .groupBy("term", "idf")
         .agg(F.collect_list(use).alias("uses"))
     )
+    return _Index(wordings.drop("text"), postings)
 
 
 def _weight() -> Column:
@@ -149,64 +191,43 @@ def _length() -> Column:
     return F.sqrt(F.sum(_weight() ** 2))
 
 
-def _legal_passages(text: Column, is_license_file: Column) -> Column:
-    """Each line with a legal word, alone and with the next; blocks of such; all of a licence file.
-
-    A header need not be at the top. A block goes on as long as legal lines follow each other with
-    few plain ones between.
-    """
-
-    def is_legal(part: Column) -> Column:
-        return F.exists(F.lit(list(_LEGAL_WORDS)), part.contains)
-
-    def passages(lines: Column) -> Column:
-        def lines_and_blocks(legal: Column) -> Column:
-            def block_edges(side: int) -> Column:
-                def is_edge(number: Column, i: Column) -> Column:
-                    gap = F.abs(number - F.get(legal, i + side))
-                    return F.coalesce(gap > _MAX_PLAIN_LINES + 1, F.lit(True))
-
-                return F.filter(legal, is_edge)
-
-            def block(first: Column, last: Column) -> Column:
-                return F.array_join(F.transform(F.sequence(first, last), lambda n: lines[n]), "\n")
-
-            blocks = F.zip_with(block_edges(-1), block_edges(1), block)
-            wrapped = F.transform(legal, lambda n: F.concat_ws("\n", lines[n], F.get(lines, n + 1)))
-            return F.concat(F.transform(legal, lambda n: lines[n]), wrapped, blocks)
-
-        numbers = F.transform(lines, lambda line, number: F.when(is_legal(line), number))
-        return let(F.filter(numbers, F.isnotnull), lines_and_blocks)
-
-    def of_text(lower: Column) -> Column:
-        found = F.when(is_legal(lower), let(F.split(lower, "\n"), passages)).otherwise(F.array())
-        whole = F.when(is_license_file, F.array(lower)).otherwise(F.array())
-        return F.array_union(found, whole)
-
-    return let(F.lower(F.coalesce(text, F.lit(""))), of_text)
-
-
-def _stated_licenses(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``license`` and ``similarity`` of each ``file`` that has a passage close to a template.
+def _stated_licenses(
+    scanned: DataFrame, index: _Index, finder: PassageFinder, min_similarity: float
+) -> DataFrame:
+    """The ``license`` and ``similarity`` of each ``file`` that has a window close to a template.
 
-    Each distinct passage is compared once. The one with the most wording in common decides, but any
-    licence outranks the "All rights reserved" that often stands above it.
+    Each distinct passage is cut once, and each distinct window compared once. The window with the
+    most wording in common decides, but any licence outranks an "All rights reserved" beside it.
     """
-    passages = scanned.select("file", F.explode("passages").alias("text"))
-    passages = passages.withColumn("key", F.unhex(F.md5("text")))
-    matched = match_templates(passages.select("key", "text").distinct(), templates)
-    close = materialize(matched.where(F.col("similarity") >= min_similarity))
-    found = lookup(passages.drop("text"), close, "key", "inner", hot_keys=HotKeys(passages))
-    reserves = F.col("license") == ALL_RIGHTS_RESERVED
-    order = reserves, -F.col("overlap"), -F.col("similarity"), "license"
-    return _first(found, "file", order, "license", "similarity")
+    digest = F.unhex(F.md5("text"))
+    uses = scanned.select("file", "legal.tag", F.explode("legal.passages").alias("text"))
+    uses = uses.withColumn("passage", digest)
+    passages = materialize(uses.select("passage", "text").distinct())
+    windows = passages.withColumn("text", F.explode_outer(finder.windows(F.col("text"))))
+    windows = materialize(windows.withColumn("key", digest)).dropna()
+
+    close = materialize(_cosines(windows.select("key", "text").distinct(), index, min_similarity))
+    affirmed = passages.withColumn("text", F.regexp_replace("text", _DENIAL, " "))
+    named = (
+        lookup(windows.drop("text"), close, "key", "inner", hot_keys=HotKeys(windows))
+        .join(affirmed, "passage")
+        .where(F.rlike("text", "name"))
+    )
+    columns = "license", "similarity", "overlap"
+    closest = _first(named, ["passage", "key"], _closest_first(), *columns)
+    order = F.col("license") == ALL_RIGHTS_RESERVED, -F.col("overlap"), *_closest_first()
+    by_license = materialize(_first(closest, ["passage", "license"], order, *columns[1:]))
+    found = lookup(uses.drop("text"), by_license, "passage", "inner", hot_keys=HotKeys(uses))
+    agreed = found.where("tag IS NULL OR tag = lower(license)")
+    return _first(agreed, ["file"], order, "license", "similarity")
 
 
 def _nearest_license_files(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each ``directory`` that has one, the nearest licence file in or ``above`` it."""
     described = license_files.withColumn("above", F.struct("license", "similarity", "path"))
     order = -F.coalesce("similarity", F.lit(0.0)), "license", "path"
-    licensed = materialize(_first(described, "directory", order, "above").toDF("ancestor", "above"))
+    best = _first(described, ["directory"], order, "above")
+    licensed = materialize(best.toDF("ancestor", "above"))
 
     steps = F.array_remove(F.split("directory", "/"), "")
     lineage = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: _directory(steps, n))
@@ -214,7 +235,7 @@ def _nearest_license_files(directories: DataFrame, license_files: DataFrame) ->
         "directory", F.posexplode(lineage).alias("depth", "ancestor")
     )
     found = lookup(ancestors, licensed, "ancestor", "inner", hot_keys=HotKeys(ancestors))
-    return _first(found, "directory", [-F.col("depth")], "above")
+    return _first(found, ["directory"], [-F.col("depth")], "above")
 
 
 def _directory(steps: Column, depth: Column) -> Column:
@@ -222,17 +243,14 @@ def _directory(steps: Column, depth: Column) -> Column:
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.concat(words, F.filter(pairs, F.isnotnull))
-
-    spelled_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled_alike, F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)?"), 0)
-    terms = texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = F.explode(let(words_of(spelled_alike(F.col("text"))), terms_of)).alias("term")
+    counts = texts.select(*keys, terms).groupBy(*keys, "term")
+    return counts.agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _first(rows: DataFrame, key: str, order: Sequence[ColumnOrName], *columns: str) -> DataFrame:
-    """Some columns of each key's first row. As an aggregate it is reduced before the shuffle."""
+def _first(
+    rows: DataFrame, keys: list[str], order: Sequence[ColumnOrName], *columns: str
+) -> DataFrame:
+    """Some columns of each group's first row. As an aggregate it is reduced before the shuffle."""
     first = F.min_by(F.struct(*columns), F.struct(*order)).alias("first")
-    return rows.groupBy(key).agg(first).select(key, "first.*")
+    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")

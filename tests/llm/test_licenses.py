@@ -8,6 +8,7 @@ import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -63,7 +64,7 @@ def test_every_wording_is_recognised_as_a_comment_anywhere_in_a_file(spark):
         return "\n".join([CODE, *(f"# {line}" for line in lines), "print()"])
 
     rows = [(f"{name}/main.py", source(text)) for name, text in standard_wordings()]
-    found = scan_licenses(files_of(spark, rows)).collect()
+    found = scan_licenses(files_of(spark, rows).repartition(8)).collect()
     assert len(found) == len(rows)
     assert [row for row in found if row.license != row.path.partition("/")[0]] == []
 
@@ -91,6 +92,55 @@ def test_files_inherit_from_the_nearest_licence_file(spark, join_strategy):
     assert found.where("path = 'a/lib/sub/y.c'").first().license_path == "a/lib/COPYING.txt"
 
 
+def test_a_header_gives_its_true_licence_or_none_and_only_a_silent_file_inherits(spark):
+    minified, inherited = "var a=function(b){return b+1};" * 3000, "BSD-3-Clause"
+    expected = {
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.": "CC-BY-NC-SA-4.0",
+        f"{minified}/*! Released under the MIT License */{minified}": "MIT",
+        f"{minified}/*{' '.join(TEXTS['MIT'].split())}*/{minified}": "MIT",
+        '{"name": "x", "license": "ISC"}': "ISC",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "Licensed under CC BY-NC 2.5.": UNRECOGNISED,
+        "Licensed under the Apache License, Version 3.0.": UNRECOGNISED,
+        "Licensed under the MIT Harmless Use License.": UNRECOGNISED,
+        TEXTS["GPL-3.0"].replace("version 3", "version 4"): UNRECOGNISED,
+        "This file is NOT licensed under the MIT License.": UNRECOGNISED,
+        "SPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+        "SPDX-License-Identifier: Proprietary": UNRECOGNISED,
+        "SPDX-License-Identifier: MIT AND Proprietary": UNRECOGNISED,
+        "Copyright Ann Example. All rights reserved.": inherited,
+        "All rights reserved.\n\nThis source code is licensed under the BSD-style license found in "
+        "the\n# LICENSE file in the root directory of this source tree.": inherited,
+        "We compared the MIT License with the GPLv3.": inherited,
+    }
+    rows = [(f"{number}.js", text) for number, text in enumerate(expected)]
+    found = scan_licenses(files_of(spark, [*rows, ("LICENSE", TEXTS[inherited])]))
+    licenses = dict(found.select("path", "license").collect())
+    assert [licenses[path] for path, _ in rows] == list(expected.values())
+
+
+def test_the_whole_licence_files_of_this_system(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()
+    expected = {name: name for name in names} | {"BSD": "BSD-3-Clause", "Artistic": UNRECOGNISED}
+    expected |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    if not all((folder / name).exists() for name in expected):
+        pytest.skip("this system keeps no licence texts")
+    rows = [(f"{name}/COPYING", (folder / name).read_text()) for name in expected]
+    found = scan_licenses(files_of(spark, rows)).collect()
+    assert {row.path.partition("/")[0]: row.license for row in found} == expected
+
+
+def test_own_templates_are_found_in_headers_whatever_their_words(spark):
+    wordings = {"Tea": "Use it, but buy us a tea.", "Frei": "Nimm es einfach", "One": "Beerware"}
+    templates = small_table(spark, wordings.items(), "license string, text string")
+    files = files_of(spark, [(name, f"{CODE} # {text} x = 1") for name, text in wordings.items()])
+    found = scan_licenses(files, templates).select("path", "license", "origin")
+    assert bag(found) == bag((name, name, "header") for name in wordings)
+
+
 def test_templates_can_be_read_from_a_folder(spark, tmp_path):
     (tmp_path / "Tea-1.0.txt").write_text("Use it,\nbut buy us a tea.")
     (tmp_path / "index.json").write_text("{}")
