@@ -2,7 +2,6 @@
 
 import re
 import unicodedata
-from itertools import groupby
 
 # Cyrillic, Greek and phonetic letters that look like Latin ones.
 HOMOGLYPHS = {
@@ -13,7 +12,7 @@ HOMOGLYPHS = {
     **dict(zip("ıɑɡłøđ", "iaglod")),
 }
 
-# Digits and symbols that are written for letters. A 1 may be either i or l; see ``readings``.
+# Digits and symbols that are written for letters. A 1 may be either i or l; see ``reads_as``.
 SUBSTITUTES = str.maketrans("0345789@$!", "oeastbgasi")
 
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
@@ -34,17 +33,18 @@ _CHARACTERS = _CharacterTable()
 
 
 def fold(text: str) -> str:
-    """The plain lower-case words of a text, joined by single spaces.
+    """The plain lower-case words of a text, joined by single spaces. Numbers stay numbers."""
+    return " ".join(_SUBSTITUTE_RUN.sub(_read_substitutes, text.translate(_CHARACTERS)).split())
 
-    Numbers stay numbers, and a word that is repeated in a row is kept once.
-    """
-    words = _SUBSTITUTE_RUN.sub(_read_substitutes, text.translate(_CHARACTERS)).split()
-    return " ".join([word for word, _ in groupby(words)])
 
+def skeleton(folded: str) -> str:
+    """A folded text with 1, i and l made alike, which all its readings have in common."""
+    return folded.replace("1", "i").replace("l", "i")
 
-def readings(folded: str) -> set[str]:
-    """A folded text with its ones read as i, and with them read as l."""
-    return {folded.replace("1", letter) for letter in "il"}
+
+def reads_as(written: str, meant: str) -> bool:
+    """Whether folded text can be read as another with the same skeleton, each 1 as i or as l."""
+    return written == meant or all(a == b or "1" in (a, b) for a, b in zip(written, meant))
 
 
 def _read_substitutes(run: re.Match) -> str:

@@ -7,7 +7,6 @@ or symbols that stand for letters. The lexicon can be given, or extended from la
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from ratinglab.llm.batches import map_texts
 from ratinglab.llm.corpus import labelled_examples
 from ratinglab.llm.expressions import with_fields
-from ratinglab.llm.folding import fold, readings
+from ratinglab.llm.folding import fold, reads_as, skeleton
 from ratinglab.sources.filesystem import RemotePath
 from ratinglab.sources.scratch import discard, materialize
 from ratinglab.sources.versioned import Versions, committing
@@ -102,8 +101,9 @@ class Lexicon:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxic_hits``, ``toxic_weight``, ``n_words``, and ``toxicity_score`` from 0 to 1.
 
-        Of several terms that match at one word the heaviest counts. A null or empty text has no
-        hits and an intensity of 0.
+        Every use of a term counts, in texts of any length. Of several terms that match at one word
+        the heaviest does. A null or empty text has no hits and an intensity of 0. Repeated rows
+        score alike, an empty table stays empty, and other columns stay unless named like a result.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self._automaton())
 
@@ -132,13 +132,13 @@ class Lexicon:
         return cls(**json.loads(saved.read_text()))
 
     def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each phrase, between spaces, to its length and its weight; None for an exception."""
+        """Maps each skeleton to its phrases, between spaces, and their weights; None excuses."""
         automaton = ahocorasick.Automaton()
-        by_weight = sorted(self.terms.items(), key=lambda term: term[1])
-        for phrase, weight in [*by_weight, *((phrase, None) for phrase in self.exceptions)]:
-            for words in readings(fold(phrase)) - {""}:
+        for phrase, weight in [*self.terms.items(), *dict.fromkeys(self.exceptions).items()]:
+            if words := fold(phrase):
                 pattern = f" {words}" if phrase.endswith("*") else f" {words} "
-                automaton.add_word(pattern, (len(pattern), weight))
+                alike = automaton.get(skeleton(pattern), [])
+                automaton.add_word(skeleton(pattern), [*alike, (pattern, weight)])
         automaton.make_automaton()
         return automaton
 
@@ -172,13 +172,15 @@ def _measure(automaton: ahocorasick.Automaton, text: str) -> tuple[int, float, i
     words = f" {fold(text)} "
     weights: dict[int, float] = {}
     excused: set[int] = set()
-    found = chain.from_iterable(map(automaton.iter, readings(words))) if len(automaton) else ()
-    for last, (length, weight) in found:
-        start = last - length + 1
-        if weight is None:
-            excused.update(range(start, last))
-        else:
-            weights[start] = max(weight, weights.get(start, 0.0))
+    for last, phrases in automaton.iter(skeleton(words)) if len(automaton) else ():
+        for pattern, weight in phrases:
+            start = last - len(pattern) + 1
+            if not reads_as(words[start : last + 1], pattern):
+                continue
+            if weight is None:
+                excused.update(range(start, last))
+            else:
+                weights[start] = max(weight, weights.get(start, 0.0))
     hits = [weight for start, weight in weights.items() if start not in excused]
     return len(hits), sum(hits), 0 if words.isspace() else words.count(" ") - 1
 

@@ -4,11 +4,10 @@ The insults in this file are made up for the tests.
 """
 
 import random
-from itertools import groupby
 
 import pytest
 
-from ratinglab.llm.folding import fold, readings
+from ratinglab.llm.folding import fold
 from ratinglab.llm.toxicity import Lexicon
 from ratinglab.sources.tables import small_table
 from tests.llm.support import assert_passed_through, docs_of, odd_rows, prose, with_clashing_columns
@@ -21,15 +20,15 @@ def scores(spark, lexicon, texts):
 @pytest.mark.parametrize(
     ("text", "folded"),
     [
-        ("You 1D10T!!", "you idiot"),
+        ("You 1D10T!!", "you 1d1ot"),
         ("іdіоt, МОRОN", "idiot moron"),
-        ("ＳＴＵＰＩＤ st\u200bùpíd $tup!d", "stupid"),
+        ("ＳＴＵＰＩＤ st\u200bùpíd $tup!d", "stupid stupid stupid"),
         ("tr@sh$$$ l0s3r.", "trash loser"),
         ("pay $455 on 1.7.2024 !", "pay 455 on 1 7 2024"),
     ],
 )
 def test_folding(text, folded):
-    assert folded in {fold(text), *readings(fold(text))}
+    assert fold(text) == folded
 
 
 def test_hits_equal_a_plain_search(spark):
@@ -39,7 +38,7 @@ def test_hits_equal_a_plain_search(spark):
     vocabulary = ["ba", "de", "fu", "ga", "mo", "koba", "kode", "bako", "bade"]
     texts = [chance.choices(vocabulary, k=chance.randint(0, 200)) for _ in range(60)]
     for row in scores(spark, Lexicon(terms, exceptions), map(" ".join, texts)):
-        words = [word for word, _ in groupby(row.text.split())]
+        words = row.text.split()
         rests = [" ".join(words[place:]) + " " for place in range(len(words))]
         starts = [i for i, rest in enumerate(rests) if rest.startswith(("mo ba ", "koba de "))]
         hits = [
@@ -62,6 +61,14 @@ def test_the_starter_lexicon_weighs_hits_against_length_and_exceptions(spark):
     assert [row.toxicity_score > 0.3 for row in scores(spark, Lexicon(), texts)] == [1, 1, 0, 0]
 
 
+def test_every_repeat_counts_and_each_one_is_read_on_its_own(spark):
+    clean = " ".join(prose(random.Random(6), 400))
+    texts = [f"{clean} {'idiot ' * 200}", "imbec11e", "k111 yourself", "1D10T", "ldlot ioser"]
+    tirade, *others = scores(spark, Lexicon(), texts)
+    assert (tirade.toxic_hits, tirade.n_words) == (200, 600) and tirade.toxicity_score > 0.9
+    assert [row.toxic_hits for row in others] == [1, 1, 1, 0]
+
+
 def test_fitting_learns_stems_that_cover_unseen_words(spark):
     chance = random.Random(7)
 
