@@ -2,13 +2,13 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Places where a piece always ends, whatever comes before or after: in front of white space, and
 # between a letter or digit and punctuation, which also serves scripts that are written unspaced.
-_SAFE_BOUNDARY = regex.compile(
-    r"(?<=\S)(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[!-/:-@、。，])"
-)
+_SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[0-9A-Za-zぁ-ゖ一-龥])(?=[!-/:-@、。，])")
 
-# tiktoken's matcher overflows its stack on a run of about a million spaces.
-_LONGEST_MATCHED_CHUNK = 2**18
+# tiktoken's matcher overflows its stack on about a million white-space characters in a row. Such a
+# run is one piece, less its last character if anything follows. These are Unicode's White_Space.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_HUGE_BLANK_PIECE = re.compile(rf"((?<!{_SPACE}){_SPACE}{{65536,}}(?={_SPACE}|\Z))")
 
 
 class ByteLevelBpe:
@@ -53,7 +53,11 @@ class ByteLevelBpe:
         self._chunk_chars = chunk_chars
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+        """Add ``token_ids`` and ``n_tokens``, for whole texts of any length.
+
+        A null or empty text has no tokens. Repeated rows get the same ones, an empty table stays
+        empty, and other columns stay unless named like a result.
+        """
         encode = partial(_encode_texts, self._shared, self._chunk_chars)
         return _counted(docs.withColumn("token_ids", map_texts(docs, encode, "array<int>")))
 
@@ -113,10 +117,11 @@ class _Codec:
             return None
 
     def _encode_chunk(self, chunk: str) -> list[int]:
-        if len(chunk) <= _LONGEST_MATCHED_CHUNK:
-            return self._splitting.encode_ordinary(chunk)
-        pieces = regex.finditer(SPLIT_PATTERN, chunk)
-        return [token for piece in pieces for token in self._unsplit.encode_ordinary(piece[0])]
+        """tiktoken splits everything but the huge blank pieces, which need no splitting."""
+        ids = []
+        for number, part in enumerate(_HUGE_BLANK_PIECE.split(chunk)):
+            ids += (self._unsplit if number % 2 else self._splitting).encode_ordinary(part)
+        return ids
 
     @cached_property
     def _unsplit(self) -> tiktoken.Encoding:

@@ -52,6 +52,13 @@ def test_huge_runs_without_a_boundary_are_encoded(spark):
     assert spaces.token_ids[-2:] == plain_encoding().encode_ordinary("  x")
 
 
+def test_the_length_of_a_text_never_changes_how_it_is_split(spark):
+    blank = " \n\u00a0" * 30_000
+    texts = ["é." * 140_000 + "\u0558's", f"a{blank}b", f"a{blank} 's{blank}", f"{blank}\x1c"]
+    encoded = sorted(ByteLevelBpe(spark).encode(docs_of(spark, enumerate(texts))).collect())
+    assert [row.token_ids for row in encoded] == plain_encoding().encode_ordinary_batch(texts)
+
+
 def test_decoding_gives_raw_bytes_or_null(spark):
     half_a_character = plain_encoding().encode_ordinary("😀")[:1]
     lists = [half_a_character, [], None, [5, None], [10**8], [-1]]
