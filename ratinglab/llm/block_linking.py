@@ -8,15 +8,19 @@ A bucket may hold a third of the corpus, so its members meet in blocks of bounde
 2. A bucket that spans several blocks and still holds several groups is open. Members with too many
    shingles that no other group has cannot link any further. That clears out, again in linear time,
    the crowds that only boilerplate has brought together.
-3. Each remaining stray, a member outside its bucket's main group, meets all the other members, two
-   blocks at a time.
+3. Each remaining stray, a member outside its bucket's main group, is screened against the other
+   members. Only parity sketches travel for that, in wards of many blocks. What a crowd shares
+   cancels out of them, so they tell apart even the fillings of one template.
+4. Nodes that some other might still match meet it with their texts, two blocks at a time.
 
 Every pair that shares a bucket is thus verified, proved unlike, or already connected.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,9 @@ from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import list_array, map_texts, slices
 from ratinglab.llm.bayes_lsh import Verifier
-from ratinglab.llm.hashing import Ragged, shingle_hashes, word_hashes
+from ratinglab.llm.expressions import with_fields
+from ratinglab.llm.hashing import Ragged, extend, shingle_hashes, word_hashes
+from ratinglab.llm.parity import folded, may_be_alike, parity_sketch
 from ratinglab.operators.graph import component_labels
 from ratinglab.operators.joins import CountedKeys, HotKeys, lookup
 from ratinglab.operators.relational import append_rows
@@ -33,9 +39,11 @@ from ratinglab.sources.scratch import materialize
 
 # A longer text takes up several places in a block.
 _BYTES_PER_PLACE = 4096
-_WHOLE_BLOCK_SHARE = 1 / 16
+_BLOCKS_PER_WARD = 16
+_WHOLE_WARD_SHARE = 1 / 256
 _EVERYONE = -1
 _CONTENT = ["signature", "text"]
+_SKETCH_TYPE = "struct<size: bigint, sketch: binary>"
 
 
 @dataclass(frozen=True)
@@ -77,38 +85,51 @@ class BlockLinker:
             .withColumn("number", numbers)
             .withColumn("block", F.xxhash64("home", "number"))
         )
-        seat = "node", "node AS label", "block AS tile", "typical", *_CONTENT
+        seat = "node", "node AS label", "block AS tile", "typical", "home", *_CONTENT
         seats = append_rows(
             residents.selectExpr(*seat, "true AS stays"), guests.selectExpr(*seat, "false AS stays")
         )
         stayed = self._merge(seats).where("stays")
-        return stayed.selectExpr("node", "typical", "tile AS block", "merged AS label")
+        return stayed.selectExpr("node", "typical", "home", "tile AS block", "merged AS label")
 
     def _visits(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The nodes of open buckets, with their ``label`` and each ``tile`` that they must visit.
+        """The nodes that pass the screening, with their ``label`` and each ``tile`` to visit."""
+        threshold = self.verifier.threshold
 
-        A tile is two blocks. Strays get blocks of their own, so that a few of them cost a large
-        group just one more pass.
+        def screen(seats: pa.Table) -> pa.Table:
+            return _screen(seats, threshold)
+
+        meetings = self._meetings(entries, candidates).groupBy("meeting")
+        return meetings.applyInArrow(screen, "node long, label long, tile long")
+
+    def _meetings(self, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The sketched nodes of open buckets, once for each ``meeting`` of two wards with them.
+
+        Strays get wards of their own, so that a few of them cost a large group just one more pass.
         """
-        nodes = entries.groupBy("node", "label").agg(F.max("stray").alias("strays"))
-        nodes = nodes.join(candidates, "node").withColumn("places", _places())
-        hopeful = nodes.join(self._hopeless(nodes), "node", "left_anti").drop(*_CONTENT)
-        dealt, _ = self._deal(materialize(hopeful), ["home", "strays"])
-
-        # Where a bucket holds a good part of a block, the block travels whole. A crowd's nodes,
-        # which share many buckets, are then not each sent for by every one of them.
-        is_sparse = F.count("*") < self.block_size * _WHOLE_BLOCK_SHARE
+        facts = F.max("stray").alias("strays"), F.min("crowd").alias("crowd")
+        nodes = entries.groupBy("node", "label").agg(*facts).join(candidates, "node")
+        hopeful = nodes.join(self._hopeless(nodes), "node", "left_anti")
+        sketch = map_texts(nodes, partial(_sketches, self.shingle_words), _SKETCH_TYPE)
+        sketched = with_fields(hopeful.withColumn("places", _places()), sketch).drop(*_CONTENT)
+        dealt, _ = self._deal(materialize(sketched), ["crowd", "strays"])
+        ward = F.xxhash64("crowd", "strays", F.expr(f"number DIV {_BLOCKS_PER_WARD}"))
+        dealt = dealt.select("node", "label", "block", ward.alias("ward"), "size", "sketch")
+
+        # Where a bucket holds a good part of a ward, the ward travels whole. A crowd's nodes, which
+        # share many buckets, are then not each sent for by every one of them.
+        is_sparse = F.count("*") < self.block_size * _BLOCKS_PER_WARD * _WHOLE_WARD_SHARE
         parties = F.when(is_sparse, F.collect_list("node")).otherwise(F.array(F.lit(_EVERYONE)))
         cells = materialize(
-            entries.join(dealt.select("node", "block"), "node")
-            .groupBy("bucket", "block", "stray")
+            entries.join(dealt.select("node", "ward"), "node")
+            .groupBy("bucket", "ward", "stray")
             .agg(parties.alias("parties"))
         )
-        tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+        meeting = F.xxhash64(F.least("ward", "other"), F.greatest("ward", "other")).alias("meeting")
         sought = lookup(cells, materialize(_hosts(cells)), ["bucket", "stray"], "inner")
-        calls = sought.select("block", tile, F.explode("parties").alias("party")).distinct()
+        calls = sought.select("ward", meeting, F.explode("parties").alias("party")).distinct()
         called = dealt.withColumn("party", F.explode(F.array("node", F.lit(_EVERYONE))))
-        return calls.join(called, ["block", "party"]).select("node", "label", "tile").distinct()
+        return calls.join(called, ["ward", "party"]).drop("party").distinct()
 
     def _hopeless(self, nodes: DataFrame) -> DataFrame:
         """Nodes that have too few shingles in common with other labels to link with any of them.
@@ -143,7 +164,7 @@ class BlockLinker:
         large = groups.where("n_blocks > 1").select(*group, "n_blocks")
         dealt = lookup(nodes, large, group, hot_keys=CountedKeys(groups, "n"))
         number = F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
-        return dealt.withColumn("block", F.xxhash64(*group, number)), groups
+        return dealt.withColumns({"number": number, "block": F.xxhash64(*group, number)}), groups
 
     def _merge(self, seats: DataFrame) -> DataFrame:
         """Replace the content of each seat by the label that its ``tile`` has ``merged`` it to.
@@ -171,21 +192,45 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 def _open_entries(members: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The members of open buckets, and whether each is a ``stray`` there."""
+    """The members of open buckets, whether each is a ``stray`` there, and the least home there."""
     is_open = (F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))
-    main = F.max_by("label", "typical")
-    open_buckets = materialize(
-        members.groupBy("bucket").agg(main.alias("main"), is_open.alias("open")).where("open")
-    )
-    entries = lookup(members, open_buckets, "bucket", "inner", hot_keys=crowded)
-    return entries.selectExpr("bucket", "node", "label", "label != main AS stray")
+    facts = F.max_by("label", "typical").alias("main"), F.min("home").alias("crowd")
+    buckets = members.groupBy("bucket").agg(*facts, is_open.alias("open")).where("open")
+    entries = lookup(members, materialize(buckets), "bucket", "inner", hot_keys=crowded)
+    return entries.selectExpr("bucket", "node", "label", "label != main AS stray", "crowd")
 
 
 def _hosts(cells: DataFrame) -> DataFrame:
-    """Each bucket's blocks as ``other``, for its strays; also for the rest if they hold a stray."""
+    """Each bucket's wards as ``other``, for its strays; also for the rest if they hold a stray."""
     seekers = F.array_distinct(F.array(F.lit(True), ~F.max("stray"))).alias("seekers")
-    blocks = cells.groupBy("bucket", F.col("block").alias("other")).agg(seekers)
-    return blocks.select("bucket", F.explode("seekers").alias("stray"), "other")
+    wards = cells.groupBy("bucket", F.col("ward").alias("other")).agg(seekers)
+    return wards.select("bucket", F.explode("seekers").alias("stray"), "other")
+
+
+def _screen(seats: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each tile, two blocks of a meeting, the nodes that may match one of another label."""
+    nodes, labels, blocks, wards, sizes = (
+        seats[name].to_numpy() for name in ("node", "label", "block", "ward", "size")
+    )
+    words, order = folded(seats["sketch"].to_pylist()), np.argsort(blocks)
+    members = np.split(order, np.flatnonzero(blocks[order][1:] != blocks[order][:-1]) + 1)
+    is_one_ward, called, tiles = wards.min() == wards.max(), [], []
+    for some, others in combinations_with_replacement(members, 2):
+        if is_one_ward or wards[some[0]] != wards[others[0]]:
+            is_open = labels[some, None] != labels[others]
+            if is_open.any():
+                is_open &= may_be_alike(words, sizes, some, others, threshold)
+            called.append(np.union1d(some[is_open.any(axis=1)], others[is_open.any(axis=0)]))
+            tile = extend(*(blocks[side[:1]].view(np.uint64) for side in (some, others)))
+            tiles.append(tile.view(np.int64).repeat(len(called[-1])))
+    seated = np.concatenate(called)
+    return pa.table({"node": nodes[seated], "label": labels[seated], "tile": np.concatenate(tiles)})
+
+
+def _sketches(width: int, texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, width)
+    sketches = pa.array(map(parity_sketch, sets.runs()), pa.binary())
+    return pa.StructArray.from_arrays([sets.sizes, sketches], ["size", "sketch"])
 
 
 def _places() -> Column:

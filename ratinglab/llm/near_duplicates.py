@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and a row is kept if that is its
     own. A null or wordless text is linked with nothing. Rows with a null or repeated id take part
-    like any other, and a component is null only if none of its rows has an id.
+    like any other, and a component is null only if none of its rows has an id. Texts of any length
+    are compared whole, other columns play no part, and an empty table has no groups.
     """
     verifier = Verifier.tuned(threshold, miss_probability)
     rows = _grouped_rows(docs, BlockLinker(verifier, shingle_words, block_documents))
@@ -58,7 +59,11 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     miss_probability: float = MISS_PROBABILITY,
 ) -> DataFrame:
-    """Exactly one row of each group, with the smallest ``doc_id``. All wordless rows stay."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
+
+    It is the one with the smallest ``doc_id``, and a digest of the text breaks ties. All wordless
+    rows stay, even repeated ones.
+    """
     verifier = Verifier.tuned(threshold, miss_probability)
     key, repeated = spare_name(docs, "key"), spare_name(docs, "repeated")
     keepers = materialize(

@@ -11,10 +11,13 @@ from ratinglab.llm.bayes_lsh import Verifier, signatures_of
 from ratinglab.llm.block_linking import BlockLinker
 from ratinglab.llm.hashing import Ragged
 from ratinglab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ratinglab.llm.parity import folded, may_be_alike, parity_sketch
+from ratinglab.sources.scratch import materialize
 from tests.llm.support import (
     assert_passed_through,
     docs_of,
     edited,
+    jaccard,
     odd_rows,
     prose,
     shingles_of,
@@ -85,6 +88,49 @@ def test_a_crowd_is_settled_without_its_blocks_meeting_each_other(spark, monkeyp
     assert visits == [0]
 
 
+def test_the_fillings_of_a_template_are_told_apart_without_their_texts(spark, monkeypatch):
+    slots = np.random.default_rng(4).integers(20, size=(6000, 13))
+    slots[1:200:2, :8] = slots[:200:2, :8]
+    words = [f"w{place}" for place in range(200)]
+
+    def filled(values):
+        words[10::15] = [f"slot{slot}value{value}" for slot, value in enumerate(values)]
+        return " ".join(words)
+
+    def counted(step):
+        def count(*arguments):
+            planned = materialize(step(*arguments))
+            sizes.append(planned.count())
+            return planned
+
+        return count
+
+    sizes = []
+    for name in ("_meetings", "_visits"):
+        monkeypatch.setattr(BlockLinker, name, counted(getattr(BlockLinker, name)))
+    found = near_duplicate_groups(docs_of(spark, enumerate(map(filled, slots))), 0.85, 3)
+
+    # Each slot is in three of 198 shingles, so fillings are linked if eight slots agree.
+    groups = np.arange(len(slots))
+    for own in slots:
+        linked = groups[(slots == own).sum(axis=1) >= 8]
+        groups[np.isin(groups, linked)] = linked.min()
+    assert [row.component_id for row in sorted(found.collect())] == groups.tolist()
+    n_sketches_sent, n_texts_sent = sizes
+    assert n_sketches_sent < 2 * len(slots) and n_texts_sent < 0.15 * len(slots)
+
+
+def test_parity_sketches_rule_out_no_similar_pair_even_when_folded():
+    elements = np.random.default_rng(5).integers(2**64, size=700, dtype=np.uint64)
+    sets = [elements[start:end] for start in range(0, 120, 7) for end in range(480, 700, 31)]
+    words, everyone = folded([parity_sketch(one) for one in sets]), np.arange(len(sets))
+    sizes = np.array([len(one) for one in sets])
+    passed = may_be_alike(words, sizes, everyone, everyone, Fraction(17, 20))
+    plain = [set(one.tolist()) for one in sets]
+    similarity = np.array([[jaccard(one, other) for other in plain] for one in plain])
+    assert passed[similarity >= 0.85].all() and not passed[similarity < 0.78].any()
+
+
 def test_long_texts_are_compared_to_their_ends(spark):
     chance = random.Random(2)
     book = prose(chance, 60_000)
