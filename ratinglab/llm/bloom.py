@@ -6,6 +6,7 @@ low, and each level by which it might be read too high takes another false posit
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,6 +71,18 @@ class FilterLayout:
         return np.unique(np.ceil(self.base ** np.arange(math.log(2**62, self.base))))
 
 
+def side_by_side(filters: Iterable[tuple[int, bytes]], n_parts: int) -> tuple[np.ndarray, ...]:
+    """The words of some numbered parts, and each part's start and size among them.
+
+    Parts that are not given share one blank word.
+    """
+    content, starts, sizes = bytearray(8), np.zeros(n_parts, int), np.ones(n_parts, int)
+    for part, bits in filters:
+        starts[part], sizes[part] = len(content) // 8, len(bits) // 8
+        content += bits
+    return np.frombuffer(content, np.uint64), starts, sizes
+
+
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word, and the bits within it, that stand for each key at one level."""
     hashes = extend(keys, mix(np.array([level], np.uint64)))

@@ -7,7 +7,6 @@ large to broadcast stays in its parts and the n-grams travel to it, with the sam
 
 import json
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,16 +14,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.batches import list_array, map_texts
-from ratinglab.llm.bloom import FilterLayout
+from ratinglab.llm.bloom import FilterLayout, side_by_side
 from ratinglab.llm.expressions import spare_name, text_or_empty
 from ratinglab.llm.hashing import Ragged
-from ratinglab.llm.ngrams import count_ngrams, is_token, ngram_keys, preceding
+from ratinglab.llm.ngrams import count_ngrams, is_token, ngrams_of, preceding, tokens_of
+from ratinglab.llm.routed_scoring import routed_scores
 from ratinglab.llm.vocabulary import PSEUDO_COUNT, Vocabulary
-from ratinglab.operators.joins import HotKeys
+from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.sources.scratch import materialize
 from ratinglab.sources.tables import small_table
 from ratinglab.sources.versioned import Versions
@@ -35,7 +35,6 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _MIN_PARTS = 256
 _TEXT_BYTES_PER_PART = 16 * 2**20
 _PART_SCHEMA = "part bigint, filter binary, tokens array<bigint>, counts array<bigint>"
-_QUESTIONS_TYPE = "array<struct<part: bigint, keys: array<bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -115,14 +114,30 @@ class BloomLanguageModel:
         return cls(order, layout, smoothing, stored.select("part", "filter"), n_bytes, vocabulary)
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """Add the ``log10_probability`` of each whole text. Null scores as the empty text."""
-        scorer = _Scorer(self.order, self.layout, self.smoothing, self.vocabulary.smoothed_total)
+        """Add the ``log10_probability`` of each whole text, however long it is.
+
+        Null scores as the empty text, repeated rows score alike, and an empty table stays empty.
+        Other columns stay, unless named like the result. The scores from a filter too large to
+        broadcast are joined to the rows, so select only the columns that you need afterwards.
+        """
         if self.n_bytes > max_broadcast_bytes:
-            return self._score_by_shuffle(docs, scorer)
-        shared = docs.sparkSession.sparkContext.broadcast(self._whole_filter())
-        score = map_texts(docs, partial(scorer.score_in_place, shared), "double", movable=True)
+            digest = spare_name(docs, "digest")
+            return self._with_routed_scores(docs, docs.withColumn(digest, _digest()), digest)
+        whole_filter = side_by_side(self.parts.toLocalIterator(), self.layout.n_parts)
+        shared = docs.sparkSession.sparkContext.broadcast(whole_filter)
+        score = map_texts(docs, partial(self._scorer.in_place, shared), "double", movable=True)
         return docs.withColumn("log10_probability", score)
 
+    def score_with_baseline(
+        self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> DataFrame:
+        """Replace ``text`` by its ``score`` and the vocabulary's. No text is stored or shuffled."""
+        if self.n_bytes <= max_broadcast_bytes:
+            return self.vocabulary.score(self.score(docs, max_broadcast_bytes))
+        digest = spare_name(docs, "digest")
+        measured = materialize(self.vocabulary.score(docs.withColumn(digest, _digest())))
+        return self._with_routed_scores(docs, measured, digest)
+
     def save(self, path: str) -> None:
         """Publish the model as the next version of ``path``."""
         spark, vocabulary = self.parts.sparkSession, self.vocabulary
@@ -146,44 +161,17 @@ class BloomLanguageModel:
         vocabulary = Vocabulary(counts, *sizes)
         return cls(order, FilterLayout(*layout), Smoothing(*smoothing), parts, n_bytes, vocabulary)
 
-    def _whole_filter(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words, and each part's start and size. Parts without keys share one blank word."""
-        words = np.zeros(1 + self.n_bytes // 8, np.uint64)
-        starts, sizes = np.zeros(self.layout.n_parts, int), np.ones(self.layout.n_parts, int)
-        end = 1
-        for part, bits in self.parts.toLocalIterator():
-            starts[part], sizes[part] = end, len(bits) // 8
-            end += sizes[part]
-            words[starts[part] : end] = np.frombuffer(bits, np.uint64)
-        return words, starts, sizes
-
-    def _score_by_shuffle(self, docs: DataFrame, scorer: "_Scorer") -> DataFrame:
-        """Send each text's distinct keys to their parts, and their levels back to the text.
-
-        The parts that hold the commonest words are asked by every text, and are split as hot keys.
-        """
-        row, replies = spare_name(docs, "row"), spare_name(docs, "replies")
-        numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
-        asked = map_texts(docs, scorer.questions, _QUESTIONS_TYPE).alias("asked")
-        questions = materialize(
-            numbered.select(F.col(row).alias("row"), asked).select("row", F.inline("asked"))
-        )
-        every_part = docs.sparkSession.range(self.layout.n_parts).toDF("part")
-        filters = every_part.join(self.parts, "part", "left").withColumn(
-            "filter", F.coalesce("filter", F.lit(bytes(8)))
-        )
-        salting = HotKeys(questions).salting(["part"])
-        answers = (
-            salting.spread(questions)
-            .unionByName(salting.replicate(filters), allowMissingColumns=True)
-            .repartition(*salting.join_keys)
-            .sortWithinPartitions("part", F.asc_nulls_first("row"))
-            .mapInArrow(scorer.answers, "row bigint, part bigint, levels array<smallint>")
-            .groupBy(F.col("row").alias(row))
-            .agg(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"].alias(replies))
-        )
-        score = F.arrow_udf(scorer.score_answered, "double")(text_or_empty(), F.flatten(replies))
-        return numbered.join(answers, row).withColumn("log10_probability", score).drop(row, replies)
+    @property
+    def _scorer(self) -> "_Scorer":
+        return _Scorer(self.order, self.layout, self.smoothing, self.vocabulary.smoothed_total)
+
+    def _with_routed_scores(self, docs: DataFrame, rows: DataFrame, digest: str) -> DataFrame:
+        """Replace each row's digest of one of the documents' texts by that text's score."""
+        texts, score = docs.select(_digest().alias("digest"), "text"), self._scorer.of_levels
+        scores = routed_scores(texts, self.parts, self.n_bytes, self.layout, self.order, score)
+        stored = materialize(scores.toDF(digest, "log10_probability"))
+        rows = rows.drop("log10_probability")
+        return lookup(rows, stored, digest, hot_keys=HotKeys(rows)).drop(digest)
 
 
 @dataclass(frozen=True)
@@ -195,51 +183,18 @@ class _Scorer:
     smoothing: Smoothing
     total: float
 
-    def score_in_place(self, whole_filter: Broadcast, texts: pa.Array) -> pa.Array:
+    def in_place(self, whole_filter: Broadcast, texts: pa.Array) -> pa.Array:
         words, starts, sizes = whole_filter.value
-        keys = ngram_keys(texts, self.order)
+        keys = ngrams_of(tokens_of(texts), self.order)
         distinct, numbers = np.unique([some.values for some in keys], return_inverse=True)
         parts = self.layout.part_of(distinct)
         levels = self.layout.levels(distinct, words, starts[parts], sizes[parts])
-        return self._score(levels[numbers], keys[0].sizes)
-
-    def questions(self, texts: pa.Array) -> pa.Array:
-        """Each text's distinct keys in ascending order, grouped by part."""
-        keys = [np.unique(own) for own in self._keys_by_text(texts)]
-        parts, sizes = zip(*(np.unique_counts(self.layout.part_of(own)) for own in keys))
-        key_lists = list_array(np.concatenate(keys).view(np.int64), np.concatenate(sizes))
-        asked = pa.StructArray.from_arrays([np.concatenate(parts), key_lists], ["part", "keys"])
-        return list_array(asked, np.array([len(own) for own in parts]))
-
-    def answers(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The levels of the keys in rows that follow the row with their part's filter."""
-        words = None
-        for batch in batches:
-            filter_rows = np.flatnonzero(batch["filter"].is_valid())
-            for start, end in pairwise([-1, *filter_rows, len(batch)]):
-                if start >= 0:
-                    words = np.frombuffer(batch["filter"][start].as_py(), np.uint64)
-                if end > start + 1:
-                    yield self._answer(batch[start + 1 : end], words)
-
-    def score_answered(self, texts: pa.Array, answers: pa.Array) -> pa.Array:
-        levels = [
-            answer.values.to_numpy()[np.unique(own, return_inverse=True)[1]]
-            for own, answer in zip(self._keys_by_text(texts), answers)
-        ]
-        return self._score(np.hstack(levels), np.array([own.shape[1] for own in levels]))
-
-    def _answer(self, asked: pa.RecordBatch, words: np.ndarray) -> pa.RecordBatch:
-        keys = asked["keys"].flatten().to_numpy().view(np.uint64)
-        starts = np.zeros(len(keys), int)
-        levels = self.layout.levels(keys, words, starts, starts + len(words)).astype(np.int16)
-        lists = list_array(levels, asked["keys"].value_lengths().to_numpy())
-        return pa.record_batch([asked["row"], asked["part"], lists], ["row", "part", "levels"])
-
-    def _keys_by_text(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, its keys with a row for each length and a column for each token."""
-        return map(np.array, zip(*(keys.runs() for keys in ngram_keys(texts, self.order))))
-
-    def _score(self, levels: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return self.of_levels(levels[numbers], keys[0].sizes)
+
+    def of_levels(self, levels: np.ndarray, sizes: np.ndarray) -> pa.Array:
         counts = [Ragged(row, sizes) for row in self.layout.counts(levels)]
         return pa.array(self.smoothing.log10_probabilities(counts, self.total))
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(text_or_empty()))

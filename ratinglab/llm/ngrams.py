@@ -22,17 +22,22 @@ _END = GOLDEN | _IS_TOKEN
 _KEYS_PER_FLUSH = 2**21
 
 
-def ngram_keys(texts: pa.Array, order: int) -> list[Ragged]:
+def tokens_of(texts: pa.Array) -> Ragged:
+    """The key of each token of each text."""
+    words = word_hashes(texts)
+    keys = np.insert(words.values | _IS_TOKEN, np.cumsum(words.sizes), _END)
+    return Ragged(keys, words.sizes + 1)
+
+
+def ngrams_of(tokens: Ragged, order: int) -> list[Ragged]:
     """For each length up to ``order``, the key of the n-gram that ends at each token.
 
     End tokens stand in for the words before the start of a text.
     """
-    words = word_hashes(texts)
-    tokens = np.insert(words.values | _IS_TOKEN, np.cumsum(words.sizes), _END)
-    keys = [Ragged(tokens, words.sizes + 1)]
+    keys = [tokens]
     for length in np.arange(1, order, dtype=np.uint64):
-        longer = extend(preceding(keys[-1], _END) + length, tokens)
-        keys.append(Ragged(longer & ~_IS_TOKEN, words.sizes + 1))
+        longer = extend(preceding(keys[-1], _END) + length, tokens.values)
+        keys.append(Ragged(longer & ~_IS_TOKEN, tokens.sizes))
     return keys
 
 
@@ -80,7 +85,7 @@ def _buffered_keys(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[np
     buffer = []
     for batch in batches:
         for texts in slices(batch["text"]):
-            buffer += [keys.values for keys in ngram_keys(texts, order)]
+            buffer += [keys.values for keys in ngrams_of(tokens_of(texts), order)]
             if sum(map(len, buffer)) >= _KEYS_PER_FLUSH:
                 full, buffer = np.concatenate(buffer), []
                 yield full

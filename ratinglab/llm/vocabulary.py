@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 from ratinglab.llm.batches import list_array, map_texts
 from ratinglab.llm.expressions import spare_name
 from ratinglab.llm.hashing import Ragged
-from ratinglab.llm.ngrams import ngram_keys
+from ratinglab.llm.ngrams import tokens_of
+from ratinglab.operators.joins import HotKeys
 from ratinglab.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.5
 MAX_BROADCAST_TOKENS = 2**22
 
-_MEASURES_TYPE = "struct<n_tokens: bigint, log_counts: double, rare: array<bigint>>"
+_MEASURES_TYPE = (
+    "struct<n_tokens: bigint, n_frequent: bigint, log_counts: double, "
+    "rare: array<struct<token: bigint, times: int>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,8 @@ class Vocabulary:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and the ``unigram_log10`` probability.
 
         Tokens with a share of at least one in ``max_broadcast`` cannot be more than that many, and
-        are looked up in place. The others are joined to their counts, and none of them can be a hot
+        are looked up in place. The others are counted per text and then joined to their counts. One
+        that was rare in training may still be in most of these texts, and is then split as a hot
         key. A null or empty text is just the end token.
         """
         frequent = self.counts.where(F.col("n") >= self.n_tokens / max_broadcast).toArrow()
@@ -52,20 +57,22 @@ class Vocabulary:
             .withColumn(row, F.monotonically_increasing_id())
             .drop("text")
         )
-        gain = F.log10(F.col("n") / PSEUDO_COUNT + 1)
+        uses = measured.select(row, F.inline(f"{own}.rare"))
+        salting = HotKeys(uses).salting(["token"])
+        gain = F.col("times") * F.log10(F.col("n") / PSEUDO_COUNT + 1)
         rare = (
-            measured.select(row, F.explode(f"{own}.rare").alias("token"))
-            .join(self.counts.hint("shuffle_hash"), "token")
+            salting.spread(uses)
+            .join(salting.replicate(self.counts).hint("shuffle_hash"), salting.join_keys)
             .groupBy(row)
-            .agg(F.struct(F.count("*").alias("n"), F.sum(gain).alias("gain")).alias(joined))
+            .agg(F.struct(F.sum("times").alias("n"), F.sum(gain).alias("gain")).alias(joined))
         )
-        n_tokens, n_rare = F.col(f"{own}.n_tokens"), F.col(f"{own}.rare")
+        n_tokens = F.col(f"{own}.n_tokens")
         log_counts = F.col(f"{own}.log_counts") + F.zeroifnull(f"{joined}.gain")
         return (
-            measured.withColumn(own, F.col(own).withField("rare", F.size(f"{own}.rare")))
+            measured.withColumn(own, F.col(own).dropFields("rare"))
             .join(rare, row, "left")
             .withColumn("n_tokens", n_tokens)
-            .withColumn("n_known", n_tokens - n_rare + F.zeroifnull(f"{joined}.n"))
+            .withColumn("n_known", F.col(f"{own}.n_frequent") + F.zeroifnull(f"{joined}.n"))
             .withColumn("unigram_log10", log_counts - n_tokens * math.log10(self.smoothed_total))
             .drop(row, own, joined)
         )
@@ -74,13 +81,17 @@ class Vocabulary:
 def _measure(frequent: Broadcast, texts: pa.Array) -> pa.Array:
     """Each text's rare tokens, and its sum of log counts if those were all unknown."""
     known, known_counts = frequent.value
-    (tokens,) = ngram_keys(texts, 1)
+    tokens = tokens_of(texts)
     distinct, numbers = np.unique(tokens.values.view(np.int64), return_inverse=True)
     first, last = (np.searchsorted(known, distinct, side) for side in ("left", "right"))
     counts = np.zeros(len(distinct))
     counts[last > first] = known_counts[first[last > first]]
 
     log_counts = Ragged(np.log10(counts + PSEUDO_COUNT)[numbers], tokens.sizes).sums()
-    rare = tokens.where(counts[numbers] == 0)
-    columns = tokens.sizes, log_counts, list_array(rare.values.view(np.int64), rare.sizes)
-    return pa.StructArray.from_arrays(columns, ["n_tokens", "log_counts", "rare"])
+    rare = Ragged(numbers, tokens.sizes).where(counts[numbers] == 0)
+    pairs, times = np.unique(rare.owners * len(distinct) + rare.values, return_counts=True)
+    owners, own = np.divmod(pairs, len(distinct))
+    uses = pa.StructArray.from_arrays([distinct[own], times.astype(np.int32)], ["token", "times"])
+    lists = list_array(uses, np.bincount(owners, minlength=len(texts)))
+    columns = tokens.sizes, tokens.sizes - rare.sizes, log_counts, lists
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "n_frequent", "log_counts", "rare"])

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ratinglab.llm import routed_scoring
 from ratinglab.llm.bloom import FilterLayout
 from ratinglab.llm.language_model import BloomLanguageModel
 from tests.llm.support import (
@@ -17,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, recorded_writes
 
 END = " end"
 
@@ -108,6 +109,38 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, training,
     assert_same_table(routed.toArrow(), model.score(docs).toArrow())
 
 
+def shuffled_columns(rows):
+    """The names of the columns that computing a table sends through any shuffle."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    steps = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for step in steps:
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    exchanges = (step for step in steps if step.nodeName() == "Exchange")
+    return {name for step in exchanges for name in step.schema().fieldNames()}
+
+
+def test_routing_many_chunks_moves_no_text_and_reaches_the_end_of_a_long_one(
+    spark, training, scored_rows, monkeypatch
+):
+    monkeypatch.setattr(routed_scoring, "TOKENS_PER_CHUNK", 500)
+    book = " ".join(sentences(5, 15_000))
+    model = BloomLanguageModel.fit(docs_of(spark, training))
+    docs = docs_of(spark, [(-3, book), (-2, f"{book} unseen"), *scored_rows]).coalesce(2)
+    with recorded_writes() as stored:
+        routed = model.score_with_baseline(docs, max_broadcast_bytes=0)
+    moved = set().union(*({*rows.columns} | shuffled_columns(rows) for rows in [*stored, routed]))
+    assert "content" in moved and "text" not in moved
+    assert_same_table(routed.toArrow(), model.score_with_baseline(docs)[routed.columns].toArrow())
+    short, long = sorted(routed.where("doc_id < -1").collect())
+    assert long.n_tokens == short.n_tokens + 1 and long.log10_probability < short.log10_probability
+
+
+def test_a_token_that_was_rare_in_training_may_be_in_every_scored_text(spark, training):
+    vocabulary = BloomLanguageModel.fit(docs_of(spark, training)).vocabulary
+    docs = spark.range(0, 20_000, 1, 8).selectExpr("concat('another another ', id) AS text")
+    assert vocabulary.score(docs, 100).groupBy("n_known").count().collect() == [(3, 20_000)]
+
+
 def test_held_out_text_is_likelier_than_its_shuffled_words(spark, training):
     texts = sentences(3, 20)
     shuffled = [" ".join(random.Random(4).sample(text.split(), 60)) for text in texts]
