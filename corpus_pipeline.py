@@ -29,29 +29,50 @@ MIN_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the corpus's labelled documents rejects.
 
-    A null text is judged as an empty one. Without any labels everything stays.
+    Texts of any length are judged whole, and a null one as an empty one. A score right at the
+    threshold passes, and without any labels everything does. Repeated rows stay or go together.
+    Other columns pass whatever their names and nulls, and an empty table stays empty.
     """
     corpus = Corpus(spark, sf_dir)
     return QualityModel.fit(corpus.documents, corpus.labels).keep_good(docs, MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Wordless texts all stay."""
+    """Keep one row, with the smallest id, of each group of near copies.
+
+    Texts of any length are compared whole. Null and wordless ones all stay, even repeated; of any
+    other repeated row one stays. A null id loses, and a digest of the text decides between equal
+    ids. Other columns pass whatever their names and nulls, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the corpus's benchmark. Null texts stay."""
+    """Drop the documents that contain an item of the corpus's benchmark.
+
+    Texts of any length are searched whole, and null and empty ones stay. A containment right at the
+    threshold counts. Repeated rows stay or go together. Other columns pass whatever their names and
+    nulls, and an empty table stays empty.
+    """
     return Decontaminator(Corpus(spark, sf_dir).benchmark).drop_contaminated(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and correct ``n_chars`` to match. Null texts stay null."""
+    """Replace personal data by its kind, and correct ``n_chars`` to match.
+
+    Every row stays, and repeated ones change alike. Texts of any length are searched whole, and
+    null and empty ones stay as they are. Overlapping spans are replaced together. Other columns
+    pass whatever their names and nulls, and an empty table stays empty.
+    """
     return redact_personal_data(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text. A null text has none."""
+    """Each document's token ids, and whether they decode to its text.
+
+    Texts of any length are encoded whole, and a null or empty one has no tokens. Every row gives a
+    row, be it repeated or without an id, and no rows give none. Other columns are left behind.
+    """
     decoded = ByteLevelBpe(spark).round_trip(docs.select("doc_id", "text"))
     round_trips = (F.col("decoded") == text_or_empty().cast("binary")).alias("round_trips")
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trips)

@@ -1,12 +1,19 @@
 """Preparing text corpora for training language models.
 
 The operators take and return DataFrames of documents with a ``text`` and, where documents must be
-told apart, a ``doc_id``. Other columns pass through; one that has the name of a result is replaced.
+told apart, a ``doc_id``. Those that add columns let all others pass, and replace one that has the
+name of a result. Those that return a report of their own, such as the licence scan, say so.
 
+- ``main_text``: turn web pages into documents.
 - ``quality``, ``toxicity``, ``language_model``: learn from a corpus and score documents.
 - ``near_duplicates``, ``fingerprints``, ``decontamination``: find copied text.
 - ``personal_data``, ``licenses``: find what may not be trained on.
-- ``tokenizer``, ``sharding``: turn what is left into training input.
+- ``fill_in_middle``, ``tokenizer``, ``sharding``: turn what is left into training input.
+- ``manifest``: commit to a finished dataset, and check copies of it.
+
+Operators that run Python need ``spark.sql.execution.arrow.maxBytesPerBatch`` to be small, as the
+library's ``build_session`` sets it. In a session that has not set it they set it to 4 MB, and it
+stays so, because their results are computed only later.
 """
 
 from ratinglab.session import ship_with_tasks

@@ -42,7 +42,11 @@ class Fingerprinter:
             raise ValueError("there must be 1 to 32,767 bins, and at least one word to a shingle")
 
     def add_to(self, docs: DataFrame) -> DataFrame:
-        """Add the ``fingerprint`` of each whole ``text``."""
+        """Add the ``fingerprint`` of each whole ``text``, however long it is.
+
+        Repeated rows get the same one and an empty table stays empty. Other columns stay, unless
+        named like the result.
+        """
         return docs.withColumn("fingerprint", self.fingerprint("text"))
 
     def fingerprint(self, text: ColumnOrName) -> Column:

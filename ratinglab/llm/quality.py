@@ -70,7 +70,11 @@ class QualityModel:
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``quality_score``, the probability of label 1. Null scores as the empty text."""
+        """Add ``quality_score``, the probability of label 1, from whole texts of any length.
+
+        Null scores as the empty text, repeated rows score alike, and an empty table stays empty.
+        Other columns stay, unless named like the result.
+        """
         return docs.withColumn("quality_score", self._probability(docs))
 
     def keep_good(self, docs: DataFrame, min_score: float) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglab.llm.corpus import Corpus, in_fold
-from ratinglab.llm.decontamination import Decontaminator
+from ratinglab.llm.decontamination import UNSPACED, Decontaminator
 from ratinglab.llm.expressions import text_or_empty
 from ratinglab.llm.fill_in_middle import FillInMiddle
+from ratinglab.llm.fingerprints import Fingerprinter, as_hex
 from ratinglab.llm.identifiers import FORMS
 from ratinglab.llm.language_model import BloomLanguageModel
 from ratinglab.llm.main_text import MainTextModel, laid_out_pages
 from ratinglab.llm.manifest import Manifest
 from ratinglab.llm.near_duplicates import near_duplicate_groups
+from ratinglab.llm.neighbours import with_next
 from ratinglab.llm.personal_data import find_personal_data
 from ratinglab.llm.quality import QualityModel
 from ratinglab.llm.sharding import assign_shards
@@ -46,7 +48,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability beside the unigram baseline's; a fifth is held out."""
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(1, 5))
     model = BloomLanguageModel.fit(docs.where("NOT held_out"))
-    return model.vocabulary.score(model.score(docs)).select(
+    return model.score_with_baseline(docs).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -102,16 +104,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BENCHMARK_LEAKS_SQL = r"""
+BENCHMARK_LEAKS_SQL = rf"""
 WITH split AS (
-    SELECT side, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+    SELECT side, id, regexp_extract_all(
+        regexp_replace(lower(text), '{UNSPACED}', ' \0 ', 'g'), '[\pL\pM\pN]+') AS words
     FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
           UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
     ) AS shingle
-    FROM split WHERE len(words) > 0
+    FROM split JOIN widths ON side = 'document' OR width = least(len(words), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n
     FROM shingles WHERE side = 'item'
@@ -151,6 +156,29 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprinted_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ``text`` and ``fingerprint``, and as ``next`` those of the one below it."""
+    docs = _texts(spark, data_dir).withColumn("text", text_or_empty())
+    return with_next(Fingerprinter().add_to(docs), "text", "fingerprint")
+
+
+def compare_edits(neighbours: DataFrame) -> DataFrame:
+    """How much of each of the ``fingerprinted_neighbours`` is left in its ``edited`` text.
+
+    The likeness to the next document shows beside it what unrelated texts come to.
+    """
+    fingerprinter = Fingerprinter()
+    return neighbours.withColumn("edited_fingerprint", fingerprinter.fingerprint("edited")).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_hex("fingerprint").alias("fingerprint"),
+        as_hex("edited_fingerprint").alias("edited_fingerprint"),
+        fingerprinter.similarity("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprinter.similarity("fingerprint", "next.fingerprint").alias("near_next"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards of equally many rows, with its checksum."""
     sized = _texts(spark, data_dir).select(

@@ -80,7 +80,8 @@ def assign_shards(
     Rows are numbered in ``order``, nulls first and ties by a hash of the whole row, so the result
     does not depend on how the table is partitioned. A row whose number is sent to position p lies
     in shard p % ``n_shards`` at slot p // ``n_shards``: shard sizes differ by at most one, slots
-    have no gaps, and each repeat of a row has a slot of its own.
+    have no gaps, and each repeat of a row has a slot of its own. Texts, be they null, empty or very
+    long, pass through like all columns that are not named like a result. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

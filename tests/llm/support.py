@@ -80,3 +80,16 @@ def shingles_of(words: list[str], width: int) -> set[tuple]:
 def jaccard(one: set, other: set) -> float:
     """The share of two sets' union that they have in common."""
     return len(one & other) / len(one | other)
+
+
+def plain_mix(value: int) -> int:
+    """The output function of SplitMix64, on a Python integer."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * multiplier
+    return value
+
+
+def plain_extend(sequence: int, word: int) -> int:
+    """The hash of a hashed sequence with one more element."""
+    return plain_mix(sequence * 0x9E3779B97F4A7C15 + word)

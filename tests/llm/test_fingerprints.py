@@ -4,8 +4,11 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from ratinglab.llm.fingerprints import Fingerprinter, as_hex
+from ratinglab.llm.queries import compare_edits, fingerprinted_neighbours
 from ratinglab.sources.tables import small_table
 from tests.llm.support import (
     assert_passed_through,
@@ -52,6 +55,49 @@ def test_equal_texts_have_equal_fingerprints_and_others_are_unlike(spark):
     assert all(0 <= unlike < 0.06 and like == 1 for unlike, like in likeness.collect())
 
 
+def chained_hash(*parts):
+    """Spark's xxhash64 of some byte strings, as a signed number."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - 2**64 * (value >= 2**63)
+
+
+def plain_fingerprint(text, probes):
+    """One byte for each of 128 bins. ``probes`` lists the bins that each tries first."""
+    minima = {}
+    for shingle in shingles_of(text.lower().split(), 5) or [()]:
+        value = chained_hash(*map(str.encode, shingle)) % (128 << 48)
+        minima[value >> 48] = min(value, minima.get(value >> 48, value))
+    lowest = []
+    for number in range(128):
+        own = number.to_bytes(4, "little")
+        others = sorted(minima, key=lambda other: chained_hash(own, other.to_bytes(8, "little")))
+        donor = next(one for one in [number, *probes[number], *others] if one in minima)
+        lowest.append(chained_hash(minima[donor].to_bytes(8, "little"), own) % 256)
+    return bytes(lowest)
+
+
+def test_fingerprints_and_their_likeness_equal_a_plain_version(spark, tmp_path):
+    attempts = (F.expr(f"pmod(hash(int(id), {attempt}), 128)") for attempt in range(12))
+    probes = dict(spark.range(128).select("id", F.array(*attempts)).collect())
+    book = prose(random.Random(5), 100_000)
+    texts = [" ".join(book[:size]).title() for size in (0, 1, 5, 7, 40, 60, 400, 60_000, 100_000)]
+    docs_of(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    neighbours = fingerprinted_neighbours(spark, str(tmp_path))
+    ending = F.expr("right(text, length(text) DIV 2)")
+    found = sorted(compare_edits(neighbours.withColumn("edited", ending)).collect())
+
+    for row, text in zip(found, texts, strict=True):
+        versions = text, text[len(text) - len(text) // 2 :], texts[row.doc_id - 1]
+        own, *others = (plain_fingerprint(version, probes) for version in versions)
+        assert (row.fingerprint, row.edited_fingerprint) == (own.hex(), others[0].hex())
+        agreements = [np.mean(np.equal(list(own), list(other))) for other in others]
+        expected = [max(0, (256 * share - 1) / 255) for share in agreements]
+        assert [row.near_edited, row.near_next] == pytest.approx(expected)
+    assert 0.35 < found[-1].near_edited < 0.65
+
+
 def test_fingerprints_need_neither_python_nor_a_shuffle(corpus):
     plan = physical_plan(Fingerprinter().add_to(corpus.documents))
     assert "Exchange" not in plan and "Python" not in plan

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.llm.language_model import BloomLanguageModel
 from ratinglab.llm.licenses import scan_licenses
+from ratinglab.llm.manifest import Manifest
 from ratinglab.llm.near_duplicates import near_duplicate_groups
 from ratinglab.llm.personal_data import redact_personal_data
 from ratinglab.llm.sharding import assign_shards
@@ -20,6 +21,14 @@ def both_scores(docs):
     return model.vocabulary.score(model.score(docs))
 
 
+def routed_scores(docs):
+    return BloomLanguageModel.fit(docs).score_with_baseline(docs, max_broadcast_bytes=0)
+
+
+def verified_digests(docs):
+    return Manifest.build(docs).verify(docs).drop("siblings", "places")
+
+
 def test_lost_tasks_change_nothing(corpus):
     docs = corpus.documents.withColumn("path", F.concat_ws("/", "source", "doc_id"))
 
@@ -28,4 +37,4 @@ def test_lost_tasks_change_nothing(corpus):
         assert_same_table(shaken.toArrow(), operator(docs).toArrow())
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [*OPERATORS, both_scores]))
+        list(pool.map(check, [*OPERATORS, both_scores, routed_scores, verified_digests]))

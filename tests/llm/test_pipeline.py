@@ -17,6 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.llm.test_tokenizer import plain_encoding
+from tests.support import bag
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -63,5 +64,24 @@ def test_a_stage_takes_odd_rows_and_keeps_all_columns(corpus, name, stage):
         assert_passed_through(result)
 
 
+def test_each_stage_keeps_exactly_the_odd_rows_that_it_should(spark, tmp_path):
+    chance = random.Random(10)
+    leaking, private = (" ".join(prose(chance, 150_000)) for _ in range(2))
+    # The address is made up for the test.
+    rows = [*odd_rows(), (1, f"{leaking} name the river"), (2, f"{private} ann@example.org")]
+    folder = write_corpus(spark, tmp_path, rows, [], [(1, "Name the river."), (2, None)])
+    changes = {
+        "near_dedup": ([(9004, "Two WORDS")], []),
+        "decontamination": ([rows[-2]], []),
+        "pii": ([rows[-1]], [(2, f"{private} [EMAIL]")]),
+    }
+    docs, expected = docs_of(spark, rows), bag(rows)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+        gone, new = changes.get(name, ([], []))
+        expected = expected - bag(gone) + bag(new)
+        assert bag(docs) == expected, name
+
+
 def test_an_empty_corpus_has_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []

@@ -1,6 +1,8 @@
 """The classifier tells made-up junk from made-up prose that it has not seen."""
 
 import random
+import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,16 @@ from ratinglab.llm import quality
 from ratinglab.llm.corpus import labelled_examples
 from ratinglab.llm.quality import QualityModel, features
 from ratinglab.sources.tables import small_table
-from tests.llm.support import assert_passed_through, docs_of, odd_rows, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_passed_through,
+    docs_of,
+    odd_rows,
+    plain_extend,
+    plain_mix,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 SPOILERS = [
@@ -60,6 +71,53 @@ def test_a_score_is_the_softmax_of_the_mean_embedding_of_the_whole_text(spark, m
         assert row.quality_score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
 
 
+def plain_features(text):
+    """The buckets of the end marker, the words, the word pairs and the character n-grams."""
+
+    def word_hash(word):
+        parts = ((len(word) - at, word[at : at + 8]) for at in range(0, len(word), 8))
+        hashes = (plain_extend(plain_mix(n), int.from_bytes(part, "little")) for n, part in parts)
+        return sum(hashes) % 2**64
+
+    def ngram_hash(ngram):
+        terms = (ord(one) * 0x9E3779B1 ** (len(ngram) - at) for at, one in enumerate(ngram))
+        return sum(terms) % 2**32
+
+    words = [word_hash(word) for word in re.findall(rb"\S+", text.encode())]
+    pairs = [plain_extend(1, word - before) for before, word in zip(words, words[1:])]
+    padded = f"    {text}    "
+    ngrams = (padded[at : at + size] for size in (3, 4, 5) for at in range(len(text) + 4))
+    return [0, *(one >> 46 for one in words + pairs), *(ngram_hash(one) >> 14 for one in ngrams)]
+
+
+def test_features_equal_a_plain_version():
+    texts = [text or "" for text in ODD_TEXTS]
+    by_text = zip(*(kind.runs() for kind in features(pa.array(texts))))
+    assert [np.concatenate(kinds).tolist() for kinds in by_text] == list(map(plain_features, texts))
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_cross_entropy(monkeypatch):
+    monkeypatch.setattr(quality, "_MIN_STEPS_PER_ROUND", 2)
+    text, rate = "la la Lo", 1e-6
+    buckets = plain_features(text)
+    weights = np.random.default_rng(6).normal(size=(2**quality.BUCKET_BITS + 2, quality.DIMENSIONS))
+    example = pa.table({"text": [text], "label": [1]})
+    change = quality._descend(SimpleNamespace(value=weights), example, rate, seed=0)
+
+    def loss():
+        logits = weights[-2:] @ weights[buckets].mean(axis=0)
+        return np.logaddexp(*logits) - logits[1]
+
+    # Two steps, the second at half the rate, each scaled as its layer's are.
+    shares, mean = np.unique_counts(buckets).counts / len(buckets), weights[buckets].mean(axis=0)
+    scales = dict.fromkeys(buckets, shares @ shares) | {-1: quality.DIMENSIONS * (1 + mean @ mean)}
+    for row, scale in scales.items():
+        before = loss()
+        weights[row, 3] += 1e-7
+        slope = (loss() - before) / 1e-7
+        assert change[row, 3] == pytest.approx(-1.5 * rate * slope / scale, rel=1e-3)
+
+
 def test_filtering_judges_a_long_text_by_all_of_it(spark, model):
     words = prose(random.Random(3), 100_000)
     rows = [(1, " ".join(words)), (2, " ".join(words[:5000]) + SPOILERS[1](words))]

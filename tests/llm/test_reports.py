@@ -31,8 +31,9 @@ def with_texts(query, corpus):
     [
         (queries.near_duplicates, queries.NEAR_DUPLICATES_SQL),
         (queries.benchmark_leaks, queries.BENCHMARK_LEAKS_SQL),
+        (queries.infilling_examples, queries.INFILLING_EXAMPLES_SQL),
     ],
-    ids=["near_duplicates", "benchmark_leaks"],
+    ids=["near_duplicates", "benchmark_leaks", "infilling_examples"],
 )
 def test_report_equals_its_sql(corpus, query, sql):
     assert_same_table(query(corpus.spark, corpus.folder).toArrow(), run_sql(sql, corpus.folder))

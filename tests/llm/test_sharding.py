@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratinglab.llm.sharding import FeistelPermutation, assign_shards, write_shards
-from tests.llm.support import assert_passed_through, docs_of, odd_rows, with_clashing_columns
+from tests.llm.support import (
+    assert_passed_through,
+    docs_of,
+    odd_rows,
+    plain_extend,
+    plain_mix,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 
@@ -18,6 +25,26 @@ def test_the_permutation_is_one_to_one_and_invertible(size):
     assert (permutation.backward(permutation.forward(numbers)) == numbers).all()
 
 
+def plain_position(number, size, seed):
+    """Eight Feistel rounds of SplitMix64 on Python integers, repeated until within range."""
+    half = next(2**bits for bits in range(1, 32) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, half)
+        for step in range(1, 9):
+            key = plain_extend(plain_mix(seed), step)
+            left, right = right, left ^ plain_mix(right + key) % half
+        if (number := left * half + right) < size:
+            return number
+
+
+def test_rows_are_numbered_as_by_a_plain_sort_and_placed_as_by_a_plain_network(spark):
+    ids = [None, *range(-40, 2000, 7)]
+    docs = docs_of(spark, [(doc_id, "text") for doc_id in reversed(ids)]).repartition(5)
+    found = assign_shards(docs, 6, seed=11).select("doc_id", "row_number", "slot", "shard")
+    places = (divmod(plain_position(number, len(ids), 11), 6) for number in range(len(ids)))
+    assert bag(found) == bag((ids[number], number, *place) for number, place in enumerate(places))
+
+
 def test_positions_of_a_huge_table_are_computed_one_by_one():
     permutation, numbers = FeistelPermutation(3 * 10**12), np.array([0, 2**40, 3 * 10**12 - 1])
     assert (permutation.backward(permutation.forward(numbers)) == numbers).all()
