@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import number_sql
-from ratinglab.operators.draws import KEYS, Census, Pool, key_counts, take_censuses
+from ratinglab.operators.draws import KEYS, Census, Pool, key_counts, key_uses, take_censuses
 from ratinglab.operators.joins import HotKeys, lookup
 from ratinglab.operators.ordering import number_copies, with_position
 from ratinglab.operators.relational import append_rows
@@ -48,7 +48,8 @@ def stratified_draw(ratings: DataFrame, digest: Column, share: float = DEFAULT_S
     The table is read twice, and once more with the result.
     """
     pool = Pool(digest)
-    return pool.draw(ratings, pool.count(ratings), share)
+    quota = pool.quota(pool.count(ratings), share)
+    return append_rows(quota.trailing(ratings), quota.draw(ratings.where(quota.leads)))
 
 
 def stratified_sample(
@@ -64,7 +65,9 @@ def stratified_sample(
 def hold_out(ratings: DataFrame, digest: Column, share: float = DEFAULT_SHARE) -> DataFrame:
     """The ``warm_holdout`` of a ``stratified_draw``, from no more passes than the draw alone."""
     (census,) = take_censuses(ratings, Pool(digest))
-    return _hold_out(ratings, census, share, "holdout", "dev")
+    quota = census.pool.quota(census.buckets, share)
+    decided = _decide(quota.draw(ratings.where(quota.leads)), census.keys, "holdout", "dev")
+    return append_rows(quota.trailing(ratings).withColumn("split", F.lit("dev")), decided)
 
 
 def hold_out_sample(
@@ -84,19 +87,7 @@ def warm_holdout(
     ``totals``, in the form of ``key_counts``, only the drawn rows are read.
     """
     totals = key_counts(draw) if totals is None else totals
-    drawn = draw.where("drawn")
-    balances = append_rows(
-        totals.select(*KEYS, F.col("n").alias("n_all"), F.lit(0).alias("n_drawn")),
-        key_counts(drawn).select(*KEYS, F.lit(0).alias("n_all"), F.col("n").alias("n_drawn")),
-    )
-    is_cold = (F.sum("n_drawn") > 0) & (F.sum("n_drawn") == F.sum("n_all"))
-    cold = balances.groupBy(*KEYS).agg(is_cold.alias("cold")).where("cold").persist()
-    try:
-        marked = _mark_cold(drawn, cold)
-    finally:
-        cold.unpersist()
-    split = F.when(F.col("_cold"), rest).otherwise(taken)
-    decided = marked.select(*draw.columns, split.alias("split"))
+    decided = _decide(draw.where("drawn"), totals, taken, rest)
     return append_rows(draw.where("NOT drawn").withColumn("split", F.lit(rest)), decided)
 
 
@@ -117,15 +108,26 @@ def three_way_split(
     pools = Pool(row_digest("holdout", seed)), Pool(row_digest("validation", seed), trainable)
     everything, eligible = take_censuses(ratings, *pools)
 
-    def take(rows: DataFrame, census: Census, name: str) -> tuple[DataFrame, DataFrame]:
-        labelled = _hold_out(rows, census, share, name, "rest").drop("stratum", "drawn")
-        is_taken = F.col("split") == name
-        return labelled.where(is_taken), labelled.where(~is_taken).drop("split")
-
-    holdout, rest = take(ratings, everything, "holdout")
-    validation, rest = take(rest, eligible.without(holdout), "validation")
-    label = F.when(eligible.pool.includes, "train").otherwise("excluded")
-    return append_rows(holdout, validation, rest.withColumn("split", label))
+    def take(draw: DataFrame, census: Census) -> list[DataFrame]:
+        marked = _mark_taken(draw, census.keys)
+        return [marked.where(rule).select(*ratings.columns) for rule in ("_taken", "NOT _taken")]
+
+    first = everything.pool.quota(everything.buckets, share)
+    holdout, spare = take(first.draw(ratings.where(first.leads)), everything)
+
+    eligible = eligible.without(holdout)
+    second = eligible.pool.quota(eligible.buckets, share)
+    # The rarer condition comes first, which spares most rows the other digest.
+    leading = append_rows(ratings.where(second.leads & ~first.leads), spare.where(second.leads))
+    validation, returned = take(second.draw(leading), eligible)
+
+    trailing = ratings.where(~first.leads & ~second.leads)
+    rest = append_rows(trailing, spare.where(~second.leads), returned)
+    return append_rows(
+        holdout.withColumn("split", F.lit("holdout")),
+        validation.withColumn("split", F.lit("validation")),
+        rest.withColumn("split", F.when(eligible.pool.includes, "train").otherwise("excluded")),
+    )
 
 
 def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
@@ -144,21 +146,36 @@ def mark_known_keys(test: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def _hold_out(ratings: DataFrame, census: Census, share: float, taken: str, rest: str) -> DataFrame:
-    return warm_holdout(census.pool.draw(ratings, census.buckets, share), taken, rest, census.keys)
+def _decide(draw: DataFrame, totals: DataFrame, taken: str, rest: str) -> DataFrame:
+    split = F.when(F.col("_taken"), taken).otherwise(rest)
+    return _mark_taken(draw, totals).select(*draw.columns, split.alias("split"))
+
+
+def _mark_taken(draw: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``_taken`` to rows that include all the drawn ones, after one shuffle of key counts."""
+    balances = append_rows(
+        totals.select(*KEYS, "n", F.lit(False).alias("drawn")),
+        key_uses(draw.where("drawn")).withColumns({"n": F.lit(-1), "drawn": F.lit(True)}),
+    )
+    is_cold = F.bool_or("drawn") & (F.sum("n") == 0)
+    cold = balances.groupBy(*KEYS).agg(is_cold.alias("cold")).where("cold").persist()
+    try:
+        return _mark_cold(draw, cold).withColumn("_taken", F.expr("drawn AND NOT _cold"))
+    finally:
+        cold.unpersist()
 
 
-def _mark_cold(drawn: DataFrame, cold: DataFrame) -> DataFrame:
+def _mark_cold(rows: DataFrame, cold: DataFrame) -> DataFrame:
     """Add ``_cold``. A short list of cold keys becomes a condition, and a long one is joined."""
     listed = cold.take(MAX_LISTED_KEYS + 1)
     if len(listed) <= MAX_LISTED_KEYS:
         ids = ([number_sql(row[key]) for row in listed if row[key] is not None] for key in KEYS)
         conditions = [f"{key} IN ({', '.join(own)})" for key, own in zip(KEYS, ids) if own]
-        return drawn.withColumn("_cold", F.expr(" OR ".join(["false", *conditions])))
+        return rows.withColumn("_cold", F.expr(" OR ".join(["false", *conditions])))
     cold = materialize(cold)
     marks = {key: cold.select(key, F.col("cold").alias(f"_cold_{key}")).dropna() for key in KEYS}
     is_cold = F.isnotnull("_cold_user_id") | F.isnotnull("_cold_item_id")
-    return materialize(_with_marks(drawn, marks).select(*drawn.columns, is_cold.alias("_cold")))
+    return materialize(_with_marks(rows, marks).select(*rows.columns, is_cold.alias("_cold")))
 
 
 def _with_tickets(ratings: DataFrame, seed: int) -> tuple[DataFrame, Column]:

@@ -151,6 +151,12 @@ def test_splits_read_their_table_only_a_few_times(sample, split, n_passes):
     assert "Exchange" not in physical_plan(labelled)
 
 
+def test_the_plan_of_a_three_way_split_names_its_table_once(sample):
+    rows, _ = counting_reads(sample.train)
+    plan = splits.three_way_split(rows)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def plain_holdout(rows, salt, share):
     """The rows that a draw takes and those that it leaves, by sorting each stratum."""
 
