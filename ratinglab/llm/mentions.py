@@ -6,6 +6,7 @@ its ``value``, whether it ``is_code``, its ``kind`` if its form tells that, and
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,11 @@ _TOKEN_KINDS = {
 }
 _TOKEN = "|".join(_TOKEN_KINDS.values())
 _SIGNS = ["=", ":"]
-_WORDS_SOUGHT_SINGLY = 100
+
+_GAP = rf"[^\p{{L}}\p{{M}}\p{{N}}{_UNSPACED}]*+"
+_WORD_EDGE = "(?:(?<![a-z])|(?![a-z]))"
+_LONG_SLOT = 64
+_PATTERNS_SOUGHT_SINGLY = 100
 
 
 def code_mentions(docs: DataFrame) -> DataFrame:
@@ -68,20 +73,41 @@ def own_pattern(value: ColumnOrName) -> Column:
 
 
 def _may_have_any(patterns: DataFrame) -> Callable[[Column], Column]:
-    """A test that a lower-case text fails only if it lacks the longest word of every pattern.
+    """A test that a lower-case text fails only if no plain token in it has any of the patterns.
 
-    A few words are sought one by one. For many, each word of the text is looked up instead.
+    A few patterns are sought as phrases, in the texts that have the longest word of one. For many,
+    each word of the text is looked up among their longest words instead.
     """
+    few = [sides for (sides,) in patterns.select(_sides()).take(_PATTERNS_SOUGHT_SINGLY + 1)]
+    if len(few) <= _PATTERNS_SOUGHT_SINGLY:
+        longest = sorted({max(chain(*sides), key=len, default="") for sides in few})
+        anchors = F.lit(longest).cast("array<string>")
+        return lambda text: F.exists(anchors, text.contains) & text.rlike(_any_phrase(few))
     by_length = F.transform(_words(F.lower("pattern")), lambda word: F.struct(F.length(word), word))
-    longest = F.array_max(by_length.cast("array<struct<length: int, word: string>>"))["word"]
-    anchors = patterns.select(F.coalesce(longest, F.lit("")).alias("word")).distinct()
-    few = [word for (word,) in anchors.take(_WORDS_SOUGHT_SINGLY + 1)]
-    if len(few) <= _WORDS_SOUGHT_SINGLY:
-        return lambda text: F.exists(F.lit(few).cast("array<string>"), text.contains)
-    sieve = Sieve.of(anchors, F.col("word"))
+    anchor = F.array_max(by_length.cast("array<struct<length: int, word: string>>"))["word"]
+    words = patterns.select(F.coalesce(anchor, F.lit("")).alias("word")).distinct()
+    sieve = Sieve.of(words, F.col("word"))
     return lambda text: F.exists(F.array_append(_words(text), ""), sieve.may_hold)
 
 
+def _sides() -> Column:
+    """The lower-case words of a ``pattern``, in two lists if its slot parts them, else in one."""
+    return F.transform(F.split(F.lower("pattern"), " _ ", 2), _words)
+
+
+def _any_phrase(patterns: Sequence[Sequence[Sequence[str]]]) -> str:
+    """A regular expression for the ``_sides`` of any of some patterns, with a plain token between.
+
+    A long token matches whatever follows it, which keeps the search linear and loses nothing.
+    """
+
+    def phrase(before: Sequence[str], after: Sequence[str] = ()) -> str:
+        rest = rf"\S{{{_LONG_SLOT}}}|\S{{0,{_LONG_SLOT}}}{_GAP}{_GAP.join(after)}{_WORD_EDGE}"
+        return _GAP.join(before) + _WORD_EDGE + (f"{_GAP}(?:{rest})" if after else "")
+
+    return f"{_WORD_EDGE}(?:{'|'.join(phrase(*sides) for sides in patterns)})"
+
+
 def _mentions(
     docs: DataFrame, token: str, may_begin: Callable[[Column], Column], widths: Sequence[int] = (1,)
 ) -> DataFrame:
