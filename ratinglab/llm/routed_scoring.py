@@ -3,7 +3,7 @@
 The filter's parts are dealt to desks of bounded size. A task takes its texts in chunks of about a
 million tokens, and asks the desks once for each distinct n-gram of a chunk. The commonest n-gram is
 thus asked no more often than any other that most chunks have, and all desks are equally busy. The
-answers, a byte each, then meet the chunk's outline: its distinct tokens and their order.
+answers, a few bits each, then meet the chunk's outline: its distinct tokens and their order.
 """
 
 import math
@@ -23,6 +23,7 @@ from ratinglab.llm.batches import limit_batch_bytes, slices
 from ratinglab.llm.bloom import FilterLayout, side_by_side
 from ratinglab.llm.hashing import Ragged
 from ratinglab.llm.ngrams import ngrams_of, tokens_of
+from ratinglab.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from ratinglab.session import shuffle_partitions
 
 TOKENS_PER_CHUNK = 2**20
@@ -82,13 +83,11 @@ class _Route:
             desks = self.layout.part_of(keys) // self.parts_per_desk
             desks, starts = np.unique(desks, return_index=True)
             messages = [
-                {"desk": desk, "chunk": chunk, "content": own.tobytes()}
+                {"desk": desk, "chunk": chunk, "content": pack_sorted(own)}
                 for desk, own in zip(desks, np.split(keys, starts[1:]))
             ]
-            distinct, uses = np.unique(tokens.values, return_inverse=True)
-            # Byte by byte, so that the mostly empty high bytes compress to nothing.
-            planes = uses.astype("<u4").view(np.uint8).reshape(-1, 4).T
-            outline = digests, tokens.sizes.tobytes(), distinct.tobytes(), planes.tobytes()
+            distinct, uses = _by_frequency(tokens.values)
+            outline = digests, tokens.sizes.tobytes(), distinct.tobytes(), pack(uses)
             messages[int.from_bytes(digests[8:16]) % len(messages)] |= dict(zip(_OUTLINE, outline))
             yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
@@ -102,26 +101,33 @@ class _Route:
                     continue
                 words, starts, sizes = whole = whole or side_by_side(parts, self.parts_per_desk)
                 messages = list(rows)
-                asked = [np.frombuffer(message["content"], np.uint64) for message in messages]
+                asked = [unpack_sorted(message["content"]) for message in messages]
                 keys = np.concatenate(asked)
                 own = self.layout.part_of(keys) % self.parts_per_desk
                 levels = self.layout.levels(keys, words, starts[own], sizes[own])
                 for message, run in zip(messages, np.split(levels, np.cumsum([*map(len, asked)]))):
-                    message["content"] = run.tobytes()
+                    message["content"] = pack(run)
                 yield pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
     def conclude(self, answers: pa.Table) -> pa.Table:
         (outline,) = answers.select(_OUTLINE).drop_null().to_pylist()
-        digests, sizes, distinct, planes = outline.values()
-        uses = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-        tokens = Ragged(np.frombuffer(distinct, np.uint64)[uses], np.frombuffer(sizes, np.int64))
+        digests, sizes, distinct, uses = outline.values()
+        hashes = np.frombuffer(distinct, np.uint64)[unpack(uses)]
+        tokens = Ragged(hashes, np.frombuffer(sizes, np.int64))
         keys = [some.values for some in ngrams_of(tokens, self.order)]
-        levels = np.frombuffer(b"".join(answers.sort_by("desk")["content"].to_pylist()), np.uint8)
+        levels = np.concatenate([*map(unpack, answers.sort_by("desk")["content"].to_pylist())])
         scores = self.score(levels[np.unique(keys, return_inverse=True)[1]], tokens.sizes)
         listed = [digests[at : at + 16] for at in range(0, len(digests), 16)]
         return pa.table([listed, scores], ["digest", "score"])
 
 
+def _by_frequency(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, commonest first, and each token's mostly small number among them."""
+    distinct, uses, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    return distinct[order], np.argsort(order)[uses]
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, Ragged]]:
     """Runs of whole texts, as their joined digests and their tokens."""
     digests, tokens = [], []
