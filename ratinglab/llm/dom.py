@@ -1,12 +1,12 @@
 """The visible text of a web page, as the leaf blocks of its document tree.
 
 Markup is read as forgivingly as a browser reads it, in one pass and without recursion: end tags may
-be missing or stray, and anything may be cut off.
+be missing, stray or misnested, and anything may be cut off.
 """
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 
 # Kinds of elements, from the HTML standard. All others run inline.
@@ -16,10 +16,11 @@ BLOCK_TAGS = frozenset(
     p pre search section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-_RAW_TAGS = "iframe|noscript|script|style|textarea|title"
+UNREAD_TAGS = frozenset("audio button canvas datalist object rp select svg template video".split())
+_RAW_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+_INLINE_ENDS = {"a": "a", "button": "button", "rt": "rp"}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -51,8 +52,8 @@ class Element:
     cues: frozenset[str]
     first: int
     end: int = 0
-    is_link: bool = False
     is_unread: bool = False
+    is_ended: bool = False
 
     @property
     def box(self) -> "Element":
@@ -85,15 +86,17 @@ class Page:
         self.title = ""
         self.blocks: list[Block] = []
         self._open = [Element("html", None, 0, frozenset(), 0)]
-        self._n_open = Counter()
+        self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._pieces: list[tuple[str, Element]] = []
+        self._link: Element | None = None
+        self._linked_pieces: list[str] = []
         self._shared_level = 0
         self._follows_break = False
         for token in _TOKEN.finditer(markup):
             if token["text"]:
                 self._add_text(_decoded(token["text"]))
             elif token["closes"]:
-                self._end(token["tag"].lower())
+                self._end_tag(token["tag"].lower())
             elif token["tag"]:
                 self._start(token["tag"].lower(), token["attributes"])
             elif token["raw"] and token["raw"].lower() == "title" and not self.title:
@@ -106,6 +109,8 @@ class Page:
         if not self._open[-1].is_unread:
             self._pieces.append((text, self._open[-1]))
             self._follows_break &= text.isspace()
+            if self._link and not self._link.is_ended:
+                self._linked_pieces.append(text)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -118,14 +123,19 @@ class Page:
             ended = ["p", *_ENDS.get(tag, "").split()]
             while self._open[-1].box.tag in ended:
                 self._end(self._open[-1].box.tag)
+        elif tag in _INLINE_ENDS:
+            self._end(_INLINE_ENDS[tag])
         closes_itself = tag in UNREAD_TAGS and attributes.endswith("/")
         if tag not in VOID_TAGS and tag not in ("html", "head", "body") and not closes_itself:
-            self._open.append(self._element(tag, attributes))
-            self._n_open[tag] += 1
-
-    def _element(self, tag: str, attributes: str) -> Element:
+            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            element = self._element(tag, values)
+            self._open.append(element)
+            self._open_by_tag[tag].append(element)
+            if tag == "a" and "href" in values:
+                self._link = element
+
+    def _element(self, tag: str, values: dict[str, str]) -> Element:
         around = self._open[-1]
-        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         names = _NAME_PART.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
         own = {f"<{tag}>", *(name.lower().removesuffix("s") for name in names)}
         adds_cues = len(self._open) < _DEEPEST_CUE and not own <= around.cues
@@ -136,27 +146,43 @@ class Page:
             around.level + (tag in BLOCK_TAGS),
             around.cues | own if adds_cues else around.cues,
             len(self.blocks),
-            is_link=around.is_link or (tag == "a" and "href" in values),
             is_unread=around.is_unread or is_hidden or tag in UNREAD_TAGS,
         )
 
+    def _end_tag(self, tag: str) -> None:
+        """Browsers read ``</br>`` as a break, and a stray ``</p>`` as an empty paragraph."""
+        if tag == "br":
+            self._start(tag, "")
+        elif tag == "p":
+            self._finish_block()
+        self._end(tag)
+
     def _end(self, tag: str) -> None:
-        """Close the innermost open element with this tag, if there is one, and all within it."""
-        n_left = self._n_open[tag] - 1
-        while self._n_open[tag] > max(n_left, 0):
+        """Close the innermost open element with this tag, if there is one, and all within it.
+
+        A visible inline element cuts no block short: it waits for one that was opened within it.
+        """
+        if not self._open_by_tag[tag]:
+            return
+        target, n_open = self._open_by_tag[tag][-1], len(self._open_by_tag[tag])
+        target.is_ended = True
+        if not (tag in BLOCK_TAGS or target.is_unread or target.box is self._open[-1].box):
+            return
+        while len(self._open_by_tag[tag]) == n_open or self._open[-1].is_ended:
             element = self._open.pop()
-            self._n_open[element.tag] -= 1
+            self._open_by_tag[element.tag].pop()
+            element.is_ended = True
             if element.tag in BLOCK_TAGS:
                 self._finish_block()
                 self._shared_level = min(self._shared_level, element.level - 1)
             element.end = len(self.blocks)
 
     def _finish_block(self) -> None:
-        pieces, self._pieces = self._pieces, []
+        pieces, linked = self._pieces, " ".join(self._linked_pieces)
+        self._pieces, self._linked_pieces = [], []
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
             holders = [element for piece, element in pieces if piece.strip()]
             element = holders[0] if holders[0] is holders[-1] else holders[0].box
-            linked = " ".join(piece for piece, holder in pieces if holder.is_link)
             link_chars = min(len(" ".join(linked.split())), len(text))
             self.blocks.append(Block(text, link_chars, element, self._shared_level))
             self._shared_level = element.level
