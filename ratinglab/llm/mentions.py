@@ -5,14 +5,17 @@ has a digit or an at sign. A mention has the ``row_key`` of its document, its ``
 its ``value``, whether it ``is_code``, its ``kind`` if its form tells that, and its ``patterns``.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import chain
+from functools import partial
+from itertools import chain, groupby
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import ColumnOrName
-from ratinglab.llm.expressions import let, row_key
+from ratinglab.llm.expressions import let, row_key, running
 from ratinglab.llm.identifiers import formal_kind, may_hold_identifier
 from ratinglab.llm.sieve import Sieve
 from ratinglab.llm.spans import matches
@@ -43,18 +46,36 @@ _SIGNS = ["=", ":"]
 _GAP = rf"[^\p{{L}}\p{{M}}\p{{N}}{_UNSPACED}]*+"
 _WORD_EDGE = "(?:(?<![a-z])|(?![a-z]))"
 _LONG_SLOT = 64
-_PATTERNS_SOUGHT_SINGLY = 100
+_PATTERNS_SOUGHT_AS_PHRASES = 20_000
+_FEW_ANCHORS = 16
+_BRANCHING_DEPTH = 12
+
+# No token, and nothing that a token looks at, reaches across a space between two letters. A piece
+# ends at every third such space, so the pieces beside it hold all the context of its tokens.
+_PIECE = r"(?s)(?>.*?\p{L} (?=\p{L})){3}|.++"
+_PIECE_MARK, _PHRASE_MARK = "\f", "\v"
+
+Test = Callable[[Column], Column]
 
 
 def code_mentions(docs: DataFrame) -> DataFrame:
     """Every code in the documents."""
-    return _mentions(docs.where(may_hold_identifier(F.col("text"))), _TOKEN, may_hold_identifier)
+    likely = docs.where(may_hold_identifier(F.col("text")))
+    return _mentions_in(likely, partial(_places, may_hold_identifier), may_hold_identifier)
 
 
 def plain_mentions(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every other token that has one of some stored ``patterns``, and a few more."""
-    likely = docs.where(let(F.lower("text"), _may_have_any(patterns)))
-    found = _mentions(likely, _TOKEN, lambda token: ~token.rlike(rf"[0-9@]|\A(?:=|{_CLOSING}++)\z"))
+    may_have_any, sides = _may_have_any(patterns), _collected_sides(patterns)
+
+    def is_likely(text: Column) -> Column:
+        return let(F.lower(text), may_have_any)
+
+    def near_clues(pieces: Column) -> Column:
+        clues = _places(is_likely, pieces) if sides is None else _phrase_places(sides, pieces)
+        return F.array_distinct(F.flatten(F.transform(clues, lambda n: F.array(n - 1, n, n + 1))))
+
+    found = _mentions_in(docs.where(is_likely(F.col("text"))), near_clues, _is_plain)
     return found.where(F.exists("patterns", Sieve.of(patterns, F.col("pattern")).may_hold))
 
 
@@ -72,17 +93,25 @@ def own_pattern(value: ColumnOrName) -> Column:
     return F.concat(F.lit('"'), _identity(value), F.lit('"'))
 
 
-def _may_have_any(patterns: DataFrame) -> Callable[[Column], Column]:
+def _is_plain(token: Column) -> Column:
+    return ~token.rlike(rf"[0-9@]|\A(?:=|{_CLOSING}++)\z")
+
+
+def _may_have_any(patterns: DataFrame) -> Test:
     """A test that a lower-case text fails only if no plain token in it has any of the patterns.
 
-    A few patterns are sought as phrases, in the texts that have the longest word of one. For many,
-    each word of the text is looked up among their longest words instead.
+    Patterns are sought as phrases, all in one scan; a few only in the texts that have the longest
+    word of one. If they are too many to collect, each word of the text is looked up among their
+    longest words instead.
     """
-    few = [sides for (sides,) in patterns.select(_sides()).take(_PATTERNS_SOUGHT_SINGLY + 1)]
-    if len(few) <= _PATTERNS_SOUGHT_SINGLY:
-        longest = sorted({max(chain(*sides), key=len, default="") for sides in few})
+    some = _collected_sides(patterns)
+    if some is not None:
+        phrases = _any_phrase(some)
+        longest = sorted({max(chain(*sides), key=len, default="") for sides in some})
+        if len(longest) > _FEW_ANCHORS:
+            return lambda text: text.rlike(phrases)
         anchors = F.lit(longest).cast("array<string>")
-        return lambda text: F.exists(anchors, text.contains) & text.rlike(_any_phrase(few))
+        return lambda text: F.exists(anchors, text.contains) & text.rlike(phrases)
     by_length = F.transform(_words(F.lower("pattern")), lambda word: F.struct(F.length(word), word))
     anchor = F.array_max(by_length.cast("array<struct<length: int, word: string>>"))["word"]
     words = patterns.select(F.coalesce(anchor, F.lit("")).alias("word")).distinct()
@@ -90,6 +119,28 @@ def _may_have_any(patterns: DataFrame) -> Callable[[Column], Column]:
     return lambda text: F.exists(F.array_append(_words(text), ""), sieve.may_hold)
 
 
+def _collected_sides(patterns: DataFrame) -> list[list[list[str]]] | None:
+    """The ``_sides`` of all patterns, or ``None`` if there are too many."""
+    some = [sides for (sides,) in patterns.select(_sides()).take(_PATTERNS_SOUGHT_AS_PHRASES + 1)]
+    return some if len(some) <= _PATTERNS_SOUGHT_AS_PHRASES else None
+
+
+def _places(test: Test, pieces: Column) -> Column:
+    """The indexes of the pieces that pass a test."""
+    return F.array_compact(F.transform(pieces, lambda piece, at: F.when(test(piece), at)))
+
+
+def _phrase_places(patterns: Sequence[Sequence[Sequence[str]]], pieces: Column) -> Column:
+    """The indexes of the pieces in which the phrase of a pattern begins.
+
+    Each use of a long regular expression has a cost of its own, so all pieces are searched at once.
+    """
+    unmarked = F.transform(pieces, lambda piece: F.replace(piece, F.lit(_PIECE_MARK), F.lit(" ")))
+    text = F.lower(F.array_join(unmarked, _PIECE_MARK))
+    marked = F.regexp_replace(text, f"(?={_any_phrase(patterns)})", _PHRASE_MARK)
+    return _places(lambda piece: piece.contains(_PHRASE_MARK), F.split(marked, _PIECE_MARK))
+
+
 def _sides() -> Column:
     """The lower-case words of a ``pattern``, in two lists if its slot parts them, else in one."""
     return F.transform(F.split(F.lower("pattern"), " _ ", 2), _words)
@@ -100,38 +151,127 @@ def _any_phrase(patterns: Sequence[Sequence[Sequence[str]]]) -> str:
 
     A long token matches whatever follows it, which keeps the search linear and loses nothing.
     """
+    endings = defaultdict(list)
+    for before, *after in patterns:
+        endings[tuple(before)].append(" ".join(chain(*after)))
+
+    def spelled(words: str) -> list[str]:
+        return [_GAP if letter == " " else letter for letter in words]
+
+    def slot(afters: Sequence[str]) -> str:
+        after = _one_of([spelled(words) for words in afters])
+        return rf"{_GAP}(?:\S{{{_LONG_SLOT}}}|\S{{0,{_LONG_SLOT}}}{_GAP}{after}{_WORD_EDGE})"
+
+    phrases = [
+        [*spelled(" ".join(before)), _WORD_EDGE + (slot(afters) if all(afters) else "")]
+        for before, afters in endings.items()
+    ]
+    return _WORD_EDGE + _one_of(phrases)
 
-    def phrase(before: Sequence[str], after: Sequence[str] = ()) -> str:
-        rest = rf"\S{{{_LONG_SLOT}}}|\S{{0,{_LONG_SLOT}}}{_GAP}{_GAP.join(after)}{_WORD_EDGE}"
-        return _GAP.join(before) + _WORD_EDGE + (f"{_GAP}(?:{rest})" if after else "")
 
-    return f"{_WORD_EDGE}(?:{'|'.join(phrase(*sides) for sides in patterns)})"
+def _one_of(options: Sequence[list[str]], depth: int = _BRANCHING_DEPTH) -> str:
+    """A regular expression for any of some series of steps, which tries a shared beginning once."""
+    if len(options) == 1 or not depth:
+        branches = ["".join(steps) for steps in options]
+    else:
+        branches = [
+            "".join(first) + _one_of([steps[1:] for steps in alike], depth - 1)
+            for first, alike in groupby(sorted(options), lambda steps: steps[:1])
+        ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _mentions(
-    docs: DataFrame, token: str, may_begin: Callable[[Column], Column], widths: Sequence[int] = (1,)
+    docs: DataFrame, token: str, may_begin: Test, widths: Sequence[int] = (1,)
 ) -> DataFrame:
     def in_context(tokens: Column) -> Column:
-        def joined(first: Column, last: Column) -> Column:
-            values = F.transform(F.sequence(first, last), lambda at: F.get(tokens, at)["value"])
-            return F.array_join(values, " ")
-
-        def mention(first: Column, last: Column) -> Column:
-            return F.struct(
-                F.get(tokens, first)["start"].alias("start"),
-                F.get(tokens, last)["end"].alias("end"),
-                joined(first, last).alias("token"),
-                joined(first - 3, first - 1).alias("before"),
-                joined(last + 1, last + 2).alias("after"),
-            )
-
-        def from_here(first: Column) -> Column:
-            return F.transform(F.lit(list(widths)), lambda width: mention(first, first + width - 1))
-
-        firsts = F.transform(tokens, lambda one, at: F.when(may_begin(one["value"]), at))
-        return F.flatten(F.transform(F.filter(firsts, F.isnotnull), from_here))
-
-    found = let(matches(F.col("text"), token), in_context)
+        return _in_context(tokens, lambda one: may_begin(one["value"]), widths, F.lit(0))
+
+    return _described(docs, let(matches(F.col("text"), token), in_context))
+
+
+def _mentions_in(
+    docs: DataFrame, choose: Callable[[Column], Column], is_wanted: Test
+) -> DataFrame:
+    """The wanted tokens in the pieces whose ascending indexes ``choose`` gives for each text.
+
+    Only those pieces and their neighbours are cut into tokens.
+    """
+
+    def in_passage(passage: Column) -> Column:
+        def may_begin(one: Column) -> Column:
+            inside = (one["start"] >= passage["start"]) & (one["start"] < passage["end"])
+            return inside & is_wanted(one["value"])
+
+        return let(
+            matches(passage["text"], _TOKEN),
+            lambda tokens: _in_context(tokens, may_begin, (1,), passage["offset"]),
+        )
+
+    pieces = F.regexp_extract_all("text", F.lit(_PIECE), 0)
+    passages = let(pieces, lambda pieces: _passages(pieces, choose(pieces)))
+    return _described(docs, F.flatten(F.transform(passages, in_passage)))
+
+
+def _passages(pieces: Column, places: Column) -> Column:
+    """Each stretch of pieces at consecutive ``places``.
+
+    With one more piece on either side it is a ``text`` at an ``offset``, in which the stretch goes
+    from ``start`` to ``end``.
+    """
+
+    def joined(first: Column, last: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(first, last), lambda at: F.get(pieces, at)), "")
+
+    def passage(first: Column, last: Column, position: Column) -> Column:
+        start = F.zeroifnull(F.length(F.get(pieces, first - 1)))
+        return F.struct(
+            joined(first - 1, last + 1).alias("text"),
+            (position - start).alias("offset"),
+            start.alias("start"),
+            F.length(joined(first - 1, last)).alias("end"),
+        )
+
+    def stretches(chosen: Column) -> Column:
+        def ends(side: int) -> Column:
+            return F.filter(chosen, lambda at, i: ~F.get(chosen, i + side).eqNullSafe(at + side))
+
+        return F.arrays_zip(ends(-1), ends(1)).cast("array<struct<first: int, last: int>>")
+
+    def located(found: Column) -> Column:
+        def advance(one: Column, i: Column) -> Column:
+            previous = F.coalesce(F.get(found, i - 1)["first"], F.lit(-1))
+            return F.length(joined(previous, one["first"] - 1))
+
+        positions = running(F.transform(found, advance), add)
+        return F.zip_with(found, positions, lambda one, at: passage(one["first"], one["last"], at))
+
+    existing = F.filter(places, lambda at: at.between(0, F.size(pieces) - 1))
+    return let(let(existing, stretches), located)
+
+
+def _in_context(tokens: Column, may_begin: Test, widths: Sequence[int], offset: Column) -> Column:
+    def joined(first: Column, last: Column) -> Column:
+        values = F.transform(F.sequence(first, last), lambda at: F.get(tokens, at)["value"])
+        return F.array_join(values, " ")
+
+    def mention(first: Column, last: Column) -> Column:
+        return F.struct(
+            (offset + F.get(tokens, first)["start"]).alias("start"),
+            (offset + F.get(tokens, last)["end"]).alias("end"),
+            joined(first, last).alias("token"),
+            joined(first - 3, first - 1).alias("before"),
+            joined(last + 1, last + 2).alias("after"),
+        )
+
+    def from_here(first: Column) -> Column:
+        return F.transform(F.lit(list(widths)), lambda width: mention(first, first + width - 1))
+
+    firsts = F.transform(tokens, lambda one, at: F.when(may_begin(one), at))
+    return F.flatten(F.transform(F.filter(firsts, F.isnotnull), from_here))
+
+
+def _described(docs: DataFrame, found: Column) -> DataFrame:
     return (
         docs.select(row_key().alias("row_key"), found.alias("found"))
         .select("row_key", F.inline_outer("found"))

@@ -4,7 +4,9 @@ The texts in this file are made up for the tests, and garbled on purpose.
 """
 
 import random
+from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.llm import mentions
@@ -40,3 +42,34 @@ def test_texts_with_the_words_of_a_pattern_but_not_its_phrase_are_passed_over(sp
     docs = docs_of(spark, enumerate(sought + others))
     likely = docs.where(mentions._may_have_any(patterns)(F.lower("text")))
     assert sorted(row.text for row in likely.collect()) == sought
+
+
+def test_hundreds_of_patterns_are_still_sought_as_phrases(spark):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+    listed = [(form.format(word),) for word in words for form in ("{} me _", "to _ {}")]
+    patterns = small_table(spark, listed, "pattern string")
+    sought = [form.format(word) for word in words for form in ("{} me now", "to x-ray, {}")]
+    docs = docs_of(spark, enumerate(sought + [f"me {word} to" for word in words]))
+    likely = docs.where(mentions._may_have_any(patterns)(F.lower("text")))
+    assert sorted(row.text for row in likely.collect()) == sorted(sought)
+
+
+@pytest.mark.parametrize("most_phrases", [0, 100], ids=["by words", "by phrases"])
+def test_passages_give_the_mentions_of_whole_texts(spark, monkeypatch, most_phrases):
+    monkeypatch.setattr(mentions, "_PATTERNS_SOUGHT_AS_PHRASES", most_phrases)
+    chance = random.Random(2)
+    pieces = [*PIECES, "+1 (555) 010 0199", "\f", "\v", *["call me ", "on ", "to ", "да "] * 3]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(400))) for _ in range(60)]
+    docs = docs_of(spark, enumerate([*texts, "", None]))
+    whole = mentions._mentions(docs, mentions._TOKEN, F.isnotnull)
+    plain = mentions._mentions(docs, mentions._TOKEN, mentions._is_plain)
+    listed = ["call me _", "on = _", "to _ on", "_ да to", "电 _", '"x ray"']
+    patterns = small_table(spark, zip(listed), "pattern string")
+    has_one = F.arrays_overlap("patterns", F.lit(listed))
+    for found, expected in (
+        (mentions.code_mentions(docs), whole.where("is_code")),
+        (mentions.plain_mentions(docs, patterns).where(has_one), plain.where(has_one)),
+    ):
+        rows = sorted(found.collect())
+        assert len(rows) > 100
+        assert rows == sorted(expected.collect())
