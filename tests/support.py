@@ -4,7 +4,8 @@ import os
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
@@ -146,3 +147,22 @@ def largest_partition_share(rows: DataFrame) -> float:
     """The share of all rows that the fullest task produces."""
     sizes = Counter(rows.selectExpr("spark_partition_id()").toArrow()[0].to_pylist())
     return max(sizes.values()) / sizes.total()
+
+
+def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The bytes of each shuffle that an action writes, from the files of a local session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+    first, sizes = spark.sparkContext._jsc.sc().newShuffleId(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running, is_over = pool.submit(action), False
+        # Spark may remove a shuffle's files once it has been read, so they are watched meanwhile.
+        while not is_over:
+            is_over = not wait([running], 0.05).not_done
+            for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+                number = int(path.name.split("_")[1])
+                with suppress(FileNotFoundError):
+                    if number > first:
+                        sizes.setdefault(number, {})[path.name] = path.stat().st_size
+        running.result()
+    return [sum(files.values()) for files in sizes.values()]
