@@ -17,6 +17,7 @@ FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 
 MOST_BYTES_PER_RATING = {
     "neighbour_predictions": 168,
+    "similar_movies": 92,
 }
 
 
