@@ -18,6 +18,7 @@ FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 MOST_BYTES_PER_RATING = {
     "neighbour_predictions": 168,
     "similar_movies": 92,
+    "factor_recommendations": 400,
 }
 
 
