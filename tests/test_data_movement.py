@@ -19,6 +19,7 @@ MOST_BYTES_PER_RATING = {
     "neighbour_predictions": 168,
     "similar_movies": 92,
     "factor_recommendations": 400,
+    "factor_model_predictions": 400,
 }
 
 
