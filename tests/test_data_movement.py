@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ratinglab.operators.splits import assign_folds
 from ratinglab.queries import available_queries
 from ratinglab.session import session_settings
+from ratinglab.sources.tables import Tables
 from tests.support import assert_same_table, run_sql, shuffles_of, sql_definitions
 
 N_RATINGS = 60_000
@@ -61,3 +63,9 @@ def test_little_is_shuffled_per_rating(spark, folder, name):
     if name in sql_definitions():
         assert_same_table(results[0], run_sql(sql_definitions()[name], folder))
     assert 0 < sum(shuffles) / N_RATINGS < MOST_BYTES_PER_RATING[name]
+
+
+def test_digests_are_not_shuffled_to_deal_out_folds(spark, folder):
+    ratings = Tables(spark, folder).train
+    plain = sum(shuffles_of(spark, ratings.repartition(8).toArrow))
+    assert 0 < sum(shuffles_of(spark, lambda: assign_folds(ratings))) < plain + 8 * N_RATINGS
