@@ -22,6 +22,7 @@ MOST_BYTES_PER_RATING = {
     "similar_movies": 92,
     "factor_recommendations": 400,
     "factor_model_predictions": 400,
+    "retrain_and_promote": 120,
 }
 
 
