@@ -12,7 +12,15 @@ from ratinglab.operators.splits import assign_folds
 from ratinglab.queries import available_queries
 from ratinglab.session import session_settings
 from ratinglab.sources.tables import Tables
-from tests.support import assert_same_table, run_sql, shuffles_of, sql_definitions
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_table,
+    physical_plan,
+    recorded_writes,
+    run_sql,
+    shuffles_of,
+    sql_definitions,
+)
 
 N_RATINGS = 60_000
 FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
@@ -70,3 +78,10 @@ def test_digests_are_not_shuffled_to_deal_out_folds(spark, folder):
     ratings = Tables(spark, folder).train
     plain = sum(shuffles_of(spark, ratings.repartition(8).toArrow))
     assert 0 < sum(shuffles_of(spark, lambda: assign_folds(ratings))) < plain + 8 * N_RATINGS
+
+
+def test_a_backtest_never_sorts_ratings_with_their_yearly_sums_by_user(spark, folder):
+    with session_settings(spark, NO_BROADCAST), recorded_writes() as stored:
+        result = available_queries()["yearly_backtest"](spark, folder)
+        assert "SortMergeJoin [user_id" not in "".join(map(physical_plan, [*stored, result]))
+        assert_same_table(result.toArrow(), run_sql(sql_definitions()["yearly_backtest"], folder))
