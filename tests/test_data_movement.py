@@ -32,6 +32,7 @@ MOST_BYTES_PER_RATING = {
     "factor_model_predictions": 400,
     "retrain_and_promote": 120,
     "compare_time_effects": 70,
+    "model_leaderboard": 230,
 }
 
 
