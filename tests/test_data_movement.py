@@ -33,6 +33,7 @@ MOST_BYTES_PER_RATING = {
     "retrain_and_promote": 120,
     "compare_time_effects": 70,
     "model_leaderboard": 230,
+    "tuned_model": 185,
 }
 
 
