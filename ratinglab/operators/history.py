@@ -1,21 +1,23 @@
 """What was known at the moment of each rating, for training tables that leak nothing.
 
-Running totals are taken in two steps, within periods of the clock and then over those periods. So
-no task sorts more than a row per second of one period, however busy a user or a movie is.
+Running totals are windows over the ratings themselves, which move once per kind of total. The whole
+table, and a user or movie too busy for one task, are summed in two steps: within spans of time, and
+then over those spans. A span is at most a period of the clock, and shorter where ratings are dense.
 """
 
-from functools import partial
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratinglab.functions.times import period_number
 from ratinglab.operators.joins import HotKeys, lookup
-from ratinglab.session import concurrently
+from ratinglab.session import tasks_for
 from ratinglab.sources.scratch import materialize
 
 PERIOD_S = 2**20
 
+_SPANS_PER_TASK = 4
+
 
 def point_in_time_features(ratings: DataFrame, period_s: int = PERIOD_S) -> DataFrame:
     """Add what the strictly earlier rows say about each valid row's user, its movie and everyone.
@@ -24,51 +26,79 @@ def point_in_time_features(ratings: DataFrame, period_s: int = PERIOD_S) -> Data
     ``user_gap_s``, the time since the user's last rating. Rows of the same second do not see each
     other. Without a past, a count is 0 and a mean or gap is null.
     """
-    scopes = {"user": ["user_id"], "item": ["item_id"], "overall": []}
-
-    def stored_past(name: str) -> DataFrame:
-        past = past_totals(ratings, scopes[name], period_s)
-        columns = {"n": f"{name}_n", "mean": f"{name}_mean", "last_s": f"{name}_last_s"}
-        return materialize(past.withColumnsRenamed(columns))
-
-    pasts = concurrently(ratings.sparkSession, *(partial(stored_past, name) for name in scopes))
-    featured, hot_keys = ratings, HotKeys(ratings)
-    for keys, past in zip(scopes.values(), pasts):
-        featured = lookup(featured, past, [*keys, "epoch_s"], hot_keys=hot_keys)
-    return featured.selectExpr(
-        *ratings.columns,
-        *("user_n", "user_mean", "item_n", "item_mean", "overall_mean"),
-        "epoch_s - user_last_s AS user_gap_s",
+    timeline, hot_keys = _Timeline(ratings, period_s), HotKeys(ratings)
+    featured = timeline.with_past(ratings, [], ratings, "overall")
+    for name in ("user", "item"):
+        keys = [f"{name}_id"]
+        hot = hot_keys.salting(keys).hot
+        busy = ratings.limit(0) if hot is None else ratings.join(F.broadcast(hot), keys, "semi")
+        featured = timeline.with_past(featured, keys, busy, name)
+    return featured.select(
+        *ratings.columns, "user_n", "user_mean", "item_n", "item_mean", "overall_mean", "user_gap_s"
     )
 
 
-def past_totals(ratings: DataFrame, keys: list[str], period_s: int = PERIOD_S) -> DataFrame:
-    """Per key and ``epoch_s``: the number ``n``, ``mean`` and ``last_s`` of its earlier ratings."""
+class _Timeline:
+    """The time of some ratings, cut at its quantiles and at the ends of periods.
+
+    The second of a cut is a span of its own. It may hold any number of rows, but these do not see
+    each other, and so need not meet in one task.
+    """
+
+    def __init__(self, ratings: DataFrame, period_s: int):
+        self._period_s = period_s
+        self._n_tasks = tasks_for(ratings.sparkSession, ratings.count())
+        n_spans = _SPANS_PER_TASK * self._n_tasks
+        shares = [no / n_spans for no in range(n_spans)]
+        quantiles = ratings.approxQuantile("epoch_s", shares, 0.25 / n_spans)
+        self._cuts = sorted(set(map(int, quantiles))) or [0]
+        self._hot_keys = HotKeys(ratings, lambda sample, _: self._with_span(sample))
+
+    def with_past(self, rows: DataFrame, keys: list[str], busy: DataFrame, name: str) -> DataFrame:
+        """Add ``NAME_n``, ``NAME_mean`` and ``NAME_gap_s`` from the earlier rows of the same key.
 
-    def earlier(rows: DataFrame, group: list[str], order: str, prefix: str) -> DataFrame:
-        timeline = Window.partitionBy(*group).orderBy(order)
-        before = timeline.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.select(
-            *group,
-            order,
-            F.zeroifnull(F.sum("n").over(before)).alias(f"{prefix}_n"),
-            F.zeroifnull(F.sum("total").over(before)).alias(f"{prefix}_total"),
-            F.max("epoch_s").over(before).alias(f"{prefix}_last_s"),
+        ``busy`` holds all ratings of the keys that are to be summed span by span.
+        """
+        older, on = self._before_spans(busy, keys), [*keys, "_span"]
+        rows = lookup(self._with_span(rows), older, on, hot_keys=self._hot_keys)
+        is_busy = F.isnotnull("_old_n")
+        is_cut = F.expr(f"epoch_s IN ({', '.join(map(str, self._cuts))})")
+        parts = {
+            "_span": F.when(is_busy, F.col("_span")),
+            "_part": F.when(is_busy & is_cut, F.spark_partition_id()),
+        }
+        group = [*keys, *parts]
+        ordered = Window.partitionBy(*group).orderBy("epoch_s")
+        before = ordered.rangeBetween(Window.unboundedPreceding, -1)
+        n = F.count("*").over(before) + F.zeroifnull("_old_n")
+        total = F.zeroifnull(F.sum("rating").over(before)) + F.zeroifnull("_old_total")
+        gap = F.col("epoch_s") - F.coalesce(F.max("epoch_s").over(before), "_old_last_s")
+        past = {f"{name}_n": n, f"{name}_mean": F.try_divide(total, n), f"{name}_gap_s": gap}
+        dealt = rows.withColumns(parts).repartition(self._n_tasks, *group)
+        return dealt.withColumns(past).drop(*parts, "_old_n", "_old_total", "_old_last_s")
+
+    def _before_spans(self, ratings: DataFrame, keys: list[str]) -> DataFrame:
+        """Per key and span with ratings: the number, sum and last time of those before the span."""
+        spans = self._with_span(ratings).groupBy(*keys, "_span")
+        totals = spans.agg(
+            F.count("*").alias("n"), F.sum("rating").alias("total"), F.max("epoch_s").alias("last")
+        )
+        ordered = Window.partitionBy(*keys).orderBy("_span")
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return materialize(
+            totals.select(
+                *keys,
+                "_span",
+                F.zeroifnull(F.sum("n").over(before)).alias("_old_n"),
+                F.sum("total").over(before).alias("_old_total"),
+                F.max("last").over(before).alias("_old_last_s"),
+            )
         )
 
-    seconds = (
-        ratings.groupBy(*keys, "epoch_s")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        .withColumn("period", period_number("epoch_s", period_s))
-    )
-    periods = seconds.groupBy(*keys, "period").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("epoch_s").alias("epoch_s")
-    )
-    recent = earlier(seconds, [*keys, "period"], "epoch_s", "recent")
-    return recent.join(earlier(periods, keys, "period", "old"), [*keys, "period"]).selectExpr(
-        *keys,
-        "epoch_s",
-        "recent_n + old_n AS n",
-        "try_divide(recent_total + old_total, recent_n + old_n) AS mean",
-        "coalesce(recent_last_s, old_last_s) AS last_s",
-    )
+    def _with_span(self, rows: DataFrame) -> DataFrame:
+        """Add ``_span``, which rises with time: at each cut, just after it and with each period."""
+        edges = sorted({float(cut + after) for cut in self._cuts for after in (0, 1)})
+        splits = [float("-inf"), *edges, float("inf")]
+        cut = Bucketizer(splits=splits, inputCol="epoch_s", outputCol="_span").transform(rows)
+        span = F.col("_span").cast("bigint") + period_number("epoch_s", self._period_s)
+        return cut.withColumn("_span", span)

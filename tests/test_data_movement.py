@@ -34,6 +34,7 @@ MOST_BYTES_PER_RATING = {
     "compare_time_effects": 70,
     "model_leaderboard": 230,
     "tuned_model": 185,
+    "point_in_time_features": 150,
 }
 
 
