@@ -35,6 +35,7 @@ MOST_BYTES_PER_RATING = {
     "model_leaderboard": 230,
     "tuned_model": 185,
     "point_in_time_features": 150,
+    "tuning_curve": 140,
 }
 
 
