@@ -36,6 +36,7 @@ MOST_BYTES_PER_RATING = {
     "tuned_model": 185,
     "point_in_time_features": 150,
     "tuning_curve": 140,
+    "best_lambda": 140,
 }
 
 
