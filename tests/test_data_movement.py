@@ -37,6 +37,7 @@ MOST_BYTES_PER_RATING = {
     "point_in_time_features": 150,
     "tuning_curve": 140,
     "best_lambda": 140,
+    "cross_validate": 140,
 }
 
 
