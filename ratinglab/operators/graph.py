@@ -1,6 +1,7 @@
 """The graph in which each rating links a user to a movie."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ratinglab.session import concurrently
 from ratinglab.sources.scratch import discard, materialize, materialize_scoped
 
 MIN_PARTNERS = 10
+EDGES_PER_TASK = 1_000_000
 
 _FRINGE_FACTOR = 3
 _KEYS = {"user": "user_id", "item": "item_id"}
@@ -34,7 +36,7 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
         lambda: materialize(ratings.select("item_id", F.col("item_id").alias("node")).distinct()),
     )
     anchored = lookup(ratings.select("user_id", "item_id"), users.drop("n_ratings"), "user_id")
-    labels = component_labels(_distinct_edges(anchored, "item_id", "node"))
+    labels = component_labels(_distinct_edges(anchored, "item_id", "node", ratings.count()))
 
     users, items = _relabel(users, "node", labels), _relabel(items, "node", labels)
     components = materialize(
@@ -84,12 +86,12 @@ def component_labels(edges: DataFrame, b_is_hub: bool = False) -> DataFrame:
     """
     edges = materialize(edges)
     merges = []
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         merge = materialize(_first_neighbours(edges, len(merges) + 1, b_is_hub and not merges))
         merges.append(merge)
         hot_keys = HotKeys(edges)
         merged = _relabel(_relabel(edges, "a", merge, hot_keys), "b", merge, hot_keys)
-        outdated, edges = edges, materialize(_distinct_edges(merged, "a", "b"))
+        outdated, edges = edges, materialize(_distinct_edges(merged, "a", "b", n_edges))
         discard(outdated)
 
     labels = merges.pop() if merges else edges.toDF("node", "label")
@@ -158,9 +160,19 @@ def _relabel(
     return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
+def _distinct_edges(rows: DataFrame, one: str, other: str, n_rows: int) -> DataFrame:
+    """Each edge once. Many rows are dealt out first, so that no task has to remember too many.
+
+    Copies meet per source partition before they all meet, so a much repeated edge floods no task.
+    """
     ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-    return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
+    edges = rows.where(F.col(one) != F.col(other)).select(*ends)
+    if n_rows <= EDGES_PER_TASK:
+        return edges.distinct()
+    n_tasks = ceil(n_rows / EDGES_PER_TASK)
+    sourced = edges.withColumn("source", F.spark_partition_id())
+    thinned = sourced.repartition(n_tasks, *sourced.columns).distinct().drop("source")
+    return thinned.repartition(n_tasks, "a", "b").distinct()
 
 
 def _priority(node: str, step: int) -> Column:

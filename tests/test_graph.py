@@ -5,7 +5,7 @@ from collections import Counter
 
 from ratinglab.operators import graph
 from ratinglab.plans.datasets import write_dense_core
-from tests.support import bag, ratings_of, recorded_writes
+from tests.support import bag, largest_partition_share, ratings_of, recorded_writes
 
 
 def links_of(ratings):
@@ -81,3 +81,16 @@ def test_a_long_cascade_rewrites_the_links_once_and_a_fallen_hub_once_more(spark
             core = graph.dense_rating_core(ratings, min_partners=2)
         assert bag(core) == bag(expected_core(links_of(ratings), 2))
         assert sum("n_rows" in table.columns for table in stored) == 1 + n_rewrites
+
+
+def test_many_edges_are_made_distinct_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 200)
+    chance = random.Random(4)
+    rows = [(chance.randrange(300), chance.randrange(300), 3.0, 0) for _ in range(1500)]
+    ratings = ratings_of(spark, [*rows, (-1, -1, 3.0, 0), *[(-1, -2, 3.0, 0)] * 100])
+    with recorded_writes() as stored:
+        components = graph.rating_graph_components(ratings)
+    edges = next(table for table in stored if table.columns == ["a", "b"])
+    assert largest_partition_share(edges) * edges.count() <= 200
+    assert max(bag(edges).values()) == 1
+    assert bag(components) == bag(expected_components(links_of(ratings)))
