@@ -7,6 +7,7 @@ from ratinglab.functions.columns import ColumnOrName
 from ratinglab.functions.numeric import highest_first, power_of_ten_floor, rmse, squared
 from ratinglab.functions.scale import clamp, is_half_rating
 from ratinglab.models.bias import BiasModel
+from ratinglab.models.effects import Rows
 from ratinglab.models.evaluation import drop_unscored
 from ratinglab.operators.ordering import top_k
 from ratinglab.sources.scratch import materialize
@@ -45,7 +46,7 @@ def error_by_support(model: BiasModel, test: DataFrame) -> DataFrame:
 
 
 def erratic_raters(
-    model: BiasModel, ratings: DataFrame, min_ratings: int = 10, min_ratio: float = 1.5
+    model: BiasModel, ratings: Rows, min_ratings: int = 10, min_ratio: float = 1.5
 ) -> DataFrame:
     """Users with enough ratings whose error is over ``min_ratio`` times that of all rows."""
     square_sum = F.sum(squared(F.col("rating") - F.col("pred"))).alias("square_sum")

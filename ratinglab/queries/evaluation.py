@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratinglab.models import diagnostics, evaluation, experiments, uncertainty
 from ratinglab.models.bias import fit_bias_model
-from ratinglab.models.effects import RELEASE_YEAR_EFFECTS
+from ratinglab.models.effects import RELEASE_YEAR_EFFECTS, for_lookups
 from ratinglab.plans import training
 from ratinglab.queries import sql
 from ratinglab.sources.scratch import scratch_folder
@@ -109,7 +109,8 @@ ERROR_BY_SUPPORT_SQL = f"""
 def erratic_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose ratings the model explains far worse than everyone's."""
     tables = Tables(spark, data_dir)
-    return diagnostics.erratic_raters(fit_bias_model(tables.train, tables.movies), tables.train)
+    with for_lookups(tables.train) as train:
+        return diagnostics.erratic_raters(fit_bias_model(train, tables.movies), train)
 
 
 ERRATIC_RATERS_SQL = f"""

@@ -38,6 +38,7 @@ MOST_BYTES_PER_RATING = {
     "tuning_curve": 140,
     "best_lambda": 140,
     "cross_validate": 140,
+    "erratic_raters": 65,
 }
 
 
