@@ -39,6 +39,7 @@ MOST_BYTES_PER_RATING = {
     "best_lambda": 140,
     "cross_validate": 140,
     "erratic_raters": 65,
+    "refresh_model": 92,
 }
 
 
