@@ -40,6 +40,7 @@ MOST_BYTES_PER_RATING = {
     "cross_validate": 140,
     "erratic_raters": 65,
     "refresh_model": 92,
+    "refit_without_unreliable_raters": 57,
 }
 
 
