@@ -41,6 +41,7 @@ MOST_BYTES_PER_RATING = {
     "erratic_raters": 65,
     "refresh_model": 92,
     "refit_without_unreliable_raters": 57,
+    "genre_effect": 41,
 }
 
 
