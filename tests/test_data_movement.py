@@ -42,6 +42,7 @@ MOST_BYTES_PER_RATING = {
     "refresh_model": 92,
     "refit_without_unreliable_raters": 57,
     "genre_effect": 41,
+    "plain_effects": 45,
 }
 
 
