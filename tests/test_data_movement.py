@@ -43,6 +43,7 @@ MOST_BYTES_PER_RATING = {
     "refit_without_unreliable_raters": 57,
     "genre_effect": 41,
     "plain_effects": 45,
+    "regularized_effects": 45,
 }
 
 
