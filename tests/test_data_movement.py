@@ -44,6 +44,7 @@ MOST_BYTES_PER_RATING = {
     "genre_effect": 41,
     "plain_effects": 45,
     "regularized_effects": 45,
+    "year_effect": 45,
 }
 
 
