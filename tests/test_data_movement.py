@@ -29,7 +29,7 @@ MOST_BYTES_PER_RATING = {
     "neighbour_predictions": 168,
     "similar_movies": 92,
     "factor_recommendations": 400,
-    "factor_model_predictions": 400,
+    "factor_model_predictions": 140,
     "retrain_and_promote": 120,
     "compare_time_effects": 70,
     "model_leaderboard": 230,
