@@ -8,7 +8,12 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratinglab.operators.features import add_features, add_row_features, catalogue_lookups
+from ratinglab.operators.features import (
+    MOVIE_FEATURES,
+    add_features,
+    add_row_features,
+    catalogue_lookups,
+)
 from ratinglab.operators.joins import HotKeys, broadcast_allowance, is_plainly_small, lookup
 from ratinglab.operators.placement import BLOCK, Placement, placed
 
@@ -72,7 +77,16 @@ def for_lookups(
     by_user = sizes[USER.key] if users is None else users.count() * width
     needed = ceil(max(sizes.n_rows / ROWS_PER_BLOCK, by_user / _TABLE_BYTES_PER_BLOCK))
     n_blocks = max(needed, spark.sparkContext.defaultParallelism)
-    return placed(ratings, USER.key, ITEM.key, n_blocks, sizes.n_rows)
+    keeps_tables = n_variants > 1 and users is None
+    return placed(ratings, USER.key, ITEM.key, n_blocks, sizes.n_rows, keeps_tables=keeps_tables)
+
+
+def without_times(ratings: DataFrame, effects: Sequence[Effect]) -> DataFrame:
+    """Leave out ``epoch_s``, the bulkiest column, if the effects need no more than its year."""
+    keys = {effect.key for effect in effects}
+    if keys <= {ITEM.key, USER.key, RATING_YEAR.key, *MOVIE_FEATURES}:
+        return add_row_features(ratings, keys).drop("epoch_s")
+    return ratings
 
 
 def hot_effect_keys(rows: Rows, movies: DataFrame | None) -> HotKeys:
@@ -87,6 +101,7 @@ def attach_tables(
     movies: DataFrame | None,
     features: Sequence[str] = (),
     hot_keys: HotKeys | None = None,
+    keep_block: bool = False,
 ) -> DataFrame:
     """Add the effects' keys, the other columns of their tables and any further ``features``."""
     hot_keys = hot_keys or hot_effect_keys(rows, movies)
@@ -106,4 +121,4 @@ def attach_tables(
     for effect, table in tables.items():
         if effect.key != ITEM.key:
             rows = joined(rows, [table], effect)
-    return rows if placement is None else rows.drop(BLOCK)
+    return rows if placement is None or keep_block else rows.drop(BLOCK)

@@ -20,8 +20,16 @@ from pyspark.sql import functions as F
 
 from ratinglab.functions.columns import array_sql, each_index, number_sql
 from ratinglab.functions.scale import clamp
-from ratinglab.models.effects import Effect, Rows, attach_tables, for_lookups, hot_effect_keys
+from ratinglab.models.effects import (
+    Effect,
+    Rows,
+    attach_tables,
+    for_lookups,
+    hot_effect_keys,
+    without_times,
+)
 from ratinglab.operators.joins import HotKeys
+from ratinglab.operators.placement import Placement
 from ratinglab.sources.scratch import materialize
 
 # A variant's index, or the name of a column that holds an index for each row.
@@ -70,6 +78,9 @@ class BiasFamily:
     ) -> "BiasFamily":
         """Fit all variants on valid ratings. ``movies`` supplies any keys that the rows lack."""
         family = cls(effects, variants, movies)
+        chooses_by_time = any("epoch_s" in variant.trains_on.lower() for variant in variants)
+        if not (isinstance(ratings, Placement) or chooses_by_time):
+            ratings = without_times(ratings, effects)
         with for_lookups(ratings, effects[:-1], len(variants)) as rows:
             family._fit_in_turn(rows)
         return family
@@ -155,11 +166,16 @@ class BiasFamily:
             return f"sum({' - '.join(terms)}) FILTER (WHERE {self.variants[index].trains_on})"
 
         counts = [f"count_if({self.variants[index].trains_on})" for index in self._owners(0)]
-        rows = attach_tables(ratings, self._tables, self.movies, keys, hot_keys)
-        return rows.groupBy(*keys).agg(
-            F.expr(array_sql(counts)).alias("counts"),
-            F.expr(array_sql(map(residual_sum, self._owners(step)))).alias("sums"),
-        )
+        arrays = {"counts": counts, "sums": list(map(residual_sum, self._owners(step)))}
+        by_block = isinstance(ratings, Placement) and keys in ([ratings.key], [ratings.partner])
+        rows = attach_tables(ratings, self._tables, self.movies, keys, hot_keys, by_block)
+        sums, results = [], []
+        for array, elements in arrays.items():
+            names = [f"{array}_{slot}" for slot in range(len(elements))]
+            sums += [F.expr(f"{element} AS {name}") for element, name in zip(elements, names)]
+            results.append(f"{array_sql(names)} AS {array}")
+        totals = ratings.totals(rows, keys[0], sums) if by_block else rows.groupBy(*keys).agg(*sums)
+        return totals.selectExpr(*keys, *results)
 
     def _subtract_means(self, totals: DataFrame, keys: list[str]) -> DataFrame:
         """Take each variant's ``mu`` from the first pass's sums, and centre the sums on it."""

@@ -4,46 +4,60 @@ The rows are dealt into blocks by one key, once, and kept on the executors' disk
 tables travel. A row of a table by that key goes to its own block, and a row of a table by the other
 key to just the blocks that mention it. So a wide row is sent once per block instead of being
 shuffled along with every fact. The rows of a hot key are dealt to several blocks.
+
+All of this travels in compressed parcels, as do the sums that the blocks send back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from math import ceil
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratinglab.operators.joins import HotKeys, fits_broadcast
+from ratinglab.operators.parcels import deal
 from ratinglab.sources.scratch import discard, materialize
 
 BLOCK = "_block"
-IS_SPREAD = "_is_spread"
+
+_TASK = "_task"
+_ROWS_WORTH_A_TASK = 250_000
 
 
 class Placement:
-    """Stored ``facts`` as ``rows`` with a ``BLOCK`` by ``key``, each sorted by ``partner``."""
+    """Stored ``facts`` as ``rows`` with a ``BLOCK`` by ``key``, each sorted by ``partner``.
+
+    With ``keeps_tables``, a table that is looked up again is not sent again.
+    """
 
-    def __init__(self, facts: DataFrame, key: str, partner: str, n_blocks: int, n_rows: int | None):
+    def __init__(
+        self,
+        facts: DataFrame,
+        key: str,
+        partner: str,
+        n_blocks: int,
+        n_rows: int | None,
+        keeps_tables: bool = False,
+    ):
         self.facts, self.key, self.partner = facts, key, partner
         self._n_blocks = n_blocks
+        self._n_tasks = min(n_blocks, ceil(n_rows / _ROWS_WORTH_A_TASK)) if n_rows else n_blocks
+        self._keeps_tables = keeps_tables
+        self._sent: list[tuple[str, DataFrame, DataFrame]] = []
+        self._cached: list[DataFrame] = []
         self._salting = HotKeys(facts, n_rows=n_rows).salting([key])
         self._stored: list[DataFrame] = []
         blocks = self._salting.scatter(facts, partner).select(*facts.columns, self._own_block())
-        self.rows = self._dealt(blocks).sortWithinPartitions(partner, BLOCK)
+        self.rows = deal(blocks, n_blocks, BLOCK).sortWithinPartitions(partner, BLOCK)
 
     @property
     def has_spread_keys(self) -> bool:
         """Whether the rows of some ``key`` may lie in several blocks."""
         return self._salting.hot is not None
 
-    def mark_spread(self, rows: DataFrame) -> DataFrame:
-        """Add ``IS_SPREAD``, which tells whether the ``key`` is such a one."""
-        if not self.has_spread_keys:
-            return rows.withColumn(IS_SPREAD, F.lit(False))
-        hot = self._salting.hot.select(self.key, F.lit(True).alias(IS_SPREAD))
-        return rows.join(F.broadcast(hot), self.key, "left").fillna({IS_SPREAD: False})
-
     def lookup(
         self, rows: DataFrame, table: DataFrame, on: str, is_small: bool | None = None
     ) -> DataFrame:
@@ -53,22 +67,44 @@ class Placement:
         """
         if fits_broadcast(table) if is_small is None else is_small:
             return rows.join(F.broadcast(table), on, "left")
-        if on == self.key:
-            copies = self._salting.replicate(table).where(self._salt() < self._n_blocks)
-            sent = self._dealt(copies.select(*table.columns, self._own_block()))
-            return rows.join(sent.hint("shuffle_hash"), [on, BLOCK], "left")
-        copies = table.join(self._routes, on).withColumn(BLOCK, F.explode(BLOCK))
-        return rows.join(self._dealt(copies).hint("merge"), [on, BLOCK], "left")
+        strategy = "shuffle_hash" if on == self.key else "merge"
+        return rows.join(self._send(table, on).hint(strategy), [on, BLOCK], "left")
+
+    def totals(self, rows: DataFrame, on: str, sums: Sequence[Column]) -> DataFrame:
+        """Named sums or counts over ``rows``, which derive from the placed ones, by either end."""
+        parts = rows.groupBy(on, BLOCK).agg(*sums).drop(BLOCK)
+        totals = (F.sum(name).alias(name) for name in parts.columns[1:])
+        return self._grouped(parts, on).agg(*totals).drop(_TASK)
 
     def release(self) -> None:
         """Free the rows, and what was stored about them."""
-        self.rows.unpersist()
+        for cached in (*self._cached, self.rows):
+            cached.unpersist()
         discard(*self._stored)
 
+    def _send(self, table: DataFrame, on: str) -> DataFrame:
+        for end, earlier, sent in self._sent:
+            if end == on and earlier.columns == table.columns and earlier.sameSemantics(table):
+                return sent
+        if on == self.key:
+            copies = self._salting.replicate(table).where(self._salt() < self._n_blocks)
+            copies = copies.select(*table.columns, self._own_block())
+        else:
+            copies = table.join(self._routes, on).withColumn(BLOCK, F.explode(BLOCK))
+        sent = deal(copies, self._n_blocks, BLOCK, self._keep if self._keeps_tables else None)
+        self._sent.append((on, table, sent))
+        return sent
+
+    def _keep(self, parcels: DataFrame) -> DataFrame:
+        self._cached.append(parcels.persist(StorageLevel.DISK_ONLY))
+        parcels.count()
+        return parcels
+
     @cached_property
     def _routes(self) -> DataFrame:
-        mentions = self.rows.select(self.partner, BLOCK).distinct().groupBy(self.partner)
-        self._stored.append(materialize(mentions.agg(F.collect_list(BLOCK).alias(BLOCK))))
+        mentions = self._grouped(self.rows.select(self.partner, BLOCK).distinct(), self.partner)
+        routes = mentions.agg(F.sort_array(F.collect_list(BLOCK)).alias(BLOCK))
+        self._stored.append(materialize(routes.drop(_TASK)))
         return self._stored[-1]
 
     def _salt(self) -> Column:
@@ -78,19 +114,25 @@ class Placement:
         first = F.pmod(F.xxhash64(self.key), F.lit(self._n_blocks))
         return ((first + self._salt()) % self._n_blocks).cast("int").alias(BLOCK)
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._n_blocks, BLOCK)
+    def _grouped(self, rows: DataFrame, on: str) -> GroupedData:
+        task = F.pmod(F.hash(on), F.lit(self._n_tasks))
+        return deal(rows.withColumn(_TASK, task), self._n_tasks, _TASK).groupBy(on, _TASK)
 
 
 @contextmanager
 def placed(
-    facts: DataFrame, key: str, partner: str, n_blocks: int, n_rows: int | None = None
+    facts: DataFrame,
+    key: str,
+    partner: str,
+    n_blocks: int,
+    n_rows: int | None = None,
+    keeps_tables: bool = False,
 ) -> Iterator[Placement]:
     """Place some stored facts. Whatever is computed from them must be stored before the end.
 
     There must be enough blocks for a task to hold one block's share of a table by ``key``.
     """
-    placement = Placement(facts, key, partner, n_blocks, n_rows)
+    placement = Placement(facts, key, partner, n_blocks, n_rows, keeps_tables)
     try:
         # Spark knows how cached rows are partitioned only once they have been computed.
         placement.rows.persist(StorageLevel.DISK_ONLY).count()

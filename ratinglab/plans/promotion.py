@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratinglab.functions.numeric import DEFAULT_LAMBDA, SCORE_DECIMALS, rmse
 from ratinglab.functions.times import first_of_month
 from ratinglab.models.bias import BiasModel, fit_bias_model
-from ratinglab.models.effects import RATING_YEAR_EFFECTS
+from ratinglab.models.effects import RATING_YEAR_EFFECTS, USER, for_lookups, without_times
 from ratinglab.models.family import BiasFamily, Variant
 from ratinglab.session import concurrently
 from ratinglab.sources.scratch import materialize, scratch_scope
@@ -116,13 +116,17 @@ class ModelRegistry:
         serving, first = self.serving_version(), self._versions.next()
         place = F.array_position(F.lit(list(months)), F.col("log_month")).cast("int") - 1
         tests = logged.withColumn("place", place).where("place >= 0")
-        challenged = candidates.score(tests, F.explode(F.sequence(F.lit(0), "place")))
-        defended = self.model(candidates.movies, serving).serve(tests)
-        by_candidate, by_incumbent = concurrently(
-            self._spark,
-            challenged.groupBy("variant", "place").agg(rmse("served")).collect,
-            defended.groupBy("place").agg(F.count("*"), rmse()).collect,
-        )
+        effects = candidates.effects
+        tests = without_times(tests.drop("log_month"), effects)
+        users = candidates.effect_table(effects.index(USER), len(months) - 1)
+        with for_lookups(tests, effects, len(months), users) as ready:
+            challenged = candidates.score(ready, F.explode(F.sequence(F.lit(0), "place")))
+            defended = self.model(candidates.movies, serving).serve(ready)
+            by_candidate, by_incumbent = concurrently(
+                self._spark,
+                challenged.groupBy("variant", "place").agg(rmse("served")).collect,
+                defended.groupBy("place").agg(F.count("*"), rmse()).collect,
+            )
 
         errors = {(first + variant, place): error for variant, place, error in by_candidate}
         errors |= {(serving, place): error for place, _, error in by_incumbent}

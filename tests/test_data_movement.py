@@ -30,7 +30,7 @@ MOST_BYTES_PER_RATING = {
     "similar_movies": 92,
     "factor_recommendations": 400,
     "factor_model_predictions": 140,
-    "retrain_and_promote": 120,
+    "retrain_and_promote": 48,
     "compare_time_effects": 70,
     "model_leaderboard": 230,
     "tuned_model": 185,

@@ -1,8 +1,11 @@
 """Placed rows are joined exactly, evenly and without being shuffled again."""
 
+from pyspark.sql import functions as F
+
 from ratinglab.operators.placement import BLOCK, placed
+from ratinglab.session import session_settings
 from ratinglab.sources.scratch import materialize
-from tests.support import bag, largest_partition_share, shuffles_of
+from tests.support import NO_BROADCAST, bag, largest_partition_share, shuffles_of
 
 
 def test_placed_rows_meet_tables_by_both_ends_and_stay_put(spark, join_strategy):
@@ -18,3 +21,18 @@ def test_placed_rows_meet_tables_by_both_ends_and_stay_put(spark, join_strategy)
         assert largest_partition_share(joined) < 0.2
         assert bag(joined.drop(BLOCK).select(*expected.columns)) == bag(expected)
     assert not placement.rows.is_cached
+
+
+def test_a_kept_table_is_sent_once_and_totals_cover_all_blocks(spark):
+    ends = "if(id % 2 = 0, 7, id % 101) AS user", "id % 97 AS item"
+    facts = materialize(spark.range(0, 20_000, 1, 1).selectExpr(*ends))
+    items = spark.range(90).selectExpr("id AS item", "-id AS price")
+    sums = [F.count("*").alias("n"), F.sum("price").alias("spent")]
+    expected = bag(facts.join(items, "item", "left").groupBy("user").agg(*sums))
+    with (
+        session_settings(spark, NO_BROADCAST),
+        placed(facts, "user", "item", 4, keeps_tables=True) as placement,
+    ):
+        priced = placement.lookup(placement.rows, items, "item")
+        assert bag(placement.totals(priced, "user", sums)) == expected
+        assert not shuffles_of(spark, placement.lookup(placement.rows, items, "item").toArrow)
