@@ -32,7 +32,7 @@ MOST_BYTES_PER_RATING = {
     "factor_model_predictions": 140,
     "retrain_and_promote": 48,
     "compare_time_effects": 70,
-    "model_leaderboard": 230,
+    "model_leaderboard": 90,
     "tuned_model": 185,
     "point_in_time_features": 150,
     "tuning_curve": 140,
@@ -94,6 +94,16 @@ def test_digests_are_not_shuffled_to_deal_out_folds(spark, folder):
     assert 0 < sum(shuffles_of(spark, lambda: assign_folds(ratings))) < plain + 8 * N_RATINGS
 
 
+@pytest.mark.parametrize("n_copies", [0, 20_000])
+def test_folds_of_a_large_table_follow_the_digests_however_many_tie(spark, folder, n_copies):
+    ratings = Tables(spark, folder).train
+    ratings = ratings.union(spark.range(n_copies).selectExpr("1L", "2L", "1.0D + id % 3", "3L"))
+    expected = assign_folds(ratings, 7).drop("epoch_s").toArrow()
+    with session_settings(spark, NO_BROADCAST), recorded_writes() as stored:
+        assert_same_table(assign_folds(ratings, 7, drop=["epoch_s"]).toArrow(), expected)
+    assert not any("epoch_s" in table.columns for table in stored)
+
+
 def test_a_backtest_never_sorts_ratings_with_their_yearly_sums_by_user(spark, folder):
     with session_settings(spark, NO_BROADCAST), recorded_writes() as stored:
         result = available_queries()["yearly_backtest"](spark, folder)
