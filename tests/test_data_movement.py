@@ -33,7 +33,7 @@ MOST_BYTES_PER_RATING = {
     "retrain_and_promote": 48,
     "compare_time_effects": 70,
     "model_leaderboard": 90,
-    "tuned_model": 185,
+    "tuned_model": 72,
     "point_in_time_features": 150,
     "tuning_curve": 140,
     "best_lambda": 140,
