@@ -35,7 +35,7 @@ MOST_BYTES_PER_RATING = {
     "model_leaderboard": 90,
     "tuned_model": 72,
     "point_in_time_features": 150,
-    "tuning_curve": 140,
+    "tuning_curve": 55,
     "best_lambda": 140,
     "cross_validate": 140,
     "erratic_raters": 65,
