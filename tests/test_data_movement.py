@@ -36,7 +36,7 @@ MOST_BYTES_PER_RATING = {
     "tuned_model": 72,
     "point_in_time_features": 150,
     "tuning_curve": 55,
-    "best_lambda": 140,
+    "best_lambda": 55,
     "cross_validate": 140,
     "erratic_raters": 65,
     "refresh_model": 92,
