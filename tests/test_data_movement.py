@@ -39,7 +39,7 @@ MOST_BYTES_PER_RATING = {
     "best_lambda": 55,
     "cross_validate": 140,
     "erratic_raters": 65,
-    "refresh_model": 92,
+    "refresh_model": 38,
     "refit_without_unreliable_raters": 57,
     "genre_effect": 41,
     "plain_effects": 45,
