@@ -40,7 +40,7 @@ MOST_BYTES_PER_RATING = {
     "cross_validate": 140,
     "erratic_raters": 65,
     "refresh_model": 38,
-    "refit_without_unreliable_raters": 57,
+    "refit_without_unreliable_raters": 28,
     "genre_effect": 41,
     "plain_effects": 45,
     "regularized_effects": 45,
