@@ -49,7 +49,7 @@ class Placement:
         self._keeps_tables = keeps_tables
         self._sent: list[tuple[str, DataFrame, DataFrame]] = []
         self._cached: list[DataFrame] = []
-        self._salting = HotKeys(facts, n_rows=n_rows).salting([key])
+        self._salting = HotKeys(facts, n_rows=n_rows, n_tasks=n_blocks).salting([key])
         self._stored: list[DataFrame] = []
         blocks = self._salting.scatter(facts, partner).select(*facts.columns, self._own_block())
         self.rows = deal(blocks, n_blocks, BLOCK).sortWithinPartitions(partner, BLOCK)

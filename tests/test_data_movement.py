@@ -41,7 +41,7 @@ MOST_BYTES_PER_RATING = {
     "erratic_raters": 65,
     "refresh_model": 38,
     "refit_without_unreliable_raters": 28,
-    "genre_effect": 41,
+    "genre_effect": 18,
     "plain_effects": 45,
     "regularized_effects": 45,
     "year_effect": 45,

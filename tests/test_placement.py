@@ -36,3 +36,13 @@ def test_a_kept_table_is_sent_once_and_totals_cover_all_blocks(spark):
         priced = placement.lookup(placement.rows, items, "item")
         assert bag(placement.totals(priced, "user", sums)) == expected
         assert not shuffles_of(spark, placement.lookup(placement.rows, items, "item").toArrow)
+
+
+def test_a_hot_key_is_cut_finely_enough_for_many_more_blocks_than_shuffle_partitions(spark):
+    ends = "if(id % 4 = 0, -1, id) AS user", "id % 997 AS item"
+    facts = materialize(spark.range(0, 40_000, 1, 1).selectExpr(*ends))
+    with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": "1"}),
+        placed(facts, "user", "item", 32) as placement,
+    ):
+        assert largest_partition_share(placement.rows) < 1.5 / 32
