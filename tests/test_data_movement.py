@@ -42,7 +42,7 @@ MOST_BYTES_PER_RATING = {
     "refresh_model": 38,
     "refit_without_unreliable_raters": 28,
     "genre_effect": 18,
-    "plain_effects": 45,
+    "plain_effects": 20,
     "regularized_effects": 45,
     "year_effect": 45,
 }
