@@ -43,7 +43,7 @@ MOST_BYTES_PER_RATING = {
     "refit_without_unreliable_raters": 28,
     "genre_effect": 18,
     "plain_effects": 20,
-    "regularized_effects": 45,
+    "regularized_effects": 20,
     "year_effect": 45,
 }
 
