@@ -44,7 +44,7 @@ MOST_BYTES_PER_RATING = {
     "genre_effect": 18,
     "plain_effects": 20,
     "regularized_effects": 20,
-    "year_effect": 45,
+    "year_effect": 20,
 }
 
 
