@@ -37,7 +37,7 @@ MOST_BYTES_PER_RATING = {
     "point_in_time_features": 150,
     "tuning_curve": 55,
     "best_lambda": 55,
-    "cross_validate": 140,
+    "cross_validate": 55,
     "erratic_raters": 65,
     "refresh_model": 38,
     "refit_without_unreliable_raters": 28,
