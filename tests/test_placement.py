@@ -1,5 +1,6 @@
 """Placed rows are joined exactly, evenly and without being shuffled again."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratinglab.operators.placement import BLOCK, placed
@@ -46,3 +47,15 @@ def test_a_hot_key_is_cut_finely_enough_for_many_more_blocks_than_shuffle_partit
         placed(facts, "user", "item", 32) as placement,
     ):
         assert largest_partition_share(placement.rows) < 1.5 / 32
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_placed_rows_meet_a_table_by_a_third_column_and_stay_put(spark, join_strategy, null_safe):
+    columns = "id % 101 AS user", "id % 97 AS item", "nullif(id % 13, 3) AS kind"
+    facts = materialize(spark.range(0, 40_000, 1, 1).selectExpr(*columns, "xxhash64(id) AS load"))
+    kinds = spark.range(2, 20).selectExpr("nullif(id, 3) AS kind", "-id AS price")
+    price = "if(kind < 2, NULL, -coalesce(kind, 3))" if null_safe else "if(kind < 2, NULL, -kind)"
+    with placed(facts, "user", "item", 4) as placement:
+        joined = placement.lookup_feature(placement.rows, kinds, "kind", null_safe)
+        assert sum(shuffles_of(spark, joined.toArrow)) < facts.count()
+        assert bag(joined.drop(BLOCK)) == bag(facts.selectExpr("*", price))
