@@ -18,6 +18,7 @@ FEW_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "6k"}
 MOST_BYTES_WITH_MANY_GENRES = {
     "tuned_model": 60,
     "tuning_curve": 50,
+    "best_lambda": 50,
 }
 
 
