@@ -19,6 +19,7 @@ MOST_BYTES_WITH_MANY_GENRES = {
     "tuned_model": 60,
     "tuning_curve": 50,
     "best_lambda": 50,
+    "cross_validate": 50,
 }
 
 
