@@ -21,6 +21,9 @@ MOST_BYTES_WITH_MANY_GENRES = {
     "best_lambda": 50,
     "cross_validate": 50,
 }
+MOST_BYTES_WITH_MANY_UNRATED = {
+    "refresh_model": 16,
+}
 
 
 def write_folder(path, n_users: int, n_rated: int, n_listed: int, n_genres: int) -> str:
@@ -64,3 +67,9 @@ def shuffled_per_rating(spark, name: str, folder: str) -> float:
 def test_ratings_are_not_shuffled_to_meet_many_genre_lists(spark, tmp_path, name):
     folder = write_folder(tmp_path, n_users=600, n_rated=400, n_listed=400, n_genres=200)
     assert 0 < shuffled_per_rating(spark, name, folder) < MOST_BYTES_WITH_MANY_GENRES[name]
+
+
+@pytest.mark.parametrize("name", MOST_BYTES_WITH_MANY_UNRATED)
+def test_ratings_are_not_shuffled_to_meet_a_mostly_unrated_catalogue(spark, tmp_path, name):
+    folder = write_folder(tmp_path, n_users=200, n_rated=200, n_listed=3000, n_genres=5)
+    assert 0 < shuffled_per_rating(spark, name, folder) < MOST_BYTES_WITH_MANY_UNRATED[name]
