@@ -25,6 +25,7 @@ MOST_BYTES_WITH_MANY_UNRATED = {
     "refresh_model": 16,
     "plain_effects": 8,
     "regularized_effects": 8,
+    "year_effect": 8,
 }
 
 
