@@ -9,7 +9,8 @@ grid points of a cross-validation, are fitted side by side: each key carries an
 an array of residual sums with one element per variant that needs its own.
 
 Each id effect takes one pass over the ratings. The category effects at the end share a single
-pass, which sums the residuals per combination of categories.
+pass, which sums the residuals per combination of categories. Every block of placed ratings has most
+of the combinations, so blocks send just the counts of those, and their sums per single category.
 """
 
 from collections.abc import Sequence
@@ -30,12 +31,15 @@ from ratinglab.models.effects import (
 )
 from ratinglab.operators.features import catalogue_lookups
 from ratinglab.operators.joins import HotKeys
-from ratinglab.operators.placement import Placement
+from ratinglab.operators.placement import BLOCK, Placement
 from ratinglab.sources.scratch import materialize
 
 # A variant's index, or the name of a column that holds an index for each row.
 Choice = int | str
 
+# Names the one category that a row of totals is about. It is null for a combination of them all.
+_MARGIN = "_margin"
+
 
 @dataclass(frozen=True)
 class Variant:
@@ -171,12 +175,18 @@ class BiasFamily:
         counts = [f"count_if({self.variants[index].trains_on})" for index in self._owners(0)]
         arrays = {"counts": counts, "sums": list(map(residual_sum, self._owners(step)))}
         by_block = isinstance(ratings, Placement) and keys in ([ratings.key], [ratings.partner])
-        rows = attach_tables(ratings, self._tables, self.movies, keys, hot_keys, by_block)
+        by_margin = isinstance(ratings, Placement) and step > 0 and len(keys) > 1
+        by_margin = by_margin and len(arrays["sums"]) > 1
+        keep_block = by_block or by_margin
+        rows = attach_tables(ratings, self._tables, self.movies, keys, hot_keys, keep_block)
         sums, results = [], []
         for array, elements in arrays.items():
             names = [f"{array}_{slot}" for slot in range(len(elements))]
             sums += [F.expr(f"{element} AS {name}") for element, name in zip(elements, names)]
             results.append(f"{array_sql(names)} AS {array}")
+        if by_margin:
+            cells = rows.groupBy(*keys, BLOCK).agg(*sums).drop(BLOCK)
+            return _move_sums_to_margins(cells, keys).selectExpr(*keys, _MARGIN, *results)
         totals = ratings.totals(rows, keys[0], sums) if by_block else rows.groupBy(*keys).agg(*sums)
         return totals.selectExpr(*keys, *results)
 
@@ -194,22 +204,25 @@ class BiasFamily:
 
     def _subtract_effect(self, cells: DataFrame, keys: list[str], step: int) -> DataFrame:
         """Take a category's effect out of the sums per combination of categories."""
-        same_key = f"OVER (PARTITION BY {self.effects[step].key})"
+        key = self.effects[step].key
+        same_key, is_own = f"OVER (PARTITION BY {key})", _belongs_to_sql(cells, key)
 
         def remainder(index: int) -> str:
             total, count = f"sums[{self._slots(step)[index]}]", f"counts[{self._slots(0)[index]}]"
             lam = number_sql(self.variants[index].lam_at(step))
-            effect = f"sum({total}) {same_key} / (sum({count}) {same_key} + {lam})"
-            return f"{total} - {count} * {effect}"
+            own = f"if({is_own}, {total}, NULL)"
+            effect = f"sum({own}) {same_key} / (sum({count}) {same_key} + {lam})"
+            return f"if({count} = 0, {total}, {total} - {count} * {effect})"
 
         sums = array_sql(map(remainder, self._owners(step + 1)))
-        return cells.selectExpr(*keys, "counts", f"{sums} AS sums")
+        return cells.selectExpr(*cells.drop("sums").columns, f"{sums} AS sums")
 
     def _totals_by_key(self, totals: DataFrame, keys: list[str], step: int) -> DataFrame:
         effect = self.effects[step]
         if keys != [effect.key]:
             widths = {"counts": len(self._owners(0)), "sums": len(self._owners(step))}
-            totals = totals.groupBy(effect.key).agg(
+            own = totals.where(_belongs_to_sql(totals, effect.key))
+            totals = own.groupBy(effect.key).agg(
                 *(
                     F.expr(array_sql(f"sum({column}[{slot}])" for slot in range(width)))
                     for column, width in widths.items()
@@ -218,5 +231,26 @@ class BiasFamily:
         return totals.toDF(effect.key, f"{effect.name}_counts", f"{effect.name}_sums")
 
 
+def _move_sums_to_margins(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up counts per combination of ``keys``, and sums in a ``_MARGIN`` row per value of each.
+
+    A combination keeps sums of zero, or null if it has no rows, from which effects can be taken.
+    So the rows that belong to a key still add up to its totals.
+    """
+    rows = cells.withColumn(_MARGIN, F.explode(F.array(F.lit(None), *map(F.lit, keys))))
+    labels = (F.expr(f"if({_belongs_to_sql(rows, key)}, {key}, NULL) AS {key}") for key in keys)
+
+    def total(name: str) -> Column:
+        is_left_out = f"{_MARGIN} IS NULL" if name.startswith("sums") else f"{_MARGIN} IS NOT NULL"
+        return F.expr(f"sum(if({is_left_out}, 0 * {name}, {name})) AS {name}")
+
+    return rows.groupBy(*labels, _MARGIN).agg(*map(total, cells.drop(*keys).columns))
+
+
+def _belongs_to_sql(totals: DataFrame, key: str) -> str:
+    """The condition that a row of totals is not in the margin of another key."""
+    return f"({_MARGIN} IS NULL OR {_MARGIN} = '{key}')" if _MARGIN in totals.columns else "true"
+
+
 def _pick(options: list[str], choice: Choice) -> str:
     return options[choice] if isinstance(choice, int) else f"{array_sql(options)}[{choice}]"
