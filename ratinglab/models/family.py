@@ -6,7 +6,8 @@ A bias model predicts ``mu`` plus a series of effects. Each effect is fitted onc
 
 per key. Models that differ only in their shrinkage or their training rows, such as the folds and
 grid points of a cross-validation, are fitted side by side: each key carries an array of counts and
-an array of residual sums with one element per variant that needs its own.
+an array of residual sums with one element per variant that needs its own. The first effect keeps
+plain sums of ratings instead, which have few digits and so are far cheaper to send to every block.
 
 Each id effect takes one pass over the ratings. The category effects at the end share a single
 pass, which sums the residuals per combination of categories. Every block of placed ratings has most
@@ -132,9 +133,9 @@ class BiasFamily:
                 only_categories_left = all(later.is_category for later in effects[step:])
                 keys = [e.key for e in effects[step:]] if only_categories_left else [effect.key]
                 totals = materialize(self._sum_residuals(ratings, keys, step, hot_keys))
+            self._tables[effect] = self._totals_by_key(totals, keys, step)
             if step == 0:
                 totals = self._subtract_means(totals, keys)
-            self._tables[effect] = self._totals_by_key(totals, keys, step)
 
     def _slots(self, step: int) -> list[int]:
         """Each variant's place in the arrays of a step; step 0 also gives the place of its count.
@@ -161,7 +162,10 @@ class BiasFamily:
         sum_slot = _pick([str(slot) for slot in self._slots(step)], choice)
         count_slot = _pick([str(slot) for slot in self._slots(0)], choice)
         lam = _pick([number_sql(variant.lam_at(step)) for variant in self.variants], choice)
-        return f"{name}_sums[{sum_slot}] / ({name}_counts[{count_slot}] + {lam})"
+        total, count = f"{name}_sums[{sum_slot}]", f"{name}_counts[{count_slot}]"
+        if step == 0:
+            total = f"({total} - {count} * {self._mean_sql(choice)})"
+        return f"{total} / ({count} + {lam})"
 
     def _sum_residuals(
         self, ratings: Rows, keys: list[str], step: int, hot_keys: HotKeys

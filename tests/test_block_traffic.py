@@ -42,3 +42,8 @@ def test_placed_and_unplaced_ratings_give_the_same_category_effects(spark, odd):
         for index in range(len(variants)):
             tables = (fit.effect_table(step, index).toArrow() for fit in (family, expected))
             assert_same_table(*tables)
+
+
+def test_movies_reach_the_blocks_in_few_bytes(spark, tmp_path):
+    folder = write_folder(tmp_path, n_users=100, n_rated=6000, n_listed=6000, n_genres=2)
+    assert 0 < shuffled_per_rating(spark, "best_lambda", folder) < 43
