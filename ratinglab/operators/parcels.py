@@ -76,7 +76,8 @@ def wrap(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as stream:
         stream.write_table(table.combine_chunks())
-    width = 8 if all(map(pa.types.is_primitive, table.schema.types)) else 1
+    kinds = (kind.value_type if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    width = 8 if all(map(pa.types.is_primitive, kinds)) else 1
     planes = np.frombuffer(sink.getvalue(), np.uint8).reshape(-1, width).T.ravel()
     return struct.pack(_HEADER, width, len(planes)) + pa.compress(planes, "zstd", asbytes=True)
 

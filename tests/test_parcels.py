@@ -1,8 +1,10 @@
 """Rows that travel in parcels arrive unchanged, where they were sent, in few bytes."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratinglab.operators.parcels import deal
+from ratinglab.operators.parcels import deal, unwrap, wrap
 from tests.support import shuffles_of
 
 
@@ -34,3 +36,11 @@ def test_dealt_rows_are_small_and_are_grouped_where_they_arrive(spark):
     totals = deal(rows, 4, "task").groupBy("key", "task").sum("rating")
     (shuffle,) = shuffles_of(spark, totals.toArrow)
     assert shuffle < 2 * 100_000
+
+
+def test_lists_of_similar_numbers_shrink_in_a_parcel():
+    chance = np.random.default_rng(1)
+    sums = chance.normal(size=(2000, 1)) * (1 + chance.normal(size=(2000, 25)) / 1000)
+    table = pa.table({"user": np.arange(2000), "sums": list(sums)})
+    assert unwrap(wrap(table)).equals(table)
+    assert len(wrap(table)) < 7 * sums.size
