@@ -32,6 +32,9 @@ _TABLE_BYTES_PER_BLOCK = 2**27
 _BYTES_PER_KEY = 72
 _BYTES_PER_VARIANT = 16
 
+# Keys are counted with a standard error of 5%. This leaves room for four such errors.
+_MOST_KEYS_PER_COUNTED = 1.25
+
 
 @dataclass(frozen=True)
 class Effect:
@@ -81,7 +84,8 @@ def for_lookups(
     spark, width = ratings.sparkSession, _BYTES_PER_KEY + _BYTES_PER_VARIANT * n_variants
     tables = ((F.approx_count_distinct(key) * width).alias(key) for key in (ITEM.key, USER.key))
     sizes = ratings.agg(F.count("*").alias("n_rows"), *tables).first()
-    has_few_keys = max(sizes[key] for key in keys) <= broadcast_allowance(spark)
+    largest = max(sizes[key] for key in keys) * _MOST_KEYS_PER_COUNTED
+    has_few_keys = largest <= broadcast_allowance(spark)
     if has_few_keys and all(map(fits_broadcast, catalogues)):
         return nullcontext(ratings)
     by_user = sizes[USER.key] if users is None else users.count() * width
