@@ -37,7 +37,7 @@ def borderline(spark, tmp_path_factory) -> tuple[str, dict[str, str]]:
     return folder, {"spark.sql.autoBroadcastJoinThreshold": str(ceil(counted * BYTES_PER_USER / 6))}
 
 
-@pytest.mark.parametrize("name", ["plain_effects", "regularized_effects"])
+@pytest.mark.parametrize("name", ["plain_effects", "regularized_effects", "year_effect"])
 def test_ratings_are_not_sorted_by_user_when_users_are_undercounted(spark, borderline, name):
     (folder, settings), query, results = borderline, available_queries()[name], []
     with session_settings(spark, settings):
